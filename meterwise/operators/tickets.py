@@ -98,18 +98,19 @@ def ticket_events(reply: DataFrame, change: DataFrame) -> DataFrame:
     return r.unionByName(c)
 
 
-def fold_ticket_status(events: DataFrame) -> DataFrame:
-    """Closed form of the status machine, as per-ticket aggregates.
+def status_aggregates(events: DataFrame) -> DataFrame:
+    """Per-ticket aggregates from which the status machine's result follows.
 
     A consumer reply always leaves 'Open' and a status change sets its value,
     so the last of these "deciding" events fixes the status; an admin reply
     after it turns exactly 'Open' into 'In Progress' and changes nothing else.
-    With no deciding event the start status 'Open' plays that role.
-    Satisfaction is the last non-null value set by a status change.
+    Satisfaction is the last non-null value set by a status change. All of
+    these are order-independent aggregates (max / max_by over the event key),
+    so they combine map-side and work as streaming state.
     """
     deciding = F.col("role").isin("consumer", "change")
     decided_status = F.when(F.col("role") == "consumer", F.lit(OPEN)).otherwise(F.col("new_status"))
-    agg = events.groupBy("ticket_id").agg(
+    return events.groupBy("ticket_id").agg(
         F.max_by(F.when(deciding, decided_status), F.when(deciding, F.col("key"))).alias("_st"),
         F.max(F.when(deciding, F.col("key"))).alias("_st_key"),
         F.max(F.when(F.col("role") == "admin", F.col("key"))).alias("_admin_key"),
@@ -118,6 +119,10 @@ def fold_ticket_status(events: DataFrame) -> DataFrame:
             F.when((F.col("role") == "change") & F.col("is_satisfied").isNotNull(), F.col("key")),
         ).alias("is_satisfied"),
     )
+
+
+def finish_status(agg: DataFrame) -> DataFrame:
+    """Status from the aggregates; with no deciding event the start 'Open' decides."""
     base = F.when(F.col("_st_key").isNull(), F.lit(OPEN)).otherwise(F.col("_st"))
     admin_after = F.col("_admin_key").isNotNull() & (
         F.col("_st_key").isNull() | (F.col("_admin_key") > F.col("_st_key"))
@@ -126,9 +131,12 @@ def fold_ticket_status(events: DataFrame) -> DataFrame:
     return agg.select("ticket_id", status.alias("status"), "is_satisfied")
 
 
-def ticket_status_rebuild(ticket: DataFrame, reply: DataFrame, change: DataFrame) -> DataFrame:
-    """Every ticket's status and satisfaction rebuilt from its events."""
-    folded = fold_ticket_status(ticket_events(reply, change))
+def fold_ticket_status(events: DataFrame) -> DataFrame:
+    return finish_status(status_aggregates(events))
+
+
+def status_for_tickets(ticket: DataFrame, folded: DataFrame) -> DataFrame:
+    """One row per ticket; tickets without events keep the start status 'Open'."""
     return ticket.select("ticket_id").join(folded, "ticket_id", "left").select(
         "ticket_id",
         F.coalesce(F.col("status"), F.lit(OPEN)).alias("status"),
@@ -136,6 +144,11 @@ def ticket_status_rebuild(ticket: DataFrame, reply: DataFrame, change: DataFrame
     )
 
 
+def ticket_status_rebuild(ticket: DataFrame, reply: DataFrame, change: DataFrame) -> DataFrame:
+    """Every ticket's status and satisfaction rebuilt from its events."""
+    return status_for_tickets(ticket, fold_ticket_status(ticket_events(reply, change)))
+
+
 def ticket_intake(submissions: DataFrame, consumer: DataFrame) -> DataFrame:
     """Accept or reject submitted requests (ticket fields plus first message)."""
     known = consumer.select("consumer_id", F.lit(True).alias("_known"))
