@@ -258,3 +258,83 @@ def delete_readings(
     readings_left = meter_reading.join(ids, "reading_id", "left_anti")
     bills_left = bill.join(gone_bills.select("bill_id"), "bill_id", "left_anti")
     return readings_left, bills_left, log
+
+
+def correction_feed(meter_reading: DataFrame) -> DataFrame:
+    """Corrected resubmissions found in the reading table.
+
+    A resubmission is a later row (higher id) for a (connection, month) whose
+    current value differs from the first row's; the latest one per key wins.
+    """
+    d = distinct_readings(meter_reading)
+    w = Window.partitionBy("connection_id", "billing_month").orderBy("reading_id")
+    ranked = d.withColumn("_k", F.row_number().over(w)).withColumn(
+        "_first_current", F.first("current_reading").over(w)
+    )
+    later = ranked.where((F.col("_k") > 1) & (F.col("current_reading") != F.col("_first_current")))
+    last = Window.partitionBy("connection_id", "billing_month").orderBy(F.col("reading_id").desc())
+    return (
+        later.withColumn("_l", F.row_number().over(last))
+        .where(F.col("_l") == 1)
+        .drop("_k", "_l", "_first_current")
+    )
+
+
+def correct_readings(
+    readings: DataFrame,
+    bill: DataFrame,
+    feed: DataFrame,
+) -> DataFrame:
+    """Judge corrections against the stored canonical readings.
+
+    A correction replaces the stored reading of its (connection, month) only
+    when that reading is the connection's newest well-formed month (a newer
+    reading would otherwise no longer continue from it), the corrected
+    previous value equals the stored previous value (it still continues from
+    the reading before), and the meter does not run backwards. Reasons:
+    'no_stored_reading', 'not_latest', 'gap', 'decrease'. The stored id is
+    kept; the bill of the same connection and month is the one to drop.
+    """
+    months = readings.where(is_month("billing_month"))
+    newest = months.groupBy("connection_id").agg(F.max("billing_month").alias("_newest"))
+    stored = readings.select(
+        "connection_id",
+        "billing_month",
+        F.col("reading_id").alias("stored_reading_id"),
+        F.col("previous_reading").alias("_stored_prev"),
+        F.col("current_reading").alias("old_current_reading"),
+    )
+    bills = bill.where(F.col("connection_id").isNotNull()).groupBy("connection_id", "billing_month").agg(
+        F.min("bill_id").alias("dropped_bill_id")
+    )
+    j = (
+        feed.select(
+            "connection_id",
+            "billing_month",
+            F.col("reading_id").alias("correction_id"),
+            "previous_reading",
+            F.col("current_reading").alias("new_current_reading"),
+        )
+        .join(stored, ["connection_id", "billing_month"], "left")
+        .join(newest, "connection_id", "left")
+        .join(bills, ["connection_id", "billing_month"], "left")
+    )
+    reason = (
+        F.when(F.col("stored_reading_id").isNull(), F.lit("no_stored_reading"))
+        .when(F.col("billing_month") != F.col("_newest"), F.lit("not_latest"))
+        .when(F.col("previous_reading") != F.col("_stored_prev"), F.lit("gap"))
+        .when(F.col("new_current_reading") < F.col("previous_reading"), F.lit("decrease"))
+    )
+    ok = reason.isNull()
+    return j.select(
+        F.col("stored_reading_id").alias("reading_id"),
+        "correction_id",
+        "connection_id",
+        "billing_month",
+        "old_current_reading",
+        "new_current_reading",
+        F.when(ok, F.col("new_current_reading") - F.col("previous_reading")).cast(UNITS).alias("units"),
+        ok.alias("accepted"),
+        reason.alias("reason"),
+        F.when(ok, F.col("dropped_bill_id")).alias("dropped_bill_id"),
+    )

@@ -69,20 +69,30 @@ def latest_per_key(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFr
 
 
 def _first_seen(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    # Emit the lowest-id row of a (connection, month) the first time the key
-    # appears; later rows of the key are ignored. Readings arrive in id order.
+    # Per connection: emit the lowest-id row of each month the first time the
+    # month appears; later rows of a month already emitted are ignored.
+    # Readings arrive in id order, so the first appearance holds the lowest id.
+    seen = set(state.get[0]) if state.exists else set()
     rows = [p for p in pdfs if len(p)]
-    if state.exists or not rows:
+    if not rows:
         return
     batch = pd.concat(rows)
-    state.update((int(batch["reading_id"].min()),))
-    yield batch.loc[[batch["reading_id"].idxmin()]]
+    batch = batch[~batch["billing_month"].isin(seen)]
+    if batch.empty:
+        return
+    first = batch.loc[batch.groupby("billing_month")["reading_id"].idxmin()]
+    state.update((sorted(seen | set(first["billing_month"])),))
+    yield first
 
 
 def first_reading_per_month(readings: DataFrame) -> DataFrame:
-    """Append-only stream of the first (lowest-id) reading per (connection, month)."""
-    return readings.groupBy("connection_id", "billing_month").applyInPandasWithState(
-        _first_seen, READING_DDL, "reading_id bigint", "append", GroupStateTimeout.NoTimeout
+    """Append-only stream of the first (lowest-id) reading per (connection, month).
+
+    State is kept per connection (the months already emitted), which bounds
+    it by months of service and calls Python once per connection per batch.
+    """
+    return readings.groupBy("connection_id").applyInPandasWithState(
+        _first_seen, READING_DDL, "months array<string>", "append", GroupStateTimeout.NoTimeout
     )
 
 
