@@ -85,10 +85,10 @@ def row_position(
         "_bucket", _bucket_of(F.col("_lead"), F.col("_bounds"), False)
     ).drop("_bounds")
     w = Window.partitionBy("_bucket").orderBy(*order)
-    within = bucketed.withColumn("_pos", F.row_number().over(w))
+    within = bucketed.withColumn("_pos_in_bucket", F.row_number().over(w))
     offsets = _offsets(bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_bn")))
     return (
         within.join(F.broadcast(offsets.select("_bucket", "_offset")), "_bucket")
-        .withColumn(position_col, (F.col("_offset") + F.col("_pos")).cast("bigint"))
-        .drop("_lead", "_bucket", "_pos", "_offset")
+        .withColumn(position_col, (F.col("_offset") + F.col("_pos_in_bucket")).cast("bigint"))
+        .drop("_lead", "_bucket", "_pos_in_bucket", "_offset")
     )
