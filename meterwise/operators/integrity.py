@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwise.functions.rules import ACTIVE, INACTIVE, MONTH_OR_BASELINE_PATTERN
@@ -118,18 +118,54 @@ def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     return child.where(F.col(fk).isNotNull()).join(keys, fk, "left_anti")
 
 
+def with_reference_flags(child: DataFrame, refs: list[tuple[str, DataFrame, str, str]]) -> DataFrame:
+    """Add one boolean column per reference: True when a non-null key has no parent.
+
+    ``refs`` holds (column, parent, parent key, flag name). All references of a
+    table are checked in one pass over it: each is a left join against the
+    parent's distinct keys (broadcast by the planner when the parent is small).
+    """
+    out = child
+    for col, parent, pk, flag in refs:
+        keys = parent.select(F.col(pk).alias(col)).where(F.col(col).isNotNull()).dropDuplicates()
+        keys = keys.withColumn(f"_found_{flag}", F.lit(True))
+        out = out.join(keys, col, "left").withColumn(
+            flag, F.col(col).isNotNull() & F.col(f"_found_{flag}").isNull()
+        ).drop(f"_found_{flag}")
+    return out
+
+
 def fk_orphans(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every (child table, column, row) whose reference points at nothing.
+
+    Each child table is read once with all of its references flagged.
+    """
     parts = []
+    by_child: dict[str, list[tuple[str, str]]] = {}
     for child, col, parent in REFERENCES:
-        if child not in tables or parent not in tables:
-            continue
+        if child in tables and parent in tables:
+            by_child.setdefault(child, []).append((col, parent))
+    for child, refs in by_child.items():
         row_id = PRIMARY_KEYS[child]
+        flagged = with_reference_flags(
+            tables[child].select(row_id, *[c for c, _ in refs]),
+            [(c, tables[p], PRIMARY_KEYS[p], f"_orphan_{c}") for c, p in refs],
+        )
+        hits = F.filter(
+            F.array(
+                *[
+                    F.when(F.col(f"_orphan_{c}"), F.struct(F.lit(c).alias("col"), F.col(c).alias("id")))
+                    for c, _ in refs
+                ]
+            ),
+            lambda x: x.isNotNull(),
+        )
         parts.append(
-            orphans(tables[child], col, tables[parent], PRIMARY_KEYS[parent]).select(
+            flagged.select(row_id, F.explode(hits).alias("_h")).select(
                 F.lit(child).alias("child_table"),
-                F.lit(col).alias("child_column"),
+                F.col("_h.col").alias("child_column"),
                 F.col(row_id).alias("row_id"),
-                F.col(col).alias("missing_id"),
+                F.col("_h.id").alias("missing_id"),
             )
         )
     out = parts[0]
@@ -144,89 +180,98 @@ def restricted_parents(slab: DataFrame, bill: DataFrame) -> DataFrame:
     return slab.select("slab_id").join(used, "slab_id")
 
 
-def _dup_key_rows(df: DataFrame, key: str) -> DataFrame:
-    """Rows whose first column value appears on more than one row."""
-    dup = df.groupBy(key).count().where(F.col("count") > 1).select(key)
-    return df.join(dup, key, "left_semi")
+def _count_over(keys: list[str]) -> Column:
+    return F.count(F.lit(1)).over(Window.partitionBy(*keys))
 
 
-def _dup_pair_rows(df: DataFrame, keys: list[str]) -> DataFrame:
-    nonnull = df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
-    dup = nonnull.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
-    return nonnull.join(dup, keys, "left_semi")
+# Per audited table: value checks, duplicated key pairs and references.
+def _audit_rules(t: dict[str, DataFrame]) -> dict[str, dict]:
+    prev, cur = F.col("previous_reading"), F.col("current_reading")
+    return {
+        "power_grid": {},
+        "distribution_area": {"refs": [("grid_id", "power_grid", "orphan_grid")]},
+        "consumer": {"checks": [("age_under_18", F.col("age") < 18)]},
+        "service_connection": {
+            "refs": [("consumer_id", "consumer", "orphan_consumer"), ("area_id", "distribution_area", "orphan_area")]
+        },
+        "tariff_slab": {
+            "checks": [
+                ("bad_range", (F.col("unit_from") < 0) | (F.col("unit_to") < F.col("unit_from"))),
+                ("negative_rate", (F.col("rate_per_unit") < 0) | (F.col("fixed_charge") < 0)),
+            ]
+        },
+        "area_monthly_supply": {
+            "refs": [("area_id", "distribution_area", "orphan_area")],
+            "pairs": [(["area_id", "supply_month"], "dup_area_month")],
+            "checks": [("negative_supply", F.col("units_supplied") < 0)],
+        },
+        "meter_reading": {
+            "refs": [("connection_id", "service_connection", "orphan_connection")],
+            "pairs": [(["connection_id", "billing_month"], "dup_connection_month")],
+            "checks": [
+                ("negative_previous", prev < 0),
+                ("current_below_previous", cur < prev),
+                ("negative_units", F.col("units_consumed") < 0),
+            ],
+            # Copies share their connection, so one partitioning by connection
+            # serves the key count, the pair count and the reference join.
+            "partition": "connection_id",
+        },
+        "bill": {
+            "refs": [
+                ("consumer_id", "consumer", "orphan_consumer"),
+                ("connection_id", "service_connection", "orphan_connection"),
+                ("slab_id", "tariff_slab", "orphan_slab"),
+            ],
+            "pairs": [(["connection_id", "billing_month"], "dup_connection_month")],
+            "checks": [
+                ("negative_amount", F.col("amount") < 0),
+                ("due_before_generated", F.col("due_date") < F.col("generated_on")),
+            ],
+        },
+        "support_ticket": {
+            "refs": [("consumer_id", "consumer", "orphan_consumer")],
+            "checks": [("long_subject", F.length("subject") > 200)],
+        },
+        "ticket_reply": {
+            "refs": [("ticket_id", "support_ticket", "orphan_ticket")],
+            "checks": [("bad_role", ~F.col("sender_role").isin("consumer", "admin"))],
+        },
+    }
 
 
 def integrity_audit(t: dict[str, DataFrame]) -> DataFrame:
-    """Every violating row of every rule as (table_name, row_id, rule)."""
-    parts: list[DataFrame] = []
+    """Every violating row of every rule as (table_name, row_id, rule).
 
-    def add(table: str, rows: DataFrame, rule: str) -> None:
-        pk = PRIMARY_KEYS[table]
-        parts.append(
-            rows.select(
-                F.lit(table).alias("table_name"), F.col(pk).alias("row_id"), F.lit(rule).alias("rule")
-            )
-        )
-
-    def add_checks(table: str, rules: list[tuple[str, Column]]) -> None:
+    Each table is scanned once: duplicate keys and duplicate pairs are window
+    counts, references are left joins against parent keys, value checks are
+    column expressions, and all rule names of a row are collected in one
+    array. A null value passes every rule; duplicate rules flag every row.
+    """
+    parts = []
+    for table, spec in _audit_rules(t).items():
         pk = PRIMARY_KEYS[table]
-        hits = t[table].select(F.col(pk).alias("row_id"), violated_rules(rules).alias("_v"))
+        df = t[table]
+        if spec.get("partition"):
+            df = df.repartition(spec["partition"])
+            key_count = _count_over([spec["partition"], pk])
+        else:
+            key_count = _count_over([pk])
+        df = df.withColumn("_dup_key", F.col(pk).isNotNull() & (key_count > 1))
+        rules: list[tuple[str, Column]] = [("dup_key", F.col("_dup_key"))]
+        for i, (keys, rule) in enumerate(spec.get("pairs", [])):
+            present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+            df = df.withColumn(f"_pair{i}", present & (_count_over(keys) > 1))
+            rules.append((rule, F.col(f"_pair{i}")))
+        refs = [(c, t[p], PRIMARY_KEYS[p], f"_ref_{c}") for c, p, _ in spec.get("refs", [])]
+        df = with_reference_flags(df, refs)
+        rules += [(rule, F.col(f"_ref_{c}")) for c, _, rule in spec.get("refs", [])]
+        rules += spec.get("checks", [])
         parts.append(
-            hits.select(
+            df.select(F.col(pk).alias("row_id"), violated_rules(rules).alias("_v")).select(
                 F.lit(table).alias("table_name"), "row_id", F.explode("_v").alias("rule")
             )
         )
-
-    audited = [
-        "power_grid",
-        "distribution_area",
-        "consumer",
-        "service_connection",
-        "tariff_slab",
-        "area_monthly_supply",
-        "meter_reading",
-        "bill",
-        "support_ticket",
-        "ticket_reply",
-    ]
-    for name in audited:
-        add(name, _dup_key_rows(t[name], PRIMARY_KEYS[name]), "dup_key")
-
-    def orphan_rule(child: str, col: str, parent: str, rule: str) -> None:
-        add(child, orphans(t[child], col, t[parent], PRIMARY_KEYS[parent]), rule)
-
-    orphan_rule("distribution_area", "grid_id", "power_grid", "orphan_grid")
-    add_checks("consumer", [("age_under_18", F.col("age") < 18)])
-    orphan_rule("service_connection", "consumer_id", "consumer", "orphan_consumer")
-    orphan_rule("service_connection", "area_id", "distribution_area", "orphan_area")
-    orphan_rule("area_monthly_supply", "area_id", "distribution_area", "orphan_area")
-    add("area_monthly_supply", _dup_pair_rows(t["area_monthly_supply"], ["area_id", "supply_month"]), "dup_area_month")
-    add_checks("area_monthly_supply", [("negative_supply", F.col("units_supplied") < 0)])
-    orphan_rule("meter_reading", "connection_id", "service_connection", "orphan_connection")
-    add("meter_reading", _dup_pair_rows(t["meter_reading"], ["connection_id", "billing_month"]), "dup_connection_month")
-    add_checks("meter_reading", reading_rules()[:3])
-    add_checks(
-        "tariff_slab",
-        [
-            ("bad_range", (F.col("unit_from") < 0) | (F.col("unit_to") < F.col("unit_from"))),
-            ("negative_rate", (F.col("rate_per_unit") < 0) | (F.col("fixed_charge") < 0)),
-        ],
-    )
-    orphan_rule("bill", "consumer_id", "consumer", "orphan_consumer")
-    orphan_rule("bill", "connection_id", "service_connection", "orphan_connection")
-    orphan_rule("bill", "slab_id", "tariff_slab", "orphan_slab")
-    add("bill", _dup_pair_rows(t["bill"], ["connection_id", "billing_month"]), "dup_connection_month")
-    add_checks(
-        "bill",
-        [
-            ("negative_amount", F.col("amount") < 0),
-            ("due_before_generated", F.col("due_date") < F.col("generated_on")),
-        ],
-    )
-    orphan_rule("support_ticket", "consumer_id", "consumer", "orphan_consumer")
-    add_checks("support_ticket", [("long_subject", F.length("subject") > 200)])
-    orphan_rule("ticket_reply", "ticket_id", "support_ticket", "orphan_ticket")
-    add_checks("ticket_reply", [("bad_role", ~F.col("sender_role").isin("consumer", "admin"))])
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

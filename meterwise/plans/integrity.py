@@ -95,6 +95,72 @@ def integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.integrity_audit(_all(spark, tables_dir))
 
 
+def _audit_sql_parts() -> list[str]:
+    from meterwise.schema import PRIMARY_KEYS as PK
+
+    def dup_key(t: str) -> str:
+        k = PK[t]
+        return (
+            f"SELECT '{t}', {k}, 'dup_key' FROM {t} WHERE {k} IN "
+            f"(SELECT {k} FROM {t} GROUP BY {k} HAVING COUNT(*) > 1)"
+        )
+
+    def orphan(t: str, col: str, parent: str, rule: str) -> str:
+        return (
+            f"SELECT '{t}', {PK[t]}, '{rule}' FROM {t} c WHERE c.{col} IS NOT NULL AND NOT EXISTS "
+            f"(SELECT 1 FROM {parent} p WHERE p.{PK[parent]} = c.{col})"
+        )
+
+    def pair(t: str, a: str, b: str, rule: str) -> str:
+        return (
+            f"SELECT '{t}', {PK[t]}, '{rule}' FROM {t} WHERE {a} IS NOT NULL AND {b} IS NOT NULL AND "
+            f"({a}, {b}) IN (SELECT ({a}, {b}) FROM {t} WHERE {a} IS NOT NULL AND {b} IS NOT NULL "
+            f"GROUP BY {a}, {b} HAVING COUNT(*) > 1)"
+        )
+
+    def check(t: str, cond: str, rule: str) -> str:
+        return f"SELECT '{t}', {PK[t]}, '{rule}' FROM {t} WHERE {cond}"
+
+    tables = [
+        "power_grid", "distribution_area", "consumer", "service_connection", "tariff_slab",
+        "area_monthly_supply", "meter_reading", "bill", "support_ticket", "ticket_reply",
+    ]
+    return [dup_key(t) for t in tables] + [
+        orphan("distribution_area", "grid_id", "power_grid", "orphan_grid"),
+        check("consumer", "age < 18", "age_under_18"),
+        orphan("service_connection", "consumer_id", "consumer", "orphan_consumer"),
+        orphan("service_connection", "area_id", "distribution_area", "orphan_area"),
+        orphan("area_monthly_supply", "area_id", "distribution_area", "orphan_area"),
+        pair("area_monthly_supply", "area_id", "supply_month", "dup_area_month"),
+        check("area_monthly_supply", "units_supplied < 0", "negative_supply"),
+        orphan("meter_reading", "connection_id", "service_connection", "orphan_connection"),
+        pair("meter_reading", "connection_id", "billing_month", "dup_connection_month"),
+        check("meter_reading", "previous_reading < 0", "negative_previous"),
+        check("meter_reading", "current_reading < previous_reading", "current_below_previous"),
+        check("meter_reading", "units_consumed < 0", "negative_units"),
+        check("tariff_slab", "unit_from < 0 OR unit_to < unit_from", "bad_range"),
+        check("tariff_slab", "rate_per_unit < 0 OR fixed_charge < 0", "negative_rate"),
+        orphan("bill", "consumer_id", "consumer", "orphan_consumer"),
+        orphan("bill", "connection_id", "service_connection", "orphan_connection"),
+        orphan("bill", "slab_id", "tariff_slab", "orphan_slab"),
+        pair("bill", "connection_id", "billing_month", "dup_connection_month"),
+        check("bill", "amount < 0", "negative_amount"),
+        check("bill", "due_date < generated_on", "due_before_generated"),
+        orphan("support_ticket", "consumer_id", "consumer", "orphan_consumer"),
+        check("support_ticket", "length(subject) > 200", "long_subject"),
+        orphan("ticket_reply", "ticket_id", "support_ticket", "orphan_ticket"),
+        check("ticket_reply", "sender_role NOT IN ('consumer', 'admin')", "bad_role"),
+    ]
+
+
+# Each rule as its own statement; the union of their hits is the report.
+INTEGRITY_AUDIT_SQL = (
+    "SELECT DISTINCT col0 AS table_name, col1 AS row_id, col2 AS rule FROM (\n"
+    + "\nUNION ALL\n".join(_audit_sql_parts())
+    + "\n) AS hits(col0, col1, col2)"
+)
+
+
 def run_integrity_audit(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str = "audit") -> str:
     """Write the violation report as a table; nothing fails, the report is the result."""
     report = integrity_audit(spark, tables_dir)

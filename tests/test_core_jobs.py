@@ -36,3 +36,9 @@ CASES = [
 def test_matches_sql(spark, sf_dir, odd_dir, job, sql, which):
     d = sf_dir if which == "sf" else odd_dir
     assert_same(job(spark, d), duck(d), sql)
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_integrity_audit_matches_sql(spark, sf_dir, odd_dir, which):
+    d = sf_dir if which == "sf" else odd_dir
+    assert_same(I.integrity_audit(spark, d), duck(d), I.INTEGRITY_AUDIT_SQL)
