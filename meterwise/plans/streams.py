@@ -32,8 +32,11 @@ def stream_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     run = scratch_dir(spark, "stream-billing")
     readings = S.stream_table(spark, _table_glob(tables_dir, "meter_reading"), "meter_reading")
-    S.start_billing(readings, t.service_connection, t.tariff_slab, f"{run}/bills", f"{run}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/bills")
+    S.start_billing(readings, t.service_connection, t.tariff_slab, run, f"{run}/checkpoint").awaitTermination()
+    return S.read_bills(spark, run).select(
+        "reading_id", "connection_id", "billing_month", "units", "slab_id", "amount", "unbilled_units",
+        "due_date", "reason",
+    )
 
 
 STREAM_BILLING_SQL = f"""

@@ -67,48 +67,70 @@ def latest_per_key(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFr
 
 # -- first reading per (connection, month) ------------------------------------
 
+KEY_SCHEMA = "connection_id bigint, billing_month string, batch_id bigint"
+
+
+def _months_of(batch: DataFrame) -> list[str]:
+    # The distinct billing months of one micro-batch: a short list (a few
+    # months plus late ones) used to read only those partitions of the key table.
+    return [r[0] for r in batch.select("billing_month").distinct().collect() if r[0] is not None]
 
-def _first_seen(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    # Per connection: emit the lowest-id row of each month the first time the
-    # month appears; later rows of a month already emitted are ignored.
-    # Readings arrive in id order, so the first appearance holds the lowest id.
-    seen = set(state.get[0]) if state.exists else set()
-    rows = [p for p in pdfs if len(p)]
-    if not rows:
-        return
-    batch = pd.concat(rows)
-    batch = batch[~batch["billing_month"].isin(seen)]
-    if batch.empty:
-        return
-    first = batch.loc[batch.groupby("billing_month")["reading_id"].idxmin()]
-    state.update((sorted(seen | set(first["billing_month"])),))
-    yield first
 
+def new_first_readings(batch: DataFrame, keys_dir: str, batch_id: int) -> DataFrame:
+    """Readings of a micro-batch that are the first of their (connection, month).
+
+    Within the batch the lowest reading_id per key wins (a window inside one
+    hash partitioning); keys already recorded by an earlier batch are removed
+    with an anti join against the key table, read only for the months the
+    batch touches. Readings arrive in id order, so the first time a key is
+    seen it carries the lowest id. A replayed batch ignores its own earlier
+    output (only batch ids below its own count).
+    """
+    w = Window.partitionBy("connection_id", "billing_month").orderBy("reading_id")
+    first = batch.withColumn("_k", F.row_number().over(w)).where("_k = 1").drop("_k")
+    spark = batch.sparkSession
+    if batch_id > 0:
+        # Batches run one after another, so every earlier batch has written
+        # its (possibly empty) key folder by now.
+        months = _months_of(first)
+        seen = (
+            spark.read.schema(KEY_SCHEMA)
+            .parquet(keys_dir)
+            .where(F.col("billing_month").isin(months) & (F.col("batch_id") < batch_id))
+            .select("connection_id", "billing_month")
+        )
+        first = first.join(seen, ["connection_id", "billing_month"], "left_anti")
+    return first
 
-def first_reading_per_month(readings: DataFrame) -> DataFrame:
-    """Append-only stream of the first (lowest-id) reading per (connection, month).
 
-    State is kept per connection (the months already emitted), which bounds
-    it by months of service and calls Python once per connection per batch.
+def record_keys(first: DataFrame, keys_dir: str, batch_id: int, spread: int = 4) -> None:
+    """Append the batch's new keys, one folder per (month, batch); a replay overwrites it.
+
+    Keys are clustered by month before writing (each month over ``spread``
+    tasks), so a batch writes a few files per month rather than one per
+    month per task.
     """
-    return readings.groupBy("connection_id").applyInPandasWithState(
-        _first_seen, READING_DDL, "months array<string>", "append", GroupStateTimeout.NoTimeout
+    (
+        first.select("connection_id", "billing_month", F.lit(batch_id).alias("batch_id"))
+        .repartition(F.col("billing_month"), F.pmod(F.xxhash64("connection_id"), F.lit(spread)))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("billing_month", "batch_id")
+        .parquet(keys_dir)
     )
 
 
 # -- billing -------------------------------------------------------------------
 
+BILL_SCHEMA = (
+    "reading_id bigint, connection_id bigint, billing_month string, units decimal(18,3), slab_id bigint, "
+    "amount decimal(18,2), unbilled_units decimal(18,3), due_date date, reason string, batch_id bigint"
+)
 
-def billing_stream(readings: DataFrame, connection: DataFrame, slab: DataFrame) -> DataFrame:
-    """Bills of a reading stream: once per (connection, month), stepped tariff.
 
-    Connection and slab tables are static inputs joined to the stream; the
-    charge is the same fold expression the batch job uses.
-    """
-    first = with_units(first_reading_per_month(readings))
-    conn = connection.select("connection_id", "connection_type")
-    r = G.billable(first).join(conn, "connection_id")
-    arrays = G.slab_arrays(slab)
+def charge_first_readings(first: DataFrame, connection: DataFrame, arrays: DataFrame) -> DataFrame:
+    """Stepped-tariff bills of first readings (baseline rows and unknown connections skipped)."""
+    r = G.billable(with_units(first)).join(connection.select("connection_id", "connection_type"), "connection_id")
     fold = G.telescopic_charge(F.col("units"), F.col("_slabs"))
     j = r.join(arrays, F.lower(F.col("connection_type")) == F.col("_category"), "left").withColumn("_f", fold)
     reached = F.col("_f.slab_id").isNotNull()
@@ -135,18 +157,31 @@ def start_billing(
     checkpoint_dir: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Append bills to a Parquet table as readings arrive (exactly once per key)."""
-    w = (
-        billing_stream(readings, connection, slab)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint_dir)
-    )
+    """Bill readings as they arrive: once per (connection, month), never twice.
+
+    Each micro-batch writes its bills to ``<out>/bills/batch_id=<n>``; the
+    keys seen so far live in ``<out>/keys``, partitioned by month.
+    Connection and slab tables are static inputs.
+    """
+    arrays = G.slab_arrays(slab)
+
+    def bill_batch(batch: DataFrame, batch_id: int) -> None:
+        first = new_first_readings(batch, f"{out_dir}/keys", batch_id).persist()
+        charge_first_readings(first, connection, arrays).write.mode("overwrite").parquet(
+            f"{out_dir}/bills/batch_id={batch_id}"
+        )
+        record_keys(first, f"{out_dir}/keys", batch_id)
+        first.unpersist()
+
+    w = readings.writeStream.foreachBatch(bill_batch).option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
+def read_bills(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema(BILL_SCHEMA).parquet(f"{out_dir}/bills").drop("batch_id")
+
+
 # -- continuity ----------------------------------------------------------------
 
 CONTINUITY_OUT = "reading_id bigint, connection_id bigint, accepted boolean, reason string, units decimal(14,3)"
@@ -288,39 +323,46 @@ def current_ticket_status(spark: SparkSession, out_dir: str, ticket: DataFrame)
 
 # -- area usage ----------------------------------------------------------------
 
+USAGE_SCHEMA = "area_id bigint, billing_month string, units decimal(18,3), readings bigint, batch_id bigint"
+
 
-def area_usage_stream(readings: DataFrame, connection: DataFrame) -> DataFrame:
+def start_area_usage(
+    readings: DataFrame, connection: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True
+) -> StreamingQuery:
     """Monthly units per area from the first reading of each (connection, month).
 
-    A late reading updates the total of its own billing month.
+    Each micro-batch adds the contribution of its new first readings to
+    ``<out>/usage/batch_id=<n>`` (a row per area and month, so one small
+    file per batch); a late reading lands in
+    its own billing month. Totals are the sum of the contributions, so every
+    reading counts once however late it arrives, and a replayed batch
+    overwrites its own folder.
     """
-    first = with_units(first_reading_per_month(readings.where(is_month("billing_month"))))
-    return (
-        first.join(connection.select("connection_id", "area_id"), "connection_id")
-        .groupBy("area_id", "billing_month")
-        .agg(F.sum("units").alias("_u"), F.count(F.lit(1)).alias("readings"))
-        .select(
-            "area_id",
-            "billing_month",
-            F.col("_u").cast("decimal(18,3)").alias("total_units"),
-            F.col("readings").cast("bigint"),
-        )
-    )
 
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        valid = batch.where(is_month("billing_month"))
+        first = new_first_readings(valid, f"{out_dir}/keys", batch_id).persist()
+        (
+            with_units(first)
+            .join(connection.select("connection_id", "area_id"), "connection_id")
+            .groupBy("area_id", "billing_month")
+            .agg(F.sum("units").cast("decimal(18,3)").alias("units"), F.count(F.lit(1)).alias("readings"))
+            .coalesce(1)
+            .write.mode("overwrite")
+            .parquet(f"{out_dir}/usage/batch_id={batch_id}")
+        )
+        record_keys(first, f"{out_dir}/keys", batch_id)
+        first.unpersist()
 
-def start_area_usage(
-    readings: DataFrame, connection: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True
-) -> StreamingQuery:
-    w = (
-        area_usage_stream(readings, connection)
-        .writeStream.outputMode("update")
-        .foreachBatch(batch_writer(f"{out_dir}/usage"))
-        .option("checkpointLocation", checkpoint_dir)
-    )
+    w = readings.writeStream.foreachBatch(add_batch).option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
 def current_area_usage(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_per_key(spark, f"{out_dir}/usage", ["area_id", "billing_month"])
-
+    return (
+        spark.read.schema(USAGE_SCHEMA)
+        .parquet(f"{out_dir}/usage")
+        .groupBy("area_id", "billing_month")
+        .agg(F.sum("units").cast("decimal(18,3)").alias("total_units"), F.sum("readings").cast("bigint").alias("readings"))
+    )

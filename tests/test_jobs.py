@@ -141,13 +141,13 @@ def test_billing_stream_restart_no_double_bill(spark, sf_dir):
     os.makedirs(landing)
     parts = _split_by_id(spark, sf_dir, 2, os.path.join(base, "staged"))
     t = Tables(spark, sf_dir)
-    out, ckpt = os.path.join(base, "bills"), os.path.join(base, "ckpt")
+    out, ckpt = os.path.join(base, "out"), os.path.join(base, "ckpt")
     for i, p in enumerate(parts):
         src = [f for f in os.listdir(p) if f.endswith(".parquet")][0]
         os.link(os.path.join(p, src), os.path.join(landing, f"readings-{i}.parquet"))
         stream = S.stream_table(spark, landing, "meter_reading", max_files_per_trigger=1)
         S.start_billing(stream, t.service_connection, t.tariff_slab, out, ckpt).awaitTermination()
-    got = spark.read.parquet(out)
+    got = S.read_bills(spark, out)
     assert got.count() == got.select("connection_id", "billing_month").distinct().count()
     want = billing.telescopic_bill(spark, sf_dir)
     assert got.count() == want.count()
