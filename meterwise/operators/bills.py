@@ -482,3 +482,43 @@ def invoices(
             "current_reading",
         )
     )
+
+
+# Days-past-due buckets of the collections desk, as (label, first day, last day).
+AGING_BUCKETS = [("0-30", 0, 30), ("31-60", 31, 60), ("61-90", 61, 90), ("90+", 91, None)]
+
+
+def arrears_aging(bill: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Overdue amounts per consumer split by days past due at ``as_of``.
+
+    One row per consumer with overdue bills (after the overdue rule): the
+    amount in each bucket and the total; bills of deleted consumers (null
+    consumer_id) are left out.
+    """
+    overdue = with_overdue(bill, as_of).where(
+        F.col("consumer_id").isNotNull() & (F.col("payment_status") == OVERDUE)
+    )
+    days = F.datediff(as_date(as_of), F.col("due_date"))
+    aggs = []
+    for label, lo, hi in AGING_BUCKETS:
+        cond = days >= lo if hi is None else days.between(lo, hi)
+        aggs.append(
+            F.coalesce(F.sum(F.when(cond, F.col("amount"))), F.lit(0)).cast(MONEY_SUM).alias(
+                "due_" + label.replace("-", "_").replace("+", "_plus")
+            )
+        )
+    return overdue.groupBy("consumer_id").agg(
+        *aggs, F.sum("amount").cast(MONEY_SUM).alias("total_overdue"), F.count(F.lit(1)).alias("overdue_bills")
+    )
+
+
+def slab_revenue(bill: DataFrame, slab: DataFrame) -> DataFrame:
+    """Bills, units and amount per tariff slab and billing month."""
+    per = bill.groupBy("slab_id", "billing_month").agg(
+        F.count(F.lit(1)).alias("bills"),
+        F.sum("units_consumed").cast("decimal(18,3)").alias("units"),
+        F.sum("amount").cast(MONEY_SUM).alias("amount"),
+    )
+    return per.join(slab.select("slab_id", "consumer_category"), "slab_id").select(
+        "slab_id", "consumer_category", "billing_month", "bills", "units", "amount"
+    )

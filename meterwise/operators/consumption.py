@@ -331,3 +331,26 @@ def approx_distinct_consumers(
         .groupBy("area_id")
         .agg(F.approx_count_distinct("consumer_id", rsd).cast("double").alias("consumers_estimate"))
     )
+
+
+def area_loss_trend(
+    supply: DataFrame, area: DataFrame, connection: DataFrame, readings: DataFrame
+) -> DataFrame:
+    """Per area and month: loss percentage and its change from the area's previous month.
+
+    Supply is the latest recorded figure of each (area, month); consumption
+    sums the canonical readings of the area's connections. Months without
+    supply are left out; a zero supply gives a null percentage.
+    """
+    sup = latest_supply(supply).select("area_id", F.col("supply_month").alias("month"), "units_supplied")
+    con = area_month_consumption(readings, connection).withColumnRenamed("billing_month", "month")
+    j = sup.join(area.select("area_id"), "area_id").join(con, ["area_id", "month"], "left")
+    supplied = F.col("units_supplied").cast(UNITS_SUM)
+    consumed = F.coalesce(F.col("consumed"), F.lit(0)).cast(UNITS_SUM)
+    loss = (supplied - consumed).cast(UNITS_SUM)
+    pct = F.when(supplied != 0, F.round(loss * F.lit(100) / supplied, 2)).cast("decimal(18,2)")
+    w = Window.partitionBy("area_id").orderBy("month")
+    return (
+        j.select("area_id", "month", supplied.alias("units_supplied"), consumed.alias("units_consumed"), pct.alias("loss_percentage"))
+        .withColumn("change_in_loss_percentage", (F.col("loss_percentage") - F.lag("loss_percentage").over(w)).cast("decimal(18,2)"))
+    )

@@ -403,3 +403,34 @@ def run_invoice_export(
         protect=(tables_dir,),
     )
 
+
+
+def arrears_aging(spark: SparkSession, tables_dir: str, as_of=LEDGER_AS_OF) -> DataFrame:
+    return B.arrears_aging(Tables(spark, tables_dir).bill, as_of)
+
+
+ARREARS_AGING_SQL = f"""
+WITH {OVERDUE_BILL_SQL},
+o AS (SELECT *, date_diff('day', due_date, DATE '2026-01-20') AS days FROM bill_o
+      WHERE consumer_id IS NOT NULL AND payment_status = 'Overdue')
+SELECT consumer_id,
+  CAST(COALESCE(SUM(CASE WHEN days BETWEEN 0 AND 30 THEN amount END), 0) AS DECIMAL(18,2)) AS due_0_30,
+  CAST(COALESCE(SUM(CASE WHEN days BETWEEN 31 AND 60 THEN amount END), 0) AS DECIMAL(18,2)) AS due_31_60,
+  CAST(COALESCE(SUM(CASE WHEN days BETWEEN 61 AND 90 THEN amount END), 0) AS DECIMAL(18,2)) AS due_61_90,
+  CAST(COALESCE(SUM(CASE WHEN days >= 91 THEN amount END), 0) AS DECIMAL(18,2)) AS due_90_plus,
+  CAST(SUM(amount) AS DECIMAL(18,2)) AS total_overdue, COUNT(*) AS overdue_bills
+FROM o GROUP BY consumer_id
+"""
+
+
+def slab_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return B.slab_revenue(t.bill, t.tariff_slab)
+
+
+SLAB_REVENUE_SQL = """
+SELECT b.slab_id, s.consumer_category, b.billing_month, COUNT(*) AS bills,
+  CAST(SUM(b.units_consumed) AS DECIMAL(18,3)) AS units, CAST(SUM(b.amount) AS DECIMAL(18,2)) AS amount
+FROM bill b JOIN tariff_slab s ON s.slab_id = b.slab_id
+GROUP BY b.slab_id, s.consumer_category, b.billing_month
+"""

@@ -297,3 +297,37 @@ SELECT area_id, supply_month, supply_id, units_supplied, recorded_at FROM (
                                ORDER BY recorded_at DESC, supply_id DESC) AS k
   FROM area_monthly_supply) WHERE k = 1
 """
+
+
+def area_loss_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return C.area_loss_trend(
+        t.area_monthly_supply, t.distribution_area, t.service_connection, canonical_readings(t.meter_reading)
+    )
+
+
+AREA_LOSS_TREND_SQL = f"""
+WITH {CANONICAL_READINGS_SQL},
+sup AS (
+  SELECT area_id, supply_month AS month, units_supplied FROM (
+    SELECT *, row_number() OVER (PARTITION BY area_id, supply_month
+                                 ORDER BY recorded_at DESC, supply_id DESC) AS k
+    FROM area_monthly_supply) WHERE k = 1
+),
+con AS (
+  SELECT c.area_id, r.billing_month AS month, SUM(r.units) AS consumed
+  FROM r JOIN service_connection c ON r.connection_id = c.connection_id GROUP BY 1, 2
+),
+x AS (
+  SELECT sup.area_id, sup.month, CAST(sup.units_supplied AS DECIMAL(18,3)) AS units_supplied,
+    CAST(COALESCE(con.consumed, 0) AS DECIMAL(18,3)) AS units_consumed,
+    CASE WHEN sup.units_supplied <> 0 THEN CAST(ROUND(
+      CAST(sup.units_supplied - COALESCE(con.consumed, 0) AS DOUBLE) * 100 / CAST(sup.units_supplied AS DOUBLE), 2)
+      AS DECIMAL(18,2)) END AS loss_percentage
+  FROM sup JOIN distribution_area a ON a.area_id = sup.area_id
+  LEFT JOIN con ON con.area_id = sup.area_id AND con.month = sup.month
+)
+SELECT *, CAST(loss_percentage - lag(loss_percentage) OVER (PARTITION BY area_id ORDER BY month COLLATE "C")
+               AS DECIMAL(18,2)) AS change_in_loss_percentage
+FROM x
+"""

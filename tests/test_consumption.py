@@ -25,3 +25,9 @@ CASES = [
 def test_matches_sql(spark, sf_dir, odd_dir, job, sql, which):
     d = sf_dir if which == "sf" else odd_dir
     assert_same(job(spark, d), duck(d), sql)
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_area_loss_trend(spark, sf_dir, odd_dir, which):
+    d = sf_dir if which == "sf" else odd_dir
+    assert_same(P.area_loss_trend(spark, d), duck(d), P.AREA_LOSS_TREND_SQL)

@@ -50,3 +50,13 @@ def test_bill_list_order(spark, sf_dir):
     rows = B.bill_list(spark, sf_dir).select("due_date", "bill_id").collect()
     keys = [(r.due_date, r.bill_id) for r in rows]
     assert keys == sorted(keys, reverse=True)
+
+
+EXTRA = [(B.arrears_aging, B.ARREARS_AGING_SQL), (B.slab_revenue, B.SLAB_REVENUE_SQL)]
+
+
+@pytest.mark.parametrize("job,sql", EXTRA, ids=[c[0].__name__ for c in EXTRA])
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_extra_matches_sql(spark, sf_dir, odd_dir, job, sql, which):
+    d = sf_dir if which == "sf" else odd_dir
+    assert_same(job(spark, d), duck(d), sql)
