@@ -40,6 +40,7 @@ def connected_components(
     executor recomputes at most a few rounds.
     """
     labels = nodes.select("consumer_id", F.col("consumer_id").alias("label")).distinct()
+    held = None
     for i in range(max_rounds):
         addr_label = edges.join(labels, "consumer_id").groupBy("addr").agg(F.min("label").alias("a_label"))
         via_addr = edges.join(addr_label, "addr").groupBy("consumer_id").agg(F.min("a_label").alias("new"))
@@ -48,11 +49,11 @@ def connected_components(
             F.least(F.col("label"), F.coalesce(F.col("new"), F.col("label"))).alias("label"),
             (F.coalesce(F.col("new"), F.col("label")) < F.col("label")).alias("_changed"),
         )
-        if (i + 1) % checkpoint_every == 0:
-            nxt = nxt.checkpoint()
-        else:
-            nxt = nxt.persist()
+        nxt = nxt.checkpoint() if (i + 1) % checkpoint_every == 0 else nxt.persist()
         changed = nxt.where("_changed").limit(1).count()
+        if held is not None:
+            held.unpersist()
+        held = nxt
         labels = nxt.drop("_changed")
         if changed == 0:
             break

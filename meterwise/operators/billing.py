@@ -181,12 +181,18 @@ def billing_run(
     slab: DataFrame,
     bill: DataFrame,
     as_of: dt.date | str,
+    tariff: str = "telescopic",
+    due_policy: str = "next_15th",
+    due_days: int = 15,
 ) -> DataFrame:
     """Bill accepted readings for months the ledger lacks.
 
     'already_billed' (the ledger has the connection and month) is checked
-    first, then the tariff ('no_slab'). Rejected rows keep the reading's keys,
-    consumer and units with null bill fields.
+    first, then the tariff ('no_slab'). ``tariff`` is 'telescopic' (every
+    slab of the category, stepped) or 'flat' (the one current slab holding
+    the units). ``due_policy`` is 'next_15th' (15th of the month after the
+    billing month) or 'plus_days' (``due_days`` after generation). Rejected
+    rows keep the reading's keys, consumer and units with null bill fields.
     """
     r = billable(accepted).join(
         connection.select("connection_id", "consumer_id", "connection_type"), "connection_id", "left"
@@ -198,26 +204,50 @@ def billing_run(
         .withColumn("_billed", F.lit(True))
     )
     r = r.join(ledger_keys, ["connection_id", "billing_month"], "left")
-    arrays = slab_arrays(slab)
-    fold = telescopic_charge(F.col("units"), F.col("_slabs"))
-    j = r.join(arrays, F.lower(F.col("connection_type")) == F.col("_category"), "left").withColumn(
-        "_f", fold
-    )
+    units = F.col("units")
+    if tariff == "telescopic":
+        arrays = slab_arrays(slab)
+        j = r.join(arrays, F.lower(F.col("connection_type")) == F.col("_category"), "left").withColumn(
+            "_f", telescopic_charge(units, F.col("_slabs"))
+        )
+        slab_id = F.col("_f.slab_id")
+        amount = F.round(F.col("_f.charge") + F.col("_f.max_fixed"), 2)
+        unbilled = F.col("_f.remaining")
+    elif tariff == "flat":
+        arrays = slab_arrays(slab, current_only=True)
+        pick = F.try_element_at(
+            F.filter(F.col("_slabs"), lambda s: (s["unit_from"] <= units) & (units <= s["unit_to"])), F.lit(1)
+        )
+        j = r.join(arrays, F.lower(F.col("connection_type")) == F.col("_category"), "left").withColumn("_s", pick)
+        slab_id = F.col("_s.slab_id")
+        amount = F.round(units * F.col("_s.rate_per_unit") + F.col("_s.fixed_charge"), 2)
+        unbilled = F.lit(0)
+    else:
+        raise ValueError(f"unknown tariff {tariff!r}")
     billed = F.coalesce(F.col("_billed"), F.lit(False))
-    reached = F.col("_f.slab_id").isNotNull()
-    reason = F.when(billed, F.lit("already_billed")).when(~reached, F.lit("no_slab"))
+    reason = F.when(billed, F.lit("already_billed")).when(slab_id.isNull(), F.lit("no_slab"))
     charged = j.select(
         "connection_id",
         "billing_month",
         "consumer_id",
-        F.col("_f.slab_id").alias("_slab"),
-        F.col("units").cast(UNITS_SUM).alias("units_consumed"),
-        F.round(F.col("_f.charge") + F.col("_f.max_fixed"), 2).cast(MONEY_OUT).alias("_amount"),
-        F.col("_f.remaining").cast(UNITS_SUM).alias("_unbilled"),
+        slab_id.alias("_slab"),
+        units.cast(UNITS_SUM).alias("units_consumed"),
+        amount.cast(MONEY_OUT).alias("_amount"),
+        unbilled.cast(UNITS_SUM).alias("_unbilled"),
         reason.alias("reason"),
     )
     ok = F.col("reason").isNull()
-    out = bill_fields(charged, as_of)
+    if due_policy == "next_15th":
+        out = bill_fields(charged, as_of)
+    elif due_policy == "plus_days":
+        out = bill_fields(charged, as_of).withColumn(
+            "due_date", F.when(ok, F.date_add(as_date(as_of), due_days))
+        ).withColumn(
+            "payment_status",
+            F.when(ok, F.when(F.col("due_date") < as_date(as_of), F.lit(OVERDUE)).otherwise(F.lit(UNPAID))),
+        )
+    else:
+        raise ValueError(f"unknown due policy {due_policy!r}")
     return out.select(
         "connection_id",
         "billing_month",
@@ -231,4 +261,3 @@ def billing_run(
         "due_date",
         "reason",
     )
-

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meterwise.functions.readings import canonical_readings
 from meterwise.operators import billing as G
 from meterwise.operators import continuity as K
+from meterwise.operators.changes import insert_if_absent
 from meterwise.operators.ranking import row_position
 from meterwise.plans.consumption import CANONICAL_READINGS_SQL
 from meterwise.plans.readings import READING_INTAKE_SQL
@@ -164,10 +165,12 @@ def run_billing(
         F.lit(None).cast("timestamp_ntz").alias("paid_on"),
         F.lit(None).cast("string").alias("payment_method"),
     )
+    ledger, clashes = insert_if_absent(t.bill, new_bills, ["connection_id", "billing_month"])
     return write_snapshot(
         spark,
         {
-            "bill": t.bill.unionByName(new_bills),
+            "bill": ledger,
+            "bill_clashes": clashes,
             "meter_reading": accepted,
             "billing_rejects": result.where(F.col("reason").isNotNull()),
         },
