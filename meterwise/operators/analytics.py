@@ -79,7 +79,7 @@ def address_groups(spark: SparkSession, consumer: DataFrame, connection: DataFra
 
 
 def consumption_forecast(
-    readings: DataFrame, connection: DataFrame, target_month: str = "2025-12", last_training_month: str = "2025-11"
+    readings: DataFrame, target_month: str = "2025-12", last_training_month: str = "2025-11"
 ) -> DataFrame:
     """Forecast units of ``target_month`` per connection: seasonal median.
 
@@ -87,11 +87,12 @@ def consumption_forecast(
     factor of the target calendar month), where the factor is the median,
     over all connections, of a month's units divided by the connection's
     median. Medians resist the gaps, corrections and spikes of raw readings.
-    Only well-formed months up to ``last_training_month`` are used.
+    Only well-formed months up to ``last_training_month`` are used; every
+    connection id with such a reading gets a forecast.
     """
-    train = readings.where(is_month("billing_month") & (F.col("billing_month") <= last_training_month)).join(
-        connection.select("connection_id"), "connection_id", "left_semi"
-    ).select("connection_id", "billing_month", F.col("units").cast("double").alias("u"))
+    train = readings.where(is_month("billing_month") & (F.col("billing_month") <= last_training_month)).select(
+        "connection_id", "billing_month", F.col("units").cast("double").alias("u")
+    )
     per_conn = train.groupBy("connection_id").agg(
         F.percentile_approx(F.when(F.col("u") > 0, F.col("u")), 0.5, 10000).alias("med"),
         F.max_by("u", "billing_month").alias("last_u"),

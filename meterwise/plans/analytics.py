@@ -16,26 +16,31 @@ from meterwise.sources.tables import Tables
 
 
 def address_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consumers linked by shared normalised addresses (transitively): premises and possible duplicate accounts."""
     t = Tables(spark, tables_dir)
     return A.address_groups(spark, t.consumer, t.service_connection)
 
 
 def consumption_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast of each connection's December 2025 units from its readings up to November."""
     t = Tables(spark, tables_dir)
-    return A.consumption_forecast(canonical_readings(t.meter_reading), t.service_connection)
+    return A.consumption_forecast(canonical_readings(t.meter_reading))
 
 
 def late_payment_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk score in [0, 1] that a bill of 2025-07..2025-11 is paid late or not at all."""
     t = Tables(spark, tables_dir)
     return A.late_payment_risk(t.bill, t.service_connection)
 
 
 def ticket_satisfaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that the consumer reports satisfaction, for tickets opened from 2025 on."""
     t = Tables(spark, tables_dir)
     return A.ticket_satisfaction(t.support_ticket, t.ticket_reply)
 
 
 def reading_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connections whose readings suggest theft, a faulty meter or tampering, with the flags raised."""
     t = Tables(spark, tables_dir)
     return A.reading_anomalies(
         canonical_readings(t.meter_reading), t.service_connection, t.area_monthly_supply
@@ -43,6 +48,7 @@ def reading_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reading_correction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corrected resubmissions judged against the stored reading they would replace."""
     t = Tables(spark, tables_dir)
     return K.correct_readings(
         canonical_readings(t.meter_reading), t.bill, K.correction_feed(t.meter_reading)
@@ -60,6 +66,7 @@ def _loss_with_rank(loss: DataFrame) -> DataFrame:
 
 
 def analytics_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-area supplied, consumed and lost units with each area's position by loss."""
     t = Tables(spark, tables_dir)
     loss = C.power_loss_total(
         t.area_monthly_supply, t.distribution_area, t.service_connection, canonical_readings(t.meter_reading)

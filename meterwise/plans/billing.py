@@ -21,6 +21,7 @@ BILLING_AS_OF = dt.date(2026, 1, 20)
 
 
 def telescopic_bill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stepped-tariff charge of every canonical reading: amount, last slab reached, unbilled units."""
     t = Tables(spark, tables_dir)
     return G.telescopic_bill(canonical_readings(t.meter_reading), t.service_connection, t.tariff_slab)
 
@@ -63,6 +64,7 @@ FROM rb LEFT JOIN charge ON charge.reading_id = rb.reading_id
 
 
 def flat_bill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flat charge of every canonical reading from the current slab whose range holds its units."""
     t = Tables(spark, tables_dir)
     return G.flat_bill(canonical_readings(t.meter_reading), t.service_connection, t.tariff_slab)
 
@@ -97,6 +99,7 @@ def _accepted(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
 
 
 def billing_run(spark: SparkSession, tables_dir: str, as_of=BILLING_AS_OF) -> DataFrame:
+    """Bills for readings accepted at intake, for months the ledger lacks, with due date and status."""
     t = Tables(spark, tables_dir)
     return G.billing_run(_accepted(spark, tables_dir, as_of), t.service_connection, t.tariff_slab, t.bill, as_of)
 

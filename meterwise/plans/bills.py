@@ -31,6 +31,7 @@ bill_o AS (
 
 
 def overdue_sweep(spark: SparkSession, tables_dir: str, as_of=LEDGER_AS_OF) -> DataFrame:
+    """Each bill's status after the overdue rule."""
     return B.overdue_sweep(Tables(spark, tables_dir).bill, as_of)
 
 
@@ -40,6 +41,7 @@ OVERDUE_SWEEP_SQL = f"WITH {OVERDUE_BILL_SQL} SELECT bill_id, payment_status FRO
 def run_overdue_sweep(
     spark: SparkSession, tables_dir: str, out_dir: str, as_of=LEDGER_AS_OF, run_id: str | None = None
 ) -> str:
+    """Publish the ledger after the overdue rule as a new snapshot."""
     bill = B.with_overdue(Tables(spark, tables_dir).bill, as_of)
     return write_snapshot(
         spark, {"bill": bill}, out_dir, run_id or f"overdue-{as_of}", protect=(tables_dir,)
@@ -47,6 +49,7 @@ def run_overdue_sweep(
 
 
 def bill_list(spark: SparkSession, tables_dir: str, as_of=LEDGER_AS_OF) -> DataFrame:
+    """All bills with defaults for missing references and due dates as text, newest due first."""
     return B.bill_list(Tables(spark, tables_dir).bill, as_of)
 
 
@@ -65,6 +68,7 @@ def consumer_bills(
     consumer_id: int = STREET_LIGHTING_ACCOUNT,
     as_of=LEDGER_AS_OF,
 ) -> DataFrame:
+    """One consumer's bills after the overdue rule."""
     return B.consumer_bills(Tables(spark, tables_dir).bill, consumer_id, as_of)
 
 
@@ -77,6 +81,7 @@ FROM bill_o WHERE consumer_id = 1000000
 
 
 def open_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bills still owed (status exactly Unpaid or Overdue)."""
     return B.open_bills(Tables(spark, tables_dir).bill)
 
 
@@ -88,6 +93,7 @@ FROM bill WHERE payment_status IN ('Unpaid', 'Overdue')
 
 
 def bill_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Faceted bill search by id texts and status, sorted by amount."""
     return B.bill_search(
         Tables(spark, tables_dir).bill,
         bill_like="7",
@@ -110,6 +116,7 @@ ORDER BY amount DESC, bill_id DESC
 
 
 def bill_tariff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bills with the consumer's name and their slab's rate and fixed charge."""
     t = Tables(spark, tables_dir)
     return B.bill_tariff(t.bill, t.consumer, t.tariff_slab)
 
@@ -122,6 +129,7 @@ FROM bill b JOIN consumer p ON p.consumer_id = b.consumer_id JOIN tariff_slab s
 
 
 def bills_above_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bills above the average bill amount, with the consumer's name."""
     t = Tables(spark, tables_dir)
     return B.bills_above_average(t.bill, t.consumer)
 
@@ -136,6 +144,7 @@ WHERE b.amount > (SELECT v FROM a)
 
 
 def consumer_bill_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every consumer with its number of bills and billed total."""
     t = Tables(spark, tables_dir)
     return B.consumer_bill_totals(t.consumer, t.bill)
 
@@ -149,6 +158,7 @@ GROUP BY p.consumer_id, p.full_name, p.permanent_address
 
 
 def consumer_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per consumer: active meters, pending bills and amount due."""
     t = Tables(spark, tables_dir)
     return B.consumer_stats(t.consumer, t.service_connection, t.bill)
 
@@ -166,6 +176,7 @@ FROM consumer p
 
 
 def consumer_arrears(spark: SparkSession, tables_dir: str, as_of=LEDGER_AS_OF) -> DataFrame:
+    """Consumers with overdue bills: how many, how much, since when."""
     return B.consumer_arrears(Tables(spark, tables_dir).bill, as_of)
 
 
@@ -179,6 +190,7 @@ GROUP BY consumer_id
 
 
 def recent_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three newest bills of each consumer."""
     return B.recent_bills(Tables(spark, tables_dir).bill)
 
 
@@ -190,6 +202,7 @@ SELECT consumer_id, bill_id, billing_month, amount, payment_status, recency FROM
 
 
 def status_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Display badge, payable flag and default load of each bill."""
     t = Tables(spark, tables_dir)
     return B.status_labels(t.bill, t.service_connection)
 
@@ -206,6 +219,7 @@ FROM bill b LEFT JOIN service_connection c ON c.connection_id = b.connection_id
 
 
 def collection_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per billing month: bills, billed and paid amounts, collection rate, late payments."""
     return B.collection_by_month(Tables(spark, tables_dir).bill)
 
 
@@ -221,6 +235,7 @@ FROM bill GROUP BY billing_month
 
 
 def bill_reading_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bills whose units differ from the canonical reading of the same connection and month."""
     t = Tables(spark, tables_dir)
     return B.bill_reading_mismatch(t.bill, canonical_readings(t.meter_reading))
 
@@ -236,6 +251,7 @@ WHERE b.units_consumed <> r.units
 
 
 def due_date_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each bill's due date recomputed as the 15th of the month after its billing month."""
     return B.due_date_backfill(Tables(spark, tables_dir).bill).select("bill_id", "due_date")
 
 
@@ -248,6 +264,7 @@ FROM bill
 
 
 def run_due_date_backfill(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str = "due-backfill") -> str:
+    """Publish the ledger with recomputed due dates as a new snapshot."""
     bill = B.due_date_backfill(Tables(spark, tables_dir).bill)
     return write_snapshot(spark, {"bill": bill}, out_dir, run_id, protect=(tables_dir,))
 
@@ -257,6 +274,7 @@ BULK_PAID_AT = dt.datetime(2026, 1, 20, 0, 0, 0)
 
 
 def bulk_mark_paid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger with every bill of 2025-10 and 2025-11 settled at one time."""
     return B.bulk_mark_paid(Tables(spark, tables_dir).bill, BULK_PAID_MONTHS, BULK_PAID_AT).select(
         "bill_id", "payment_status", "paid_on"
     )
@@ -272,11 +290,13 @@ FROM bill
 
 
 def run_bulk_mark_paid(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str = "bulk-paid") -> str:
+    """Publish the bulk settlement as a new ledger snapshot."""
     bill = B.bulk_mark_paid(Tables(spark, tables_dir).bill, BULK_PAID_MONTHS, BULK_PAID_AT)
     return write_snapshot(spark, {"bill": bill}, out_dir, run_id, protect=(tables_dir,))
 
 
 def payment_posting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger after posting the first payment event of each bill."""
     t = Tables(spark, tables_dir)
     ledger, _ = B.post_payments(t.bill, t.bill_event)
     return ledger.select("bill_id", "payment_status", "paid_on", "payment_method")
@@ -301,6 +321,7 @@ FROM bill b LEFT JOIN first_ f ON f.bill_id = b.bill_id
 
 
 def run_payment_posting(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str = "payments") -> str:
+    """Publish the posted ledger and the rejected payment events together."""
     t = Tables(spark, tables_dir)
     ledger, rejects = B.post_payments(t.bill, t.bill_event)
     return write_snapshot(
@@ -309,6 +330,7 @@ def run_payment_posting(spark: SparkSession, tables_dir: str, out_dir: str, run_
 
 
 def admin_status_update(spark: SparkSession, tables_dir: str, as_of=LEDGER_AS_OF) -> DataFrame:
+    """The ledger after the desk's last status setting per bill and the overdue rule."""
     t = Tables(spark, tables_dir)
     ledger, _ = B.admin_status_update(t.bill, t.bill_event, as_of)
     return ledger.select("bill_id", "payment_status", "paid_on", "payment_method")
@@ -336,6 +358,7 @@ FROM bill b LEFT JOIN last_ l ON l.bill_id = b.bill_id
 def run_admin_status_update(
     spark: SparkSession, tables_dir: str, out_dir: str, as_of=LEDGER_AS_OF, run_id: str = "desk-status"
 ) -> str:
+    """Publish the ledger after desk settings and the rejected settings together."""
     t = Tables(spark, tables_dir)
     ledger, rejects = B.admin_status_update(t.bill, t.bill_event, as_of)
     return write_snapshot(
@@ -344,6 +367,7 @@ def run_admin_status_update(
 
 
 def invoice_export(spark: SparkSession, tables_dir: str, as_of=LEDGER_AS_OF) -> DataFrame:
+    """One flat invoice row per bill with consumer, location, grid, tariff and meter details."""
     t = Tables(spark, tables_dir)
     return B.invoices(
         t.bill,
@@ -406,6 +430,7 @@ def run_invoice_export(
 
 
 def arrears_aging(spark: SparkSession, tables_dir: str, as_of=LEDGER_AS_OF) -> DataFrame:
+    """Overdue amounts per consumer by days past due."""
     return B.arrears_aging(Tables(spark, tables_dir).bill, as_of)
 
 
@@ -424,6 +449,7 @@ FROM o GROUP BY consumer_id
 
 
 def slab_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bills, units and amount per tariff slab and billing month."""
     t = Tables(spark, tables_dir)
     return B.slab_revenue(t.bill, t.tariff_slab)
 

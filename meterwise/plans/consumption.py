@@ -26,6 +26,7 @@ r AS (
 
 
 def area_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units and number of readings per (zone, city)."""
     t = Tables(spark, tables_dir)
     return C.area_usage(canonical_readings(t.meter_reading), t.service_connection, t.distribution_area)
 
@@ -41,6 +42,7 @@ GROUP BY a.zone, a.city
 
 
 def high_usage_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(zone, city) groups consuming more than the average group."""
     t = Tables(spark, tables_dir)
     return C.high_usage_areas(
         canonical_readings(t.meter_reading), t.service_connection, t.distribution_area
@@ -61,6 +63,7 @@ FROM g WHERE total_units > (SELECT AVG(total_units) FROM g)
 
 
 def top_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five zone names with the highest consumption."""
     t = Tables(spark, tables_dir)
     return C.top_zones(canonical_readings(t.meter_reading), t.service_connection, t.distribution_area)
 
@@ -75,6 +78,7 @@ GROUP BY a.zone ORDER BY total_units DESC, a.zone ASC LIMIT 5
 
 
 def power_loss_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Energy lost per area and month: supplied minus metered, with a percentage."""
     t = Tables(spark, tables_dir)
     return C.power_loss_monthly(
         t.area_monthly_supply,
@@ -112,6 +116,7 @@ FROM g
 
 
 def power_loss_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Supplied, consumed and lost units per area over all months."""
     t = Tables(spark, tables_dir)
     return C.power_loss_total(
         t.area_monthly_supply,
@@ -138,6 +143,7 @@ LEFT JOIN con ON con.area_id = a.area_id
 
 
 def chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-area supply, consumption and share of all consumption, for charts."""
     return C.chart_series(power_loss_total(spark, tables_dir))
 
 
@@ -151,6 +157,7 @@ FROM t
 
 
 def area_month_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per area and month of 2023-2025: supply, consumption, loss, billed and collected."""
     t = Tables(spark, tables_dir)
     return C.area_month_scorecard(
         t.distribution_area,
@@ -198,6 +205,7 @@ LEFT JOIN bil ON bil.area_id = a.area_id AND bil.billing_month = m.month
 
 
 def consumption_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consumers ranked by total units, ties sharing a rank."""
     t = Tables(spark, tables_dir)
     return C.consumption_rank(canonical_readings(t.meter_reading), t.service_connection, t.consumer)
 
@@ -217,6 +225,7 @@ FROM tot
 
 
 def month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reading's change in units against the connection's previous reading."""
     t = Tables(spark, tables_dir)
     return C.month_over_month(canonical_readings(t.meter_reading))
 
@@ -231,6 +240,7 @@ FROM r WINDOW w AS (PARTITION BY connection_id ORDER BY billing_month COLLATE "C
 
 
 def latest_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each connection's reading with the greatest month text."""
     t = Tables(spark, tables_dir)
     return C.latest_reading(canonical_readings(t.meter_reading))
 
@@ -246,6 +256,7 @@ WHERE k = 1
 
 
 def last_reading_or_default(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every connection's newest reading by id, or defaults when it has none."""
     t = Tables(spark, tables_dir)
     return C.last_reading_or_default(t.service_connection, t.meter_reading)
 
@@ -263,6 +274,7 @@ FROM service_connection c LEFT JOIN last l ON l.connection_id = c.connection_id
 
 
 def reading_consumer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical readings with their connection's consumer."""
     t = Tables(spark, tables_dir)
     return C.reading_consumer(canonical_readings(t.meter_reading), t.service_connection, t.consumer)
 
@@ -277,16 +289,19 @@ FROM r JOIN service_connection c ON r.connection_id = c.connection_id
 
 
 def consumption_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of units per connection type and month."""
     t = Tables(spark, tables_dir)
     return C.consumption_quantiles(canonical_readings(t.meter_reading), t.service_connection)
 
 
 def approx_distinct_consumers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct consumers with a 2025 reading, per area."""
     t = Tables(spark, tables_dir)
     return C.approx_distinct_consumers(t.meter_reading, t.service_connection)
 
 
 def supply_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Supply per area and month, keeping the latest recorded figure."""
     t = Tables(spark, tables_dir)
     return C.latest_supply(t.area_monthly_supply)
 
@@ -300,6 +315,7 @@ SELECT area_id, supply_month, supply_id, units_supplied, recorded_at FROM (
 
 
 def area_loss_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loss percentage per area and month and its change from the previous month."""
     t = Tables(spark, tables_dir)
     return C.area_loss_trend(
         t.area_monthly_supply, t.distribution_area, t.service_connection, canonical_readings(t.meter_reading)

@@ -12,6 +12,7 @@ STREET_LIGHTING_ACCOUNT = 1000000
 
 
 def grid_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All grids with name and location."""
     return D.grid_list(Tables(spark, tables_dir).power_grid)
 
 
@@ -19,6 +20,7 @@ GRID_LIST_SQL = "SELECT grid_id, grid_name, location FROM power_grid ORDER BY gr
 
 
 def area_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Areas with the name of the grid feeding them."""
     t = Tables(spark, tables_dir)
     return D.area_grid(t.distribution_area, t.power_grid)
 
@@ -30,6 +32,7 @@ FROM distribution_area a JOIN power_grid g ON a.grid_id = g.grid_id
 
 
 def active_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connections whose status is exactly Active."""
     return D.active_connections(Tables(spark, tables_dir).service_connection)
 
 
@@ -41,6 +44,7 @@ FROM service_connection WHERE status = 'Active'
 
 
 def age_between(spark: SparkSession, tables_dir: str, lo: int = 18, hi: int = 25) -> DataFrame:
+    """Consumers aged 18 to 25."""
     return D.age_between(Tables(spark, tables_dir).consumer, lo, hi)
 
 
@@ -50,6 +54,7 @@ SELECT consumer_id, full_name, permanent_address, age FROM consumer WHERE age BE
 
 
 def consumer_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All consumers with their address."""
     return D.consumer_directory(Tables(spark, tables_dir).consumer)
 
 
@@ -61,6 +66,7 @@ SELECT consumer_id, full_name, permanent_address AS address, age FROM consumer
 def consumer_connections(
     spark: SparkSession, tables_dir: str, consumer_id: int = STREET_LIGHTING_ACCOUNT
 ) -> DataFrame:
+    """The street-lighting account's connections."""
     return D.consumer_connections(Tables(spark, tables_dir).service_connection, consumer_id)
 
 
@@ -72,6 +78,7 @@ FROM service_connection WHERE consumer_id = 1000000
 
 
 def consumer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each connection with its consumer, area and grid."""
     t = Tables(spark, tables_dir)
     return D.consumer_profile(t.consumer, t.service_connection, t.distribution_area, t.power_grid)
 
@@ -85,6 +92,7 @@ JOIN distribution_area a ON a.area_id = c.area_id JOIN power_grid g ON g.grid_id
 
 
 def active_without_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active connections that never sent a reading."""
     t = Tables(spark, tables_dir)
     return D.active_without_reading(t.service_connection, t.meter_reading)
 
@@ -97,6 +105,7 @@ WHERE status = 'Active'
 
 
 def admin_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row dashboard counts and total supplied units."""
     t = Tables(spark, tables_dir)
     return D.admin_stats(
         t.power_grid, t.distribution_area, t.consumer, t.service_connection, t.area_monthly_supply
@@ -115,6 +124,7 @@ SELECT (SELECT COUNT(*) FROM power_grid) AS total_grids,
 
 
 def consumers_with_open_bill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consumers with at least one bill not marked Paid."""
     t = Tables(spark, tables_dir)
     return D.consumers_with_open_bill(t.consumer, t.bill)
 
@@ -132,6 +142,7 @@ def grids_in_both_cities(
     city_a: str = "aizemtor",
     city_b: str = "rinfeta falls",
 ) -> DataFrame:
+    """Grids feeding areas in both of two cities."""
     t = Tables(spark, tables_dir)
     return D.grids_in_both_cities(t.distribution_area, t.power_grid, city_a, city_b)
 
@@ -147,6 +158,7 @@ SELECT grid_id, grid_name FROM power_grid WHERE grid_id IN (
 def tariff_lookup(
     spark: SparkSession, tables_dir: str, category: str = "domestic", units: float = 300
 ) -> DataFrame:
+    """The current domestic slab for 300 units."""
     return D.tariff_lookup(Tables(spark, tables_dir).tariff_slab, category, units)
 
 

@@ -18,6 +18,7 @@ def _all(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def dup_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(connection, month) pairs stored on more than one reading row."""
     return I.dup_keys(Tables(spark, tables_dir).meter_reading)
 
 
@@ -28,6 +29,7 @@ FROM meter_reading GROUP BY connection_id, billing_month HAVING COUNT(*) > 1
 
 
 def check_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings breaking value rules, with the rules broken."""
     return I.check_violations(Tables(spark, tables_dir).meter_reading)
 
 
@@ -46,6 +48,7 @@ SELECT reading_id, violated FROM v WHERE len(violated) > 0
 
 
 def ci_dups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names that collide when case is ignored."""
     t = Tables(spark, tables_dir)
     return I.ci_dups(t.power_grid, t.distribution_area, t.service_connection)
 
@@ -63,6 +66,7 @@ FROM service_connection GROUP BY 2 HAVING COUNT(*) >= 2
 
 
 def fk_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose reference points at no parent row."""
     return I.fk_orphans(_all(spark, tables_dir))
 
 
@@ -81,6 +85,7 @@ FK_ORPHANS_SQL = "\nUNION\n".join(_orphan_sql(c, k, p) for c, k, p in I.REFERENC
 
 
 def restricted_parents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tariff slabs that bills still refer to."""
     t = Tables(spark, tables_dir)
     return I.restricted_parents(t.tariff_slab, t.bill)
 
@@ -92,6 +97,7 @@ FROM tariff_slab s JOIN bill b ON b.slab_id = s.slab_id GROUP BY s.slab_id
 
 
 def integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every violation of every key, check and reference rule."""
     return I.integrity_audit(_all(spark, tables_dir))
 
 
@@ -175,6 +181,7 @@ CASCADE_CONSUMERS = [STREET_LIGHTING_ACCOUNT]
 
 
 def cascade_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What deleting grid 2 and the street-lighting account removes or clears."""
     _, log = I.cascade_delete(_all(spark, tables_dir), CASCADE_GRIDS, CASCADE_CONSUMERS)
     return log
 
@@ -214,6 +221,7 @@ def run_cascade_delete(spark: SparkSession, tables_dir: str, out_dir: str, run_i
 def deactivate_connections(
     spark: SparkSession, tables_dir: str, consumer_id: int = STREET_LIGHTING_ACCOUNT
 ) -> DataFrame:
+    """Connections after deactivating the street-lighting account's active ones."""
     conn = Tables(spark, tables_dir).service_connection
     chosen = conn.where(F.col("consumer_id") == consumer_id)
     return I.deactivate(conn, chosen).select("connection_id", "status")
@@ -230,6 +238,7 @@ def run_deactivate_connections(
     spark: SparkSession, tables_dir: str, out_dir: str, consumer_id: int = STREET_LIGHTING_ACCOUNT,
     run_id: str = "deactivate",
 ) -> str:
+    """Publish the deactivated connection table as a new snapshot."""
     conn = Tables(spark, tables_dir).service_connection
     new = I.deactivate(conn, conn.where(F.col("consumer_id") == consumer_id))
     return write_snapshot(spark, {"service_connection": new}, out_dir, run_id, protect=(tables_dir,))

@@ -17,6 +17,7 @@ INTAKE_AS_OF = dt.date(2026, 1, 20)
 
 
 def continuity_accept(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reading accepted or rejected against the connection's last accepted reading."""
     return K.continuity_accept(Tables(spark, tables_dir).meter_reading)
 
 
@@ -43,6 +44,7 @@ FROM walk w JOIN n ON n.connection_id = w.connection_id AND n.k = w.k
 
 
 def continuity_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Breaks in stored readings: gaps in the chain and meters running backwards."""
     return K.continuity_gaps(canonical_readings(Tables(spark, tables_dir).meter_reading))
 
 
@@ -62,6 +64,7 @@ FROM m WHERE current_reading < previous_reading
 
 
 def reading_admission(spark: SparkSession, tables_dir: str, as_of=INTAKE_AS_OF) -> DataFrame:
+    """Readings screened for month, connection and duplicate rules."""
     t = Tables(spark, tables_dir)
     return K.reading_admission(t.meter_reading, t.service_connection, as_of)
 
@@ -92,6 +95,7 @@ SELECT reading_id, connection_id, billing_month, reason IS NULL AS admitted, rea
 
 
 def reading_intake(spark: SparkSession, tables_dir: str, as_of=INTAKE_AS_OF) -> DataFrame:
+    """Readings admitted and checked for continuity, with the reason of each rejection."""
     t = Tables(spark, tables_dir)
     return K.reading_intake(t.meter_reading, t.service_connection, as_of)
 
@@ -151,6 +155,7 @@ def run_reading_intake(
 
 
 def connection_onboarding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Baseline zero readings for connections that have none."""
     t = Tables(spark, tables_dir)
     return K.baseline_readings(t.service_connection, t.meter_reading)
 
@@ -200,6 +205,7 @@ DELETION_MONTH = "2023-01"
 
 
 def reading_deletion(spark: SparkSession, tables_dir: str, month: str = DELETION_MONTH) -> DataFrame:
+    """Readings of 2023-01 and their bills, as deleted."""
     t = Tables(spark, tables_dir)
     _, _, log = K.delete_readings(
         t.meter_reading, t.bill, K.readings_of_month(t.meter_reading, month)
@@ -220,6 +226,7 @@ WHERE EXISTS (SELECT 1 FROM meter_reading r WHERE r.billing_month = '2023-01'
 def run_reading_deletion(
     spark: SparkSession, tables_dir: str, out_dir: str, month: str = DELETION_MONTH, run_id: str | None = None
 ) -> str:
+    """Publish readings and bills without the deleted month, and the deletion log."""
     t = Tables(spark, tables_dir)
     readings, bills, log = K.delete_readings(
         t.meter_reading, t.bill, K.readings_of_month(t.meter_reading, month)

@@ -29,6 +29,7 @@ def _table_glob(tables_dir: str, name: str) -> str:
 
 
 def stream_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bills of the reading stream, once per connection and month."""
     t = Tables(spark, tables_dir)
     run = scratch_dir(spark, "stream-billing")
     readings = S.stream_table(spark, _table_glob(tables_dir, "meter_reading"), "meter_reading")
@@ -51,6 +52,7 @@ FROM tb
 
 
 def stream_continuity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Continuity decisions of the reading stream with per-connection state."""
     run = scratch_dir(spark, "stream-continuity")
     readings = S.stream_table(spark, _table_glob(tables_dir, "meter_reading"), "meter_reading")
     S.start_continuity(readings, run, f"{run}/checkpoint").awaitTermination()
@@ -63,6 +65,7 @@ STREAM_CONTINUITY_SQL = CONTINUITY_ACCEPT_SQL
 
 
 def stream_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments applied from the event stream, first payment per bill."""
     t = Tables(spark, tables_dir)
     run = scratch_dir(spark, "stream-payments")
     events = S.stream_table(spark, _table_glob(tables_dir, "bill_event"), "bill_event")
@@ -82,6 +85,7 @@ FROM first_ f JOIN bill b ON b.bill_id = f.bill_id WHERE b.payment_status <> 'Pa
 
 
 def stream_ticket_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticket status kept current from the reply and status-change streams."""
     t = Tables(spark, tables_dir)
     run = scratch_dir(spark, "stream-tickets")
     replies = S.stream_table(spark, _table_glob(tables_dir, "ticket_reply"), "ticket_reply")
@@ -94,6 +98,7 @@ STREAM_TICKET_STATUS_SQL = TICKET_STATUS_REBUILD_SQL
 
 
 def stream_area_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly units per area maintained from the reading stream."""
     t = Tables(spark, tables_dir)
     run = scratch_dir(spark, "stream-area-usage")
     readings = S.stream_table(spark, _table_glob(tables_dir, "meter_reading"), "meter_reading")

@@ -11,6 +11,7 @@ from meterwise.sources.tables import Tables
 
 
 def ticket_thread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ticket's messages in order with a short time stamp."""
     t = Tables(spark, tables_dir)
     return T.ticket_thread(t.support_ticket, t.ticket_reply)
 
@@ -26,6 +27,7 @@ FROM ticket_reply r JOIN support_ticket t ON t.ticket_id = r.ticket_id
 def ticket_list(
     spark: SparkSession, tables_dir: str, consumer_id: int = STREET_LIGHTING_ACCOUNT
 ) -> DataFrame:
+    """The street-lighting account's tickets, newest first."""
     return T.ticket_list(Tables(spark, tables_dir).support_ticket, consumer_id)
 
 
@@ -36,6 +38,7 @@ FROM support_ticket WHERE consumer_id = 1000000
 
 
 def ticket_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All tickets in desk order: Open, then In Progress, then the rest, newest first."""
     t = Tables(spark, tables_dir)
     return T.ticket_queue(t.support_ticket, t.consumer)
 
@@ -50,6 +53,7 @@ FROM support_ticket t LEFT JOIN consumer p ON p.consumer_id = t.consumer_id
 
 
 def ticket_status_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ticket's status and satisfaction rebuilt from its events."""
     t = Tables(spark, tables_dir)
     return T.ticket_status_rebuild(t.support_ticket, t.ticket_reply, t.ticket_status_change)
 
@@ -84,6 +88,7 @@ WHERE last_ = 1
 
 
 def run_ticket_status_rebuild(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str = "ticket-status") -> str:
+    """Publish the ticket table with rebuilt status and satisfaction."""
     t = Tables(spark, tables_dir)
     rebuilt = T.ticket_status_rebuild(t.support_ticket, t.ticket_reply, t.ticket_status_change)
     tickets = t.support_ticket.drop("status", "is_satisfied").join(rebuilt, "ticket_id")
@@ -91,6 +96,7 @@ def run_ticket_status_rebuild(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def ticket_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Submitted requests accepted as tickets or rejected with a reason."""
     t = Tables(spark, tables_dir)
     return T.ticket_intake(T.submissions_from_threads(t.support_ticket, t.ticket_reply), t.consumer)
 
