@@ -8,24 +8,22 @@ Reports therefore work on R:
 * per (connection_id, billing_month) only the row with the lowest reading_id;
 * units = current_reading - previous_reading (the typed value is ignored).
 
-The readings are shuffled once, hash-partitioned by ``connection_id``. The
-per-(connection, month) choice is a window inside those partitions, so every
-later per-connection step (sums per connection, month-over-month windows,
-continuity folds) runs without another exchange. History per connection is
-bounded by the number of months, so no partition holds an unbounded group.
+The choice is an aggregate, ``min`` of the row as a struct led by its
+reading_id, so it combines map-side: however many copies or resubmissions a
+(connection, month) has, each map task sends at most one row per key, and
+the shuffle spreads keys by (connection, month). After it, a connection holds
+at most one row per month text, so every later per-connection step (sums,
+month-over-month windows) works on groups bounded by months of service.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterwise.schema import UNITS
+from meterwise.schema import SCHEMAS, UNITS
 
-
-def by_connection(readings: DataFrame) -> DataFrame:
-    """Hash-partition readings by connection (one shuffle, reused downstream)."""
-    return readings.repartition("connection_id")
+READING_COLUMNS = [f.name for f in SCHEMAS["meter_reading"].fields]
 
 
 def first_per_connection_month(readings: DataFrame) -> DataFrame:
@@ -33,12 +31,12 @@ def first_per_connection_month(readings: DataFrame) -> DataFrame:
 
     Identical copies share a reading_id, so they collapse here too.
     """
-    w = Window.partitionBy("connection_id", "billing_month").orderBy("reading_id")
+    cols = [c for c in READING_COLUMNS if c in readings.columns]
+    rest = [c for c in cols if c != "reading_id"]
     return (
-        by_connection(readings)
-        .withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-        .drop("_rn")
+        readings.groupBy("connection_id", "billing_month")
+        .agg(F.min(F.struct("reading_id", *rest)).alias("_r"))
+        .select(*[F.col(f"_r.{c}").alias(c) for c in cols])
     )
 
 
@@ -57,7 +55,7 @@ def canonical_readings(meter_reading: DataFrame) -> DataFrame:
 def distinct_readings(meter_reading: DataFrame) -> DataFrame:
     """Identical repeated rows once (rows equal in reading_id are copies).
 
-    Copies share their connection, so deduplicating on (connection_id,
-    reading_id) after partitioning by connection needs no second exchange.
+    An aggregate on (connection_id, reading_id): copies collapse map-side
+    before anything is shuffled.
     """
-    return by_connection(meter_reading).dropDuplicates(["connection_id", "reading_id"])
+    return meter_reading.dropDuplicates(["connection_id", "reading_id"])

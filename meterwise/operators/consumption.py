@@ -1,10 +1,11 @@
 """Consumption and loss reports over the canonical readings R.
 
-Every operator takes R (see ``meterwise.functions.readings``), which is
-already hash-partitioned by connection. Per-connection sums therefore run
-without a shuffle, and only the small per-connection result meets the
-connection and area tables. Grouping by area or zone afterwards moves a few
-rows per connection, and the partial (map-side) aggregate absorbs a hot area.
+Every operator takes R (see ``meterwise.functions.readings``), which holds at
+most one row per connection and month. Sums are taken per connection first
+(partial aggregation map-side), and only that small per-connection result
+meets the connection and area tables; grouping by area or zone afterwards
+moves a few rows per connection, and the partial aggregate absorbs a hot
+area. Per-connection windows work on groups bounded by months of service.
 """
 
 from __future__ import annotations
