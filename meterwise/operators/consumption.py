@@ -355,3 +355,22 @@ def area_loss_trend(
         j.select("area_id", "month", supplied.alias("units_supplied"), consumed.alias("units_consumed"), pct.alias("loss_percentage"))
         .withColumn("change_in_loss_percentage", (F.col("loss_percentage") - F.lag("loss_percentage").over(w)).cast("decimal(18,2)"))
     )
+
+
+def reading_capture_delay(readings: DataFrame, connection: DataFrame, late_after_days: int = 20) -> DataFrame:
+    """How long after its month a reading is captured, per area and month.
+
+    Delay = days from the last day of the billing month to the capture date of
+    the canonical reading. Well-formed months and known connections only.
+    """
+    r = readings.where(is_month("billing_month")).join(
+        connection.select("connection_id", "area_id"), "connection_id"
+    )
+    month_end = F.last_day(F.to_date(F.concat(F.col("billing_month"), F.lit("-01"))))
+    delay = F.datediff(F.to_date("captured_at"), month_end)
+    return r.groupBy("area_id", "billing_month").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.avg(delay).alias("avg_delay_days"),
+        F.max(delay).alias("max_delay_days"),
+        F.count(F.when(delay > late_after_days, 1)).alias("late_readings"),
+    ).withColumn("late_share", F.col("late_readings") / F.col("readings"))

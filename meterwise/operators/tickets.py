@@ -174,3 +174,22 @@ def submissions_from_threads(ticket: DataFrame, reply: DataFrame) -> DataFrame:
     return ticket.join(first, "ticket_id").select(
         "ticket_id", "consumer_id", "subject", "created_at", "message"
     )
+
+
+def ticket_response_times(ticket: DataFrame, reply: DataFrame, sla_minutes: int = 24 * 60) -> DataFrame:
+    """Per ticket: replies, minutes to the first admin reply and whether the SLA was missed.
+
+    A ticket without an admin reply counts as having missed the SLA.
+    """
+    per = reply.groupBy("ticket_id").agg(
+        F.count(F.when(F.col("sender_role").isin("consumer", "admin"), 1)).alias("replies"),
+        F.min(F.when(F.col("sender_role") == "admin", F.col("sent_at"))).alias("_first_admin"),
+    )
+    minutes = (F.unix_timestamp("_first_admin") - F.unix_timestamp("created_at")) / 60.0
+    return ticket.select("ticket_id", "status", "created_at").join(per, "ticket_id", "left").select(
+        "ticket_id",
+        "status",
+        F.coalesce(F.col("replies"), F.lit(0)).cast("bigint").alias("replies"),
+        minutes.alias("first_response_minutes"),
+        F.coalesce(minutes > F.lit(sla_minutes), F.lit(True)).alias("sla_missed"),
+    )

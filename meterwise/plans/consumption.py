@@ -347,3 +347,24 @@ SELECT *, CAST(loss_percentage - lag(loss_percentage) OVER (PARTITION BY area_id
                AS DECIMAL(18,2)) AS change_in_loss_percentage
 FROM x
 """
+
+
+def reading_capture_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days between the end of a billing month and the capture of its reading, per area and month."""
+    t = Tables(spark, tables_dir)
+    return C.reading_capture_delay(canonical_readings(t.meter_reading), t.service_connection)
+
+
+READING_CAPTURE_DELAY_SQL = f"""
+WITH {CANONICAL_READINGS_SQL},
+x AS (
+  SELECT c.area_id, r.billing_month,
+    date_diff('day', last_day(CAST(r.billing_month || '-01' AS DATE)), CAST(r.captured_at AS DATE)) AS d
+  FROM r JOIN service_connection c ON c.connection_id = r.connection_id
+  WHERE regexp_full_match(r.billing_month, '[0-9]{{4}}-(0[1-9]|1[0-2])')
+)
+SELECT area_id, billing_month, COUNT(*) AS readings, AVG(d) AS avg_delay_days, MAX(d) AS max_delay_days,
+  COUNT(CASE WHEN d > 20 THEN 1 END) AS late_readings,
+  COUNT(CASE WHEN d > 20 THEN 1 END) / COUNT(*) AS late_share
+FROM x GROUP BY area_id, billing_month
+"""

@@ -147,3 +147,22 @@ def run_ticket_intake(spark: SparkSession, tables_dir: str, out_dir: str, run_id
         run_id,
         protect=(tables_dir,),
     )
+
+
+def ticket_response_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes to the first admin reply of every ticket and whether the 24-hour SLA was missed."""
+    t = Tables(spark, tables_dir)
+    return T.ticket_response_times(t.support_ticket, t.ticket_reply)
+
+
+TICKET_RESPONSE_TIMES_SQL = """
+WITH per AS (
+  SELECT ticket_id, COUNT(CASE WHEN sender_role IN ('consumer', 'admin') THEN 1 END) AS replies,
+         MIN(CASE WHEN sender_role = 'admin' THEN sent_at END) AS first_admin
+  FROM ticket_reply GROUP BY ticket_id
+)
+SELECT t.ticket_id, t.status, COALESCE(p.replies, 0) AS replies,
+  (epoch(p.first_admin) - epoch(t.created_at)) / 60.0 AS first_response_minutes,
+  COALESCE((epoch(p.first_admin) - epoch(t.created_at)) / 60.0 > 1440, TRUE) AS sla_missed
+FROM support_ticket t LEFT JOIN per p ON p.ticket_id = t.ticket_id
+"""

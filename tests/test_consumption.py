@@ -31,3 +31,9 @@ def test_matches_sql(spark, sf_dir, odd_dir, job, sql, which):
 def test_area_loss_trend(spark, sf_dir, odd_dir, which):
     d = sf_dir if which == "sf" else odd_dir
     assert_same(P.area_loss_trend(spark, d), duck(d), P.AREA_LOSS_TREND_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_reading_capture_delay(spark, sf_dir, odd_dir, which):
+    d = sf_dir if which == "sf" else odd_dir
+    assert_same(P.reading_capture_delay(spark, d), duck(d), P.READING_CAPTURE_DELAY_SQL, tol=1e-9)

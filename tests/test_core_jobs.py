@@ -42,3 +42,9 @@ def test_matches_sql(spark, sf_dir, odd_dir, job, sql, which):
 def test_integrity_audit_matches_sql(spark, sf_dir, odd_dir, which):
     d = sf_dir if which == "sf" else odd_dir
     assert_same(I.integrity_audit(spark, d), duck(d), I.INTEGRITY_AUDIT_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_ticket_response_times(spark, sf_dir, odd_dir, which):
+    d = sf_dir if which == "sf" else odd_dir
+    assert_same(T.ticket_response_times(spark, d), duck(d), T.TICKET_RESPONSE_TIMES_SQL, tol=1e-9)
