@@ -315,41 +315,36 @@ def bulk_mark_paid(bill: DataFrame, months: list[str], paid_at: dt.datetime) ->
 def distinct_events(bill_event: DataFrame, event_types: list[str]) -> DataFrame:
     """Events of the given types, copies delivered twice counted once.
 
-    Copies share their bill, so after partitioning by bill the deduplication
-    and the per-bill choice below run without another exchange.
+    Deduplication is an aggregate on (bill_id, event_id), so copies collapse
+    map-side, even when one bill receives a flood of repeated events.
     """
-    return (
-        bill_event.where(F.col("event_type").isin(*event_types))
-        .repartition("bill_id")
-        .dropDuplicates(["bill_id", "event_id"])
-    )
+    return bill_event.where(F.col("event_type").isin(*event_types)).dropDuplicates(["bill_id", "event_id"])
 
 
 def post_payments(bill: DataFrame, bill_event: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply the first 'pay' event per bill; return (ledger, rejected events).
 
-    The first event by (event_at, event_id) is the payment. It applies when the
-    bill exists and is not exactly 'Paid'; otherwise it is rejected as
-    'unknown_bill' or 'already_paid'. Every later event of the bill is a
-    'repeat'. Posting the same feed again changes nothing more.
+    The first event by (event_at, event_id) is the payment: a per-bill minimum
+    that combines map-side. It applies when the bill exists and is not
+    exactly 'Paid'; otherwise it is rejected as 'unknown_bill' or
+    'already_paid'. Every later event of the bill is a 'repeat'. Posting the
+    same feed again changes nothing more.
     """
     ev = distinct_events(bill_event, ["pay"])
-    w = Window.partitionBy("bill_id").orderBy("event_at", "event_id")
-    ranked = ev.withColumn("_k", F.row_number().over(w))
-    first = ranked.where(F.col("_k") == 1).select(
+    first = ev.groupBy("bill_id").agg(
+        F.min(F.struct("event_at", "event_id", "payment_method")).alias("_w")
+    ).select(
         "bill_id",
-        "event_id",
-        F.col("event_at").alias("_paid_on"),
-        F.col("payment_method").alias("_method"),
+        F.col("_w.event_id").alias("_win_id"),
+        F.col("_w.event_at").alias("_paid_on"),
+        F.col("_w.payment_method").alias("_method"),
     )
     status = bill.select("bill_id", F.col("payment_status").alias("_status"))
     judged = first.join(status, "bill_id", "left").withColumn(
-        "reason",
-        F.when(F.col("_status").isNull(), "unknown_bill").when(
-            F.col("_status") == PAID, "already_paid"
-        ),
+        "_first_reason",
+        F.when(F.col("_status").isNull(), "unknown_bill").when(F.col("_status") == PAID, "already_paid"),
     )
-    applied = judged.where(F.col("reason").isNull()).select("bill_id", "_paid_on", "_method")
+    applied = judged.where(F.col("_first_reason").isNull()).select("bill_id", "_paid_on", "_method")
     hit = F.col("_paid_on").isNotNull()
     ledger = (
         bill.join(applied, "bill_id", "left")
@@ -359,9 +354,10 @@ def post_payments(bill: DataFrame, bill_event: DataFrame) -> tuple[DataFrame, Da
         .drop("_paid_on", "_method")
     )
     rejects = (
-        ranked.join(judged.select("event_id", F.col("reason").alias("_first_reason")), "event_id", "left")
+        ev.join(judged.select("bill_id", "_win_id", "_first_reason"), "bill_id")
         .withColumn(
-            "reason", F.when(F.col("_k") > 1, F.lit("repeat")).otherwise(F.col("_first_reason"))
+            "reason",
+            F.when(F.col("event_id") != F.col("_win_id"), F.lit("repeat")).otherwise(F.col("_first_reason")),
         )
         .where(F.col("reason").isNotNull())
         .select("event_id", "bill_id", "event_type", "payment_method", "event_at", "reason")

@@ -172,26 +172,36 @@ def open_month(as_of: dt.date | str) -> str:
 def reading_admission(
     meter_reading: DataFrame, connection: DataFrame, as_of: dt.date | str
 ) -> DataFrame:
-    """Screen readings for month, connection and duplicate rules."""
+    """Screen readings for month, connection and duplicate rules.
+
+    A passing reading is a 'duplicate_month' when a lower id of the same
+    connection and month also passed: the lowest passing id per key is an
+    aggregate joined back, so a month with many resubmissions is reduced
+    map-side rather than sorted in one task.
+    """
     rows = distinct_readings(meter_reading)
     screened = _screen(rows, connection, open_month(as_of))
     passing = F.col("pre_reason").isNull() & ~is_baseline("billing_month")
-    w = Window.partitionBy("connection_id", "billing_month").orderBy(
-        F.when(passing, 0).otherwise(1), "reading_id"
+    first_ok = (
+        screened.where(passing)
+        .groupBy("connection_id", "billing_month")
+        .agg(F.min("reading_id").alias("_first_ok"))
     )
     reason = (
         F.when(is_baseline("billing_month"), F.lit("baseline"))
         .when(F.col("pre_reason").isNotNull(), F.col("pre_reason"))
-        .when(F.row_number().over(w) > 1, F.lit("duplicate_month"))
+        .when(F.col("reading_id") > F.col("_first_ok"), F.lit("duplicate_month"))
     )
-    return screened.select(
-        "reading_id", "connection_id", "billing_month", reason.alias("reason")
-    ).select(
-        "reading_id",
-        "connection_id",
-        "billing_month",
-        F.col("reason").isNull().alias("admitted"),
-        "reason",
+    return (
+        screened.join(first_ok, ["connection_id", "billing_month"], "left")
+        .select("reading_id", "connection_id", "billing_month", reason.alias("reason"))
+        .select(
+            "reading_id",
+            "connection_id",
+            "billing_month",
+            F.col("reason").isNull().alias("admitted"),
+            "reason",
+        )
     )
 
 
@@ -266,18 +276,20 @@ def correction_feed(meter_reading: DataFrame) -> DataFrame:
 
     A resubmission is a later row (higher id) for a (connection, month) whose
     current value differs from the first row's; the latest one per key wins.
+    Both choices are per-key aggregates joined back, so a heavily resubmitted
+    month is reduced map-side.
     """
     d = distinct_readings(meter_reading)
-    w = Window.partitionBy("connection_id", "billing_month").orderBy("reading_id")
-    ranked = d.withColumn("_k", F.row_number().over(w)).withColumn(
-        "_first_current", F.first("current_reading").over(w)
+    firsts = d.groupBy("connection_id", "billing_month").agg(
+        F.min(F.struct("reading_id", "current_reading")).alias("_f")
+    )
+    later = d.join(firsts, ["connection_id", "billing_month"]).where(
+        (F.col("reading_id") > F.col("_f.reading_id")) & (F.col("current_reading") != F.col("_f.current_reading"))
     )
-    later = ranked.where((F.col("_k") > 1) & (F.col("current_reading") != F.col("_first_current")))
-    last = Window.partitionBy("connection_id", "billing_month").orderBy(F.col("reading_id").desc())
     return (
-        later.withColumn("_l", F.row_number().over(last))
-        .where(F.col("_l") == 1)
-        .drop("_k", "_l", "_first_current")
+        later.groupBy("connection_id", "billing_month")
+        .agg(F.max(F.struct("reading_id", *[c for c in READING_FIELDS if c != "reading_id"])).alias("_l"))
+        .select(*[F.col(f"_l.{c}").alias(c) for c in READING_FIELDS])
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterwise.functions.rules import ACTIVE, INACTIVE, MONTH_OR_BASELINE_PATTERN
@@ -55,8 +55,7 @@ def reading_rules() -> list[tuple[str, Column]]:
 def check_violations(meter_reading: DataFrame) -> DataFrame:
     """Distinct readings breaking value rules, with the rule names broken."""
     return (
-        meter_reading.repartition("reading_id")
-        .dropDuplicates(["reading_id"])
+        meter_reading.dropDuplicates(["reading_id"])
         .select("reading_id", violated_rules(reading_rules()).alias("violated"))
         .where(F.size("violated") > 0)
     )
@@ -180,8 +179,19 @@ def restricted_parents(slab: DataFrame, bill: DataFrame) -> DataFrame:
     return slab.select("slab_id").join(used, "slab_id")
 
 
-def _count_over(keys: list[str]) -> Column:
-    return F.count(F.lit(1)).over(Window.partitionBy(*keys))
+def with_duplicate_flag(df: DataFrame, keys: list[str], flag: str) -> DataFrame:
+    """Flag rows whose (non-null) key appears on more than one row.
+
+    Counting is an aggregate on the key columns (combined map-side); only keys
+    seen twice are joined back, which is a small table when duplicates are
+    rare and a skew-split join when one key is hot.
+    """
+    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    dups = (
+        df.where(present).groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
+        .withColumn(flag, F.lit(True))
+    )
+    return df.join(dups, keys, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 # Per audited table: value checks, duplicated key pairs and references.
@@ -213,9 +223,6 @@ def _audit_rules(t: dict[str, DataFrame]) -> dict[str, dict]:
                 ("current_below_previous", cur < prev),
                 ("negative_units", F.col("units_consumed") < 0),
             ],
-            # Copies share their connection, so one partitioning by connection
-            # serves the key count, the pair count and the reference join.
-            "partition": "connection_id",
         },
         "bill": {
             "refs": [
@@ -243,25 +250,19 @@ def _audit_rules(t: dict[str, DataFrame]) -> dict[str, dict]:
 def integrity_audit(t: dict[str, DataFrame]) -> DataFrame:
     """Every violating row of every rule as (table_name, row_id, rule).
 
-    Each table is scanned once: duplicate keys and duplicate pairs are window
-    counts, references are left joins against parent keys, value checks are
-    column expressions, and all rule names of a row are collected in one
-    array. A null value passes every rule; duplicate rules flag every row.
+    Each table is read in one pass: duplicate keys and pairs are counted by
+    aggregates on the key columns and joined back as flags, references are
+    left joins against parent keys, value checks are column expressions, and
+    all rule names of a row are collected in one array. A null value passes
+    every rule; duplicate rules flag every row.
     """
     parts = []
     for table, spec in _audit_rules(t).items():
         pk = PRIMARY_KEYS[table]
-        df = t[table]
-        if spec.get("partition"):
-            df = df.repartition(spec["partition"])
-            key_count = _count_over([spec["partition"], pk])
-        else:
-            key_count = _count_over([pk])
-        df = df.withColumn("_dup_key", F.col(pk).isNotNull() & (key_count > 1))
+        df = with_duplicate_flag(t[table], [pk], "_dup_key")
         rules: list[tuple[str, Column]] = [("dup_key", F.col("_dup_key"))]
         for i, (keys, rule) in enumerate(spec.get("pairs", [])):
-            present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-            df = df.withColumn(f"_pair{i}", present & (_count_over(keys) > 1))
+            df = with_duplicate_flag(df, keys, f"_pair{i}")
             rules.append((rule, F.col(f"_pair{i}")))
         refs = [(c, t[p], PRIMARY_KEYS[p], f"_ref_{c}") for c, p, _ in spec.get("refs", [])]
         df = with_reference_flags(df, refs)
