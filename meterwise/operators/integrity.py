@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterwise.functions.rules import ACTIVE, INACTIVE, MONTH_OR_BASELINE_PATTERN
+from meterwise.operators.joins import bounded_broadcast
 from meterwise.schema import PRIMARY_KEYS
 
 
@@ -179,19 +180,27 @@ def restricted_parents(slab: DataFrame, bill: DataFrame) -> DataFrame:
     return slab.select("slab_id").join(used, "slab_id")
 
 
+# Up to this many duplicated keys are broadcast to the flagging join.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
 def with_duplicate_flag(df: DataFrame, keys: list[str], flag: str) -> DataFrame:
     """Flag rows whose (non-null) key appears on more than one row.
 
-    Counting is an aggregate on the key columns (combined map-side); only keys
-    seen twice are joined back, which is a small table when duplicates are
-    rare and a skew-split join when one key is hot.
+    Counting is an aggregate on the key columns only (combined map-side, so a
+    hot key is one row after it). The duplicated keys are broadcast when a
+    row count proves them few, so the table itself is not shuffled; beyond
+    the bound the join is left to the planner.
     """
     present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     dups = (
         df.where(present).groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
         .withColumn(flag, F.lit(True))
+        .persist()
     )
-    return df.join(dups, keys, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    # The row-count check materialises the (small) duplicate keys once; the
+    # join then reads them from the cache instead of aggregating again.
+    return df.join(bounded_broadcast(dups, MAX_BROADCAST_KEYS), keys, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 # Per audited table: value checks, duplicated key pairs and references.
