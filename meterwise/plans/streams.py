@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.plans.billing import TELESCOPIC_BILL_SQL
-from meterwise.plans.bills import PAYMENT_POSTING_SQL
 from meterwise.plans.readings import CONTINUITY_ACCEPT_SQL
 from meterwise.plans.tickets import TICKET_STATUS_REBUILD_SQL
 from meterwise.session import scratch_dir

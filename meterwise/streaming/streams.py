@@ -1,17 +1,22 @@
 """Structured Streaming forms of billing, continuity, payments, tickets and usage.
 
-Two patterns cover every stream here:
-
-* **Append-only stateful steps** (``applyInPandasWithState``) where output
-  must never be taken back: a bill is issued once per (connection, month);
-  a reading is accepted or rejected once, against the state of the
-  connection's last accepted reading. State per key is a few scalars.
-* **Update-mode aggregations written per micro-batch** where a later event
-  may still change a result (a payment with an earlier time, a late
-  reading): the aggregation state lives in Spark's state store, and each
-  micro-batch writes the changed keys to ``<out>/batch_id=<n>``. A replayed
-  batch overwrites its own folder, so restarts never double count; the
-  current result is the newest row per key (``latest_per_key``).
+Three patterns cover the streams here:
+
+* **A key ledger inside foreachBatch** (billing, area usage): each
+  micro-batch is a static DataFrame; the first reading of each
+  (connection, month) is picked with ordinary batch operators and checked
+  against the keys recorded by earlier batches, kept in a table partitioned
+  by month so a batch reads only the months it touches. Outputs go to one
+  folder per batch id, so a replayed batch overwrites its own output and
+  nothing is billed or counted twice. No Python runs per key.
+* **Update-mode aggregations in the state store** (payments, ticket status)
+  where a later event may still change a result: the per-key aggregate lives
+  in Spark's state store and each micro-batch writes the changed keys to
+  ``<out>/batch_id=<n>``; the current result is the newest row per key
+  (``latest_per_key``).
+* **Per-key Python state** (continuity): the last accepted reading of each
+  connection, via ``applyInPandasWithState``, because each decision depends
+  on the previous one.
 
 Checkpoints hold source offsets and state, so a restarted query resumes where
 it stopped with its state intact.

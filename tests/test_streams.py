@@ -17,3 +17,19 @@ CASES = [
 def test_stream_equals_batch(spark, sf_dir, odd_dir, job, sql, which):
     d = sf_dir if which == "sf" else odd_dir
     assert_same(job(spark, d), duck(d), sql)
+
+
+def test_stream_payment_rejects_equal_batch(spark, sf_dir):
+    import tempfile
+
+    from meterwise.operators import bills as B
+    from meterwise.sources.tables import Tables
+    from meterwise.streaming import streams as ST
+
+    t = Tables(spark, sf_dir)
+    run = tempfile.mkdtemp(prefix="pay-stream-")
+    events = ST.stream_table(spark, S._table_glob(sf_dir, "bill_event"), "bill_event")
+    ST.start_payments(events, run, f"{run}/ckpt").awaitTermination()
+    got = ST.payment_rejects(spark, run, t.bill_event, t.bill).select("event_id", "reason")
+    _, want = B.post_payments(t.bill, t.bill_event)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select("event_id", "reason").collect()))
