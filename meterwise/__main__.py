@@ -4,8 +4,9 @@
     spark-submit -m meterwise run area_usage --tables /data/utility --out /data/reports/area_usage
     spark-submit -m meterwise publish run_payment_posting --tables /data/utility --out /data/published
 
-``run`` writes the job's result table (Parquet by default); ``publish`` runs a
-job that writes new table snapshots itself.
+``run`` writes the job's result table (Parquet by default) to a folder that
+must not exist yet; ``publish`` runs a job that writes new table snapshots
+itself.
 """
 
 from __future__ import annotations
@@ -68,7 +69,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"meterwise-{args.job}")
     if args.cmd == "run":
         df = _jobs(False)[args.job](spark, args.tables)
-        w = df.write.mode("overwrite")
+        w = df.write.mode("errorifexists")
         if args.format == "csv":
             w = w.option("header", True)
         w.format(args.format).save(args.out)

@@ -416,7 +416,6 @@ def run_invoice_export(
     file sizes for a very large month.
     """
     inv = invoice_export(spark, tables_dir, as_of).sortWithinPartitions("billing_month")
-    spark.conf.set("spark.sql.files.maxRecordsPerFile", str(max_rows_per_file))
     return write_snapshot(
         spark,
         {"invoices": inv},
@@ -424,6 +423,7 @@ def run_invoice_export(
         run_id or f"invoices-{as_of}",
         partition_by={"invoices": ["billing_month"]},
         formats={"invoices": "csv"},
+        options={"invoices": {"maxRecordsPerFile": str(max_rows_per_file)}},
         protect=(tables_dir,),
     )
 

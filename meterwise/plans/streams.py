@@ -55,8 +55,8 @@ def stream_continuity(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = scratch_dir(spark, "stream-continuity")
     readings = S.stream_table(spark, _table_glob(tables_dir, "meter_reading"), "meter_reading")
     S.start_continuity(readings, run, f"{run}/checkpoint").awaitTermination()
-    accepted = spark.read.parquet(f"{run}/accepted")
-    rejected = spark.read.parquet(f"{run}/rejected")
+    accepted = S.read_batches(spark, f"{run}/accepted", S.CONTINUITY_OUT)
+    rejected = S.read_batches(spark, f"{run}/rejected", S.CONTINUITY_OUT)
     return accepted.unionByName(rejected).drop("batch_id")
 
 

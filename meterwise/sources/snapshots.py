@@ -1,23 +1,33 @@
 """Copy-on-write table snapshots with an all-or-nothing commit.
 
-Jobs that change tables never write over their input. Each run writes every
-changed table to ``<out>/<table>/run_id=<run>`` and only then appends one
-record to ``<out>/_commits``. Readers take the newest committed run, so a run
-that stops halfway is invisible, and tables changed together (readings with
-their bills, deletions with nulled references) appear together.
-
-Re-running with the same run id rewrites the same folders (overwrite of that
-run's folder only), which makes a restart after a failure idempotent.
+Jobs that change tables never write over their input, and never delete
+anything. Each run writes every changed table to a fresh folder
+``<out>/<table>/run_id=<run>/attempt=<attempt>`` and only then appends one
+record to ``<out>/_commits`` naming the run and its attempt. Readers take the
+newest commit, so a run that stops halfway is invisible, and tables changed
+together (readings with their bills, deletions with nulled references)
+appear together.
+
+Running again with the same run id writes a new attempt and a new commit;
+readers then see the new attempt, so a restart after a failure is
+idempotent without removing the earlier files.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "_commits"
+COMMIT_SCHEMA = "run_id string, attempt string, tables string, committed_at string"
+
+
+def new_attempt() -> str:
+    """A sortable, unique attempt id: UTC time then a random suffix."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
 def _same_or_inside(path: str, other: str) -> bool:
@@ -25,8 +35,8 @@ def _same_or_inside(path: str, other: str) -> bool:
     return a == b or a.startswith(b + "/")
 
 
-def table_version_path(out_dir: str, table: str, run_id: str) -> str:
-    return f"{out_dir.rstrip('/')}/{table}/run_id={run_id}"
+def table_version_path(out_dir: str, table: str, run_id: str, attempt: str) -> str:
+    return f"{out_dir.rstrip('/')}/{table}/run_id={run_id}/attempt={attempt}"
 
 
 def write_snapshot(
@@ -36,49 +46,54 @@ def write_snapshot(
     run_id: str,
     partition_by: dict[str, list[str]] | None = None,
     formats: dict[str, str] | None = None,
+    options: dict[str, dict[str, str]] | None = None,
     protect: tuple[str, ...] = (),
 ) -> str:
-    """Write all ``frames`` as one run and commit it; returns the run id.
+    """Write all ``frames`` as one attempt of ``run_id`` and commit it.
 
-    ``protect`` lists input folders that must never be written to.
+    Returns the attempt id. ``protect`` lists input folders that must never
+    be written to. Every write goes to a folder that did not exist before.
     """
     for p in protect:
         if _same_or_inside(out_dir, p) or _same_or_inside(p, out_dir):
             raise ValueError(f"output {out_dir} overlaps input {p}")
     partition_by = partition_by or {}
     formats = formats or {}
+    options = options or {}
+    attempt = new_attempt()
     for name, df in frames.items():
-        w = df.write.mode("overwrite")
+        w = df.write.mode("errorifexists")
         if partition_by.get(name):
             w = w.partitionBy(*partition_by[name])
         fmt = formats.get(name, "parquet")
         if fmt == "csv":
             w = w.option("header", True)
-        w.format(fmt).save(table_version_path(out_dir, name, run_id))
+        for k, v in options.get(name, {}).items():
+            w = w.option(k, v)
+        w.format(fmt).save(table_version_path(out_dir, name, run_id, attempt))
     commit = spark.createDataFrame(
-        [(run_id, ",".join(sorted(frames)), dt.datetime.now(dt.timezone.utc).isoformat())],
-        "run_id string, tables string, committed_at string",
+        [(run_id, attempt, ",".join(sorted(frames)), dt.datetime.now(dt.timezone.utc).isoformat())],
+        COMMIT_SCHEMA,
     )
     commit.coalesce(1).write.mode("append").json(f"{out_dir.rstrip('/')}/{COMMITS}")
-    return run_id
+    return attempt
 
 
-def latest_run(spark: SparkSession, out_dir: str, table: str | None = None) -> str | None:
-    commits = spark.read.schema("run_id string, tables string, committed_at string").json(
-        f"{out_dir.rstrip('/')}/{COMMITS}"
-    )
+def latest_commit(spark: SparkSession, out_dir: str, table: str | None = None) -> tuple[str, str] | None:
+    """(run_id, attempt) of the newest commit, optionally one that wrote ``table``."""
+    commits = spark.read.schema(COMMIT_SCHEMA).json(f"{out_dir.rstrip('/')}/{COMMITS}")
     if table is not None:
         commits = commits.where(F.array_contains(F.split("tables", ","), table))
-    row = commits.agg(F.max("run_id").alias("r")).first()
-    return row["r"] if row else None
+    row = commits.orderBy(F.col("committed_at").desc(), F.col("attempt").desc()).limit(1).collect()
+    return (row[0]["run_id"], row[0]["attempt"]) if row else None
 
 
 def read_snapshot(spark: SparkSession, out_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
     """The newest committed version of ``table`` under ``out_dir``."""
-    run = latest_run(spark, out_dir, table)
-    if run is None:
+    found = latest_commit(spark, out_dir, table)
+    if found is None:
         raise FileNotFoundError(f"no committed run of {table} under {out_dir}")
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", True)
-    return reader.load(table_version_path(out_dir, table, run))
+    return reader.load(table_version_path(out_dir, table, *found))

@@ -6,14 +6,15 @@ Three patterns cover the streams here:
   micro-batch is a static DataFrame; the first reading of each
   (connection, month) is picked with ordinary batch operators and checked
   against the keys recorded by earlier batches, kept in a table partitioned
-  by month so a batch reads only the months it touches. Outputs go to one
-  folder per batch id, so a replayed batch overwrites its own output and
-  nothing is billed or counted twice. No Python runs per key.
+  by month so a batch reads only the months it touches. Outputs go to a new
+  folder per batch id and attempt; readers take one attempt per batch, so a
+  replayed batch is neither lost nor counted twice, and no file is ever
+  replaced. No Python runs per key.
 * **Update-mode aggregations in the state store** (payments, ticket status)
   where a later event may still change a result: the per-key aggregate lives
   in Spark's state store and each micro-batch writes the changed keys to
-  ``<out>/batch_id=<n>``; the current result is the newest row per key
-  (``latest_per_key``).
+  ``<out>/batch_id=<n>/attempt=<a>``; the current result is the newest row
+  per key (``latest_per_key``).
 * **Per-key Python state** (continuity): the last accepted reading of each
   connection, via ``applyInPandasWithState``, because each decision depends
   on the previous one.
@@ -38,6 +39,7 @@ from meterwise.functions.rules import due_next_15th, is_baseline, is_month
 from meterwise.operators import billing as G
 from meterwise.operators import tickets as T
 from meterwise.schema import SCHEMAS
+from meterwise.sources.snapshots import new_attempt
 
 READING_DDL = (
     "reading_id bigint, connection_id bigint, billing_month string, previous_reading decimal(14,3), "
@@ -53,26 +55,47 @@ def stream_table(spark: SparkSession, path: str, table: str, max_files_per_trigg
     return reader.parquet(path)
 
 
-def batch_writer(out_dir: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """foreachBatch function writing each micro-batch to its own folder."""
+def write_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    """Write one micro-batch's rows to a new folder ``batch_id=<n>/attempt=<a>``.
+
+    A replayed batch writes another attempt instead of replacing files, and
+    readers take one attempt per batch (``read_batches``).
+    """
+    w = df.write.mode("errorifexists")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(f"{table_dir}/batch_id={batch_id}/attempt={new_attempt()}")
+
+
+def batch_writer(table_dir: str, transform: Callable[[DataFrame], DataFrame] | None = None):
+    """foreachBatch function writing each micro-batch with ``write_batch``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        df = transform(batch) if transform else batch
-        df.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        write_batch(transform(batch) if transform else batch, table_dir, batch_id)
 
     return write
 
 
-def latest_per_key(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
+def read_batches(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame:
+    """All micro-batch rows under ``table_dir``, one attempt (the newest) per batch."""
+    reader = spark.read
+    if schema:
+        reader = reader.schema(schema + ", batch_id bigint, attempt string")
+    df = reader.parquet(table_dir)
+    chosen = df.select("batch_id", "attempt").distinct().groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return df.join(chosen, ["batch_id", "attempt"]).drop("attempt")
+
+
+def latest_per_key(spark: SparkSession, table_dir: str, keys: list[str], schema: str | None = None) -> DataFrame:
     """The newest written row of every key across all micro-batch folders."""
-    df = spark.read.parquet(out_dir)
+    df = read_batches(spark, table_dir, schema)
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return df.withColumn("_k", F.row_number().over(w)).where("_k = 1").drop("_k", "batch_id")
 
 
 # -- first reading per (connection, month) ------------------------------------
 
-KEY_SCHEMA = "connection_id bigint, billing_month string, batch_id bigint"
+KEY_SCHEMA = "connection_id bigint, billing_month string, batch_id bigint, attempt string"
 
 
 def _months_of(batch: DataFrame) -> list[str]:
@@ -109,19 +132,20 @@ def new_first_readings(batch: DataFrame, keys_dir: str, batch_id: int) -> DataFr
 
 
 def record_keys(first: DataFrame, keys_dir: str, batch_id: int, spread: int = 4) -> None:
-    """Append the batch's new keys, one folder per (month, batch); a replay overwrites it.
+    """Record the batch's new keys, partitioned by month inside the batch's folder.
 
     Keys are clustered by month before writing (each month over ``spread``
     tasks), so a batch writes a few files per month rather than one per
-    month per task.
+    month per task. A replayed batch adds another attempt; repeated keys are
+    harmless to the anti join that reads them.
     """
-    (
-        first.select("connection_id", "billing_month", F.lit(batch_id).alias("batch_id"))
-        .repartition(F.col("billing_month"), F.pmod(F.xxhash64("connection_id"), F.lit(spread)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("billing_month", "batch_id")
-        .parquet(keys_dir)
+    write_batch(
+        first.select("connection_id", "billing_month").repartition(
+            F.col("billing_month"), F.pmod(F.xxhash64("connection_id"), F.lit(spread))
+        ),
+        keys_dir,
+        batch_id,
+        partition_by=["billing_month"],
     )
 
 
@@ -129,7 +153,7 @@ def record_keys(first: DataFrame, keys_dir: str, batch_id: int, spread: int = 4)
 
 BILL_SCHEMA = (
     "reading_id bigint, connection_id bigint, billing_month string, units decimal(18,3), slab_id bigint, "
-    "amount decimal(18,2), unbilled_units decimal(18,3), due_date date, reason string, batch_id bigint"
+    "amount decimal(18,2), unbilled_units decimal(18,3), due_date date, reason string"
 )
 
 
@@ -164,7 +188,7 @@ def start_billing(
 ) -> StreamingQuery:
     """Bill readings as they arrive: once per (connection, month), never twice.
 
-    Each micro-batch writes its bills to ``<out>/bills/batch_id=<n>``; the
+    Each micro-batch writes its bills under ``<out>/bills/batch_id=<n>``; the
     keys seen so far live in ``<out>/keys``, partitioned by month.
     Connection and slab tables are static inputs.
     """
@@ -172,9 +196,7 @@ def start_billing(
 
     def bill_batch(batch: DataFrame, batch_id: int) -> None:
         first = new_first_readings(batch, f"{out_dir}/keys", batch_id).persist()
-        charge_first_readings(first, connection, arrays).write.mode("overwrite").parquet(
-            f"{out_dir}/bills/batch_id={batch_id}"
-        )
+        write_batch(charge_first_readings(first, connection, arrays), f"{out_dir}/bills", batch_id)
         record_keys(first, f"{out_dir}/keys", batch_id)
         first.unpersist()
 
@@ -184,7 +206,7 @@ def start_billing(
 
 
 def read_bills(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(BILL_SCHEMA).parquet(f"{out_dir}/bills").drop("batch_id")
+    return read_batches(spark, f"{out_dir}/bills", BILL_SCHEMA).drop("batch_id")
 
 
 # -- continuity ----------------------------------------------------------------
@@ -237,8 +259,8 @@ def start_continuity(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        batch.where("accepted").write.mode("overwrite").parquet(f"{out_dir}/accepted/batch_id={batch_id}")
-        batch.where("not accepted").write.mode("overwrite").parquet(f"{out_dir}/rejected/batch_id={batch_id}")
+        write_batch(batch.where("accepted"), f"{out_dir}/accepted", batch_id)
+        write_batch(batch.where("not accepted"), f"{out_dir}/rejected", batch_id)
         batch.unpersist()
 
     w = (
@@ -328,7 +350,7 @@ def current_ticket_status(spark: SparkSession, out_dir: str, ticket: DataFrame)
 
 # -- area usage ----------------------------------------------------------------
 
-USAGE_SCHEMA = "area_id bigint, billing_month string, units decimal(18,3), readings bigint, batch_id bigint"
+USAGE_SCHEMA = "area_id bigint, billing_month string, units decimal(18,3), readings bigint"
 
 
 def start_area_usage(
@@ -341,21 +363,20 @@ def start_area_usage(
     file per batch); a late reading lands in
     its own billing month. Totals are the sum of the contributions, so every
     reading counts once however late it arrives, and a replayed batch
-    overwrites its own folder.
+    adds another attempt, of which readers take one.
     """
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         valid = batch.where(is_month("billing_month"))
         first = new_first_readings(valid, f"{out_dir}/keys", batch_id).persist()
-        (
+        usage = (
             with_units(first)
             .join(connection.select("connection_id", "area_id"), "connection_id")
             .groupBy("area_id", "billing_month")
             .agg(F.sum("units").cast("decimal(18,3)").alias("units"), F.count(F.lit(1)).alias("readings"))
             .coalesce(1)
-            .write.mode("overwrite")
-            .parquet(f"{out_dir}/usage/batch_id={batch_id}")
         )
+        write_batch(usage, f"{out_dir}/usage", batch_id)
         record_keys(first, f"{out_dir}/keys", batch_id)
         first.unpersist()
 
@@ -366,8 +387,7 @@ def start_area_usage(
 
 def current_area_usage(spark: SparkSession, out_dir: str) -> DataFrame:
     return (
-        spark.read.schema(USAGE_SCHEMA)
-        .parquet(f"{out_dir}/usage")
+        read_batches(spark, f"{out_dir}/usage", USAGE_SCHEMA)
         .groupBy("area_id", "billing_month")
         .agg(F.sum("units").cast("decimal(18,3)").alias("total_units"), F.sum("readings").cast("bigint").alias("readings"))
     )

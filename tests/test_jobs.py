@@ -25,7 +25,7 @@ def test_snapshot_needs_commit_and_is_rerunnable(spark):
     write_snapshot(spark, {"t": df.where("k < 3")}, out, "r2")
     assert read_snapshot(spark, out, "t").count() == 3
     # A version folder without a commit record is not visible.
-    df.write.parquet(os.path.join(out, "t", "run_id=r9"))
+    df.write.parquet(os.path.join(out, "t", "run_id=r9", "attempt=x"))
     assert read_snapshot(spark, out, "t").count() == 3
 
 
@@ -94,8 +94,13 @@ def test_reading_intake_job_partitions_and_reruns(spark, sf_dir):
     decided = readings.reading_intake(spark, sf_dir)
     assert accepted.count() == decided.where("accepted").count()
     assert quarantine.count() == decided.where("NOT accepted").count()
-    assert os.path.isdir(os.path.join(out, "meter_reading", "run_id=i1"))
-    assert any(p.startswith("billing_month=") for p in os.listdir(os.path.join(out, "meter_reading", "run_id=i1")))
+    run = os.path.join(out, "meter_reading", "run_id=i1")
+    (attempt,) = os.listdir(run)
+    assert any(p.startswith("billing_month=") for p in os.listdir(os.path.join(run, attempt)))
+    # A rerun adds an attempt instead of replacing files, and readers see one.
+    readings.run_reading_intake(spark, sf_dir, out, run_id="i1")
+    assert len(os.listdir(run)) == 2
+    assert read_snapshot(spark, out, "meter_reading").count() == accepted.count()
 
 
 def _split_by_id(spark, sf_dir, parts, landing):
@@ -128,8 +133,8 @@ def test_continuity_stream_restarts_with_state(spark, sf_dir):
         os.link(os.path.join(p, src), os.path.join(landing, f"readings-{i}.parquet"))
         stream = S.stream_table(spark, landing, "meter_reading", max_files_per_trigger=1)
         S.start_continuity(stream, out, ckpt).awaitTermination()
-    got = spark.read.parquet(os.path.join(out, "accepted")).unionByName(
-        spark.read.parquet(os.path.join(out, "rejected"))
+    got = S.read_batches(spark, os.path.join(out, "accepted"), S.CONTINUITY_OUT).unionByName(
+        S.read_batches(spark, os.path.join(out, "rejected"), S.CONTINUITY_OUT)
     ).drop("batch_id")
     want = K.continuity_accept(Tables(spark, sf_dir).meter_reading)
     assert _rows(got, "reading_id") == _rows(want.select(*got.columns), "reading_id")
