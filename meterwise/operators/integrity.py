@@ -123,11 +123,13 @@ def with_reference_flags(child: DataFrame, refs: list[tuple[str, DataFrame, str,
 
     ``refs`` holds (column, parent, parent key, flag name). All references of a
     table are checked in one pass over it: each is a left join against the
-    parent's distinct keys (broadcast by the planner when the parent is small).
+    parent's keys (broadcast by the planner when the parent is small).
     """
     out = child
     for col, parent, pk, flag in refs:
-        keys = parent.select(F.col(pk).alias(col)).where(F.col(col).isNotNull()).dropDuplicates()
+        # Parent keys are unique; if a parent key repeats anyway, the child
+        # row repeats here and the callers' final distinct removes the copy.
+        keys = parent.select(F.col(pk).alias(col)).where(F.col(col).isNotNull())
         keys = keys.withColumn(f"_found_{flag}", F.lit(True))
         out = out.join(keys, col, "left").withColumn(
             flag, F.col(col).isNotNull() & F.col(f"_found_{flag}").isNull()
