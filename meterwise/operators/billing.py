@@ -261,3 +261,37 @@ def billing_run(
         "due_date",
         "reason",
     )
+
+
+def tariff_revision_impact(
+    readings: DataFrame, connection: DataFrame, slab: DataFrame, month: str
+) -> DataFrame:
+    """Bills of one month under the expired and the current tariff versions.
+
+    Each billable canonical reading of ``month`` is charged twice with the
+    stepped tariff: once with the slabs that have an end date (the expired
+    version) and once with the open-ended ones (the current version). One row
+    per lower-cased category: readings, units, both totals and the change.
+    Readings no version can bill count in neither total.
+    """
+    r = billable(readings.where(F.col("billing_month") == month)).join(
+        connection.select("connection_id", F.lower("connection_type").alias("_category")), "connection_id"
+    )
+    old = slab_arrays(slab.where(F.col("effective_to").isNotNull())).withColumnRenamed("_slabs", "_old")
+    new = slab_arrays(slab.where(F.col("effective_to").isNull())).withColumnRenamed("_slabs", "_new")
+    j = r.join(old, "_category", "left").join(new, "_category", "left")
+
+    def amount(col: str) -> Column:
+        f = telescopic_charge(F.col("units"), F.col(col))
+        return F.when(f["slab_id"].isNotNull(), F.round(f["charge"] + f["max_fixed"], 2))
+
+    charged = j.select("_category", "units", amount("_old").alias("_a_old"), amount("_new").alias("_a_new"))
+    return charged.groupBy(F.col("_category").alias("consumer_category")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.sum("units").cast(UNITS_SUM).alias("units"),
+        F.sum("_a_old").cast(MONEY_OUT).alias("amount_expired"),
+        F.sum("_a_new").cast(MONEY_OUT).alias("amount_current"),
+        (F.coalesce(F.sum("_a_new"), F.lit(0)) - F.coalesce(F.sum("_a_old"), F.lit(0)))
+        .cast(MONEY_OUT)
+        .alias("change"),
+    )

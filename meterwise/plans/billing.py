@@ -182,3 +182,46 @@ def run_billing(
         partition_by={"meter_reading": ["billing_month"]},
         protect=(tables_dir,),
     )
+
+
+REVISION_MONTH = "2025-06"
+
+
+def tariff_revision_impact(spark: SparkSession, tables_dir: str, month: str = REVISION_MONTH) -> DataFrame:
+    """One month of readings billed under the expired and the current tariff, per category."""
+    t = Tables(spark, tables_dir)
+    return G.tariff_revision_impact(
+        canonical_readings(t.meter_reading), t.service_connection, t.tariff_slab, month
+    )
+
+
+def _versioned_charge_sql(version_filter: str, name: str) -> str:
+    return f"""
+{name}_s AS (
+  SELECT lower(consumer_category) AS cat, slab_id, unit_from, unit_to, rate_per_unit, fixed_charge,
+    COALESCE(SUM(unit_to - unit_from) OVER (PARTITION BY lower(consumer_category)
+      ORDER BY unit_from, slab_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before_
+  FROM tariff_slab WHERE {version_filter}
+),
+{name} AS (
+  SELECT rb.reading_id, ROUND(SUM(LEAST(s.unit_to - s.unit_from, rb.units - s.before_) * s.rate_per_unit)
+                             + MAX(s.fixed_charge), 2) AS amount
+  FROM rb JOIN {name}_s s ON s.cat = rb.cat AND rb.units > s.before_
+  GROUP BY rb.reading_id
+)"""
+
+
+TARIFF_REVISION_IMPACT_SQL = f"""
+WITH {CANONICAL_READINGS_SQL},
+rb AS (
+  SELECT r.reading_id, r.units, lower(c.connection_type) AS cat
+  FROM r JOIN service_connection c ON c.connection_id = r.connection_id
+  WHERE r.billing_month = '2025-06' AND NOT (r.units = 0 AND r.current_reading = 0)
+),{_versioned_charge_sql("effective_to IS NOT NULL", "old_v")},{_versioned_charge_sql("effective_to IS NULL", "new_v")}
+SELECT rb.cat AS consumer_category, COUNT(*) AS readings, CAST(SUM(rb.units) AS DECIMAL(18,3)) AS units,
+  CAST(SUM(old_v.amount) AS DECIMAL(18,2)) AS amount_expired,
+  CAST(SUM(new_v.amount) AS DECIMAL(18,2)) AS amount_current,
+  CAST(COALESCE(SUM(new_v.amount), 0) - COALESCE(SUM(old_v.amount), 0) AS DECIMAL(18,2)) AS change
+FROM rb LEFT JOIN old_v ON old_v.reading_id = rb.reading_id LEFT JOIN new_v ON new_v.reading_id = rb.reading_id
+GROUP BY rb.cat
+"""

@@ -48,3 +48,9 @@ def test_integrity_audit_matches_sql(spark, sf_dir, odd_dir, which):
 def test_ticket_response_times(spark, sf_dir, odd_dir, which):
     d = sf_dir if which == "sf" else odd_dir
     assert_same(T.ticket_response_times(spark, d), duck(d), T.TICKET_RESPONSE_TIMES_SQL, tol=1e-9)
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_tariff_revision_impact(spark, sf_dir, odd_dir, which):
+    d = sf_dir if which == "sf" else odd_dir
+    assert_same(G.tariff_revision_impact(spark, d), duck(d), G.TARIFF_REVISION_IMPACT_SQL)
