@@ -99,3 +99,21 @@ def short_stamp(c: str | Column) -> Column:
 def normalise_text(c: str | Column) -> Column:
     """Lower-case, trim and collapse runs of blanks to one space."""
     return F.regexp_replace(F.trim(F.lower(col_(c))), r"\s+", " ")
+
+
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """Seconds from ``start`` to ``end`` of wall-clock timestamps, ignoring time zones.
+
+    Timestamps here carry no zone; differences are taken on the wall clock,
+    so no session zone or daylight-saving shift can move or reorder them.
+    """
+    return F.timestamp_diff("SECOND", col_(start), col_(end))
+
+
+# Fixed origin for turning wall-clock timestamps into ordered numbers.
+WALL_CLOCK_ORIGIN = "1970-01-01 00:00:00"
+
+
+def wall_clock_seconds(c: str | Column) -> Column:
+    """Seconds since 1970-01-01 00:00:00 on the wall clock (no time zone)."""
+    return seconds_between(F.lit(WALL_CLOCK_ORIGIN).cast("timestamp_ntz"), c)

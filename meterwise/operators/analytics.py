@@ -15,7 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterwise.functions.rules import PAID, is_month, normalise_text
+from meterwise.functions.rules import PAID, is_month, normalise_text, seconds_between
+from meterwise.session import checkpoint_root
 
 
 # -- premises: connected components over shared addresses ----------------------
@@ -39,6 +40,7 @@ def connected_components(
     the lineage is cut with a reliable checkpoint every few rounds so a lost
     executor recomputes at most a few rounds.
     """
+    checkpoint_root(spark)  # make sure lineage cuts have a shared folder to go to
     labels = nodes.select("consumer_id", F.col("consumer_id").alias("label")).distinct()
     held = None
     for i in range(max_rounds):
@@ -184,7 +186,7 @@ def ticket_features(ticket: DataFrame, reply: DataFrame) -> DataFrame:
     t = ticket.select("ticket_id", "subject", "created_at", "is_satisfied").join(per, "ticket_id", "left")
 
     def minutes(a: str, b: str) -> F.Column:
-        return (F.unix_timestamp(F.col(a)) - F.unix_timestamp(F.col(b))) / 60.0
+        return seconds_between(b, a) / 60.0
 
     return t.select(
         "ticket_id",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterwise.functions.rules import minute_text, short_stamp
+from meterwise.functions.rules import minute_text, seconds_between, short_stamp, wall_clock_seconds
 from meterwise.operators.ranking import row_position
 
 OPEN = "Open"
@@ -55,9 +55,7 @@ def ticket_queue(ticket: DataFrame, consumer: DataFrame) -> DataFrame:
     ).withColumn("_prio", _priority())
     # Sorts ascending exactly like (priority asc, created_at desc): a priority
     # step (1e12 s) exceeds any span of timestamps.
-    lead = F.col("_prio").cast("double") * F.lit(1e12) - F.unix_micros(
-        F.col("created_at").cast("timestamp")
-    ).cast("double") / F.lit(1e6)
+    lead = F.col("_prio").cast("double") * F.lit(1e12) - wall_clock_seconds("created_at").cast("double")
     order = [F.col("_prio").asc(), F.col("created_at").desc(), F.col("ticket_id").desc()]
     positioned = row_position(t, lead, order, "queue_position")
     return positioned.select(
@@ -185,7 +183,7 @@ def ticket_response_times(ticket: DataFrame, reply: DataFrame, sla_minutes: int
         F.count(F.when(F.col("sender_role").isin("consumer", "admin"), 1)).alias("replies"),
         F.min(F.when(F.col("sender_role") == "admin", F.col("sent_at"))).alias("_first_admin"),
     )
-    minutes = (F.unix_timestamp("_first_admin") - F.unix_timestamp("created_at")) / 60.0
+    minutes = seconds_between("created_at", "_first_admin") / 60.0
     return ticket.select("ticket_id", "status", "created_at").join(per, "ticket_id", "left").select(
         "ticket_id",
         "status",

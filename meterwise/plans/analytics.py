@@ -11,6 +11,7 @@ from meterwise.operators import consumption as C
 from meterwise.operators import continuity as K
 from meterwise.operators.ranking import row_position
 from meterwise.plans.consumption import POWER_LOSS_TOTAL_SQL
+from meterwise.session import checkpoint_root
 from meterwise.sources.snapshots import write_snapshot
 from meterwise.sources.tables import Tables
 
@@ -89,6 +90,7 @@ def run_analytics_export(spark: SparkSession, tables_dir: str, out_dir: str, run
     supply totals are checkpointed once and both documents derive from that
     copy, so a table changing mid-job cannot make them disagree.
     """
+    checkpoint_root(spark)  # make sure the checkpoints below have a shared folder
     t = Tables(spark, tables_dir)
     r = canonical_readings(t.meter_reading)
     usage = C.per_connection_usage(r).join(

@@ -54,3 +54,15 @@ def test_ticket_response_times(spark, sf_dir, odd_dir, which):
 def test_tariff_revision_impact(spark, sf_dir, odd_dir, which):
     d = sf_dir if which == "sf" else odd_dir
     assert_same(G.tariff_revision_impact(spark, d), duck(d), G.TARIFF_REVISION_IMPACT_SQL)
+
+
+def test_time_results_do_not_depend_on_session_zone(spark, sf_dir):
+    con = duck(sf_dir)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert_same(T.ticket_queue(spark, sf_dir), con, T.TICKET_QUEUE_SQL)
+        assert_same(T.ticket_response_times(spark, sf_dir), con, T.TICKET_RESPONSE_TIMES_SQL, tol=1e-9)
+        assert_same(T.ticket_thread(spark, sf_dir), con, T.TICKET_THREAD_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
