@@ -59,7 +59,13 @@ def continuity_fold(
     optionally 'negative' and 'duplicate_month'. Returns the rows with
     ``reason`` and ``accepted``.
     """
-    per_conn = rows.groupBy("connection_id").agg(
+    # Rows already rejected by a stateless rule never change the state, so
+    # they bypass the per-connection arrays: a placeholder or mistyped
+    # connection id collecting many rows never reaches the fold.
+    bypass = rows.where(F.col("pre_reason").isNotNull()).select(
+        *READING_FIELDS, F.col("pre_reason").alias("reason")
+    )
+    per_conn = rows.where(F.col("pre_reason").isNull()).groupBy("connection_id").agg(
         F.array_sort(F.collect_list(F.struct(*READING_FIELDS, "pre_reason"))).alias("_rows")
     )
     out_type = _fold_type([("reason", "string")])
@@ -93,7 +99,8 @@ def continuity_fold(
         )
 
     folded = per_conn.select(F.explode(F.aggregate("_rows", init, step)["out"]).alias("_d"))
-    return folded.select("_d.*").drop("pre_reason").withColumn("accepted", F.col("reason").isNull())
+    decided = folded.select("_d.*").drop("pre_reason").unionByName(bypass)
+    return decided.withColumn("accepted", F.col("reason").isNull())
 
 
 def continuity_accept(meter_reading: DataFrame) -> DataFrame:
