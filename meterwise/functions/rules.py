@@ -117,3 +117,8 @@ WALL_CLOCK_ORIGIN = "1970-01-01 00:00:00"
 def wall_clock_seconds(c: str | Column) -> Column:
     """Seconds since 1970-01-01 00:00:00 on the wall clock (no time zone)."""
     return seconds_between(F.lit(WALL_CLOCK_ORIGIN).cast("timestamp_ntz"), c)
+
+
+def wall_clock_literal(value: dt.datetime) -> Column:
+    """A timestamp literal without time zone, built from its wall-clock text."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

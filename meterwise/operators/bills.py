@@ -25,6 +25,7 @@ from meterwise.functions.rules import (
     is_month,
     overdue_status,
     second_text,
+    wall_clock_literal,
 )
 from meterwise.schema import MONEY_SUM, UNITS
 
@@ -309,7 +310,7 @@ def bulk_mark_paid(bill: DataFrame, months: list[str], paid_at: dt.datetime) ->
     chosen = F.col("billing_month").isin(*months)
     return bill.withColumn(
         "payment_status", F.when(chosen, F.lit(PAID)).otherwise(F.col("payment_status"))
-    ).withColumn("paid_on", F.when(chosen, F.lit(paid_at)).otherwise(F.col("paid_on")))
+    ).withColumn("paid_on", F.when(chosen, wall_clock_literal(paid_at)).otherwise(F.col("paid_on")))
 
 
 def distinct_events(bill_event: DataFrame, event_types: list[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.functions.readings import canonical_readings
+from meterwise.functions.rules import wall_clock_literal
 from meterwise.operators import continuity as K
 from meterwise.plans.consumption import CANONICAL_READINGS_SQL
 from meterwise.sources.snapshots import write_snapshot
@@ -195,7 +196,7 @@ def run_connection_onboarding(
         "previous_reading",
         "current_reading",
         "units_consumed",
-        F.lit(captured_at).alias("captured_at"),
+        wall_clock_literal(captured_at).alias("captured_at"),
     )
     readings = t.meter_reading.unionByName(new_rows)
     return write_snapshot(spark, {"meter_reading": readings}, out_dir, run_id, protect=(tables_dir,))
