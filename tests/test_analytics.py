@@ -165,3 +165,68 @@ def test_reading_correction_rules(spark, sf_dir):
     ).count()
     assert bad == 0
     assert out.where("accepted").where(F.col("units") < 0).count() == 0
+
+
+def _corrections_brute_force(pdf):
+    # Plain pandas restatement: copies once, first row per (connection, month),
+    # latest later row with another current value, judged against the newest month.
+    d = pdf.drop_duplicates("reading_id")
+    ok_month = d.billing_month.str.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])")
+    first = d.sort_values("reading_id").groupby(["connection_id", "billing_month"]).head(1)
+    newest = first[ok_month.reindex(first.index).fillna(False)].groupby("connection_id").billing_month.max()
+    out = {}
+    for (conn, month), grp in d.sort_values("reading_id").groupby(["connection_id", "billing_month"]):
+        f = grp.iloc[0]
+        later = grp[(grp.reading_id > f.reading_id) & (grp.current_reading != f.current_reading)]
+        if later.empty:
+            continue
+        c = later.iloc[-1]
+        if month != newest.get(conn):
+            reason = "not_latest"
+        elif c.previous_reading != f.previous_reading:
+            reason = "gap"
+        elif c.current_reading < c.previous_reading:
+            reason = "decrease"
+        else:
+            reason = None
+        out[int(f.reading_id)] = (int(c.reading_id), reason)
+    return out
+
+
+def test_reading_correction_matches_brute_force(spark, sf_dir):
+    pdf = Tables(spark, sf_dir).meter_reading.toPandas()
+    got = {r.reading_id: (r.correction_id, r.reason) for r in P.reading_correction(spark, sf_dir).collect()}
+    assert got == _corrections_brute_force(pdf)
+
+
+def test_reading_anomalies_each_flag(spark):
+    # Made-up monthly histories, one per flag.
+    def history(conn, units, start=0):
+        rows, cur = [], Decimal(start)
+        for i, u in enumerate(units):
+            prev, cur = cur, cur + Decimal(u)
+            rows.append((conn * 100 + i, conn, f"2025-{i + 1:02d}", prev, cur, Decimal(u), dt.datetime(2025, 1, 1)))
+        return rows
+
+    rows = (
+        history(1, [100] * 9)  # normal
+        + history(2, [100, 100, 100, 100, 100, 100, 900, 100, 100])  # spike
+        + history(3, [100, 100, 100, 100, 100, 100, 5, 5, 5])  # sudden drop
+        + history(4, [100, 100, 100, 0, 0, 0, 100, 100, 100])  # zero run while active
+    )
+    rows.append((599, 5, "2025-01", Decimal(0), Decimal(100), Decimal(100), dt.datetime(2025, 1, 1)))
+    rows.append((598, 5, "2025-02", Decimal(150), Decimal(200), Decimal(50), dt.datetime(2025, 1, 1)))  # broken chain
+    r = spark.createDataFrame(rows, SCHEMAS["meter_reading"]).withColumn(
+        "units", F.col("current_reading") - F.col("previous_reading")
+    )
+    conn = spark.createDataFrame(
+        [(c, 1, 1 if c != 6 else 2, "x", "Domestic", None, dt.date(2024, 1, 1), "Active") for c in range(1, 7)],
+        SCHEMAS["service_connection"],
+    )
+    supply = spark.createDataFrame([], SCHEMAS["area_monthly_supply"])
+    got = {r.connection_id: set(r.flags) for r in A.reading_anomalies(r, conn, supply).collect()}
+    assert 1 not in got
+    assert "spike" in got[2]
+    assert "sudden_drop" in got[3]
+    assert "zero_while_active" in got[4]
+    assert "broken_chain" in got[5]
