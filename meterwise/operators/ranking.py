@@ -16,10 +16,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
 _ACCURACY = 10000
 
 
+def _bucket_count(df: DataFrame, buckets: int | None) -> int:
+    # As many buckets as the session shuffles into, so ranking parallelism
+    # follows the cluster size; the offsets table has one row per bucket.
+    if buckets:
+        return buckets
+    return max(8, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
 def _bucket_of(value: Column, bounds: Column, descending: bool) -> Column:
     # Number of cut points on the "better" side of the value. Monotone in the
     # value, and a function of the value only, so ties share a bucket.
@@ -34,7 +41,7 @@ def _cut_points(df: DataFrame, value: str, buckets: int) -> DataFrame:
 
 
 def _offsets(per_bucket: DataFrame) -> DataFrame:
-    # At most ``buckets`` rows, so this one-partition running sum is bounded.
+    # One row per bucket, so this one-partition running sum is small.
     w = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     return per_bucket.withColumn("_offset", F.coalesce(F.sum("_bn").over(w), F.lit(0)))
 
@@ -44,7 +51,7 @@ def competition_rank(
     value: str,
     rank_col: str = "rank",
     descending: bool = True,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add ``rank_col`` = 1 + number of rows with a strictly better ``value``.
 
@@ -52,7 +59,7 @@ def competition_rank(
     get a null rank.
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    bounds = _cut_points(counts, value, buckets)
+    bounds = _cut_points(counts, value, _bucket_count(df, buckets))
     bucketed = counts.crossJoin(F.broadcast(bounds)).select(
         value, "_n", _bucket_of(F.col(value), F.col("_bounds"), descending).alias("_bucket")
     )
@@ -71,7 +78,7 @@ def row_position(
     lead_value: Column,
     order: list[Column],
     position_col: str = "position",
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add a 1-based position in a total order, like a global ``row_number()``.
 
@@ -80,7 +87,7 @@ def row_position(
     order and must end in a unique key so positions are deterministic.
     """
     keyed = df.withColumn("_lead", lead_value)
-    bounds = _cut_points(keyed, "_lead", buckets)
+    bounds = _cut_points(keyed, "_lead", _bucket_count(df, buckets))
     bucketed = keyed.crossJoin(F.broadcast(bounds)).withColumn(
         "_bucket", _bucket_of(F.col("_lead"), F.col("_bounds"), False)
     ).drop("_bounds")
