@@ -38,9 +38,13 @@ def _jobs(prefix_run: bool) -> dict[str, Callable]:
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             if fn.__module__ != mod.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
+            sig = inspect.signature(fn).parameters
+            params = list(sig)
             if params[:2] != ["spark", "tables_dir"]:
                 continue
+            fixed = 3 if name.startswith("run_") else 2
+            if any(p.default is inspect.Parameter.empty for p in list(sig.values())[fixed:]):
+                continue
             if name.startswith("run_") == prefix_run:
                 found[name] = fn
     return found

@@ -166,14 +166,6 @@ def ticket_intake(submissions: DataFrame, consumer: DataFrame) -> DataFrame:
     )
 
 
-def submissions_from_threads(ticket: DataFrame, reply: DataFrame) -> DataFrame:
-    """Stand-in submission feed: each ticket with replies and its first message."""
-    first = reply.groupBy("ticket_id").agg(F.min_by("message", "reply_id").alias("message"))
-    return ticket.join(first, "ticket_id").select(
-        "ticket_id", "consumer_id", "subject", "created_at", "message"
-    )
-
-
 def ticket_response_times(ticket: DataFrame, reply: DataFrame, sla_minutes: int = 24 * 60) -> DataFrame:
     """Per ticket: replies, minutes to the first admin reply and whether the SLA was missed.
 

@@ -95,36 +95,24 @@ def run_ticket_status_rebuild(spark: SparkSession, tables_dir: str, out_dir: str
     return write_snapshot(spark, {"support_ticket": tickets}, out_dir, run_id, protect=(tables_dir,))
 
 
-def ticket_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Submitted requests accepted as tickets or rejected with a reason."""
-    t = Tables(spark, tables_dir)
-    return T.ticket_intake(T.submissions_from_threads(t.support_ticket, t.ticket_reply), t.consumer)
-
-
-TICKET_INTAKE_SQL = """
-WITH first_ AS (
-  SELECT ticket_id, arg_min(message, reply_id) AS message FROM ticket_reply GROUP BY ticket_id
-),
-sub AS (SELECT t.ticket_id, t.consumer_id, t.subject, f.message
-        FROM support_ticket t JOIN first_ f ON f.ticket_id = t.ticket_id),
-x AS (
-  SELECT sub.*, CASE WHEN p.consumer_id IS NULL THEN 'unknown_consumer'
-                     WHEN length(sub.subject) > 200 THEN 'long_subject' END AS reason
-  FROM sub LEFT JOIN consumer p ON p.consumer_id = sub.consumer_id
-)
-SELECT ticket_id, consumer_id, subject, CASE WHEN reason IS NULL THEN 'Open' END AS status,
-  CASE WHEN reason IS NULL THEN message END AS first_message, reason IS NULL AS accepted, reason
-FROM x
-"""
-
-
-def run_ticket_intake(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str = "ticket-intake") -> str:
-    """Write accepted tickets with their first reply as one commit, and rejects."""
+def run_ticket_intake(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str,
+    submissions: DataFrame,
+    run_id: str = "ticket-intake",
+) -> str:
+    """Accept or reject submitted requests; publish tickets, first replies and rejects together.
+
+    ``submissions`` holds (ticket_id, consumer_id, subject, created_at,
+    message): the requests as submitted, each with its first message.
+    """
     from pyspark.sql import functions as F
 
     t = Tables(spark, tables_dir)
-    subs = T.submissions_from_threads(t.support_ticket, t.ticket_reply)
-    decided = T.ticket_intake(subs, t.consumer).join(subs.select("ticket_id", "created_at"), "ticket_id")
+    decided = T.ticket_intake(submissions, t.consumer).join(
+        submissions.select("ticket_id", "created_at"), "ticket_id"
+    )
     ok = decided.where("accepted")
     tickets = ok.select(
         "ticket_id", "consumer_id", "subject", "status", F.lit(None).cast("boolean").alias("is_satisfied"), "created_at"

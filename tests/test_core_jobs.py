@@ -20,7 +20,6 @@ CASES = [
     (T.ticket_list, T.TICKET_LIST_SQL),
     (T.ticket_queue, T.TICKET_QUEUE_SQL),
     (T.ticket_status_rebuild, T.TICKET_STATUS_REBUILD_SQL),
-    (T.ticket_intake, T.TICKET_INTAKE_SQL),
     (I.dup_keys, I.DUP_KEYS_SQL),
     (I.check_violations, I.CHECK_VIOLATIONS_SQL),
     (I.ci_dups, I.CI_DUPS_SQL),

@@ -180,3 +180,23 @@ def test_ticket_status_machine_cases(spark):
     )
     got = {r.ticket_id: (r.status, r.is_satisfied) for r in T.ticket_status_rebuild(ticket, replies, changes).collect()}
     assert got == {1: ("In Progress", None), 2: ("Resolved", True), 3: ("Open", False), 4: ("Open", None)}
+
+
+def test_ticket_intake_rules(spark):
+    consumer = spark.createDataFrame([(1, "A", "addr", 30)], SCHEMAS["consumer"])
+    # Made-up help-desk submissions: one valid, one from an unknown consumer,
+    # one with an over-long subject.
+    subs = spark.createDataFrame(
+        [
+            (10, 1, "No supply since morning", TS, "Power is out"),
+            (11, 2, "Bill query", TS, "Why so high?"),
+            (12, 1, "x" * 201, TS, "Long"),
+        ],
+        "ticket_id long, consumer_id long, subject string, created_at timestamp_ntz, message string",
+    )
+    got = {r.ticket_id: (r.status, r.first_message, r.accepted, r.reason) for r in T.ticket_intake(subs, consumer).collect()}
+    assert got == {
+        10: ("Open", "Power is out", True, None),
+        11: (None, None, False, "unknown_consumer"),
+        12: (None, None, False, "long_subject"),
+    }
