@@ -200,3 +200,27 @@ def test_ticket_intake_rules(spark):
         11: (None, None, False, "unknown_consumer"),
         12: (None, None, False, "long_subject"),
     }
+
+
+def test_canonical_readings_with_a_hot_key(spark):
+    from meterwise.functions.readings import canonical_readings, distinct_readings
+
+    rnd = random.Random(3)
+    rows = []
+    for rid in range(1, 3001):
+        if rnd.random() < 0.33:
+            conn, month = 1, "2025-01"  # one (connection, month) holds a third of the rows
+        else:
+            conn, month = rnd.randint(2, 60), f"2025-{rnd.randint(1, 12):02d}"
+        prev = rnd.randint(0, 500)
+        rows.append((rid, conn, month, prev, prev + rnd.randint(0, 90)))
+    rows += rnd.sample(rows, 300)  # identical copies
+    df = _readings(spark, rows)
+    got = {r.reading_id: r.units for r in canonical_readings(df).collect()}
+    first = {}
+    for rid, conn, month, prev, cur in rows:
+        k = (conn, month)
+        if k not in first or rid < first[k][0]:
+            first[k] = (rid, D(cur) - D(prev))
+    assert got == dict(first.values())
+    assert distinct_readings(df).count() == len({r[0] for r in rows})
