@@ -50,7 +50,7 @@ def continuity_fold(
     check_negative: bool = False,
     check_duplicate_month: bool = False,
 ) -> DataFrame:
-    """Decide every row of ``rows`` (one per reading_id) in reading_id order.
+    """Decide every distinct row of ``rows`` in reading_id order.
 
     ``rows`` carries the reading columns plus ``pre_reason``: a reason found
     before continuity (bad month, unknown connection, ...). Rows with a
@@ -62,11 +62,15 @@ def continuity_fold(
     # Rows already rejected by a stateless rule never change the state, so
     # they bypass the per-connection arrays: a placeholder or mistyped
     # connection id collecting many rows never reaches the fold.
-    bypass = rows.where(F.col("pre_reason").isNotNull()).select(
-        *READING_FIELDS, F.col("pre_reason").alias("reason")
+    bypass = (
+        rows.where(F.col("pre_reason").isNotNull())
+        .dropDuplicates(["connection_id", "reading_id"])
+        .select(*READING_FIELDS, F.col("pre_reason").alias("reason"))
     )
+    # Copies are identical rows, so collecting a set removes them inside the
+    # same aggregation (partial sets combine map-side): one exchange in all.
     per_conn = rows.where(F.col("pre_reason").isNull()).groupBy("connection_id").agg(
-        F.array_sort(F.collect_list(F.struct(*READING_FIELDS, "pre_reason"))).alias("_rows")
+        F.array_sort(F.collect_set(F.struct(*READING_FIELDS, "pre_reason"))).alias("_rows")
     )
     out_type = _fold_type([("reason", "string")])
     init = F.struct(
@@ -105,7 +109,7 @@ def continuity_fold(
 
 def continuity_accept(meter_reading: DataFrame) -> DataFrame:
     """Accept/reject each distinct non-baseline reading against the last accepted one."""
-    rows = distinct_readings(meter_reading).where(~is_baseline("billing_month"))
+    rows = meter_reading.where(~is_baseline("billing_month"))
     decided = continuity_fold(rows.withColumn("pre_reason", F.lit(None).cast("string")))
     return decided.select(
         "reading_id",
@@ -221,7 +225,7 @@ def reading_intake(
     future_month, unknown_connection, inactive_connection, gap, decrease,
     negative, duplicate_month.
     """
-    rows = distinct_readings(meter_reading).where(~is_baseline("billing_month"))
+    rows = meter_reading.where(~is_baseline("billing_month"))
     screened = _screen(rows, connection, open_month(as_of))
     decided = continuity_fold(screened, check_negative=True, check_duplicate_month=True)
     return decided.select(
