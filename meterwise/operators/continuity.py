@@ -7,10 +7,11 @@ becomes the comparison point, a plain ``lag`` is wrong; the decision is a
 fold over the connection's rows in reading_id order.
 
 The fold runs as an ``aggregate`` expression over one sorted array per
-connection, inside generated code. Copies are removed first by an aggregate
-that combines map-side, so the array holds a connection's distinct
-submissions: its months of service plus resubmissions (tens to a few
-hundred rows), which does not grow with the size of the table.
+connection, inside generated code. The array is collected as a set, so
+copies disappear in the same aggregation (partial sets combine map-side) and
+the array holds a connection's distinct submissions: its months of service
+plus resubmissions (tens to a few hundred rows), which does not grow with
+the size of the table.
 """
 
 from __future__ import annotations
