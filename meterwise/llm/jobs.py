@@ -5,10 +5,10 @@ Every job takes the session and the folder that holds the tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.llm import mixing, simhash, url_filter
+from meterwise.llm import decontamination, language, licenses, mixing, simhash, substring_dedup, url_filter
 
 #: Blocked top-level domain and section, with the sections of them that stay allowed.
 URL_RULES = [
@@ -32,6 +32,15 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixing.mix_sources(_table(spark, tables_dir, "documents"), SOURCE_WEIGHTS, OTHER_SOURCES)
 
 
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from four fifths of them; the rest is held out to measure accuracy."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    profiles = language.learn_profiles(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.language_of(F.col("text"), profiles).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document, from fingerprints at most three bits apart."""
     return simhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=3, max_bits=3)
@@ -40,3 +49,70 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block every crawled page by rules for its address and its aliases."""
     return url_filter.judge_pages(_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def kept_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document, how many repeat a smaller document's passages, and a digest of the others."""
+    docs = _table(spark, tables_dir, "documents")
+    trimmed = substring_dedup.trim_repeats(docs, window_words=13).select(
+        "doc_id", "text_key", F.col("n_removed").alias("removed"), F.sha2("text", 256).alias("digest")
+    )
+    spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    whole = docs.select(F.col("doc_id").alias("doc"), F.xxhash64("text").alias("text_key"), spaced.alias("spaced")).select(
+        "doc", "text_key", F.sha2("spaced", 256).alias("whole_digest"), _spaced_count(F.col("spaced")).alias("n_words")
+    )
+    same = F.col("doc").eqNullSafe(F.col("doc_id")) & (whole.text_key == trimmed.text_key)
+    return whole.join(trimmed, same, "left").select(
+        F.col("doc").alias("doc_id"),
+        "n_words",
+        F.coalesce("removed", F.lit(0)).cast("long").alias("n_removed"),
+        F.coalesce("digest", "whole_digest").alias("kept_sha256"),
+    )
+
+
+def _spaced_count(spaced: Column) -> Column:
+    blanks = F.length(spaced) - F.length(F.replace(spaced, F.lit(" "), F.lit("")))
+    return F.when(spaced == "", 0).otherwise(blanks + 1).cast("long")
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that stand in a passage of the benchmark, and the items concerned."""
+    found = decontamination.find_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), window_words=10)
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("hits").cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("hits") > 0).alias("contaminated"),
+    )
+
+
+#: Phrases that mark a license by themselves.
+LICENSE_PHRASES = [
+    licenses.Template("cc-by", "cc by", exact=True),
+    licenses.Template("gpl", "general public license", exact=True),
+    licenses.Template("reserved", "all rights reserved", exact=True),
+]
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    found = licenses.find_licenses(_table(spark, tables_dir, "documents"), [*LICENSE_PHRASES, *licenses.NOTICES])
+    labels = F.array(*(F.lit(t.label) for t in [*LICENSE_PHRASES, *licenses.NOTICES]))
+    phrases = F.filter("places", lambda p: p.template < len(LICENSE_PHRASES))
+
+    def labels_of(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: labels[p.template]))), ",")
+
+    starts = F.transform(phrases, lambda p: p.start.cast("long"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels_of(phrases).alias("base_labels"),
+        labels_of(F.col("places")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("places", lambda p: p.share)), F.lit(0.0)).alias("score"),
+    )

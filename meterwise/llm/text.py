@@ -1,4 +1,4 @@
-"""Word splitting shared by the text operators.
+"""Word splitting and hashing shared by the text operators.
 
 Texts arrive from Spark as UTF-8 bytes, so splitting is a table lookup and a
 ``bytes.split`` over the whole text, without decoding it.
@@ -7,8 +7,11 @@ Texts arrive from Spark as UTF-8 bytes, so splitting is a table lookup and a
 from __future__ import annotations
 
 import string
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 
 _WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100))
 _LOWERED = bytes(b if b in _WORD_BYTES else 0x20 for b in range(256)).lower()
@@ -27,3 +30,24 @@ def plain_words(text: bytes | None) -> list[bytes]:
 def utf8(column: pa.Array) -> list[bytes | None]:
     """An Arrow string column as bytes."""
     return column.cast(pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()).to_pylist()
+
+
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
+
+
+@cache
+def _factors(size: int, seed: int) -> np.ndarray:
+    """Random odd numbers, one for each place in a run."""
+    return np.random.default_rng(seed).integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def run_hashes(hashes: np.ndarray, size: int, seed: int) -> np.ndarray:
+    """One hash for each run of ``size`` consecutive words."""
+    runs = len(hashes) - size + 1
+    if runs <= 0:
+        return np.empty(0, np.int64)
+    total = np.zeros(runs, np.uint64)
+    for i, factor in enumerate(_factors(size, seed)):
+        total += hashes[i : i + runs] * factor
+    return (total ^ (total >> np.uint64(32))).view(np.int64)
