@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.llm import decontamination, language, licenses, mixing, simhash, substring_dedup, url_filter
+from meterwise.llm import decontamination, language, licenses, mixing, simhash, substring_dedup, topk_search, url_filter
 
 #: Blocked top-level domain and section, with the sections of them that stay allowed.
 URL_RULES = [
@@ -116,3 +116,11 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
         labels_of(F.col("places")).alias("labels"),
         F.coalesce(F.array_max(F.transform("places", lambda p: p.share)), F.lit(0.0)).alias("score"),
     )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty best matches of every twentieth vector among all others, by inner product in steps of 1/64."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
+    return topk_search.top_k(vectors.where(finite).select("vec_id", scaled.alias("vector")), F.col("vec_id") % 20 == 0, k=20)
