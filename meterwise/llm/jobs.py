@@ -5,10 +5,12 @@ Every job takes the session and the folder that holds the tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.llm import decontamination, language, licenses, mixing, simhash, substring_dedup, topk_search, url_filter
+from meterwise.llm import decontamination, language, licenses, mixing, simhash, substring_dedup, token_counting, topk_search, url_filter
 
 #: Blocked top-level domain and section, with the sections of them that stay allowed.
 URL_RULES = [
@@ -124,3 +126,9 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
     return topk_search.top_k(vectors.where(finite).select("vec_id", scaled.alias("vector")), F.col("vec_id") % 20 == 0, k=20)
+
+
+def token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Words and tokens of every document; the vocabulary is read from ``tokenizer_dir`` or TOKENIZER_DIR."""
+    model_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counting.count_tokens(_table(spark, tables_dir, "documents"), token_counting.ranked_pieces(model_file))
