@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.llm import decontamination, language, licenses, mixing, simhash, substring_dedup, token_counting, topk_search, url_filter
+from meterwise.llm import decontamination, language, licenses, mixing, personal_data, simhash, substring_dedup, token_counting, topk_search, url_filter
 
 #: Blocked top-level domain and section, with the sections of them that stay allowed.
 URL_RULES = [
@@ -132,3 +132,20 @@ def token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None
     """Words and tokens of every document; the vocabulary is read from ``tokenizer_dir`` or TOKENIZER_DIR."""
     model_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return token_counting.count_tokens(_table(spark, tables_dir, "documents"), token_counting.ranked_pieces(model_file))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and places of what the patterns find, and all places."""
+    docs = _table(spark, tables_dir, "documents")
+    finder = personal_data.learn_finder(docs)
+    found = docs.select("doc_id", personal_data.personal_spans(F.col("text"), finder).alias("all"))
+    found = found.withColumn("fixed", F.filter("all", lambda s: s.fixed))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("fixed", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [counted(kind) for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("fixed"), 256).alias("base_sha256"), listed("all").alias("spans"))
