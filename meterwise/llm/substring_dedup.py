@@ -41,20 +41,20 @@ def _anchor_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa
             anchors = np.concatenate(found)
             owners = np.repeat(ids, [len(f) for f in found])
             order = np.lexsort((owners, anchors))
-            anchors, owners = anchors[order], owners[order]
-            first = np.append(True, anchors[1:] != anchors[:-1])
-            group = np.cumsum(first) - 1
-            starts = np.flatnonzero(first)
-            ends = np.append(starts[1:], len(anchors)) - 1
-            shared = (owners[starts] != owners[ends])[group]
-            # An anchor of one document goes on alone. One that several share is settled for each of them here,
-            # and a single row tells the other tasks about it.
-            alone = pa.nulls(len(starts), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(anchors[starts]), pa.array(owners[starts]), alone], ["anchor", "id", "own"])
-            if shared.any():
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchors[shared]), pa.array(owners[shared]), pa.array(owners[shared])], ["anchor", "id", "own"]
-                )
+            own, by = anchors[order], owners[order]
+            starts = np.flatnonzero(np.append(True, own[1:] != own[:-1])[: len(own)])
+            ends = np.append(starts[1:], len(own)) - 1
+            first, shared = np.zeros(len(own), bool), np.zeros(len(own), bool)
+            first[order[starts]] = True
+            shared[order] = np.repeat(by[starts] != by[ends], np.diff(np.append(starts, len(own))))
+            # One row for each anchor tells the other tasks about it. An anchor that several documents share here
+            # is settled for each of them. Rows stay in document order, in which they compress best.
+            yield _anchor_rows(anchors[first], owners[first], pa.nulls(len(starts), pa.int64()))
+            yield _anchor_rows(anchors[shared], owners[shared], pa.array(owners[shared]))
+
+
+def _anchor_rows(anchors: np.ndarray, owners: np.ndarray, own: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(anchors), pa.array(owners), own], ["anchor", "id", "own"])
 
 
 def _window_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -73,11 +73,12 @@ def _window_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[
                 both = [run_hashes(hashes, window, seed)[starts] for seed in (2, 3)] if len(starts) else [starts, starts]
                 found.append(np.stack([*both, starts, np.full(len(starts), row)]))
             high, low, starts, rows = np.concatenate(found, axis=1)
-            order = np.lexsort((starts, rows, ids[rows], low, high))
-            high, low, starts, rows = high[order], low[order], starts[order], rows[order]
-            first = np.append(True, (high[1:] != high[:-1]) | (low[1:] != low[:-1]))[: len(high)]
-            smallest = ids[rows][first][np.cumsum(first) - 1] if len(high) else ids[rows]
-            known = smallest < ids[rows]
+            order = np.lexsort((ids[rows], low, high))
+            new = (high[order][1:] != high[order][:-1]) | (low[order][1:] != low[order][:-1])
+            group = np.cumsum(np.append(True, new)[: len(order)]) - 1
+            smallest = ids[rows[order]][np.append(True, new)[: len(order)]]
+            known = np.zeros(len(order), bool)
+            known[order] = smallest[group] < ids[rows[order]]
             yield from _window_rows(high, low, starts, rows, known, ids, keys)
 
 
@@ -88,10 +89,8 @@ def _window_rows(high, low, starts, rows, known, ids, keys) -> Iterator[pa.Recor
     ends = [pa.array(ids[open_rows]), pa.array(keys[open_rows]), lists]
     yield pa.RecordBatch.from_arrays([pa.array(high[~known]), pa.array(low[~known]), pa.nulls(len(open_rows), pa.int64()), *ends], names)
     # A smaller document is in this very batch: one row for all such windows of a document.
-    order = np.argsort(rows[known], kind="stable")
-    settled, places = rows[known][order], starts[known][order]
-    owners, counts = np.unique(settled, return_counts=True)
-    lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(places, pa.int32()))
+    owners, counts = np.unique(rows[known], return_counts=True)
+    lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(starts[known], pa.int32()))
     none = pa.nulls(len(owners), pa.int64())
     yield pa.RecordBatch.from_arrays([none, none, pa.array(keys[owners]), pa.array(ids[owners]), pa.array(keys[owners]), lists], names)
 
