@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterwise.llm.columns import unused_name
+
 #: Larger mean rates are drawn as a sum of draws with a mean of at most this.
 _LARGEST_MEAN = 16.0
 
@@ -74,7 +76,7 @@ def mix_sources(
     times = F.lit(0)
     for g, mean in means.items():
         times = F.when(group == g, _draws(mean, key)).otherwise(times)
-    place, copy = _unused("place", docs), _unused("copy", docs)
+    place, copy = unused_name("place", docs), unused_name("copy", docs)
     return (
         docs.withColumn(place, key)
         .select("*", F.posexplode(F.array_repeat(F.lit(0), times)).alias(copy, f"{copy}_"))
@@ -83,11 +85,3 @@ def mix_sources(
         .sortWithinPartitions(place)
         .select(*docs.columns)
     )
-
-
-def _unused(name: str, docs: DataFrame) -> str:
-    """``name``, lengthened until no column of ``docs`` has it."""
-    taken = {c.lower() for c in docs.columns}
-    while name in taken or f"{name}_" in taken:
-        name += "_"
-    return name
