@@ -50,6 +50,8 @@ NOTICES = [
 
 #: Consecutive words that one vote stands for; a shorter template has one vote.
 GRAM_WORDS = 3
+#: Template runs up to this number, some 100 MB, are sent to every executor; more are joined by shuffling.
+_BROADCAST_RUNS = 2_000_000
 _GRAMS = "doc_id long, text_key long, n_words long, at int, gram long"
 
 
@@ -112,6 +114,7 @@ def find_licenses(docs: DataFrame, templates: list[Template], slack: int = 3, sh
 
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
     votes = docs.sparkSession.createDataFrame(known, "gram long, template int, template_at int")
+    votes = F.broadcast(votes) if len(known) <= _BROADCAST_RUNS else votes
     matches = rows.mapInArrow(gram_batches, _GRAMS).join(votes, "gram", "left").where("template is not null or n_words is not null")
     diagonals = matches.groupBy("doc_id", "text_key", "template", (F.col("at") - F.col("template_at")).alias("diagonal")).agg(
         F.countDistinct("template_at").alias("votes"),
