@@ -47,9 +47,9 @@ class WindowIndex:
         if not self.places.keys().isdisjoint(words):
             for i, word in enumerate(words):
                 for at, length in self.places.get(word, ()):
-                    start = i - at
-                    if start >= 0 and (own := self.items.get(tuple(words[start : start + length]))):
-                        hits.update(range(start, start + length))
+                    start, end = i - at, i - at + length
+                    if start >= 0 and end <= len(words) and (own := self.items.get(tuple(words[start:end]))):
+                        hits.update(range(start, end))
                         found.update(own)
         return sorted(hits), sorted(found)
 

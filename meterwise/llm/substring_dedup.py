@@ -39,10 +39,12 @@ def _anchor_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa
                 hashes = run_hashes(word_hashes(spaced_words(text)), size, seed=1)
                 found.append(np.unique(hashes[anchor_positions(len(hashes) + size - 1, size)]))
             anchors = np.concatenate(found)
+            if not len(anchors):
+                continue
             owners = np.repeat(ids, [len(f) for f in found])
             order = np.lexsort((owners, anchors))
             own, by = anchors[order], owners[order]
-            starts = np.flatnonzero(np.append(True, own[1:] != own[:-1])[: len(own)])
+            starts = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
             ends = np.append(starts[1:], len(own)) - 1
             first, shared = np.zeros(len(own), bool), np.zeros(len(own), bool)
             first[order[starts]] = True

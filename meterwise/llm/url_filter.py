@@ -83,11 +83,11 @@ def judge_pages(pages: DataFrame, rules: list[Rule], links: DataFrame | None = N
     scratch = Scratch(pages.sparkSession, "url-filter")
     links = page_links(pages) if links is None else links
     seen = _judged(pages.select("page_id", "url"), rules)
-    ends = scratch.save(links.select(_address("url").alias("start"), _address("target").alias("end"), "target"))
+    ends = scratch.save(links.select("url", "target", _address("url").alias("start"), _address("target").alias("end")))
     groups = scratch.save(connected_components(ends.select("start", "end")).withColumnRenamed("node", "address"))
 
     known = seen.select("address", "found.allow").unionByName(
-        _judged(ends.select(F.col("target").alias("url")), rules).select("address", "found.allow")
+        _judged(ends.select(F.explode(F.array("url", "target")).alias("url")), rules).select("address", "found.allow")
     )
     known = known.where("allow is not null and address is not null").groupBy("address").agg(F.max("allow").alias("allow"))
     # An address without links is its own group.
