@@ -8,12 +8,11 @@ Reports therefore work on R:
 * per (connection_id, billing_month) only the row with the lowest reading_id;
 * units = current_reading - previous_reading (the typed value is ignored).
 
-The choice is an aggregate, ``min`` of the row as a struct led by its
-reading_id, so it combines map-side: however many copies or resubmissions a
-(connection, month) has, each map task sends at most one row per key, and
-the shuffle spreads keys by (connection, month). After it, a connection holds
-at most one row per month text, so every later per-connection step (sums,
-month-over-month windows) works on groups bounded by months of service.
+The choice is an aggregate with one ``min_by`` per column. It combines map-side,
+so each map task sends at most one row per key, however often a month was
+resubmitted. A report that uses two columns reads and shuffles only those, and
+its filters on month or connection reach the scan. The result stays partitioned
+by (connection, month), and a connection holds at most one row per month text.
 """
 
 from __future__ import annotations
@@ -31,13 +30,11 @@ def first_per_connection_month(readings: DataFrame) -> DataFrame:
 
     Identical copies share a reading_id, so they collapse here too.
     """
+    keys = ["connection_id", "billing_month"]
     cols = [c for c in READING_COLUMNS if c in readings.columns]
-    rest = [c for c in cols if c != "reading_id"]
-    return (
-        readings.groupBy("connection_id", "billing_month")
-        .agg(F.min(F.struct("reading_id", *rest)).alias("_r"))
-        .select(*[F.col(f"_r.{c}").alias(c) for c in cols])
-    )
+    rest = [c for c in cols if c not in [*keys, "reading_id"]]
+    first = [F.min_by(c, "reading_id").alias(c) for c in rest]
+    return readings.groupBy(*keys).agg(F.min("reading_id").alias("reading_id"), *first).select(*cols)
 
 
 def with_units(readings: DataFrame, name: str = "units") -> DataFrame:

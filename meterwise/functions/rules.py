@@ -12,9 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A billing month is four digits, a dash and a month 01-12, e.g. '2025-03'.
-MONTH_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+# \z is the end of the text; $ would also match before a closing line break.
+MONTH_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 # The same, optionally followed by the baseline suffix, e.g. '2025-03-Base'.
-MONTH_OR_BASELINE_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])(-Base)?$"
+MONTH_OR_BASELINE_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])(-Base)?\z"
 # Suffix of the zero reading written when a connection is installed.
 BASELINE_SUFFIX = "-Base"
 

@@ -12,69 +12,34 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwise.functions.rules import PAID, is_month, normalise_text, seconds_between
-from meterwise.session import checkpoint_root
+from meterwise.operators.components import connected_components
 
 
 # -- premises: connected components over shared addresses ----------------------
 
 
-def address_edges(consumer: DataFrame, connection: DataFrame) -> DataFrame:
-    """(consumer_id, addr) for every permanent and connection address, normalised."""
+def address_links(consumer: DataFrame, connection: DataFrame) -> DataFrame:
+    """Each consumer with the smallest consumer that shares a normalised address with it.
+
+    One link per consumer and address connects all who share it, so an address
+    with very many consumers adds no pairs.
+    """
     perm = consumer.select("consumer_id", normalise_text("permanent_address").alias("addr"))
     conn = connection.select("consumer_id", normalise_text("address").alias("addr"))
-    return perm.unionByName(conn).where(F.col("addr").isNotNull()).distinct()
+    known = perm.unionByName(conn).where("addr is not null and consumer_id is not null").distinct()
+    first = known.groupBy("addr").agg(F.min("consumer_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+    return known.join(first, "addr").select("consumer_id", "first_id")
 
 
-def connected_components(
-    spark: SparkSession, edges: DataFrame, nodes: DataFrame, max_rounds: int = 100, checkpoint_every: int = 3
-) -> DataFrame:
-    """Label every node with the smallest node id of its component.
-
-    ``edges`` links nodes (``consumer_id``) to shared values (``addr``); the
-    graph is bipartite, and minimum labels are propagated node -> value ->
-    node until nothing changes. Each round is two aggregations and two joins;
-    the lineage is cut with a reliable checkpoint every few rounds so a lost
-    executor recomputes at most a few rounds.
-    """
-    checkpoint_root(spark)  # make sure lineage cuts have a shared folder to go to
-    labels = nodes.select("consumer_id", F.col("consumer_id").alias("label")).distinct()
-    held = None
-    for i in range(max_rounds):
-        addr_label = edges.join(labels, "consumer_id").groupBy("addr").agg(F.min("label").alias("a_label"))
-        via_addr = edges.join(addr_label, "addr").groupBy("consumer_id").agg(F.min("a_label").alias("new"))
-        nxt = labels.join(via_addr, "consumer_id", "left").select(
-            "consumer_id",
-            F.least(F.col("label"), F.coalesce(F.col("new"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("new"), F.col("label")) < F.col("label")).alias("_changed"),
-        )
-        nxt = nxt.checkpoint() if (i + 1) % checkpoint_every == 0 else nxt.persist()
-        changed = nxt.where("_changed").limit(1).count()
-        if held is not None:
-            held.unpersist()
-        held = nxt
-        labels = nxt.drop("_changed")
-        if changed == 0:
-            break
-    return labels
-
-
-def address_groups(spark: SparkSession, consumer: DataFrame, connection: DataFrame) -> DataFrame:
+def address_groups(consumer: DataFrame, connection: DataFrame) -> DataFrame:
     """Consumers linked through shared normalised addresses, groups of two or more."""
-    edges = address_edges(consumer, connection)
-    nodes = consumer.select("consumer_id").unionByName(connection.select("consumer_id")).where(
-        F.col("consumer_id").isNotNull()
-    )
-    labels = connected_components(spark, edges, nodes)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (
-        labels.join(sizes, "label")
-        .where(F.col("group_size") >= 2)
-        .select("consumer_id", F.col("label").alias("group_id"), F.col("group_size").cast("bigint"))
-    )
+    labels = connected_components(address_links(consumer, connection)).withColumnRenamed("component", "group_id")
+    sizes = labels.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return labels.join(sizes, "group_id").select(F.col("node").alias("consumer_id"), "group_id", "group_size")
 
 
 # -- consumption forecast -----------------------------------------------------

@@ -25,7 +25,10 @@ def insert_if_absent(
     ranked = new.withColumn("_k", F.row_number().over(w))
     existing = target.select(*keys).dropDuplicates().withColumn("_exists", F.lit(True))
     judged = ranked.join(existing, keys, "left")
-    reason = F.when(F.col("_k") > 1, F.lit("duplicate_in_feed")).when(
+    whole = F.lit(True)
+    for key in keys:
+        whole = whole & F.col(key).isNotNull()
+    reason = F.when(whole & (F.col("_k") > 1), F.lit("duplicate_in_feed")).when(
         F.col("_exists").isNotNull(), F.lit("key_exists")
     )
     judged = judged.withColumn("reason", reason)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterwise.functions.rules import is_month
+from meterwise.functions.rules import is_month, month_start
 from meterwise.operators.ranking import competition_rank
 from meterwise.schema import UNITS, UNITS_SUM
 
@@ -325,7 +325,7 @@ def approx_distinct_consumers(
 ) -> DataFrame:
     """HyperLogLog++ estimate of distinct consumers with a reading in ``year``, per area."""
     months = meter_reading.where(
-        F.col("billing_month").rlike(rf"^{year}-(0[1-9]|1[0-2])$")
+        F.col("billing_month").rlike(rf"^{year}-(0[1-9]|1[0-2])\z")
     ).select("connection_id")
     return (
         months.join(connection.select("connection_id", "consumer_id", "area_id"), "connection_id")
@@ -341,7 +341,8 @@ def area_loss_trend(
 
     Supply is the latest recorded figure of each (area, month); consumption
     sums the canonical readings of the area's connections. Months without
-    supply are left out; a zero supply gives a null percentage.
+    supply are left out; a zero supply gives a null percentage. The change is
+    null where the calendar month before has no percentage.
     """
     sup = latest_supply(supply).select("area_id", F.col("supply_month").alias("month"), "units_supplied")
     con = area_month_consumption(readings, connection).withColumnRenamed("billing_month", "month")
@@ -351,9 +352,11 @@ def area_loss_trend(
     loss = (supplied - consumed).cast(UNITS_SUM)
     pct = F.when(supplied != 0, F.round(loss * F.lit(100) / supplied, 2)).cast("decimal(18,2)")
     w = Window.partitionBy("area_id").orderBy("month")
+    month_before = F.date_format(F.add_months(month_start("month"), -1), "yyyy-MM")
+    before = F.when(F.lag("month").over(w) == month_before, F.lag("loss_percentage").over(w))
     return (
         j.select("area_id", "month", supplied.alias("units_supplied"), consumed.alias("units_consumed"), pct.alias("loss_percentage"))
-        .withColumn("change_in_loss_percentage", (F.col("loss_percentage") - F.lag("loss_percentage").over(w)).cast("decimal(18,2)"))
+        .withColumn("change_in_loss_percentage", (F.col("loss_percentage") - before).cast("decimal(18,2)"))
     )
 
 

@@ -6,18 +6,19 @@ of the connection's last *accepted* reading. Because a rejected row never
 becomes the comparison point, a plain ``lag`` is wrong; the decision is a
 fold over the connection's rows in reading_id order.
 
-The fold runs as an ``aggregate`` expression over one sorted array per
-connection, inside generated code. The array is collected as a set, so
-copies disappear in the same aggregation (partial sets combine map-side) and
-the array holds a connection's distinct submissions: its months of service
-plus resubmissions (tens to a few hundred rows), which does not grow with
-the size of the table.
+The fold walks each connection's rows in order and keeps only its last accepted
+value and accepted months, so its time grows with the number of rows and its
+memory does not. It can start from the state that earlier readings left, which
+is how new readings are admitted without judging the stored history again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,76 +37,81 @@ READING_FIELDS = [
 ]
 
 
-def _fold_type(extra: list[tuple[str, str]]) -> str:
-    base = (
-        "reading_id:bigint,connection_id:bigint,billing_month:string,"
-        "previous_reading:decimal(14,3),current_reading:decimal(14,3),"
-        "units_consumed:decimal(14,3),captured_at:timestamp_ntz,pre_reason:string"
+def accepted_state(accepted: DataFrame) -> DataFrame:
+    """What the next readings of each connection are judged against.
+
+    ``accepted`` holds accepted readings. Returns ``connection_id``, ``last``
+    (the current value of the newest one) and ``months``.
+    """
+    return accepted.groupBy("connection_id").agg(
+        F.max_by("current_reading", "reading_id").alias("last"), F.collect_set("billing_month").alias("months")
     )
-    more = "".join(f",{n}:{t}" for n, t in extra)
-    return f"array<struct<{base}{more}>>"
+
+
+def _walk(batches: Iterator[pa.RecordBatch], check_negative: bool, check_duplicate_month: bool) -> Iterator[pa.RecordBatch]:
+    """Judge rows sorted by connection and reading; rows without reading_id carry a connection's state."""
+    connection = seen = last = object()
+    months: set[str] = set()
+    for batch in batches:
+        columns = [batch.column(n).to_pylist() for n in ("connection_id", "reading_id", "billing_month", "_from", "_to", "_pre", "_months")]
+        keep, reasons, lasts = [], [], []
+        for own, reading, month, start, end, reason, known in zip(*columns, strict=True):
+            if own != connection:
+                connection, seen, last, months = own, None, None, set()
+            if reading is None:
+                last, months = end, set(known)
+            keep.append(reading is not None and reading != seen)
+            lasts.append(last)
+            if keep[-1]:
+                seen = reading
+                if reason is None:
+                    if last is not None and start != last:
+                        reason = "gap"
+                    elif end < start:
+                        reason = "decrease"
+                    elif check_negative and start < 0:
+                        reason = "negative"
+                    elif check_duplicate_month and month in months:
+                        reason = "duplicate_month"
+                    else:
+                        last = end
+                        months.add(month)
+            reasons.append(reason)
+        judged = batch.select(READING_FIELDS).add_column(len(READING_FIELDS), "reason", pa.array(reasons, pa.string()))
+        yield judged.add_column(len(READING_FIELDS) + 1, "_last", pa.array(lasts, pa.int64())).filter(pa.array(keep, pa.bool_()))
 
 
 def continuity_fold(
-    rows: DataFrame,
-    check_negative: bool = False,
-    check_duplicate_month: bool = False,
+    rows: DataFrame, check_negative: bool = False, check_duplicate_month: bool = False, state: DataFrame | None = None
 ) -> DataFrame:
     """Decide every distinct row of ``rows`` in reading_id order.
 
     ``rows`` carries the reading columns plus ``pre_reason``: a reason found
     before continuity (bad month, unknown connection, ...). Rows with a
-    pre_reason are passed through rejected and never become predecessors.
-    Continuity reasons, first failing wins: 'gap', 'decrease', then
-    optionally 'negative' and 'duplicate_month'. Returns the rows with
-    ``reason`` and ``accepted``.
+    pre_reason are rejected and never become predecessors. Continuity reasons,
+    first failing wins: 'gap', 'decrease', then optionally 'negative' and
+    'duplicate_month'. ``state`` (see ``accepted_state``) is what earlier
+    readings left. Returns the rows with ``reason``, ``accepted`` and
+    ``last_reading``, the last accepted value before the row.
+
+    Rows are sorted by connection and id in one shuffle, where copies lie next
+    to each other and drop out.
     """
-    # Rows already rejected by a stateless rule never change the state, so
-    # they bypass the per-connection arrays: a placeholder or mistyped
-    # connection id collecting many rows never reaches the fold.
-    bypass = (
-        rows.where(F.col("pre_reason").isNotNull())
-        .dropDuplicates(["connection_id", "reading_id"])
-        .select(*READING_FIELDS, F.col("pre_reason").alias("reason"))
-    )
-    # Copies are identical rows, so collecting a set removes them inside the
-    # same aggregation (partial sets combine map-side): one exchange in all.
-    per_conn = rows.where(F.col("pre_reason").isNull()).groupBy("connection_id").agg(
-        F.array_sort(F.collect_set(F.struct(*READING_FIELDS, "pre_reason"))).alias("_rows")
-    )
-    out_type = _fold_type([("reason", "string")])
-    init = F.struct(
-        F.lit(None).cast(UNITS).alias("last"),
-        F.array().cast("array<string>").alias("months"),
-        F.array().cast(out_type).alias("out"),
+    fields = [F.col(c) for c in READING_FIELDS]
+    # Values travel as whole thousandths, which compare faster than decimals.
+    whole = [(F.col(c) * 1000).cast("bigint").alias(n) for c, n in (("previous_reading", "_from"), ("current_reading", "_to"))]
+    walked = rows.select(*fields, *whole, F.col("pre_reason").alias("_pre"), F.lit(None).cast("array<string>").alias("_months"))
+    if state is not None:
+        before = state.select("connection_id", (F.col("last") * 1000).cast("bigint").alias("_to"), F.col("months").alias("_months"))
+        walked = walked.unionByName(before, allowMissingColumns=True)
+    ordered = walked.repartition("connection_id").sortWithinPartitions("connection_id", F.asc_nulls_first("reading_id"))
+    types = dict(walked.dtypes)
+    schema = ", ".join([*(f"{c} {types[c]}" for c in READING_FIELDS), "reason string", "_last bigint"])
+    judged = ordered.mapInArrow(
+        partial(_walk, check_negative=check_negative, check_duplicate_month=check_duplicate_month), schema
     )
-
-    def step(acc: Column, x: Column) -> Column:
-        prev, cur = x["previous_reading"], x["current_reading"]
-        gap = acc["last"].isNotNull() & (prev != acc["last"])
-        reason = F.when(x["pre_reason"].isNotNull(), x["pre_reason"]).when(gap, F.lit("gap"))
-        reason = reason.when(cur < prev, F.lit("decrease"))
-        if check_negative:
-            reason = reason.when(prev < 0, F.lit("negative"))
-        if check_duplicate_month:
-            reason = reason.when(
-                F.array_contains(acc["months"], x["billing_month"]), F.lit("duplicate_month")
-            )
-        ok = reason.isNull()
-        decided = F.struct(*[x[f] for f in READING_FIELDS], x["pre_reason"], reason.alias("reason"))
-        return F.struct(
-            F.when(ok, cur).otherwise(acc["last"]).alias("last"),
-            (
-                F.when(ok, F.concat(acc["months"], F.array(x["billing_month"]))).otherwise(acc["months"])
-                if check_duplicate_month
-                else acc["months"]
-            ).alias("months"),
-            F.concat(acc["out"], F.array(decided)).alias("out"),
-        )
-
-    folded = per_conn.select(F.explode(F.aggregate("_rows", init, step)["out"]).alias("_d"))
-    decided = folded.select("_d.*").drop("pre_reason").unionByName(bypass)
-    return decided.withColumn("accepted", F.col("reason").isNull())
+    last = (F.col("_last") / F.lit(1000).cast("decimal(4,0)")).cast(UNITS)
+    return judged.select(*fields, "reason", F.col("reason").isNull().alias("accepted"), last.alias("last_reading"))
 
 
 def continuity_accept(meter_reading: DataFrame) -> DataFrame:
@@ -244,6 +250,14 @@ def reading_intake(
     )
 
 
+def admit_new_readings(feed: DataFrame, state: DataFrame, connection: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Judge newly arrived readings by the intake rules, going on from what each connection's accepted ones left."""
+    screened = _screen(feed.where(~is_baseline("billing_month")), connection, open_month(as_of))
+    return continuity_fold(screened, check_negative=True, check_duplicate_month=True, state=state).withColumn(
+        "units", F.when(F.col("accepted"), F.col("current_reading") - F.col("previous_reading")).cast(UNITS)
+    )
+
+
 def baseline_readings(connection: DataFrame, meter_reading: DataFrame) -> DataFrame:
     """Zero baseline reading ('yyyy-MM-Base' of the install month) for each
     connection without any reading."""

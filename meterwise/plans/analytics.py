@@ -19,7 +19,7 @@ from meterwise.sources.tables import Tables
 def address_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consumers linked by shared normalised addresses (transitively): premises and possible duplicate accounts."""
     t = Tables(spark, tables_dir)
-    return A.address_groups(spark, t.consumer, t.service_connection)
+    return A.address_groups(t.consumer, t.service_connection)
 
 
 def consumption_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -343,9 +343,9 @@ x AS (
   FROM sup JOIN distribution_area a ON a.area_id = sup.area_id
   LEFT JOIN con ON con.area_id = sup.area_id AND con.month = sup.month
 )
-SELECT *, CAST(loss_percentage - lag(loss_percentage) OVER (PARTITION BY area_id ORDER BY month COLLATE "C")
-               AS DECIMAL(18,2)) AS change_in_loss_percentage
-FROM x
+SELECT x.*, CAST(x.loss_percentage - before_.loss_percentage AS DECIMAL(18,2)) AS change_in_loss_percentage
+FROM x LEFT JOIN x AS before_ ON before_.area_id = x.area_id
+  AND before_.month = strftime(CAST(x.month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')
 """
 
 

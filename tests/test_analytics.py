@@ -74,8 +74,9 @@ def test_address_groups_match_union_find(spark):
         ],
         SCHEMAS["service_connection"],
     )
-    got = {r.consumer_id: (r.group_id, r.group_size) for r in A.address_groups(spark, consumer, connection).collect()}
-    edges = [(r.consumer_id, r.addr) for r in A.address_edges(consumer, connection).collect()]
+    got = {r.consumer_id: (r.group_id, r.group_size) for r in A.address_groups(consumer, connection).collect()}
+    edges = [(r.consumer_id, " ".join(r.permanent_address.lower().split())) for r in consumer.collect()]
+    edges += [(r.consumer_id, r.address.lower()) for r in connection.collect()]
     assert got == _components_brute_force(edges)
     assert got[3] == (1, 3) and got[7] == (4, 3) and 6 not in got
 
@@ -83,7 +84,8 @@ def test_address_groups_match_union_find(spark):
 def test_address_groups_on_tables(spark, sf_dir):
     t = Tables(spark, sf_dir)
     got = {r.consumer_id: (r.group_id, r.group_size) for r in P.address_groups(spark, sf_dir).collect()}
-    edges = [(r.consumer_id, r.addr) for r in A.address_edges(t.consumer, t.service_connection).collect()]
+    edges = [(r.consumer_id, " ".join(r.permanent_address.lower().split())) for r in t.consumer.collect()]
+    edges += [(r.consumer_id, " ".join(r.address.lower().split())) for r in t.service_connection.collect()]
     assert got == _components_brute_force(edges)
 
 
