@@ -1,8 +1,8 @@
 """Stepped-tariff (telescopic) and flat-rate billing of meter readings.
 
 Tariff slabs are a small, fixed table. They are collapsed into one sorted
-array per lower-cased category and broadcast (after a row-count check), so
-billing never shuffles the readings: every reading is charged by a fold over
+array per lower-cased category. The planner sees how small they are and
+broadcasts them, so billing does not shuffle the readings: every reading is charged by a fold over
 its category's array, an ``aggregate`` expression that runs inside generated
 code. The same expressions work unchanged on a stream.
 """
@@ -20,15 +20,12 @@ from meterwise.functions.rules import (
     as_date,
     due_next_15th,
 )
-from meterwise.operators.joins import bounded_broadcast
 from meterwise.schema import UNITS_SUM
 
 # Accumulators of the fold: wide enough for any sum of slab charges.
 _CHARGE = "decimal(28,7)"
 _REMAIN = "decimal(18,3)"
 MONEY_OUT = "decimal(18,2)"
-# A utility has a few dozen slabs; more than this means the wrong table.
-MAX_SLAB_ROWS = 100_000
 
 
 def slab_arrays(slab: DataFrame, current_only: bool = False) -> DataFrame:
@@ -39,10 +36,7 @@ def slab_arrays(slab: DataFrame, current_only: bool = False) -> DataFrame:
             F.struct("unit_from", "slab_id", "unit_to", "rate_per_unit", "fixed_charge")
         )
     )
-    return bounded_broadcast(
-        s.groupBy(F.lower("consumer_category").alias("_category")).agg(arr.alias("_slabs")),
-        MAX_SLAB_ROWS,
-    )
+    return s.groupBy(F.lower("consumer_category").alias("_category")).agg(arr.alias("_slabs"))
 
 
 def telescopic_charge(units: Column, slabs: Column) -> Column:
@@ -295,3 +289,34 @@ def tariff_revision_impact(
         .cast(MONEY_OUT)
         .alias("change"),
     )
+
+
+def bill_amount_audit(bill: DataFrame, slab: DataFrame) -> DataFrame:
+    """Bills that the stepped tariff in force at their generation would charge otherwise.
+
+    The slab on a bill names its category. The category's slabs are filtered by
+    their dates for each bill and folded like at billing, so bills are not
+    shuffled. Bills without a known slab, or that reach none, have no expected
+    values and are listed too.
+    """
+    category = F.lower("consumer_category").alias("_category")
+    slabs = F.struct("unit_from", "slab_id", "unit_to", "rate_per_unit", "fixed_charge", "effective_from", "effective_to")
+    versions = slab.groupBy(category).agg(F.array_sort(F.collect_list(slabs)).alias("_all"))
+    named = slab.select(F.col("slab_id").alias("_named"), category).join(versions, "_category")
+    on = F.col("generated_on")
+    in_force = F.filter("_all", lambda s: (s.effective_from <= on) & (s.effective_to.isNull() | (on <= s.effective_to)))
+    plain = F.transform(in_force, lambda s: F.struct(s.unit_from, s.slab_id, s.unit_to, s.rate_per_unit, s.fixed_charge))
+    charge = telescopic_charge(F.col("units_consumed"), plain.cast(slabs_type()))
+    charged = bill.join(named, F.col("slab_id") == F.col("_named"), "left").withColumn("_f", charge)
+    expected = F.round(F.col("_f.charge") + F.col("_f.max_fixed"), 2).cast(MONEY_OUT)
+    audited = charged.select(
+        "bill_id",
+        "slab_id",
+        F.col("_f.slab_id").alias("expected_slab_id"),
+        F.col("amount").cast(MONEY_OUT).alias("amount"),
+        F.when(F.col("_f.slab_id").isNotNull(), expected).alias("expected_amount"),
+    )
+    same = (F.col("amount") == F.col("expected_amount")) & (F.col("slab_id") == F.col("expected_slab_id"))
+    return audited.where(~F.coalesce(same, F.lit(False))).withColumn(
+        "difference", (F.col("amount") - F.col("expected_amount")).cast(MONEY_OUT)
+    )

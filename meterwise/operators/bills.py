@@ -519,3 +519,33 @@ def slab_revenue(bill: DataFrame, slab: DataFrame) -> DataFrame:
     return per.join(slab.select("slab_id", "consumer_category"), "slab_id").select(
         "slab_id", "consumer_category", "billing_month", "bills", "units", "amount"
     )
+
+
+def area_collection_gap(bill: DataFrame, connection: DataFrame, area: DataFrame) -> DataFrame:
+    """Per area and billing month: billed, collected, the gap between them and bills paid late.
+
+    Bills are summed per connection and month first, so the ledger's rows are not
+    joined one by one. Bills without a known connection and area are left out.
+    """
+    paid = F.col("payment_status") == PAID
+    late = paid & (F.to_date("paid_on") > F.col("due_date"))
+    sums = [
+        F.count("*").alias("bills"),
+        F.sum("amount").alias("billed"),
+        F.sum(F.when(paid, F.col("amount")).otherwise(0)).alias("collected"),
+        F.count_if(late).alias("paid_late"),
+    ]
+    per_connection = bill.where("connection_id is not null").groupBy("connection_id", "billing_month").agg(*sums)
+    placed = per_connection.join(connection.select("connection_id", "area_id"), "connection_id").join(area.select("area_id"), "area_id")
+    total = placed.groupBy("area_id", "billing_month").agg(*(F.sum(c).alias(c) for c in ("bills", "billed", "collected", "paid_late")))
+    money = "decimal(18,2)"
+    return total.select(
+        "area_id",
+        "billing_month",
+        "bills",
+        F.col("billed").cast(money).alias("billed"),
+        F.col("collected").cast(money).alias("collected"),
+        (F.col("billed") - F.col("collected")).cast(money).alias("gap"),
+        "paid_late",
+        (F.col("paid_late") / F.col("bills")).alias("late_share"),
+    )

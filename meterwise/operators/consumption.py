@@ -377,3 +377,33 @@ def reading_capture_delay(readings: DataFrame, connection: DataFrame, late_after
         F.max(delay).alias("max_delay_days"),
         F.count(F.when(delay > late_after_days, 1)).alias("late_readings"),
     ).withColumn("late_share", F.col("late_readings") / F.col("readings"))
+
+
+#: Hours of the longest month: a load drawn all the time uses at most this many times its power.
+HOURS_OF_MONTH = 744
+
+
+def connection_load_audit(connection: DataFrame, meter_reading: DataFrame, last_month: str = "2026-01") -> DataFrame:
+    """Compare each connection's declared load with its peak monthly units.
+
+    The newest entry of a month stands, as corrections replace earlier ones. A
+    reading after skipped months covers them too, so its units are spread over
+    the months since the one before. A ratio over one means that the connection
+    drew more than its declared load can deliver.
+    """
+    rows = meter_reading.where(is_month("billing_month") & (F.col("billing_month") <= last_month))
+    units = (F.col("current_reading") - F.col("previous_reading")).cast("double")
+    newest = rows.groupBy("connection_id", "billing_month").agg(F.max_by(units, "reading_id").alias("units"))
+    month = F.substring("billing_month", 1, 4).cast("int") * 12 + F.substring("billing_month", 6, 2).cast("int")
+    before = F.lag("month").over(Window.partitionBy("connection_id").orderBy("month"))
+    spread = newest.withColumn("month", month).withColumn("monthly", F.col("units") / F.coalesce(F.col("month") - before, F.lit(1)))
+    # The earliest of equal peaks wins.
+    peak = spread.groupBy("connection_id").agg(
+        F.max("monthly").alias("peak_units"), F.max_by("billing_month", F.struct("monthly", -F.col("month"))).alias("peak_month")
+    )
+    number = F.regexp_extract(F.lower("load_assign"), r"^\s*([0-9]+(\.[0-9]+)?)\s*kw\s*\z", 1)
+    declared = connection.select("connection_id", F.nullif(number, F.lit("")).cast("double").alias("declared_kw"))
+    ratio = F.try_divide(F.col("peak_units"), F.col("declared_kw") * HOURS_OF_MONTH)
+    return declared.join(peak, "connection_id", "left").select(
+        "connection_id", "declared_kw", "peak_units", "peak_month", ratio.alias("load_ratio"), (ratio > 1).alias("under_declared")
+    )

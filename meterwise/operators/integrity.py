@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterwise.functions.rules import ACTIVE, INACTIVE, MONTH_OR_BASELINE_PATTERN
-from meterwise.operators.joins import bounded_broadcast
 from meterwise.schema import PRIMARY_KEYS
+from meterwise.sources.scratch import Scratch
 
 
 def dup_keys(meter_reading: DataFrame) -> DataFrame:
@@ -56,20 +56,18 @@ def reading_rules() -> list[tuple[str, Column]]:
 def check_violations(meter_reading: DataFrame) -> DataFrame:
     """Distinct readings breaking value rules, with the rule names broken."""
     return (
-        meter_reading.dropDuplicates(["reading_id"])
-        .select("reading_id", violated_rules(reading_rules()).alias("violated"))
+        meter_reading.select("reading_id", violated_rules(reading_rules()).alias("violated"))
         .where(F.size("violated") > 0)
+        .dropDuplicates(["reading_id"])
     )
 
 
 def _collisions(df: DataFrame, table: str, key: Column, id_col: str) -> DataFrame:
-    return (
-        df.select(key.alias("key_text"), F.col(id_col).alias("_id"))
-        .groupBy("key_text")
-        .agg(F.count(F.lit(1)).alias("_n"), F.array_sort(F.collect_list("_id")).alias("ids"))
-        .where(F.col("_n") >= 2)
-        .select(F.lit(table).alias("table_name"), "key_text", "ids")
-    )
+    keyed = df.select(key.alias("key_text"), F.col(id_col).alias("_id")).where("key_text is not null")
+    # Ids are gathered for colliding names only.
+    repeated = keyed.groupBy("key_text").count().where("count > 1").select("key_text")
+    ids = keyed.join(repeated, "key_text").groupBy("key_text").agg(F.array_sort(F.collect_list("_id")).alias("ids"))
+    return ids.select(F.lit(table).alias("table_name"), "key_text", "ids")
 
 
 def ci_dups(grid: DataFrame, area: DataFrame, connection: DataFrame) -> DataFrame:
@@ -182,27 +180,19 @@ def restricted_parents(slab: DataFrame, bill: DataFrame) -> DataFrame:
     return slab.select("slab_id").join(used, "slab_id")
 
 
-# Up to this many duplicated keys are broadcast to the flagging join.
-MAX_BROADCAST_KEYS = 1_000_000
-
-
 def with_duplicate_flag(df: DataFrame, keys: list[str], flag: str) -> DataFrame:
     """Flag rows whose (non-null) key appears on more than one row.
 
     Counting is an aggregate on the key columns only (combined map-side, so a
-    hot key is one row after it). The duplicated keys are broadcast when a
-    row count proves them few, so the table itself is not shuffled; beyond
-    the bound the join is left to the planner.
+    hot key is one row after it). The repeated keys are written as a table, whose
+    size tells the planner whether to broadcast them; usually they are few and
+    the table itself is not shuffled. Every call counts anew, so an audit sees
+    what other programs have written since the last one.
     """
     present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    dups = (
-        df.where(present).groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
-        .withColumn(flag, F.lit(True))
-        .persist()
-    )
-    # The row-count check materialises the (small) duplicate keys once; the
-    # join then reads them from the cache instead of aggregating again.
-    return df.join(bounded_broadcast(dups, MAX_BROADCAST_KEYS), keys, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    counts = df.where(present).groupBy(*keys).count()
+    repeated = Scratch(df.sparkSession, "repeated-keys").save(counts.where("count > 1").select(*keys))
+    return df.join(repeated.withColumn(flag, F.lit(True)), keys, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 # Per audited table: value checks, duplicated key pairs and references.

@@ -13,8 +13,9 @@ from meterwise.operators import continuity as K
 from meterwise.operators.changes import insert_if_absent
 from meterwise.operators.ranking import row_position
 from meterwise.plans.consumption import CANONICAL_READINGS_SQL
-from meterwise.plans.readings import READING_INTAKE_SQL
-from meterwise.sources.snapshots import write_snapshot
+from meterwise.plans.readings import ACCEPTED_SCHEMA, READING_INTAKE_SQL
+from meterwise.sources.scratch import Scratch
+from meterwise.sources.snapshots import newest, write_snapshot
 from meterwise.sources.tables import Tables
 
 BILLING_AS_OF = dt.date(2026, 1, 20)
@@ -90,8 +91,7 @@ FROM rb LEFT JOIN cand ON cand.reading_id = rb.reading_id
 """
 
 
-def _accepted(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
-    t = Tables(spark, tables_dir)
+def _accepted(t: Tables, as_of) -> DataFrame:
     decided = K.reading_intake(t.meter_reading, t.service_connection, as_of)
     return decided.where("accepted").select(
         "reading_id", "connection_id", "billing_month", "previous_reading", "current_reading", "units"
@@ -101,7 +101,7 @@ def _accepted(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
 def billing_run(spark: SparkSession, tables_dir: str, as_of=BILLING_AS_OF) -> DataFrame:
     """Bills for readings accepted at intake, for months the ledger lacks, with due date and status."""
     t = Tables(spark, tables_dir)
-    return G.billing_run(_accepted(spark, tables_dir, as_of), t.service_connection, t.tariff_slab, t.bill, as_of)
+    return G.billing_run(_accepted(t, as_of), t.service_connection, t.tariff_slab, t.bill, as_of)
 
 
 BILLING_RUN_SQL = f"""
@@ -143,13 +143,17 @@ def run_billing(
     """Append new bills with fresh ids and publish them with the readings.
 
     Bill ids continue after the largest id of the ledger, numbered in
-    (connection_id, billing_month) order, so a rerun of the same run assigns
-    the same ids and adds no bill twice. Accepted readings, the new ledger and
+    (connection_id, billing_month) order. Months that the newest published
+    ledger has are not billed again, so a rerun adds no bill. Accepted readings, the new ledger and
     the rejected readings are one commit.
     """
-    t = Tables(spark, tables_dir)
-    accepted = _accepted(spark, tables_dir, as_of)
-    result = G.billing_run(accepted, t.service_connection, t.tariff_slab, t.bill, as_of)
+    t = Tables(spark, tables_dir, out_dir)
+    accepted = newest(spark, out_dir, "accepted_reading", ACCEPTED_SCHEMA)
+    if accepted is None:
+        accepted = K.reading_intake(t.meter_reading, t.service_connection, as_of).where("accepted")
+        accepted = accepted.select(*spark.createDataFrame([], ACCEPTED_SCHEMA).columns)
+    # Four outputs are made from the result; a written table keeps them from each starting again at the readings.
+    result = Scratch(spark, "billing").save(G.billing_run(accepted, t.service_connection, t.tariff_slab, t.bill, as_of))
     new = result.where(F.col("reason").isNull())
     top = t.bill.agg(F.coalesce(F.max("bill_id"), F.lit(0)).alias("_top"))
     lead = F.col("connection_id").cast("double")
@@ -174,12 +178,12 @@ def run_billing(
         {
             "bill": ledger,
             "bill_clashes": clashes,
-            "meter_reading": accepted,
+            "accepted_reading": accepted,
             "billing_rejects": result.where(F.col("reason").isNotNull()),
         },
         out_dir,
         run_id or f"billing-{as_of}",
-        partition_by={"meter_reading": ["billing_month"]},
+        partition_by={"accepted_reading": ["billing_month"]},
         protect=(tables_dir,),
     )
 
@@ -225,3 +229,33 @@ SELECT rb.cat AS consumer_category, COUNT(*) AS readings, CAST(SUM(rb.units) AS
 FROM rb LEFT JOIN old_v ON old_v.reading_id = rb.reading_id LEFT JOIN new_v ON new_v.reading_id = rb.reading_id
 GROUP BY rb.cat
 """
+
+
+def bill_amount_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bills whose amount or slab differs from the tariff in force when they were generated."""
+    t = Tables(spark, tables_dir)
+    return G.bill_amount_audit(t.bill, t.tariff_slab)
+
+
+BILL_AMOUNT_AUDIT_SQL = """
+WITH b AS (
+  SELECT bill.*, lower(s.consumer_category) AS category FROM bill LEFT JOIN tariff_slab s ON s.slab_id = bill.slab_id
+),
+s AS (
+  SELECT b.bill_id, b.units_consumed AS units, s.slab_id, s.unit_from, s.rate_per_unit, s.fixed_charge,
+    s.unit_to - s.unit_from AS width,
+    COALESCE(SUM(s.unit_to - s.unit_from) OVER (PARTITION BY b.bill_id ORDER BY s.unit_from, s.slab_id
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before_
+  FROM b JOIN tariff_slab s ON lower(s.consumer_category) = b.category
+    AND s.effective_from <= b.generated_on AND (s.effective_to IS NULL OR b.generated_on <= s.effective_to)
+),
+e AS (
+  SELECT bill_id, arg_max(slab_id, (unit_from, slab_id)) AS expected_slab_id,
+    CAST(ROUND(SUM(LEAST(width, units - before_) * rate_per_unit) + MAX(fixed_charge), 2) AS DECIMAL(18,2)) AS expected_amount
+  FROM s WHERE units > before_ GROUP BY bill_id
+)
+SELECT b.bill_id, b.slab_id, e.expected_slab_id, CAST(b.amount AS DECIMAL(18,2)) AS amount, e.expected_amount,
+  CAST(b.amount - e.expected_amount AS DECIMAL(18,2)) AS difference
+FROM b LEFT JOIN e ON e.bill_id = b.bill_id
+WHERE e.bill_id IS NULL OR b.amount <> e.expected_amount OR b.slab_id <> e.expected_slab_id
+"""

@@ -42,7 +42,7 @@ def run_overdue_sweep(
     spark: SparkSession, tables_dir: str, out_dir: str, as_of=LEDGER_AS_OF, run_id: str | None = None
 ) -> str:
     """Publish the ledger after the overdue rule as a new snapshot."""
-    bill = B.with_overdue(Tables(spark, tables_dir).bill, as_of)
+    bill = B.with_overdue(Tables(spark, tables_dir, out_dir).bill, as_of)
     return write_snapshot(
         spark, {"bill": bill}, out_dir, run_id or f"overdue-{as_of}", protect=(tables_dir,)
     )
@@ -265,7 +265,7 @@ FROM bill
 
 def run_due_date_backfill(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str = "due-backfill") -> str:
     """Publish the ledger with recomputed due dates as a new snapshot."""
-    bill = B.due_date_backfill(Tables(spark, tables_dir).bill)
+    bill = B.due_date_backfill(Tables(spark, tables_dir, out_dir).bill)
     return write_snapshot(spark, {"bill": bill}, out_dir, run_id, protect=(tables_dir,))
 
 
@@ -291,7 +291,7 @@ FROM bill
 
 def run_bulk_mark_paid(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str = "bulk-paid") -> str:
     """Publish the bulk settlement as a new ledger snapshot."""
-    bill = B.bulk_mark_paid(Tables(spark, tables_dir).bill, BULK_PAID_MONTHS, BULK_PAID_AT)
+    bill = B.bulk_mark_paid(Tables(spark, tables_dir, out_dir).bill, BULK_PAID_MONTHS, BULK_PAID_AT)
     return write_snapshot(spark, {"bill": bill}, out_dir, run_id, protect=(tables_dir,))
 
 
@@ -322,7 +322,7 @@ FROM bill b LEFT JOIN first_ f ON f.bill_id = b.bill_id
 
 def run_payment_posting(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str = "payments") -> str:
     """Publish the posted ledger and the rejected payment events together."""
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, out_dir)
     ledger, rejects = B.post_payments(t.bill, t.bill_event)
     return write_snapshot(
         spark, {"bill": ledger, "payment_rejects": rejects}, out_dir, run_id, protect=(tables_dir,)
@@ -359,7 +359,7 @@ def run_admin_status_update(
     spark: SparkSession, tables_dir: str, out_dir: str, as_of=LEDGER_AS_OF, run_id: str = "desk-status"
 ) -> str:
     """Publish the ledger after desk settings and the rejected settings together."""
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, out_dir)
     ledger, rejects = B.admin_status_update(t.bill, t.bill_event, as_of)
     return write_snapshot(
         spark, {"bill": ledger, "status_rejects": rejects}, out_dir, run_id, protect=(tables_dir,)
@@ -460,3 +460,20 @@ SELECT b.slab_id, s.consumer_category, b.billing_month, COUNT(*) AS bills,
 FROM bill b JOIN tariff_slab s ON s.slab_id = b.slab_id
 GROUP BY b.slab_id, s.consumer_category, b.billing_month
 """
+
+
+def area_collection_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billed amounts not yet collected and the share of bills paid late, per area and month."""
+    t = Tables(spark, tables_dir)
+    return B.area_collection_gap(t.bill, t.service_connection, t.distribution_area)
+
+
+AREA_COLLECTION_GAP_SQL = """
+SELECT a.area_id, b.billing_month, COUNT(*) AS bills, CAST(SUM(b.amount) AS DECIMAL(18,2)) AS billed,
+  CAST(COALESCE(SUM(b.amount) FILTER (b.payment_status = 'Paid'), 0) AS DECIMAL(18,2)) AS collected,
+  CAST(SUM(b.amount) - COALESCE(SUM(b.amount) FILTER (b.payment_status = 'Paid'), 0) AS DECIMAL(18,2)) AS gap,
+  COUNT(*) FILTER (b.payment_status = 'Paid' AND CAST(b.paid_on AS DATE) > b.due_date) AS paid_late,
+  COUNT(*) FILTER (b.payment_status = 'Paid' AND CAST(b.paid_on AS DATE) > b.due_date) / COUNT(*) AS late_share
+FROM bill b JOIN service_connection c ON c.connection_id = b.connection_id
+JOIN distribution_area a ON a.area_id = c.area_id GROUP BY 1, 2
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterwise.functions.readings import canonical_readings
 from meterwise.operators import consumption as C
+from meterwise.sources.snapshots import write_snapshot
 from meterwise.sources.tables import Tables
 
 # The canonical readings R as a SQL common table expression.
@@ -306,6 +307,12 @@ def supply_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.latest_supply(t.area_monthly_supply)
 
 
+def run_supply_upsert(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str = "supply") -> str:
+    """Publish the supply table with one row per area and month."""
+    merged = C.latest_supply(Tables(spark, tables_dir, out_dir).area_monthly_supply)
+    return write_snapshot(spark, {"area_monthly_supply": merged}, out_dir, run_id, protect=(tables_dir,))
+
+
 SUPPLY_UPSERT_SQL = """
 SELECT area_id, supply_month, supply_id, units_supplied, recorded_at FROM (
   SELECT *, row_number() OVER (PARTITION BY area_id, supply_month
@@ -368,3 +375,35 @@ SELECT area_id, billing_month, COUNT(*) AS readings, AVG(d) AS avg_delay_days, M
   COUNT(CASE WHEN d > 20 THEN 1 END) / COUNT(*) AS late_share
 FROM x GROUP BY area_id, billing_month
 """
+
+
+def connection_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared load of every connection against the power its busiest month needs."""
+    t = Tables(spark, tables_dir)
+    return C.connection_load_audit(t.service_connection, t.meter_reading)
+
+
+CONNECTION_LOAD_AUDIT_SQL = r"""
+WITH k AS (
+  SELECT *, row_number() OVER (PARTITION BY connection_id, billing_month ORDER BY reading_id DESC) AS n
+  FROM meter_reading WHERE regexp_full_match(billing_month, '[0-9]{4}-(0[1-9]|1[0-2])') AND billing_month <= '2026-01'
+),
+m AS (
+  SELECT *, CAST(left(billing_month, 4) AS INT) * 12 + CAST(right(billing_month, 2) AS INT) AS number FROM k WHERE n = 1
+),
+u AS (
+  SELECT connection_id, billing_month, CAST(current_reading - previous_reading AS DOUBLE)
+    / COALESCE(number - lag(number) OVER (PARTITION BY connection_id ORDER BY number), 1) AS units FROM m
+),
+p AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY connection_id ORDER BY units DESC, billing_month) AS n FROM u)
+  WHERE n = 1
+),
+c AS (
+  SELECT connection_id, TRY_CAST(nullif(regexp_extract(lower(load_assign), '^\s*([0-9]+(\.[0-9]+)?)\s*kw\s*$', 1), '') AS DOUBLE)
+    AS declared_kw FROM service_connection
+)
+SELECT c.connection_id, declared_kw, p.units AS peak_units, p.billing_month AS peak_month,
+  p.units / nullif(declared_kw * 744, 0) AS load_ratio, p.units / nullif(declared_kw * 744, 0) > 1 AS under_declared
+FROM c LEFT JOIN p ON p.connection_id = c.connection_id
+"""

@@ -12,8 +12,8 @@ from meterwise.sources.snapshots import write_snapshot
 from meterwise.sources.tables import Tables
 
 
-def _all(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    t = Tables(spark, tables_dir)
+def _all(spark: SparkSession, tables_dir: str, published: str | None = None) -> dict[str, DataFrame]:
+    t = Tables(spark, tables_dir, published)
     return {name: t[name] for name in SCHEMAS}
 
 
@@ -214,7 +214,7 @@ SELECT DISTINCT * FROM (
 
 def run_cascade_delete(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str = "cascade") -> str:
     """Publish every affected table and the action log as one commit."""
-    new, log = I.cascade_delete(_all(spark, tables_dir), CASCADE_GRIDS, CASCADE_CONSUMERS)
+    new, log = I.cascade_delete(_all(spark, tables_dir, out_dir), CASCADE_GRIDS, CASCADE_CONSUMERS)
     return write_snapshot(spark, {**new, "cascade_log": log}, out_dir, run_id, protect=(tables_dir,))
 
 
@@ -239,6 +239,6 @@ def run_deactivate_connections(
     run_id: str = "deactivate",
 ) -> str:
     """Publish the deactivated connection table as a new snapshot."""
-    conn = Tables(spark, tables_dir).service_connection
+    conn = Tables(spark, tables_dir, out_dir).service_connection
     new = I.deactivate(conn, conn.where(F.col("consumer_id") == consumer_id))
     return write_snapshot(spark, {"service_connection": new}, out_dir, run_id, protect=(tables_dir,))

@@ -11,7 +11,7 @@ from meterwise.functions.readings import canonical_readings
 from meterwise.functions.rules import wall_clock_literal
 from meterwise.operators import continuity as K
 from meterwise.plans.consumption import CANONICAL_READINGS_SQL
-from meterwise.sources.snapshots import write_snapshot
+from meterwise.sources.snapshots import newest, write_snapshot
 from meterwise.sources.tables import Tables
 
 INTAKE_AS_OF = dt.date(2026, 1, 20)
@@ -129,6 +129,16 @@ FROM walk w JOIN n ON n.connection_id = w.connection_id AND n.k = w.k
 """
 
 
+ACCEPTED_SCHEMA = (
+    "reading_id bigint, connection_id bigint, previous_reading decimal(14,3), current_reading decimal(14,3), "
+    "units decimal(14,3), captured_at timestamp_ntz, billing_month string"
+)
+QUARANTINE_SCHEMA = (
+    "reading_id bigint, connection_id bigint, billing_month string, previous_reading decimal(14,3), "
+    "current_reading decimal(14,3), captured_at timestamp_ntz, reason string"
+)
+
+
 def run_reading_intake(
     spark: SparkSession,
     tables_dir: str,
@@ -136,25 +146,81 @@ def run_reading_intake(
     as_of=INTAKE_AS_OF,
     run_id: str | None = None,
 ) -> str:
-    """Write accepted readings (partitioned by month) and quarantined rows.
+    """Admit readings that no earlier run has judged; publish all accepted and quarantined ones together.
 
-    The input is read with its declared schema; both outputs are published
-    as one run, so a rerun after a stop rewrites the same run and gives the
-    same output.
+    New readings go on from each connection's last accepted one, so the stored
+    history is not judged again, and a run without new readings adds nothing.
     """
-    decided = reading_intake(spark, tables_dir, as_of)
-    accepted = decided.where("accepted").drop("accepted", "reason")
-    rejected = decided.where(~F.col("accepted")).drop("accepted", "units")
+    t = Tables(spark, tables_dir, out_dir)
+    accepted = newest(spark, out_dir, "accepted_reading", ACCEPTED_SCHEMA)
+    rejected = newest(spark, out_dir, "reading_quarantine", QUARANTINE_SCHEMA)
+    if accepted is None or rejected is None:
+        accepted = spark.createDataFrame([], ACCEPTED_SCHEMA)
+        rejected = spark.createDataFrame([], QUARANTINE_SCHEMA)
+    judged = accepted.select("reading_id").unionByName(rejected.select("reading_id"))
+    feed = t.meter_reading.join(judged, "reading_id", "left_anti")
+    decided = K.admit_new_readings(feed, K.accepted_state(accepted), t.service_connection, as_of)
     return write_snapshot(
         spark,
-        {"meter_reading": accepted, "reading_quarantine": rejected},
+        {
+            "accepted_reading": accepted.unionByName(decided.where("accepted").select(*accepted.columns)),
+            "reading_quarantine": rejected.unionByName(decided.where("not accepted").select(*rejected.columns)),
+        },
         out_dir,
         run_id or f"intake-{as_of}",
-        partition_by={"meter_reading": ["billing_month"]},
+        partition_by={"accepted_reading": ["billing_month"]},
         protect=(tables_dir,),
     )
 
 
+FEED_START = dt.datetime(2025, 12, 1)
+
+
+def new_reading_intake(spark: SparkSession, tables_dir: str, as_of=INTAKE_AS_OF, feed_start=FEED_START) -> DataFrame:
+    """Readings captured since ``feed_start``, admitted against what the accepted ones before them left."""
+    t = Tables(spark, tables_dir)
+    is_new = F.col("captured_at") >= wall_clock_literal(feed_start)
+    stored = K.reading_intake(t.meter_reading.where(~is_new), t.service_connection, as_of).where("accepted")
+    decided = K.admit_new_readings(t.meter_reading.where(is_new), K.accepted_state(stored), t.service_connection, as_of)
+    return decided.select("reading_id", "connection_id", "billing_month", "last_reading", "accepted", "reason", "units")
+
+
+# The same walk over all readings: judging the stored ones first gives the same state as judging them together,
+# if ids follow capture order; the order below makes sure of it.
+NEW_READING_INTAKE_SQL = """
+WITH RECURSIVE d AS (SELECT DISTINCT * FROM meter_reading WHERE billing_month NOT LIKE '%-Base'),
+s AS (
+  SELECT d.*, d.captured_at >= TIMESTAMP '2025-12-01' AS is_new,
+    CASE WHEN NOT regexp_full_match(d.billing_month, '[0-9]{4}-(0[1-9]|1[0-2])') THEN 'bad_month'
+         WHEN d.billing_month > '2026-01' THEN 'future_month'
+         WHEN c.connection_id IS NULL THEN 'unknown_connection'
+         WHEN c.status <> 'Active' THEN 'inactive_connection' END AS pre
+  FROM d LEFT JOIN service_connection c ON c.connection_id = d.connection_id
+),
+n AS (SELECT *, row_number() OVER (PARTITION BY connection_id ORDER BY is_new, reading_id) AS k FROM s),
+walk(connection_id, k, before_, last, months, reason) AS (
+  SELECT DISTINCT connection_id, 0, CAST(NULL AS DECIMAL(14,3)), CAST(NULL AS DECIMAL(14,3)), CAST([] AS VARCHAR[]),
+         CAST(NULL AS VARCHAR)
+  FROM n
+  UNION ALL
+  SELECT n.connection_id, n.k, w.last,
+    CASE WHEN x.reason IS NULL THEN n.current_reading ELSE w.last END,
+    CASE WHEN x.reason IS NULL THEN list_append(w.months, n.billing_month) ELSE w.months END,
+    x.reason
+  FROM walk w JOIN n ON n.connection_id = w.connection_id AND n.k = w.k + 1,
+  LATERAL (SELECT CASE
+      WHEN n.pre IS NOT NULL THEN n.pre
+      WHEN w.last IS NOT NULL AND n.previous_reading <> w.last THEN 'gap'
+      WHEN n.current_reading < n.previous_reading THEN 'decrease'
+      WHEN n.previous_reading < 0 THEN 'negative'
+      WHEN list_contains(w.months, n.billing_month) THEN 'duplicate_month' END AS reason) x
+)
+SELECT n.reading_id, n.connection_id, n.billing_month, w.before_ AS last_reading, w.reason IS NULL AS accepted, w.reason,
+  CASE WHEN w.reason IS NULL THEN CAST(n.current_reading - n.previous_reading AS DECIMAL(14,3)) END AS units
+FROM walk w JOIN n ON n.connection_id = w.connection_id AND n.k = w.k WHERE n.is_new
+"""
+
+
 def connection_onboarding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Baseline zero readings for connections that have none."""
     t = Tables(spark, tables_dir)
@@ -185,7 +251,7 @@ def run_connection_onboarding(
     """
     from meterwise.operators.ranking import row_position
 
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, out_dir)
     base = K.baseline_readings(t.service_connection, t.meter_reading)
     top = t.meter_reading.agg(F.coalesce(F.max("reading_id"), F.lit(0)).alias("_top"))
     numbered = row_position(base, F.col("connection_id").cast("double"), [F.col("connection_id")], "_pos")
@@ -228,7 +294,7 @@ def run_reading_deletion(
     spark: SparkSession, tables_dir: str, out_dir: str, month: str = DELETION_MONTH, run_id: str | None = None
 ) -> str:
     """Publish readings and bills without the deleted month, and the deletion log."""
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, out_dir)
     readings, bills, log = K.delete_readings(
         t.meter_reading, t.bill, K.readings_of_month(t.meter_reading, month)
     )

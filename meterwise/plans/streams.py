@@ -55,9 +55,7 @@ def stream_continuity(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = scratch_dir(spark, "stream-continuity")
     readings = S.stream_table(spark, _table_glob(tables_dir, "meter_reading"), "meter_reading")
     S.start_continuity(readings, run, f"{run}/checkpoint").awaitTermination()
-    accepted = S.read_batches(spark, f"{run}/accepted", S.CONTINUITY_OUT)
-    rejected = S.read_batches(spark, f"{run}/rejected", S.CONTINUITY_OUT)
-    return accepted.unionByName(rejected).drop("batch_id")
+    return S.read_continuity(spark, run)
 
 
 STREAM_CONTINUITY_SQL = CONTINUITY_ACCEPT_SQL
@@ -69,6 +67,7 @@ def stream_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = scratch_dir(spark, "stream-payments")
     events = S.stream_table(spark, _table_glob(tables_dir, "bill_event"), "bill_event")
     S.start_payments(events, run, f"{run}/checkpoint").awaitTermination()
+    S.write_payment_rejects(spark, run, t.bill_event, t.bill)
     return S.applied_payments(spark, run, t.bill)
 
 

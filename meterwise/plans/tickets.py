@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterwise.operators import tickets as T
+from meterwise.operators.ranking import row_position
 from meterwise.plans.directory import STREET_LIGHTING_ACCOUNT
 from meterwise.sources.snapshots import write_snapshot
 from meterwise.sources.tables import Tables
@@ -89,7 +90,7 @@ WHERE last_ = 1
 
 def run_ticket_status_rebuild(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str = "ticket-status") -> str:
     """Publish the ticket table with rebuilt status and satisfaction."""
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, out_dir)
     rebuilt = T.ticket_status_rebuild(t.support_ticket, t.ticket_reply, t.ticket_status_change)
     tickets = t.support_ticket.drop("status", "is_satisfied").join(rebuilt, "ticket_id")
     return write_snapshot(spark, {"support_ticket": tickets}, out_dir, run_id, protect=(tables_dir,))
@@ -109,16 +110,19 @@ def run_ticket_intake(
     """
     from pyspark.sql import functions as F
 
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, out_dir)
     decided = T.ticket_intake(submissions, t.consumer).join(
         submissions.select("ticket_id", "created_at"), "ticket_id"
     )
-    ok = decided.where("accepted")
+    # Tickets that an earlier run has published are not added again.
+    ok = decided.where("accepted").join(t.support_ticket.select("ticket_id"), "ticket_id", "left_anti")
     tickets = ok.select(
         "ticket_id", "consumer_id", "subject", "status", F.lit(None).cast("boolean").alias("is_satisfied"), "created_at"
     )
-    first_replies = ok.select(
-        F.col("ticket_id").alias("reply_id"),
+    top = t.ticket_reply.agg(F.coalesce(F.max("reply_id"), F.lit(0)).alias("top"))
+    numbered = row_position(ok, F.col("ticket_id").cast("double"), [F.col("ticket_id")], "position")
+    first_replies = numbered.crossJoin(F.broadcast(top)).select(
+        (F.col("top") + F.col("position")).alias("reply_id"),
         "ticket_id",
         F.lit("consumer").alias("sender_role"),
         F.col("first_message").alias("message"),
@@ -127,8 +131,8 @@ def run_ticket_intake(
     return write_snapshot(
         spark,
         {
-            "support_ticket": tickets,
-            "ticket_reply": first_replies,
+            "support_ticket": t.support_ticket.unionByName(tickets),
+            "ticket_reply": t.ticket_reply.unionByName(first_replies),
             "ticket_rejects": decided.where(~F.col("accepted")),
         },
         out_dir,

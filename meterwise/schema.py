@@ -122,8 +122,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 # Tables whose size does not grow with the business (a utility has a bounded
 # number of grids, areas and tariff slabs). Joins against them are left to the
-# planner, which broadcasts them from their measured file size; derived small
-# sides go through ``bounded_broadcast``.
+# planner, which broadcasts them from their measured file size.
 FIXED_TABLES = ("power_grid", "distribution_area", "tariff_slab")
 
 # Primary key (first column) of every table.

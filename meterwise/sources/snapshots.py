@@ -20,6 +20,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 COMMITS = "_commits"
 COMMIT_SCHEMA = "run_id string, attempt string, tables string, committed_at string"
@@ -81,7 +82,11 @@ def write_snapshot(
 
 def latest_commit(spark: SparkSession, out_dir: str, table: str | None = None) -> tuple[str, str] | None:
     """(run_id, attempt) of the newest commit, optionally one that wrote ``table``."""
-    commits = spark.read.schema(COMMIT_SCHEMA).json(f"{out_dir.rstrip('/')}/{COMMITS}")
+    path = f"{out_dir.rstrip('/')}/{COMMITS}"
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where):
+        return None
+    commits = spark.read.schema(COMMIT_SCHEMA).json(path)
     if table is not None:
         commits = commits.where(F.array_contains(F.split("tables", ","), table))
     row = commits.orderBy(F.col("committed_at").desc(), F.col("attempt").desc()).limit(1).collect()
@@ -97,3 +102,9 @@ def read_snapshot(spark: SparkSession, out_dir: str, table: str, fmt: str = "par
     if fmt == "csv":
         reader = reader.option("header", True)
     return reader.load(table_version_path(out_dir, table, *found))
+
+
+def newest(spark: SparkSession, out_dir: str, table: str, schema: StructType | str) -> DataFrame | None:
+    """The newest committed version of ``table`` with its declared schema, or None if no run has written it."""
+    found = latest_commit(spark, out_dir, table)
+    return spark.read.schema(schema).parquet(table_version_path(out_dir, table, *found)) if found else None

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterwise.schema import SCHEMAS
+from meterwise.sources.snapshots import newest
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -30,18 +31,24 @@ class Tables:
     Reading is lazy in Spark anyway; the accessor only keeps one DataFrame per
     table so a job that uses a table twice shares one logical scan (Spark can
     then reuse the exchange when both uses shuffle the same way).
+
+    ``published`` names a folder of committed snapshots. A table that a job has
+    published there is read in its newest version, so that jobs which publish to
+    one folder build on each other's changes.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, published: str | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.published = published
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = load(self.spark, self.tables_dir, name)
+            newer = newest(self.spark, self.published, name, SCHEMAS[name]) if self.published else None
+            self._cache[name] = load(self.spark, self.tables_dir, name) if newer is None else newer
         return self._cache[name]
 
     def __getitem__(self, name: str) -> DataFrame:

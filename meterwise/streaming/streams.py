@@ -29,13 +29,13 @@ from collections.abc import Callable, Iterator
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from meterwise.functions.readings import with_units
-from meterwise.functions.rules import due_next_15th, is_baseline, is_month
+from meterwise.functions.rules import due_next_15th, is_baseline, is_month, is_month_or_baseline
 from meterwise.operators import billing as G
 from meterwise.operators import tickets as T
 from meterwise.schema import SCHEMAS
@@ -95,13 +95,17 @@ def latest_per_key(spark: SparkSession, table_dir: str, keys: list[str], schema:
 
 # -- first reading per (connection, month) ------------------------------------
 
-KEY_SCHEMA = "connection_id bigint, billing_month string, batch_id bigint, attempt string"
+KEY_SCHEMA = "connection_id bigint, billing_month string, month_folder string, batch_id bigint, attempt string"
 
 
-def _months_of(batch: DataFrame) -> list[str]:
-    # The distinct billing months of one micro-batch: a short list (a few
-    # months plus late ones) used to read only those partitions of the key table.
-    return [r[0] for r in batch.select("billing_month").distinct().collect() if r[0] is not None]
+def _month_folder() -> Column:
+    # Malformed month texts share one folder, so their number does not depend on what is typed in.
+    return F.when(is_month_or_baseline("billing_month"), F.col("billing_month")).otherwise("other").alias("month_folder")
+
+
+def _folders_of(batch: DataFrame) -> list[str]:
+    # The months of one micro-batch, at most those of the calendar: only their part of the key table is read.
+    return [r[0] for r in batch.select(_month_folder()).distinct().collect()]
 
 
 def new_first_readings(batch: DataFrame, keys_dir: str, batch_id: int) -> DataFrame:
@@ -120,11 +124,11 @@ def new_first_readings(batch: DataFrame, keys_dir: str, batch_id: int) -> DataFr
     if batch_id > 0:
         # Batches run one after another, so every earlier batch has written
         # its (possibly empty) key folder by now.
-        months = _months_of(first)
+        folders = _folders_of(first)
         seen = (
             spark.read.schema(KEY_SCHEMA)
             .parquet(keys_dir)
-            .where(F.col("billing_month").isin(months) & (F.col("batch_id") < batch_id))
+            .where(F.col("month_folder").isin(folders) & (F.col("batch_id") < batch_id))
             .select("connection_id", "billing_month")
         )
         first = first.join(seen, ["connection_id", "billing_month"], "left_anti")
@@ -140,12 +144,12 @@ def record_keys(first: DataFrame, keys_dir: str, batch_id: int, spread: int = 4)
     harmless to the anti join that reads them.
     """
     write_batch(
-        first.select("connection_id", "billing_month").repartition(
-            F.col("billing_month"), F.pmod(F.xxhash64("connection_id"), F.lit(spread))
+        first.select("connection_id", "billing_month", _month_folder()).repartition(
+            F.col("month_folder"), F.pmod(F.xxhash64("connection_id"), F.lit(spread))
         ),
         keys_dir,
         batch_id,
-        partition_by=["billing_month"],
+        partition_by=["month_folder"],
     )
 
 
@@ -211,6 +215,8 @@ def read_bills(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # -- continuity ----------------------------------------------------------------
 
+#: Reason of a reading that arrived after a higher id of its connection was decided.
+LATE = "late"
 CONTINUITY_OUT = "reading_id bigint, connection_id bigint, accepted boolean, reason string, units decimal(14,3)"
 
 
@@ -222,8 +228,10 @@ def _continuity(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterato
     if not rows:
         return
     batch = pd.concat(rows).drop_duplicates("reading_id").sort_values("reading_id")
+    # Readings come in id order. A lower id is a copy or came too late to be judged; see read_continuity.
+    late = batch[batch["reading_id"] <= max_id]
+    out = [(int(r), int(c), False, LATE, None) for r, c in zip(late["reading_id"], late["connection_id"])]
     batch = batch[batch["reading_id"] > max_id]
-    out = []
     for rid, conn, prev, cur in zip(
         batch["reading_id"], batch["connection_id"], batch["previous_reading"], batch["current_reading"]
     ):
@@ -273,6 +281,16 @@ def start_continuity(
     return w.start()
 
 
+def read_continuity(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One decision per reading: rows marked late whose reading was decided before are copies."""
+    parts = [read_batches(spark, f"{out_dir}/{name}", CONTINUITY_OUT).drop("batch_id") for name in ("accepted", "rejected")]
+    rows = parts[0].unionByName(parts[1])
+    is_late = F.coalesce(F.col("reason") == LATE, F.lit(False))
+    decided = rows.where(~is_late)
+    late = rows.where(is_late).distinct().join(decided.select("reading_id"), "reading_id", "left_anti")
+    return decided.unionByName(late)
+
+
 # -- payments ------------------------------------------------------------------
 
 
@@ -326,6 +344,17 @@ def payment_rejects(spark: SparkSession, out_dir: str, events: DataFrame, bill:
     return j.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("_win", "_status")
 
 
+def write_payment_rejects(spark: SparkSession, out_dir: str, events: DataFrame, bill: DataFrame) -> DataFrame:
+    """Write the rejects of all events so far as a table under ``out_dir`` and return it.
+
+    A later event with an earlier time can displace a payment, so rejects are
+    settled when they are written, not when an event arrives.
+    """
+    path = f"{out_dir}/rejects/attempt={new_attempt()}"
+    payment_rejects(spark, out_dir, events, bill).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # -- tickets -------------------------------------------------------------------
 
 
@@ -374,7 +403,7 @@ def start_area_usage(
             .join(connection.select("connection_id", "area_id"), "connection_id")
             .groupBy("area_id", "billing_month")
             .agg(F.sum("units").cast("decimal(18,3)").alias("units"), F.count(F.lit(1)).alias("readings"))
-            .coalesce(1)
+            .repartition(1)
         )
         write_batch(usage, f"{out_dir}/usage", batch_id)
         record_keys(first, f"{out_dir}/keys", batch_id)

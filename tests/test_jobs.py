@@ -1,5 +1,8 @@
+import datetime as dt
 import os
+import shutil
 import tempfile
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -7,10 +10,12 @@ from meterwise.operators import bills as B
 from meterwise.operators import continuity as K
 from meterwise.operators import integrity as I
 from meterwise.plans import billing, bills, integrity, readings
+from meterwise.plans import streams as jobs_of_streams
 from meterwise.schema import SCHEMAS
 from meterwise.sources.snapshots import read_snapshot, write_snapshot
 from meterwise.sources.tables import Tables
 from meterwise.streaming import streams as S
+from tests.compare import assert_same, duck
 
 
 def _rows(df, key):
@@ -89,18 +94,18 @@ def test_cascade_delete_leaves_no_dangling_reference(spark, sf_dir):
 def test_reading_intake_job_partitions_and_reruns(spark, sf_dir):
     out = tempfile.mkdtemp(prefix="intake-")
     readings.run_reading_intake(spark, sf_dir, out, run_id="i1")
-    accepted = read_snapshot(spark, out, "meter_reading")
+    accepted = read_snapshot(spark, out, "accepted_reading")
     quarantine = read_snapshot(spark, out, "reading_quarantine")
     decided = readings.reading_intake(spark, sf_dir)
     assert accepted.count() == decided.where("accepted").count()
     assert quarantine.count() == decided.where("NOT accepted").count()
-    run = os.path.join(out, "meter_reading", "run_id=i1")
+    run = os.path.join(out, "accepted_reading", "run_id=i1")
     (attempt,) = os.listdir(run)
     assert any(p.startswith("billing_month=") for p in os.listdir(os.path.join(run, attempt)))
     # A rerun adds an attempt instead of replacing files, and readers see one.
     readings.run_reading_intake(spark, sf_dir, out, run_id="i1")
     assert len(os.listdir(run)) == 2
-    assert read_snapshot(spark, out, "meter_reading").count() == accepted.count()
+    assert read_snapshot(spark, out, "accepted_reading").count() == accepted.count()
 
 
 def _split_by_id(spark, sf_dir, parts, landing):
@@ -133,9 +138,7 @@ def test_continuity_stream_restarts_with_state(spark, sf_dir):
         os.link(os.path.join(p, src), os.path.join(landing, f"readings-{i}.parquet"))
         stream = S.stream_table(spark, landing, "meter_reading", max_files_per_trigger=1)
         S.start_continuity(stream, out, ckpt).awaitTermination()
-    got = S.read_batches(spark, os.path.join(out, "accepted"), S.CONTINUITY_OUT).unionByName(
-        S.read_batches(spark, os.path.join(out, "rejected"), S.CONTINUITY_OUT)
-    ).drop("batch_id")
+    got = S.read_continuity(spark, out)
     want = K.continuity_accept(Tables(spark, sf_dir).meter_reading)
     assert _rows(got, "reading_id") == _rows(want.select(*got.columns), "reading_id")
 
@@ -156,3 +159,65 @@ def test_billing_stream_restart_no_double_bill(spark, sf_dir):
     assert got.count() == got.select("connection_id", "billing_month").distinct().count()
     want = billing.telescopic_bill(spark, sf_dir)
     assert got.count() == want.count()
+
+
+def _land(df, landing, name):
+    """Put rows into a landing folder as one new file."""
+    staged = tempfile.mkdtemp(prefix="staged-")
+    df.coalesce(1).write.parquet(f"{staged}/part")
+    (source,) = [f for f in os.listdir(f"{staged}/part") if f.endswith(".parquet")]
+    os.link(f"{staged}/part/{source}", f"{landing}/{name}.parquet")
+
+
+def test_late_and_repeated_readings_of_a_stream(spark):
+    # Made-up readings of one meter; the third file brings a lower id and a copy.
+    at = dt.datetime(2025, 1, 31)
+    files = [[(5, "2025-01", 0, 10)], [(8, "2025-03", 10, 30)], [(6, "2025-02", 10, 20), (8, "2025-03", 10, 30)]]
+    base = tempfile.mkdtemp(prefix="late-")
+    os.makedirs(f"{base}/landing")
+    for i, rows in enumerate(files):
+        readings = [(r, 1, m, Decimal(a), Decimal(b), Decimal(b - a), at) for r, m, a, b in rows]
+        _land(spark.createDataFrame(readings, SCHEMAS["meter_reading"]), f"{base}/landing", i)
+        stream = S.stream_table(spark, f"{base}/landing", "meter_reading", max_files_per_trigger=1)
+        S.start_continuity(stream, f"{base}/out", f"{base}/state").awaitTermination()
+    found = S.read_continuity(spark, f"{base}/out").select("reading_id", "accepted", "reason")
+    assert _rows(found, "reading_id") == [(5, True, None), (6, False, "late"), (8, True, None)]
+
+
+def test_payment_ticket_and_usage_streams_restart_with_state(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    t = Tables(spark, tables)
+    base = tempfile.mkdtemp(prefix="restart-")
+    names = ("bill_event", "ticket_reply", "ticket_status_change", "meter_reading")
+    for name in names:
+        os.makedirs(f"{base}/{name}")
+    for half in (0, 1):
+        for name in names:
+            key = t[name].columns[0]
+            (middle,) = t[name].approxQuantile(key, [0.5], 0.0)
+            _land(t[name].where(F.col(key) > middle if half else F.col(key) <= middle), f"{base}/{name}", half)
+        streams = {name: S.stream_table(spark, f"{base}/{name}", name) for name in names}
+        S.start_payments(streams["bill_event"], f"{base}/pay", f"{base}/pay-state").awaitTermination()
+        S.start_ticket_status(
+            streams["ticket_reply"], streams["ticket_status_change"], f"{base}/tickets", f"{base}/tickets-state"
+        ).awaitTermination()
+        S.start_area_usage(streams["meter_reading"], t.service_connection, f"{base}/usage", f"{base}/usage-state").awaitTermination()
+    con = duck(tables)
+    assert_same(S.applied_payments(spark, f"{base}/pay", t.bill), con, jobs_of_streams.STREAM_PAYMENTS_SQL)
+    assert_same(S.current_ticket_status(spark, f"{base}/tickets", t.support_ticket), con, jobs_of_streams.STREAM_TICKET_STATUS_SQL)
+    assert_same(S.current_area_usage(spark, f"{base}/usage"), con, jobs_of_streams.STREAM_AREA_USAGE_SQL)
+
+
+def test_audit_sees_files_written_by_others(spark, data_root, tmp_path):
+    grids = f"{tmp_path}/power_grid.parquet"
+    for name in SCHEMAS:
+        if name != "power_grid":
+            os.symlink(f"{data_root}/sf0.001/{name}.parquet", f"{tmp_path}/{name}.parquet")
+    os.makedirs(grids)
+    shutil.copyfile(f"{data_root}/sf0.001/power_grid.parquet", f"{grids}/a.parquet")
+    repeated = "table_name = 'power_grid' and rule = 'dup_key'"
+    assert integrity.integrity_audit(spark, str(tmp_path)).where(repeated).count() == 0
+    shutil.copyfile(f"{grids}/a.parquet", f"{grids}/b.parquet")
+    found = integrity.integrity_audit(spark, str(tmp_path)).where(repeated).count()
+    assert found == Tables(spark, f"{data_root}/sf0.001").power_grid.count()
+    assert spark.sparkContext._jsc.sc().getPersistentRDDs().size() == 0
