@@ -74,7 +74,7 @@ def learn_profiles(labelled: DataFrame, size: int = 400, sample_docs: int = 2000
     """Profiles from ``doc_id, text, lang``; rows without text or language teach nothing.
 
     The fit reads about ``sample_docs`` documents of each language, chosen by a
-    hash of ``doc_id``; that bounds the driver's and the tasks' work. N-grams are
+    hash of id and text; that bounds the driver's and the tasks' work. N-grams are
     counted by Spark, and only the profiles come to the driver.
     """
     labelled = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
@@ -82,7 +82,7 @@ def learn_profiles(labelled: DataFrame, size: int = 400, sample_docs: int = 2000
     if not present:
         return Profiles({}, size)
     chances = F.create_map(*(F.lit(x) for lang, n in present.items() for x in (lang, sample_docs / n)))
-    drawn = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) * F.lit(2.0**-53) < F.element_at(chances, F.col("lang"))
+    drawn = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) * F.lit(2.0**-53) < F.element_at(chances, F.col("lang"))
     counts = labelled.where(drawn).mapInArrow(_count_batches, "lang string, gram long, n long")
     totals = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))

@@ -144,12 +144,14 @@ def train_tagger(examples: list[tuple[str, list[tuple[int, int, int]]]], steps:
 def learn_finder(docs: DataFrame, sample_docs: int = 400, examples: int = 4000) -> PersonalDataFinder:
     """A finder trained on made-up personal data in the surroundings that the documents' own texts give.
 
-    The fit sees ``sample_docs`` documents, those with the smallest hashes of their
-    text, and writes ``examples`` labelled pieces into them. It runs in one task,
-    where numpy keeps to one thread, and returns the weights.
+    The fit sees about ``sample_docs`` documents, chosen by a hash of id and text,
+    and writes ``examples`` labelled pieces into the beginnings of them. It runs in
+    one task, where numpy keeps to one thread, and returns the weights.
     """
-    chosen = docs.where("length(text) > 0").orderBy(F.xxhash64("text"), "text").limit(sample_docs)
-    contexts = [r[0] for r in chosen.select(F.substring("text", 1, 2000)).collect()]
+    texts = docs.where("length(text) > 0").select(F.substring("text", 1, 2000).alias("text"), F.xxhash64("doc_id", "text").alias("draw"))
+    chance = sample_docs / max(1, texts.count())
+    drawn = texts.where(F.shiftrightunsigned("draw", 11) * F.lit(2.0**-53) < chance)
+    contexts = sorted(r.text for r in drawn.select("text").limit(4 * sample_docs).collect())
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _ in batches:
