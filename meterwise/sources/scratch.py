@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from meterwise.session import scratch_dir
 
 
+#: Lets Spark delete the shuffle files of a query once it has ended.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Scratch:
     """Tables of one run of one operator, under a folder of its own."""
 
@@ -24,9 +28,15 @@ class Scratch:
         return self.spark.read.schema(df.schema).parquet(self.write(df))
 
     def write(self, df: DataFrame) -> str:
+        """Write ``df`` and return its path. Its shuffle files go at once, as later steps read the table."""
         self.count += 1
         path = f"{self.root}/{self.count}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(_CLEANUP, "false")
+        self.spark.conf.set(_CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(_CLEANUP, before)
         return path
 
     def read(self, path: str, like: DataFrame) -> DataFrame:
