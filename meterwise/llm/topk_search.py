@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -10,8 +12,9 @@ from pyspark.sql import functions as F
 _FOUND = "query_id long, vec_id long, score long"
 #: Values that share a posting segment: the index orders impacts this coarsely.
 _STEP = 8
-#: Segments between two attempts to prove that the search may stop.
-_PATIENCE = 48
+#: Queries that go through the index together, and how often they try to prove that they may stop.
+_TOGETHER = 64
+_TRIALS = 6
 
 
 class ImpactIndex:
@@ -26,44 +29,55 @@ class ImpactIndex:
             cuts = np.flatnonzero(np.diff(levels[order])) + 1
             own = [(int(np.abs(column[rows]).max()), rows, column[rows]) for rows in np.split(order, cuts)]
             own.sort(key=lambda s: -s[0])
-            # What the largest value left in the dimension falls by when a segment is done.
+            # With each segment goes the largest value left in the dimension once it is done.
             after = [s[0] for s in own[1:]] + [0]
-            segments += [(d, largest, largest - rest, rows, values) for (largest, rows, values), rest in zip(own, after, strict=True)]
+            segments += [(d, largest, rest, rows, values) for (largest, rows, values), rest in zip(own, after, strict=True)]
         self.dimensions = np.array([s[0] for s in segments])
         self.largest = np.array([s[1] for s in segments])
-        self.falls = np.array([s[2] for s in segments])
-        self.postings = [s[3:] for s in segments]
+        self.postings = [s[2:] for s in segments]
 
-    def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and exact scores of the ``k`` best vectors, ties to the smaller id; ``query_id`` itself is left out.
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each query its id, and the ids and exact scores of its ``k`` best vectors, ties to the smaller id.
 
-        Segments are added to the scores from the largest possible impact down.
-        ``open`` bounds what the segments left can add to any score. Once few
-        vectors can still reach the k-th best exact score seen, only those are
-        scored exactly; if that never happens, all segments are processed.
+        A vector with the query's own id is left out. Segments are added to the
+        scores of all queries from the largest possible impact down, some at a
+        time. ``left`` holds the largest values still to come, which bound what any
+        score can gain. Once few vectors can still reach the k-th best exact score
+        seen, only those are scored exactly; if that never happens, all segments
+        are added.
         """
-        weights = np.abs(query)[self.dimensions]
-        order = np.argsort(-weights * self.largest, kind="stable")
-        bounds = np.abs(query) @ np.abs(self.vectors).max(axis=0) - np.cumsum((weights * self.falls)[order])
-        scores = np.zeros(len(self.ids), dtype=np.int64)
-        others = self.ids != query_id
-        k = min(k, int(others.sum()))
-        if not k:
-            return self.ids[:0], scores[:0]
-        few = max(4 * k, len(scores) // 32)
-        for done, segment in enumerate(order, 1):
-            rows, values = self.postings[segment]
-            scores[rows] += query[self.dimensions[segment]] * values
-            if done % _PATIENCE == 0 or done == len(order):
-                seen = np.where(others, scores, -(1 << 62))
-                leaders = np.argpartition(-seen, k - 1)[:k] if k < len(seen) else np.flatnonzero(others)
-                reached = (self.vectors[leaders] @ query).min()
-                possible = np.flatnonzero(others & (scores + bounds[done - 1] >= reached))
-                if len(possible) <= few:
+        order = np.argsort(-np.abs(queries).max(axis=0)[self.dimensions] * self.largest, kind="stable")
+        left = np.abs(self.vectors).max(axis=0)
+        scores = np.zeros((len(self.ids), len(queries)))
+        others = self.ids[:, None] != query_ids
+        few = max(4 * k, len(scores) // 16)
+        for trial, segments in enumerate(np.array_split(order, _TRIALS), 1):
+            values = np.zeros(self.vectors.shape)
+            for segment in segments:
+                d = self.dimensions[segment]
+                left[d], rows, own = self.postings[segment]
+                values[rows, d] = own
+            scores += values @ queries.T.astype(float)
+            if trial > _TRIALS // 2:
+                possible = self._possible(scores, others, queries, np.abs(queries) @ left, k)
+                if possible.sum(axis=0).max() <= few:
                     break
-        exact = self.vectors[possible] @ query
-        best = np.lexsort((self.ids[possible], -exact))[:k]
-        return self.ids[possible][best], exact[best]
+        for column, query_id in enumerate(query_ids.tolist()):
+            rows = np.flatnonzero(possible[:, column])
+            exact = self.vectors[rows] @ queries[column]
+            best = np.lexsort((self.ids[rows], -exact))[:k]
+            yield query_id, self.ids[rows][best], exact[best]
+
+    def _possible(self, scores: np.ndarray, others: np.ndarray, queries: np.ndarray, gain: np.ndarray, k: int) -> np.ndarray:
+        """Which vectors can still be among the ``k`` best of each query if scores gain or lose up to ``gain``."""
+        if len(scores) <= k + 1:
+            return others
+        seen = np.where(others, scores, -np.inf)
+        leaders = np.argpartition(seen, len(seen) - k, axis=0)[len(seen) - k :]
+        exact = np.einsum("kqd,qd->kq", self.vectors[leaders], queries)
+        # Another vector with the query's id is no result and proves nothing.
+        reached = np.where(np.take_along_axis(others, leaders, 0), exact, -(1 << 62)).min(axis=0)
+        return others & (scores + gain + 0.5 >= reached)
 
 
 def _matrix(table: pa.Table) -> np.ndarray:
@@ -104,10 +118,11 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, block_rows: int = 1
         columns: list[list[np.ndarray]] = [[np.empty(0, np.int64)] for _ in range(3)]
         if len(block) and len(queries):
             index = ImpactIndex(block.column("vec_id").to_numpy(), _matrix(block))
-            for query_id, query in zip(queries.column("vec_id").to_pylist(), _matrix(queries), strict=True):
-                ids, scores = index.search(query_id, query, k)
-                for column, values in zip(columns, (np.full(len(ids), query_id), ids, scores), strict=True):
-                    column.append(values)
+            query_ids, asked = queries.column("vec_id").to_numpy(), _matrix(queries)
+            for at in range(0, len(asked), _TOGETHER):
+                for query_id, ids, scores in index.search(query_ids[at : at + _TOGETHER], asked[at : at + _TOGETHER], k):
+                    for column, values in zip(columns, (np.full(len(ids), query_id), ids, scores), strict=True):
+                        column.append(values)
         return pa.table([pa.array(np.concatenate(c)) for c in columns], ["query_id", "vec_id", "score"])
 
     keys = ["length", "rows_", "queries_"]
