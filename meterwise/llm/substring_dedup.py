@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterwise.llm.scratch import Scratch
 from meterwise.llm.text import run_hashes, spaced_words, utf8, word_hashes
+from meterwise.sources.scratch import Scratch
 
 #: Any two residues modulo the period are moved onto this cover by one common shift.
 PERIOD = 7
@@ -20,7 +20,7 @@ COVER = (0, 1, 3)
 _TOGETHER = 2048
 
 _ANCHORS = "anchor long, id long, own long"
-_WINDOWS = "high long, low long, own long, id long, text_key long, starts array<int>"
+_WINDOWS = "high long, low int, own long, id long, text_key long, starts array<int>"
 
 
 def anchor_positions(words: int, size: int) -> np.ndarray:
@@ -75,6 +75,8 @@ def _window_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[
                 both = [run_hashes(hashes, window, seed)[starts] for seed in (2, 3)] if len(starts) else [starts, starts]
                 found.append(np.stack([*both, starts, np.full(len(starts), row)]))
             high, low, starts, rows = np.concatenate(found, axis=1)
+            # Ninety-six bits tell windows apart; the rest of the second hash is not sent.
+            low = low.astype(np.int32)
             order = np.lexsort((ids[rows], low, high))
             new = (high[order][1:] != high[order][:-1]) | (low[order][1:] != low[order][:-1])
             group = np.cumsum(np.append(True, new)[: len(order)]) - 1
@@ -93,8 +95,8 @@ def _window_rows(high, low, starts, rows, known, ids, keys) -> Iterator[pa.Recor
     # A smaller document is in this very batch: one row for all such windows of a document.
     owners, counts = np.unique(rows[known], return_counts=True)
     lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(starts[known], pa.int32()))
-    none = pa.nulls(len(owners), pa.int64())
-    yield pa.RecordBatch.from_arrays([none, none, pa.array(keys[owners]), pa.array(ids[owners]), pa.array(keys[owners]), lists], names)
+    none = [pa.nulls(len(owners), kind) for kind in (pa.int64(), pa.int32())]
+    yield pa.RecordBatch.from_arrays([*none, pa.array(keys[owners]), pa.array(ids[owners]), pa.array(keys[owners]), lists], names)
 
 
 def _trim_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -144,7 +146,9 @@ def trim_repeats(docs: DataFrame, window_words: int = 13) -> DataFrame:
     same = Window.partitionBy("anchor", "own")
     shared = anchors.select("anchor", "id", "own", F.min("id").over(same).alias("low"), F.max("id").over(same).alias("high"))
     marks = shared.where("own is not null or low < high").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
-    touched = scratch.save(rows.join(scratch.save(marks), "id").select("id", "text_key", "text", "anchors"))
+    marks_path = scratch.write(marks)
+    touched = scratch.save(rows.join(scratch.read(marks_path, marks), "id").select("id", "text_key", "text", "anchors"))
+    scratch.remove(marks_path)
 
     windows = touched.mapInArrow(partial(_window_batches, window=window_words), _WINDOWS)
     same = Window.partitionBy("high", "low", "own")

@@ -5,7 +5,7 @@ from itertools import combinations
 import xxhash
 
 from meterwise.llm import simhash
-from tests.llm.test_components import smallest_reachable
+from tests.test_components import smallest_reachable
 
 
 def plain_fingerprint(text, size=3):
