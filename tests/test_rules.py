@@ -9,6 +9,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
+from meterwise.functions.rules import is_month
 from meterwise.operators import billing as G
 from meterwise.operators import bills as B
 from meterwise.operators import continuity as K
@@ -28,20 +29,36 @@ def _readings(spark, rows):
 
 def test_continuity_hand_cases(spark):
     rows = [
-        (1, 7, "2025-10", 1000, 1200),
-        (2, 7, "2025-11", 1200, 1415),  # continues: accepted, 215 units
-        (3, 7, "2025-12", 999, 1500),  # does not continue from 1415: gap
-        (4, 7, "2026-01", 1415, 1300),  # continues but runs backwards: decrease
+        (10, 3, "2024-02", 55, 80),
+        (11, 3, "2024-03", 80, 80),  # continues, nothing used: accepted
+        (12, 3, "2024-04", 81, 95),  # does not continue from 80: gap
+        (13, 3, "2024-05", 80, 79),  # continues but runs backwards: decrease
+        (14, 3, "2024-06", 80, 120),  # continues from the last accepted one
     ]
     got = {r.reading_id: (r.accepted, r.reason, r.units) for r in K.continuity_accept(_readings(spark, rows)).collect()}
     assert got == {
-        1: (True, None, D(200)),
-        2: (True, None, D(215)),
-        3: (False, "gap", None),
-        4: (False, "decrease", None),
+        10: (True, None, D(25)),
+        11: (True, None, D(0)),
+        12: (False, "gap", None),
+        13: (False, "decrease", None),
+        14: (True, None, D(40)),
     }
 
 
+def test_long_history_of_one_connection(spark):
+    rows = spark.range(100_000).selectExpr(
+        "id AS reading_id", "5L AS connection_id", "'2024-01' AS billing_month", "CAST(id AS DECIMAL(14,3)) AS previous_reading",
+        "CAST(id + 1 AS DECIMAL(14,3)) AS current_reading", "CAST(1 AS DECIMAL(14,3)) AS units_consumed",
+        "TIMESTAMP_NTZ '2024-02-01 00:00:00' AS captured_at",
+    )
+    assert K.continuity_accept(rows).where("accepted").count() == 100_000
+
+
+def test_month_texts_end_where_they_end(spark):
+    months = spark.createDataFrame([("2025-03",), ("2025-03\n",), ("2025-13",), ("2025-3",)], "m string")
+    assert [r[0] for r in months.select(is_month("m")).collect()] == [True, False, False, False]
+
+
 def _loop_continuity(rows):
     out, last = {}, None
     for rid, _, _, prev, cur in sorted(rows):
@@ -112,16 +129,16 @@ def _charge(spark, slab_rows, cases):
 
 def test_stepped_and_flat_hand_cases(spark):
     capped = [
-        (1, "Domestic", 0, 100, "4.5", 50),
-        (2, "Domestic", 100, 300, "6.0", 75),
-        (3, "Commercial", 0, 999999, "8.5", 200),
+        (1, "Domestic", 0, 80, "1.25", 12),
+        (2, "Domestic", 80, 230, "2.4", 7),
+        (3, "Commercial", 0, 5000, "3.1", 40),
     ]
-    got = _charge(spark, capped, [("Domestic", 100), ("Domestic", 101), ("Domestic", 350), ("Commercial", 2230),
-                                  ("domestic", 0), ("Agricultural", 10)])
-    assert got[0][:2] == (1, D("500.00"))
-    assert got[1][:2] == (2, D("531.00"))
-    assert got[2][:3] == (2, D("1725.00"), D("50.000"))
-    assert got[3][:2] == (3, D("19155.00"))
+    used = [("Domestic", 80), ("Domestic", 81), ("Domestic", 300), ("Commercial", 1234), ("domestic", 0), ("Agricultural", 10)]
+    got = _charge(spark, capped, used)
+    assert got[0][:2] == (1, D("112.00"))
+    assert got[1][:2] == (2, D("114.40"))  # the larger fixed charge of both slabs counts
+    assert got[2][:3] == (2, D("472.00"), D("70.000"))
+    assert got[3][:2] == (3, D("3865.40"))
     assert got[4] == (None, None, None, "no_slab")
     assert got[5] == (None, None, None, "no_slab")
 
@@ -131,7 +148,7 @@ def test_stepped_fold_equals_loop_on_random_slabs(spark):
     slabs, edge, sid = [], 0, 1
     for _ in range(6):
         width = rnd.choice([0, 50, 100, 250])
-        slabs.append((sid, "Domestic", edge, edge + width, str(rnd.choice([3, 4.5, 6, 7.25])), rnd.randint(0, 120)))
+        slabs.append((sid, "Domestic", edge, edge + width, str(rnd.choice([2, 3.75, 5, 8.1])), rnd.randint(0, 120)))
         edge += width + rnd.choice([0, 0, 10])
         sid += 1
     cases = [("Domestic", rnd.randint(1, 900)) for _ in range(200)]
