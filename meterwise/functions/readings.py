@@ -37,6 +37,14 @@ def first_per_connection_month(readings: DataFrame) -> DataFrame:
     return readings.groupBy(*keys).agg(F.min("reading_id").alias("reading_id"), *first).select(*cols)
 
 
+def last_per_connection_month(readings: DataFrame) -> DataFrame:
+    """Keep, per (connection_id, billing_month), the row with the highest reading_id: the newest correction."""
+    keys = ["connection_id", "billing_month"]
+    rest = [c for c in readings.columns if c not in [*keys, "reading_id"]]
+    last = [F.max_by(c, "reading_id").alias(c) for c in rest]
+    return readings.groupBy(*keys).agg(F.max("reading_id").alias("reading_id"), *last).select(*readings.columns)
+
+
 def with_units(readings: DataFrame, name: str = "units") -> DataFrame:
     """units = current - previous, kept at the stored (14,3) scale."""
     return readings.withColumn(

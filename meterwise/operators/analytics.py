@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from meterwise.functions.rules import PAID, is_month, normalise_text, seconds_between
 from meterwise.operators.components import connected_components
+from meterwise.operators.consumption import latest_supply
 
 
 # -- premises: connected components over shared addresses ----------------------
@@ -229,7 +230,9 @@ def reading_anomalies(
     * ``zero_while_active``: three or more zero months in a row on an Active connection;
     * ``lossy_area``: the connection's area loses over 20% of its supply over
       the period (theft shows up as loss).
-    score = number of flags; only connections with at least one flag appear.
+    score = number of flags. Living in a lossy area is no sign by itself, so only
+    connections with another flag appear. ``readings`` should hold the newest
+    entry of each month, so that a corrected typing error raises no flag.
     """
     r = readings.where(is_month("billing_month")).select(
         "connection_id", "billing_month", "previous_reading", "current_reading", F.col("units").cast("double").alias("u")
@@ -262,7 +265,7 @@ def reading_anomalies(
         r.join(connection.select("connection_id", "area_id"), "connection_id")
         .groupBy("area_id")
         .agg(F.sum("u").alias("_con"))
-        .join(supply.groupBy("area_id").agg(F.sum("units_supplied").cast("double").alias("_sup")), "area_id")
+        .join(latest_supply(supply).groupBy("area_id").agg(F.sum("units_supplied").cast("double").alias("_sup")), "area_id")
         .select("area_id", F.when(F.col("_sup") > 0, (F.col("_sup") - F.col("_con")) / F.col("_sup")).alias("area_loss"))
     )
     conn = connection.select("connection_id", "area_id", (F.col("status") == "Active").alias("_active"))
@@ -286,7 +289,7 @@ def reading_anomalies(
     return (
         j.select("connection_id", "area_id", flags.alias("flags"), "months", "med", "recent_avg")
         .withColumn("score", F.size("flags").cast("bigint"))
-        .where(F.col("score") > 0)
+        .where((F.col("score") > 1) | ((F.col("score") == 1) & ~F.array_contains("flags", "lossy_area")))
         .select(
             "connection_id",
             "area_id",

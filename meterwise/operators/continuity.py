@@ -353,6 +353,7 @@ def correct_readings(
             F.col("reading_id").alias("correction_id"),
             "previous_reading",
             F.col("current_reading").alias("new_current_reading"),
+            "captured_at",
         )
         .join(stored, ["connection_id", "billing_month"], "left")
         .join(newest, "connection_id", "left")
@@ -370,8 +371,10 @@ def correct_readings(
         "correction_id",
         "connection_id",
         "billing_month",
+        "previous_reading",
         "old_current_reading",
         "new_current_reading",
+        "captured_at",
         F.when(ok, F.col("new_current_reading") - F.col("previous_reading")).cast(UNITS).alias("units"),
         ok.alias("accepted"),
         reason.alias("reason"),

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.functions.readings import canonical_readings
+from meterwise.functions.readings import canonical_readings, last_per_connection_month, with_units
 from meterwise.operators import analytics as A
 from meterwise.operators import consumption as C
-from meterwise.operators import continuity as K
 from meterwise.operators.ranking import row_position
 from meterwise.plans.consumption import POWER_LOSS_TOTAL_SQL
 from meterwise.session import checkpoint_root
@@ -43,17 +42,8 @@ def ticket_satisfaction(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reading_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connections whose readings suggest theft, a faulty meter or tampering, with the flags raised."""
     t = Tables(spark, tables_dir)
-    return A.reading_anomalies(
-        canonical_readings(t.meter_reading), t.service_connection, t.area_monthly_supply
-    )
-
-
-def reading_correction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Corrected resubmissions judged against the stored reading they would replace."""
-    t = Tables(spark, tables_dir)
-    return K.correct_readings(
-        canonical_readings(t.meter_reading), t.bill, K.correction_feed(t.meter_reading)
-    )
+    newest = with_units(last_per_connection_month(t.meter_reading))
+    return A.reading_anomalies(newest, t.service_connection, t.area_monthly_supply)
 
 
 def _loss_with_rank(loss: DataFrame) -> DataFrame:

@@ -133,6 +133,27 @@ FROM x
 """
 
 
+def numbered_bills(new: DataFrame, ledger: DataFrame) -> DataFrame:
+    """New bills as ledger rows, with ids after the ledger's largest in (connection_id, billing_month) order."""
+    top = ledger.agg(F.coalesce(F.max("bill_id"), F.lit(0)).alias("_top"))
+    lead = F.col("connection_id").cast("double")
+    numbered = row_position(new, lead, [F.col("connection_id"), F.col("billing_month")], "_pos")
+    return numbered.crossJoin(F.broadcast(top)).select(
+        (F.col("_top") + F.col("_pos")).alias("bill_id"),
+        "consumer_id",
+        "connection_id",
+        "slab_id",
+        "billing_month",
+        F.col("units_consumed").cast("decimal(14,3)").alias("units_consumed"),
+        F.col("amount").cast("decimal(14,2)").alias("amount"),
+        "payment_status",
+        "generated_on",
+        "due_date",
+        F.lit(None).cast("timestamp_ntz").alias("paid_on"),
+        F.lit(None).cast("string").alias("payment_method"),
+    )
+
+
 def run_billing(
     spark: SparkSession,
     tables_dir: str,
@@ -144,8 +165,8 @@ def run_billing(
 
     Bill ids continue after the largest id of the ledger, numbered in
     (connection_id, billing_month) order. Months that the newest published
-    ledger has are not billed again, so a rerun adds no bill. Accepted readings, the new ledger and
-    the rejected readings are one commit.
+    ledger has are not billed again, so a rerun adds no bill. Accepted readings,
+    the new ledger and the rejected readings are one commit.
     """
     t = Tables(spark, tables_dir, out_dir)
     accepted = newest(spark, out_dir, "accepted_reading", ACCEPTED_SCHEMA)
@@ -155,23 +176,7 @@ def run_billing(
     # Four outputs are made from the result; a written table keeps them from each starting again at the readings.
     result = Scratch(spark, "billing").save(G.billing_run(accepted, t.service_connection, t.tariff_slab, t.bill, as_of))
     new = result.where(F.col("reason").isNull())
-    top = t.bill.agg(F.coalesce(F.max("bill_id"), F.lit(0)).alias("_top"))
-    lead = F.col("connection_id").cast("double")
-    numbered = row_position(new, lead, [F.col("connection_id"), F.col("billing_month")], "_pos")
-    new_bills = numbered.crossJoin(F.broadcast(top)).select(
-        (F.col("_top") + F.col("_pos")).alias("bill_id"),
-        "consumer_id",
-        "connection_id",
-        "slab_id",
-        "billing_month",
-        F.col("units_consumed").cast("decimal(14,3)").alias("units_consumed"),
-        F.col("amount").cast("decimal(14,2)").alias("amount"),
-        "payment_status",
-        "generated_on",
-        "due_date",
-        F.lit(None).cast("timestamp_ntz").alias("paid_on"),
-        F.lit(None).cast("string").alias("payment_method"),
-    )
+    new_bills = numbered_bills(new, t.bill)
     ledger, clashes = insert_if_absent(t.bill, new_bills, ["connection_id", "billing_month"])
     return write_snapshot(
         spark,
@@ -188,6 +193,49 @@ def run_billing(
     )
 
 
+def _corrections(t: Tables, as_of) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Judged corrections, the ledger without the bills that they replace, and the bills made anew."""
+    judged = K.correct_readings(canonical_readings(t.meter_reading), t.bill, K.correction_feed(t.meter_reading))
+    judged = Scratch(t.spark, "corrections").save(judged)
+    corrected = judged.where("accepted").withColumn("current_reading", F.col("new_current_reading"))
+    ledger = t.bill.join(corrected.select("connection_id", "billing_month"), ["connection_id", "billing_month"], "left_anti")
+    bills = G.billing_run(corrected, t.service_connection, t.tariff_slab, ledger, as_of)
+    return judged, ledger.select(*t.bill.columns), bills
+
+
+def reading_correction(spark: SparkSession, tables_dir: str, as_of=BILLING_AS_OF) -> DataFrame:
+    """Corrected readings, whether they may replace the stored one, the bill that goes and the new charge."""
+    judged, _, bills = _corrections(Tables(spark, tables_dir), as_of)
+    charges = bills.select("connection_id", "billing_month", F.col("slab_id").alias("new_slab_id"), F.col("amount").alias("new_amount"))
+    return judged.drop("captured_at").join(charges, ["connection_id", "billing_month"], "left")
+
+
+def run_reading_correction(spark: SparkSession, tables_dir: str, out_dir: str, as_of=BILLING_AS_OF, run_id: str | None = None) -> str:
+    """Publish the readings with accepted corrections in place, and the ledger with those months billed anew.
+
+    The stored reading keeps its id; the other entries of the month go with it, so
+    a rerun finds nothing left to correct.
+    """
+    t = Tables(spark, tables_dir, out_dir)
+    judged, ledger, bills = _corrections(t, as_of)
+    corrected = judged.where("accepted")
+    rows = corrected.withColumns({"current_reading": F.col("new_current_reading"), "units_consumed": F.col("units")})
+    others = t.meter_reading.join(corrected.select("connection_id", "billing_month"), ["connection_id", "billing_month"], "left_anti")
+    # Ids go on after those of the whole ledger, also of the bills that go.
+    new_bills = numbered_bills(bills.where("reason is null"), t.bill)
+    return write_snapshot(
+        spark,
+        {
+            "meter_reading": others.select(*t.meter_reading.columns).unionByName(rows.select(*t.meter_reading.columns)),
+            "bill": ledger.unionByName(new_bills),
+            "correction_rejects": judged.where("not accepted"),
+        },
+        out_dir,
+        run_id or f"corrections-{as_of}",
+        protect=(tables_dir,),
+    )
+
+
 REVISION_MONTH = "2025-06"
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterwise.operators import analytics as A
 from meterwise.plans import analytics as P
+from meterwise.plans import billing
 from meterwise.schema import SCHEMAS
 from meterwise.sources.tables import Tables
 from tests.compare import assert_same, duck
@@ -161,7 +162,7 @@ def test_analytics_export_rank(spark, sf_dir):
 
 
 def test_reading_correction_rules(spark, sf_dir):
-    out = P.reading_correction(spark, sf_dir)
+    out = billing.reading_correction(spark, sf_dir)
     bad = out.where(
         (F.col("accepted") & F.col("reason").isNotNull()) | (~F.col("accepted") & F.col("reason").isNull())
     ).count()
@@ -197,7 +198,7 @@ def _corrections_brute_force(pdf):
 
 def test_reading_correction_matches_brute_force(spark, sf_dir):
     pdf = Tables(spark, sf_dir).meter_reading.toPandas()
-    got = {r.reading_id: (r.correction_id, r.reason) for r in P.reading_correction(spark, sf_dir).collect()}
+    got = {r.reading_id: (r.correction_id, r.reason) for r in billing.reading_correction(spark, sf_dir).collect()}
     assert got == _corrections_brute_force(pdf)
 
 

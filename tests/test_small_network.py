@@ -7,6 +7,7 @@ import pytest
 
 from meterwise.plans import billing, consumption
 from meterwise.schema import SCHEMAS
+from meterwise.sources.tables import Tables
 
 READ_AT = dt.datetime(2024, 8, 2, 9, 30)
 INSTALLED = dt.date(2024, 4, 17)
@@ -112,3 +113,30 @@ def test_busiest_month_against_declared_load(spark, network):
     peaks = {r.connection_id: (r.peak_units, r.peak_month) for r in consumption.connection_load_audit(spark, network).collect()}
     # The last reading of 43 covers two months.
     assert peaks == {41: (90, "2024-06"), 42: (1300, "2024-06"), 43: (105, "2024-07"), 44: (77, "2024-05")}
+
+
+def test_correction_replaces_reading_and_bill(spark, network, tmp_path):
+    # 42 was first read as 1812 in June; the corrected entry says 1412. A correction of May comes too late.
+    for name, schema in SCHEMAS.items():
+        table = spark.read.schema(schema).parquet(f"{network}/{name}.parquet")
+        if name == "meter_reading":
+            new = [
+                (90, 42, "2024-06", D(512), D(1412), D(900), READ_AT),
+                (91, 41, "2024-05", D(0), D(45), D(45), READ_AT),
+            ]
+            table = table.unionByName(spark.createDataFrame(new, schema))
+        if name == "bill":
+            issued = (5, 302, 42, 23, "2024-06", D(1300), D(5310), "Paid", IN_FORCE, IN_FORCE, None, None)
+            table = spark.createDataFrame([issued], schema)
+        table.write.parquet(f"{tmp_path}/tables/{name}.parquet")
+    tables, out = f"{tmp_path}/tables", f"{tmp_path}/out"
+    for _ in range(2):
+        billing.run_reading_correction(spark, tables, out, dt.date(2024, 7, 5))
+        now = Tables(spark, tables, out)
+        june = now.meter_reading.where("connection_id = 42 and billing_month = '2024-06'").collect()
+        assert [(r.previous_reading, r.current_reading, r.units_consumed) for r in june] == [(512, 1412, 900)]
+        # 900 x 5.25 + 60
+        assert [(r.bill_id, r.amount, r.payment_status, r.due_date) for r in now.bill.collect()] == [
+            (6, D("4785.00"), "Unpaid", dt.date(2024, 7, 15))
+        ]
+        assert now.meter_reading.where("connection_id = 41 and billing_month = '2024-05'").count() == 2
