@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwise.functions.rules import (
@@ -549,3 +549,58 @@ def area_collection_gap(bill: DataFrame, connection: DataFrame, area: DataFrame)
         "paid_late",
         (F.col("paid_late") / F.col("bills")).alias("late_share"),
     )
+
+
+def apply_bill_events(bill: DataFrame, bill_event: DataFrame, as_of: dt.date | str) -> tuple[DataFrame, DataFrame]:
+    """Apply payments and desk settings in their order, then the overdue rule; return (ledger, rejected events).
+
+    Each event counts once. A payment or 'admin_paid' makes its bill Paid,
+    'admin_unpaid' makes it Unpaid. A payment of a bill that is Paid at that
+    moment is rejected as 'already_paid', an event without a bill as
+    'unknown_bill'. The last event that took effect gives ``paid_on`` and
+    ``payment_method``. Applying the same events again changes nothing.
+    """
+    after = F.when(F.col("event_type").isin("pay", "admin_paid"), PAID).when(F.col("event_type") == "admin_unpaid", UNPAID)
+    events = distinct_events(bill_event, ["pay", "admin_paid", "admin_unpaid"]).withColumn("_after", after)
+    before = F.lag("_after").over(Window.partitionBy("bill_id").orderBy("event_at", "event_id"))
+    # The order of events is settled before the ledger joins, so only bills with events are sorted.
+    judged = events.withColumn("_before", before).join(
+        bill.select("bill_id", F.col("payment_status").alias("_stored")), "bill_id", "left"
+    )
+    paid_before = F.coalesce("_before", "_stored") == PAID
+    reason = F.when(F.col("_stored").isNull(), "unknown_bill").when((F.col("event_type") == "pay") & paid_before, "already_paid")
+    judged = judged.withColumn("reason", reason)
+    effect = F.struct("_after", "event_at", "payment_method")
+    last = judged.where("reason is null").groupBy("bill_id").agg(F.max_by(effect, F.struct("event_at", "event_id")).alias("_e"))
+    hit, paid = F.col("_e").isNotNull(), F.col("_e._after") == PAID
+    applied = bill.join(last, "bill_id", "left").withColumns(
+        {
+            "payment_status": F.coalesce("_e._after", "payment_status"),
+            "paid_on": F.when(hit, F.when(paid, F.col("_e.event_at"))).otherwise(F.col("paid_on")),
+            "payment_method": F.when(hit, F.when(paid, F.col("_e.payment_method"))).otherwise(F.col("payment_method")),
+        }
+    )
+    return with_overdue(applied.select(*bill.columns), as_of), judged.where("reason is not null").select(*bill_event.columns, "reason")
+
+
+def account_statements(opening: DataFrame, closing: DataFrame) -> DataFrame:
+    """What every consumer owed at first, was charged, settled, and owes at last.
+
+    ``closing`` holds the bills of ``opening`` in their last state and new ones.
+    A bill is owed unless it is exactly Paid.
+    """
+    first = opening.select("bill_id", (F.col("payment_status") == PAID).alias("_paid_first"))
+    bills = closing.where("consumer_id is not null").join(first, "bill_id", "left")
+    was_paid, is_paid = F.col("_paid_first"), F.col("payment_status") == PAID
+
+    def total(condition: Column, name: str) -> Column:
+        return F.sum(F.when(condition, F.col("amount")).otherwise(0)).cast("decimal(18,2)").alias(name)
+
+    return bills.groupBy("consumer_id").agg(
+        total(~was_paid, "opening_due"),
+        total(was_paid.isNull(), "new_charges"),
+        total(~was_paid & is_paid, "settled"),
+        total(was_paid & ~is_paid, "reopened"),
+        total(~is_paid, "closing_due"),
+        total(F.col("payment_status") == OVERDUE, "overdue_due"),
+    )

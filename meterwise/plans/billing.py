@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meterwise.functions.readings import canonical_readings
 from meterwise.operators import billing as G
+from meterwise.operators import bills as B
 from meterwise.operators import continuity as K
 from meterwise.operators.changes import insert_if_absent
 from meterwise.operators.ranking import row_position
@@ -133,9 +134,9 @@ FROM x
 """
 
 
-def numbered_bills(new: DataFrame, ledger: DataFrame) -> DataFrame:
-    """New bills as ledger rows, with ids after the ledger's largest in (connection_id, billing_month) order."""
-    top = ledger.agg(F.coalesce(F.max("bill_id"), F.lit(0)).alias("_top"))
+def numbered_bills(new: DataFrame, taken: DataFrame) -> DataFrame:
+    """New bills as ledger rows, in (connection_id, billing_month) order, with ids after the largest ``bill_id`` of ``taken``."""
+    top = taken.agg(F.coalesce(F.max("bill_id"), F.lit(0)).alias("_top"))
     lead = F.col("connection_id").cast("double")
     numbered = row_position(new, lead, [F.col("connection_id"), F.col("billing_month")], "_pos")
     return numbered.crossJoin(F.broadcast(top)).select(
@@ -307,3 +308,59 @@ SELECT b.bill_id, b.slab_id, e.expected_slab_id, CAST(b.amount AS DECIMAL(18,2))
 FROM b LEFT JOIN e ON e.bill_id = b.bill_id
 WHERE e.bill_id IS NULL OR b.amount <> e.expected_amount OR b.slab_id <> e.expected_slab_id
 """
+
+
+CLOSE_AS_OF = dt.date(2026, 3, 1)
+
+
+def _closed(t: Tables, billed_as_of, as_of) -> tuple[DataFrame, DataFrame]:
+    """The ledger after new bills, events and the overdue rule, and the rejected events."""
+    result = G.billing_run(_accepted(t, billed_as_of), t.service_connection, t.tariff_slab, t.bill, billed_as_of)
+    # An event may name a bill that does not exist; no new bill may take its id.
+    taken = t.bill.select("bill_id").unionByName(t.bill_event.select("bill_id"))
+    ledger = t.bill.unionByName(numbered_bills(result.where("reason is null"), taken))
+    return B.apply_bill_events(ledger, t.bill_event, as_of)
+
+
+def month_close(spark: SparkSession, tables_dir: str, billed_as_of=BILLING_AS_OF, as_of=CLOSE_AS_OF) -> DataFrame:
+    """Every consumer's account after the month's new bills, payments, desk settings and the overdue rule."""
+    t = Tables(spark, tables_dir)
+    return B.account_statements(t.bill, _closed(t, billed_as_of, as_of)[0])
+
+
+def run_month_close(
+    spark: SparkSession, tables_dir: str, out_dir: str, billed_as_of=BILLING_AS_OF, as_of=CLOSE_AS_OF, run_id: str | None = None
+) -> str:
+    """Publish the closed ledger, every consumer's statement and the rejected events together."""
+    t = Tables(spark, tables_dir, out_dir)
+    ledger, rejects = _closed(t, billed_as_of, as_of)
+    ledger = Scratch(spark, "month-close").save(ledger)
+    return write_snapshot(
+        spark,
+        {"bill": ledger, "account_statement": B.account_statements(t.bill, ledger), "event_rejects": rejects},
+        out_dir,
+        run_id or f"close-{as_of}",
+        protect=(tables_dir,),
+    )
+
+
+MONTH_CLOSE_SQL = f"""
+WITH ev AS (SELECT DISTINCT * FROM bill_event WHERE event_type IN ('pay', 'admin_paid', 'admin_unpaid')),
+last_ AS (SELECT bill_id, arg_max(event_type, (event_at, event_id)) AS kind FROM ev GROUP BY bill_id),
+ledger AS (
+  SELECT b.consumer_id, b.amount, b.due_date, b.payment_status AS first_, CASE WHEN l.kind = 'admin_unpaid' THEN 'Unpaid'
+    WHEN l.kind IS NOT NULL THEN 'Paid' ELSE b.payment_status END AS status
+  FROM bill b LEFT JOIN last_ l ON l.bill_id = b.bill_id
+  UNION ALL
+  SELECT consumer_id, amount, due_date, NULL, payment_status FROM ({BILLING_RUN_SQL}) WHERE reason IS NULL
+),
+f AS (SELECT *, CASE WHEN status = 'Unpaid' AND due_date < DATE '2026-03-01' THEN 'Overdue' ELSE status END AS last_ FROM ledger)
+SELECT consumer_id,
+  CAST(COALESCE(SUM(amount) FILTER (first_ <> 'Paid'), 0) AS DECIMAL(18,2)) AS opening_due,
+  CAST(COALESCE(SUM(amount) FILTER (first_ IS NULL), 0) AS DECIMAL(18,2)) AS new_charges,
+  CAST(COALESCE(SUM(amount) FILTER (first_ <> 'Paid' AND last_ = 'Paid'), 0) AS DECIMAL(18,2)) AS settled,
+  CAST(COALESCE(SUM(amount) FILTER (first_ = 'Paid' AND last_ <> 'Paid'), 0) AS DECIMAL(18,2)) AS reopened,
+  CAST(COALESCE(SUM(amount) FILTER (last_ <> 'Paid'), 0) AS DECIMAL(18,2)) AS closing_due,
+  CAST(COALESCE(SUM(amount) FILTER (last_ = 'Overdue'), 0) AS DECIMAL(18,2)) AS overdue_due
+FROM f WHERE consumer_id IS NOT NULL GROUP BY consumer_id
+"""

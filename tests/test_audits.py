@@ -7,6 +7,7 @@ AUDITS = {
     "area_collection_gap": (bills.area_collection_gap, bills.AREA_COLLECTION_GAP_SQL),
     "connection_load_audit": (consumption.connection_load_audit, consumption.CONNECTION_LOAD_AUDIT_SQL),
     "bill_amount_audit": (billing.bill_amount_audit, billing.BILL_AMOUNT_AUDIT_SQL),
+    "month_close": (billing.month_close, billing.MONTH_CLOSE_SQL),
     "new_reading_intake": (readings.new_reading_intake, readings.NEW_READING_INTAKE_SQL),
 }
 

@@ -57,3 +57,14 @@ def test_feeding_readings_in_pieces_equals_one_run(spark, data_root):
         decided += [(r.reading_id, r.accepted, r.reason, r.units) for r in piece.collect()]
         low = high
     assert sorted(decided) == sorted((r.reading_id, r.accepted, r.reason, r.units) for r in whole.collect())
+
+
+def test_closing_a_month_twice_changes_nothing(spark, data_root, tmp_path):
+    tables, out = f"{data_root}/sf0.001", str(tmp_path)
+    states = []
+    for _ in range(2):
+        billing.run_month_close(spark, tables, out)
+        ledger = Tables(spark, tables, out).bill
+        states.append(sorted((r.bill_id, r.payment_status, str(r.paid_on), str(r.payment_method)) for r in ledger.collect()))
+    assert states[0] == states[1]
+    assert len({s[0] for s in states[0]}) == len(states[0]) > Tables(spark, tables).bill.count()
