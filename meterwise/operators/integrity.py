@@ -357,3 +357,56 @@ def cascade_delete(
         .select(*t["bill"].columns)
     )
     return new, log
+
+
+#: Parents before children.
+LOAD_ORDER = [
+    "power_grid",
+    "distribution_area",
+    "consumer",
+    "tariff_slab",
+    "service_connection",
+    "area_monthly_supply",
+    "meter_reading",
+    "bill",
+    "support_ticket",
+    "ticket_reply",
+]
+#: References that are set to null when their parent is not kept; a row with another lost parent is rejected.
+CLEARED = {("bill", "consumer_id"): "clear_consumer", ("bill", "connection_id"): "clear_connection"}
+
+
+def clean_load(t: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Keep the rows that satisfy every rule of ``integrity_audit``; return (tables, log).
+
+    Tables are settled in order, each against the parents that were kept, so a
+    rejected row takes along what depends on it, except that bills stay with the
+    reference cleared. Of the valid rows of one (area, month) the newest record
+    stays, of one (connection, month) the lowest id. Copies count once. The log
+    has ``table_name, row_id, action`` and the broken ``rules``. Each table's
+    decisions are written before its children are judged.
+    """
+    scratch = Scratch(t["bill"].sparkSession, "clean-load")
+    every, kept, log = _audit_rules(t), {}, []
+    for table in LOAD_ORDER:
+        pk, spec, columns = PRIMARY_KEYS[table], every[table], t[table].columns
+        refs = [(c, kept[p], PRIMARY_KEYS[p], f"_lost_{c}") for c, p, _ in spec.get("refs", [])]
+        df = with_reference_flags(t[table].dropDuplicates([pk]), refs)
+        cleared = {c: CLEARED[table, c] for c, _, _ in spec.get("refs", []) if (table, c) in CLEARED}
+        rules = [(rule, F.col(f"_lost_{c}")) for c, _, rule in spec.get("refs", []) if c not in cleared]
+        df = df.withColumn("_broken", violated_rules([*rules, *spec.get("checks", []), ("", F.lit(False))]))
+        for c in cleared:
+            df = df.withColumn(c, F.when(~F.col(f"_lost_{c}"), F.col(c)))
+        valid = F.size("_broken") == 0
+        for keys, rule in spec.get("pairs", []):
+            stays = F.max_by(pk, F.struct("recorded_at", pk)) if "recorded_at" in columns else F.min(pk)
+            df = df.join(df.where(valid).groupBy(*keys).agg(stays.alias("_stays")), keys, "left")
+            repeated = valid & (F.col(pk) != F.col("_stays"))
+            df = df.withColumn("_broken", F.when(repeated, F.array(F.lit(rule))).otherwise(F.col("_broken"))).drop("_stays")
+        judged = scratch.save(df.select(*columns, "_broken", *(f"_lost_{c}" for c in cleared)))
+        kept[table] = judged.where(valid).select(*columns)
+        row = [F.lit(table).alias("table_name"), F.col(pk).alias("row_id")]
+        log.append(judged.where(~valid).select(*row, F.lit("reject").alias("action"), F.col("_broken").alias("rules")))
+        for c, action in cleared.items():
+            log.append(judged.where(valid & F.col(f"_lost_{c}")).select(*row, F.lit(action).alias("action"), F.array(F.lit(f"lost_{c}")).alias("rules")))
+    return kept, reduce(DataFrame.unionByName, log)

@@ -242,3 +242,54 @@ def run_deactivate_connections(
     conn = Tables(spark, tables_dir, out_dir).service_connection
     new = I.deactivate(conn, conn.where(F.col("consumer_id") == consumer_id))
     return write_snapshot(spark, {"service_connection": new}, out_dir, run_id, protect=(tables_dir,))
+
+
+def clean_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that loading under all rules rejects, and bill references that it clears."""
+    _, log = I.clean_load(_all(spark, tables_dir))
+    return log.drop("rules")
+
+
+CLEAN_LOAD_SQL = """
+WITH a AS (SELECT * FROM distribution_area WHERE grid_id IS NULL OR grid_id IN (SELECT grid_id FROM power_grid)),
+c AS (SELECT * FROM consumer WHERE age IS NULL OR age >= 18),
+s AS (SELECT * FROM tariff_slab
+      WHERE NOT COALESCE(unit_from < 0 OR unit_to < unit_from OR rate_per_unit < 0 OR fixed_charge < 0, FALSE)),
+n AS (SELECT * FROM service_connection WHERE (consumer_id IS NULL OR consumer_id IN (SELECT consumer_id FROM c))
+      AND (area_id IS NULL OR area_id IN (SELECT area_id FROM a))),
+u AS (SELECT * FROM area_monthly_supply WHERE area_id IN (SELECT area_id FROM a) AND NOT units_supplied < 0
+      QUALIFY row_number() OVER (PARTITION BY area_id, supply_month ORDER BY recorded_at DESC, supply_id DESC) = 1),
+r AS (SELECT * FROM (SELECT DISTINCT * FROM meter_reading) WHERE connection_id IN (SELECT connection_id FROM n)
+      AND NOT COALESCE(previous_reading < 0 OR current_reading < previous_reading OR units_consumed < 0, FALSE)
+      QUALIFY row_number() OVER (PARTITION BY connection_id, billing_month ORDER BY reading_id) = 1),
+b0 AS (SELECT bill_id, billing_month, consumer_id, connection_id,
+        CASE WHEN connection_id IN (SELECT connection_id FROM n) THEN connection_id END AS kept_connection
+      FROM bill WHERE slab_id IN (SELECT slab_id FROM s) AND NOT COALESCE(amount < 0 OR due_date < generated_on, FALSE)),
+b AS (SELECT * FROM b0 QUALIFY kept_connection IS NULL
+      OR row_number() OVER (PARTITION BY kept_connection, billing_month ORDER BY bill_id) = 1),
+t AS (SELECT * FROM support_ticket WHERE consumer_id IN (SELECT consumer_id FROM c) AND NOT length(subject) > 200),
+p AS (SELECT * FROM ticket_reply WHERE ticket_id IN (SELECT ticket_id FROM t) AND sender_role IN ('consumer', 'admin'))
+SELECT DISTINCT * FROM (
+  SELECT 'distribution_area' AS table_name, area_id AS row_id, 'reject' AS action FROM distribution_area
+    WHERE area_id NOT IN (SELECT area_id FROM a)
+  UNION ALL SELECT 'consumer', consumer_id, 'reject' FROM consumer WHERE consumer_id NOT IN (SELECT consumer_id FROM c)
+  UNION ALL SELECT 'tariff_slab', slab_id, 'reject' FROM tariff_slab WHERE slab_id NOT IN (SELECT slab_id FROM s)
+  UNION ALL SELECT 'service_connection', connection_id, 'reject' FROM service_connection
+    WHERE connection_id NOT IN (SELECT connection_id FROM n)
+  UNION ALL SELECT 'area_monthly_supply', supply_id, 'reject' FROM area_monthly_supply
+    WHERE supply_id NOT IN (SELECT supply_id FROM u)
+  UNION ALL SELECT 'meter_reading', reading_id, 'reject' FROM meter_reading WHERE reading_id NOT IN (SELECT reading_id FROM r)
+  UNION ALL SELECT 'bill', bill_id, 'reject' FROM bill WHERE bill_id NOT IN (SELECT bill_id FROM b)
+  UNION ALL SELECT 'bill', bill_id, 'clear_connection' FROM b WHERE connection_id IS NOT NULL AND kept_connection IS NULL
+  UNION ALL SELECT 'bill', bill_id, 'clear_consumer' FROM b
+    WHERE consumer_id IS NOT NULL AND consumer_id NOT IN (SELECT consumer_id FROM c)
+  UNION ALL SELECT 'support_ticket', ticket_id, 'reject' FROM support_ticket WHERE ticket_id NOT IN (SELECT ticket_id FROM t)
+  UNION ALL SELECT 'ticket_reply', reply_id, 'reject' FROM ticket_reply WHERE reply_id NOT IN (SELECT reply_id FROM p)
+)
+"""
+
+
+def run_clean_load(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str = "clean-load") -> str:
+    """Publish the tables that satisfy every rule, and the rejected rows with the rules they broke."""
+    kept, log = I.clean_load(_all(spark, tables_dir, out_dir))
+    return write_snapshot(spark, {**kept, "load_quarantine": log}, out_dir, run_id, protect=(tables_dir,))
