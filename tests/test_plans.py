@@ -8,15 +8,30 @@ from pyspark.sql import functions as F
 from meterwise.__main__ import _jobs
 from meterwise.operators.ranking import competition_rank, row_position
 
-PYTHON_NODES = re.compile(r"ArrowEvalPython|BatchEvalPython|FlatMapGroupsInPandas|MapInPandas|PythonUDF")
+PYTHON_NODES = re.compile(r"ArrowEvalPython|BatchEvalPython|FlatMapGroupsInPandas|MapInPandas|MapInArrow|PythonUDF")
+# Meter continuity is a walk through each connection's readings, in Arrow batches; all else stays in the JVM.
+WALKS = {"continuity_accept", "reading_intake", "new_reading_intake", "billing_run", "month_close"}
 BATCH_JOBS = sorted(n for n in _jobs(False) if not n.startswith("stream_"))
 
 
+def plan_of(spark, data_root, name):
+    return _jobs(False)[name](spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_batch_plans_stay_in_the_jvm(spark, data_root, name):
-    df = _jobs(False)[name](spark, f"{data_root}/sf0.001")
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert not PYTHON_NODES.search(plan)
+def test_only_continuity_leaves_the_jvm(spark, data_root, name):
+    assert bool(PYTHON_NODES.search(plan_of(spark, data_root, name))) == (name in WALKS)
+
+
+@pytest.mark.parametrize("name", ["area_usage", "tariff_revision_impact", "bill_reading_mismatch"])
+def test_reading_view_reads_what_a_report_needs(spark, data_root, name):
+    plan = plan_of(spark, data_root, name)
+    (scan,) = [line for line in plan.splitlines() if "FileScan" in line and "meter_reading" in line]
+    assert "captured_at" not in scan and "units_consumed" not in scan
+    if name == "tariff_revision_impact":
+        assert "EqualTo(billing_month,2025-06)" in scan
+    # Readings are dealt out by connection and month once.
+    assert len(re.findall(r"Exchange hashpartitioning\(connection_id#\d+L?, billing_month#\d+", plan)) <= (2 if "bill" in name else 1)
 
 
 def _tied_values(spark, n=3000, seed=7):
