@@ -22,10 +22,17 @@ _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ01234567
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+#: A phone number with a country code, or in groups that do not start like a date.
+_GROUPED_PHONE = re.compile(
+    r"\+[0-9][ ()./0-9-]*[0-9]{2}|(?<![0-9])(?!(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9])"
+    r"(?:\([0-9]{2,5}\)[ ./-]*|[0-9]{2,}[ ./-]+)(?:[0-9]+[ ./-]+)*[0-9]{2,}"
+)
+#: The usual three, three and four digits, which show where a phone ends among other numbers.
+_TEN_DIGIT_PHONE = re.compile(r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])")
 
 
 class Span(NamedTuple):
-    """A stretch of text, in characters, with its end excluded; ``fixed`` if a pattern found it."""
+    """A stretch of text, in characters, with its end excluded; ``fixed`` if it is the whole match of a pattern."""
 
     kind: str
     start: int
@@ -71,15 +78,58 @@ _RULES: dict[str, Callable[[str], Iterable[tuple[int, int]]]] = {
     "phone": _matches(_PHONE, lambda t: 8 <= len(_digits(t)) <= 15),
 }
 
-#: What a stretch that the model marks must look like to count as its kind.
+#: What a stretch that the model marks must look like to count as its kind; phones are looked for inside it.
 _CREDIBLE: dict[str, Callable[[str], bool]] = {
     "email": lambda t: re.fullmatch(r"[\w.%+-]+ ?(?:@|[\[(]at[\])]) ?[\w-]+(?: ?(?:\.|[\[(]dot[\])]) ?[\w-]+)+", t) is not None,
     "ip": lambda t: re.fullmatch(r"[0-9]+(?:\[?\.\]?[0-9]+){3}", t) is not None and _is_ip(re.sub(r"[\[\]]", "", t)),
     "card": lambda t: re.fullmatch(r"[0-9]{4}(?:[ ./-]+[0-9]{3,6}){2,4}", t) is not None and 15 <= len(d := _digits(t)) <= 19 and passes_luhn(d),
-    "phone": lambda t: re.fullmatch(r"\(?0[0-9]+\)?(?:[ ./-]+[0-9]+)+", t) is not None and 9 <= len(_digits(t)) <= 12,
 }
 
 
+def _phones(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """The parts of a stretch that look like one phone number each."""
+    while match := _GROUPED_PHONE.search(text, start, end):
+        found = match[0]
+        least, most = (8, 15) if found[0] == "+" else (9, 12)
+        if len(_digits(found)) > most:
+            usual = _TEN_DIGIT_PHONE.match(found)
+            found = usual[0] if usual else _first_groups(found, most)
+        if len(_digits(found)) >= least:
+            yield match.start(), match.start() + len(found)
+        start = match.start() + len(found) if found else match.end()
+
+
+def _first_groups(text: str, most: int) -> str:
+    """The whole groups of digits at the start of a text that have at most so many digits together."""
+    end = count = 0
+    for group in re.finditer("[0-9]+", text):
+        count += len(group[0])
+        if count > most:
+            break
+        end = group.end()
+    return text[:end]
+
+
+def _free_parts(start: int, end: int, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """What is left of a stretch without the taken ones."""
+    for low, high in sorted(t for t in taken if t[0] < end and t[1] > start):
+        if low > start:
+            yield start, low
+        start = max(start, high)
+    if start < end:
+        yield start, end
+
+
+def _phones_in_long_runs(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Phones that other numbers follow so closely that the pattern's match has too many digits."""
+    for match in _PHONE.finditer(text):
+        if len(_digits(match[0])) > 15:
+            start, end = next(_free_parts(*match.span(), taken), (0, 0))
+            phone = next(_phones(text, start, end), None)
+            if phone and phone[0] == match.start():
+                yield phone
+
+
 def fixed_spans(text: str) -> list[Span]:
     """What the patterns find, by kind and place."""
     return [Span(kind, start, end, True) for kind in KINDS for start, end in _RULES[kind](text)]
@@ -103,11 +153,15 @@ def labelled_examples(contexts: list[str], count: int, seed: int = 0) -> list[tu
         digits += next(d for d in "0123456789" if passes_luhn(digits + d))
         return rng.choice(["", " ", "-", ".", "/"]).join(digits[i : i + 4] for i in range(0, 16, 4))
 
+    def phone() -> str:
+        local = [f"0{number(3)}{gap()}{number(7)}", f"(0{number(2)}) {number(4)} {number(4)}", f"({number(3)}) {number(3)}-{number(4)}"]
+        return rng.choice([f"+{number(2)} {number(3)} {number(7)}", f"+{number(1)} ({number(3)}) {number(3)}-{number(4)}", *local])
+
     makers = [
         lambda: rng.choice(["", word() + ".", number(2) + "."]) + word() + at() + word() + dot() + rng.choice(["com", "org", "net", "de"]),
         lambda: rng.choice([".", ".", "[.]"]).join(str(rng.randint(0, 255)) for _ in range(4)),
         card,
-        lambda: rng.choice([f"+{number(2)} {number(3)} {number(7)}", f"0{number(3)}{gap()}{number(7)}", f"(0{number(2)}) {number(4)} {number(4)}"]),
+        phone,
     ]
     other = [
         lambda: f"20{number(2)}-{number(2)}-{number(2)}",
@@ -204,10 +258,17 @@ class PersonalDataFinder:
     def _together(self, text: str, tags: np.ndarray) -> list[Span]:
         spans = fixed_spans(text)
         taken = [(s.start, s.end) for s in spans]
+        for phone in _phones_in_long_runs(text, taken):
+            spans.append(Span("phone", *phone, False))
+            taken.append(phone)
         edges = np.flatnonzero(np.diff(tags, prepend=0, append=0))
         for start, end in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
             if tags[start]:
                 kind = KINDS[tags[start] - 1]
+                if kind == "phone":
+                    free = list(_free_parts(start, end, taken))
+                    spans += [Span(kind, *phone, False) for part in free for phone in _phones(text, *part)]
+                    continue
                 found = text[start:end].strip(" \n\t,;:")
                 start = text.index(found, start) if found else start
                 end = start + len(found)

@@ -103,3 +103,25 @@ def test_spans_and_masks_in_documents(finder, make_docs):
     masked = {r.text: r.masked for r in found}
     assert masked[None] is None and masked[""] == "" and masked["a"] == "a"
     assert masked[TEXTS[6]] == "é日本 <email> 𝄞𝄞 <ip>"
+
+
+def marked(text, *pieces):
+    """Spans of a text in which the model marks the given pieces as phones."""
+    tags = np.zeros(len(text), np.uint8)
+    for piece in pieces:
+        tags[text.index(piece) : text.index(piece) + len(piece)] = 1 + pd.KINDS.index("phone")
+    return [(s.kind, text[s.start : s.end]) for s in pd.PersonalDataFinder(None)._together(text, tags)]
+
+
+def test_marked_phones_of_any_area_are_trimmed_to_one_number():
+    assert marked("call (415) 555-0199 now", "(415) 555-0199") == [("phone", "(415) 555-0199")]
+    assert marked("call 415-555-0199 now", "call 415-555-0199 n") == [("phone", "415-555-0199")]
+    assert marked("at 0301/5550199, 2", "0301/5550199, 2") == [("phone", "0301/5550199")]
+    assert marked("on 2024-01-02 or 12.50", "2024-01-02", "12.50") == []
+
+
+def test_phones_directly_before_other_numbers():
+    number = "+1 (826) 555-4081"
+    assert marked(f"{number} 10.20.30.40") == [("ip", "10.20.30.40"), ("phone", number)]
+    assert marked(f"{number} 10.20.30.40", f"{number} 10.20.30.40") == [("ip", "10.20.30.40"), ("phone", number)]
+    assert marked(f"{number} 2024-01-02") == [("phone", number)]
