@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.llm import decontamination, jobs, language, mixing, personal_data, simhash
@@ -26,31 +26,38 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return docs.where(language.language_of(F.col("text"), profiles).lang != language.UNKNOWN)
 
 
-def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates.
+def _row_key(docs: DataFrame) -> Column:
+    """Tells rows apart also where ids are missing or repeat."""
+    return F.xxhash64(docs.doc_id, docs.text)
 
-    Rows that share an id count as one document, of which one row stays. Rows
-    without id stay unless their group has a document with one.
-    """
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
-    groups = Scratch(spark, "groups").save(groups.select("doc_id", "component_id"))
-    first = groups.where("doc_id = component_id or component_id is null").select(F.col("doc_id").alias("first_id")).distinct()
-    kept = docs.join(first, docs.doc_id.eqNullSafe(first.first_id), "left_semi")
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    return kept if repeated.isEmpty() else _one_row_each(kept)
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(_row_key(docs).alias("doc_id"), "text")
 
 
-def _one_row_each(docs: DataFrame) -> DataFrame:
-    with_id = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return with_id.unionByName(docs.where("doc_id is null"))
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one row of each group of near-duplicates, that with the smallest id.
+
+    Rows without id come after all others. Rows that share an id are judged by
+    their texts like any others.
+    """
+    scratch = Scratch(spark, "groups")
+    groups = simhash.near_duplicates(_keyed(docs), shingle_words=3, max_bits=3)
+    groups = groups.groupBy(F.col("doc_id").alias("key"), F.col("component_id").alias("group")).agg(F.count("*").alias("copies"))
+    ids = docs.select("doc_id", _row_key(docs).alias("key")).distinct()
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key", "copies")
+    first = ids.join(groups, "key").groupBy("group").agg(F.min(order).alias("first"))
+    first = scratch.save(first.select(F.col("first.key").alias("first_key"), "first.copies"))
+    kept = docs.join(first, _row_key(docs) == first.first_key, "left_semi")
+    return kept if first.where("copies > 1").isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that contain a passage of the benchmark."""
     items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    found = decontamination.find_items(docs, items, window_words=10).where(F.size("hits") > 0)
-    found = Scratch(spark, "benchmark").save(found.select(F.col("doc_id").alias("found_id")).distinct())
-    return docs.join(found, docs.doc_id.eqNullSafe(found.found_id), "left_anti")
+    found = decontamination.find_items(_keyed(docs), items, window_words=10).where(F.size("hits") > 0)
+    found = Scratch(spark, "benchmark").save(found.select(F.col("doc_id").alias("found_key")).distinct())
+    return docs.join(found, _row_key(docs) == found.found_key, "left_anti")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -44,3 +44,17 @@ def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_rows_with_missing_or_repeated_ids_are_judged_by_their_own_texts(spark, tmp_path):
+    rng = random.Random(9)
+    texts = [" ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(120)) for _ in range(6)]
+    question = " ".join(texts[5].split()[20:40])
+    spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3]), (None, texts[3]), (None, texts[5]), (7, texts[5] + " x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    one_each = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path))
+    found = sorted(((r.doc_id or 0, r.text) for r in one_each.collect()), key=str)
+    assert found == sorted([(0, texts[0]), (0, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[5] + " x")], key=str)
+    clean = corpus_pipeline.drop_benchmark_documents(spark, docs, str(tmp_path))
+    assert sorted(((r.doc_id or 0, r.text) for r in clean.collect()), key=str) == sorted(((i or 0, t) for i, t in rows[:7]), key=str)
