@@ -35,6 +35,11 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, 2)
 
 
+def query_of(url: Column) -> Column:
+    """What stands between the question mark and the fragment; else empty."""
+    return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^?#]*\?([^#]*)", 1)
+
+
 def address_of(host: Column, path: Column) -> Column:
     """One spelling for the forms of an address that sites redirect to each other.
 
@@ -58,13 +63,33 @@ def longest_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("struct<rule:string,allow:boolean>"))
 
 
+def resolved(target: Column, url: Column) -> Column:
+    """The full address of a link target on the page at ``url``."""
+    scheme, site = F.regexp_extract(url, r"(?s)^(.*?:)//", 1), F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
+    own, path = path_of(url), F.regexp_extract(target, r"(?s)^([^?#]*)", 1)
+    rest = F.substr(target, F.length(path) + 1)
+    whole = F.when(path.startswith("/"), path).otherwise(F.concat(F.regexp_replace(own, r"[^/]*$", ""), path))
+    # A last step of one or two dots names a folder.
+    steps = F.split(F.regexp_replace(F.regexp_replace(whole, "^/", ""), r"(^|/)(\.\.?)$", "$1$2/"), "/")
+    start = F.array().cast("array<string>")
+    up = lambda done: F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0)))
+    walk = lambda done, step: F.when(step == "..", up(done)).when(step == ".", done).otherwise(F.concat(done, F.array(step)))
+    moved = F.concat(site, F.lit("/"), F.array_join(F.aggregate(steps, start, walk), "/"), rest)
+    same_page = F.concat(site, own, F.when(target.startswith("#") & (query_of(url) != ""), F.concat(F.lit("?"), query_of(url))).otherwise(""), rest)
+    return (
+        F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("//"), F.concat(scheme, target))
+        .when(path == "", same_page)
+        .otherwise(moved)
+    )
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """``url, target`` for each page that redirects (meta refresh) or names a canonical address."""
     found = F.explode(F.array(F.regexp_extract("html", _CANONICAL, 1), F.regexp_extract("html", _REFRESH, 1)))
-    site = F.regexp_extract("url", r"(?s)^(.*?://[^/?#]*)", 1)
-    target = F.when(F.col("target").startswith("/"), F.concat(site, "target")).otherwise(F.col("target"))
-    links = pages.where("url is not null and html is not null").select("url", found.alias("target"))
-    return links.where("target != ''").select("url", target.alias("target")).where(F.col("target").contains("://"))
+    links = pages.where("url is not null and html is not null").select("url", found.alias("target")).where("target != ''")
+    target = resolved(F.replace(F.col("target"), F.lit("&amp;"), F.lit("&")), F.col("url"))
+    return links.where(F.col("url").contains("://")).select("url", target.alias("target")).where(F.col("target").contains("://"))
 
 
 def judge_pages(pages: DataFrame, rules: list[Rule], links: DataFrame | None = None) -> DataFrame:

@@ -59,3 +59,20 @@ def test_repeated_rows_and_no_pages(spark):
     pages = spark.createDataFrame([(1, "http://bad.example/", "")] * 3 + [(None, "http://a.example/", "")], "page_id long, url string, html string")
     assert sorted(r.verdict for r in url_filter.judge_pages(pages, RULES).collect()) == ["allow", "block", "block", "block"]
     assert url_filter.judge_pages(pages.limit(0), RULES).count() == 0
+
+
+def test_relative_targets_are_resolved_against_the_page(spark):
+    page = "https://a.example/x/y.html?n=1"
+    wanted = {
+        "z.html": "https://a.example/x/z.html",
+        "../z?u=http://b.example/": "https://a.example/z?u=http://b.example/",
+        "./": "https://a.example/x/",
+        "/z": "https://a.example/z",
+        "//b.example/z": "https://b.example/z",
+        "?n=2&amp;m=3": "https://a.example/x/y.html?n=2&m=3",
+        "http://b.example/../z": "http://b.example/../z",
+    }
+    rows = [(page, f'<link rel="canonical" href="{target}">') for target in wanted]
+    found = url_filter.page_links(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert sorted(r.target for r in found) == sorted(wanted.values())
+    assert judged(spark, [(1, "http://a.example", '<link rel="canonical" href="//bad.example/x">')])[1].verdict == "block"
