@@ -14,6 +14,8 @@ from meterwise.sources.scratch import Scratch
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 _REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
+#: Query parameters that do not tell pages apart: marks of campaigns and clicks, and a search without a term.
+_IDLE_PARAMETER = r"(?i)^((utm_[^=]*|gclid|dclid|fbclid|msclkid|yclid|mc_cid|mc_eid)(=.*)?|q=?)?$"
 
 
 class Rule(NamedTuple):
@@ -40,14 +42,17 @@ def query_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^?#]*\?([^#]*)", 1)
 
 
-def address_of(host: Column, path: Column) -> Column:
+def address_of(host: Column, path: Column, query: Column) -> Column:
     """One spelling for the forms of an address that sites redirect to each other.
 
-    Scheme, query and fragment are gone already; this drops a leading ``www.`` or
-    ``m.``, an ``index`` page, a ``.html`` ending and closing slashes.
+    Scheme and fragment are gone already; this drops a leading ``www.`` or
+    ``m.``, an ``index`` page, a ``.html`` ending, closing slashes and tracking
+    parameters. Other parameters stay, as sites name pages by them.
     """
     plain = F.regexp_replace(path, r"(/index)?(\.html?)?/*$", "")
-    return F.concat(F.regexp_replace(host, r"^(www|m)\.", ""), F.when(plain == "", "/").otherwise(plain))
+    naming = F.array_join(F.filter(F.split(query, "&"), lambda p: ~p.rlike(_IDLE_PARAMETER)), "&")
+    page = F.concat(F.regexp_replace(host, r"^(www|m)\.", ""), F.when(plain == "", "/").otherwise(plain))
+    return F.when(naming == "", page).otherwise(F.concat(page, F.lit("?"), naming))
 
 
 def longest_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
@@ -130,7 +135,7 @@ def judge_pages(pages: DataFrame, rules: list[Rule], links: DataFrame | None = N
 
 
 def _address(url: str) -> Column:
-    return F.when(F.col(url).contains("://"), address_of(host_of(F.col(url)), path_of(F.col(url))))
+    return F.when(F.col(url).contains("://"), address_of(host_of(F.col(url)), path_of(F.col(url)), query_of(F.col(url))))
 
 
 def _judged(urls: DataFrame, rules: list[Rule]) -> DataFrame:

@@ -76,3 +76,14 @@ def test_relative_targets_are_resolved_against_the_page(spark):
     found = url_filter.page_links(spark.createDataFrame(rows, "url string, html string")).collect()
     assert sorted(r.target for r in found) == sorted(wanted.values())
     assert judged(spark, [(1, "http://a.example", '<link rel="canonical" href="//bad.example/x">')])[1].verdict == "block"
+
+
+def test_pages_named_in_the_query_are_not_aliases(spark):
+    to_blocked = '<meta http-equiv="refresh" content="0; url=http://bad.example/c">'
+    rows = [
+        (1, "http://a.example/view?id=1", to_blocked),
+        (2, "http://a.example/view?id=2", None),
+        (3, "http://a.example/view?utm_source=x&id=1", None),
+        (4, "http://a.example/view", None),
+    ]
+    assert {i: r.verdict for i, r in judged(spark, rows).items()} == {1: "block", 2: "allow", 3: "block", 4: "allow"}
