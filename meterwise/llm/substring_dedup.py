@@ -116,6 +116,20 @@ def _trim_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
         yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], ["id", "text_key", "n_words", "n_removed", "text"])
 
 
+def shared_anchors(texts: DataFrame, window_words: int) -> DataFrame:
+    """``mark, anchors``: for each of the texts, given as ``mark, text``, the anchors that another one has too.
+
+    Marks tell texts apart even where ids are missing or repeat, so that none
+    gets the anchors of others.
+    """
+    rows = texts.select(F.col("mark").alias("id"), "text")
+    anchors = rows.mapInArrow(partial(_anchor_batches, size=window_words - PERIOD + 1), _ANCHORS)
+    same = Window.partitionBy("anchor", "own")
+    shared = anchors.select("anchor", "id", "own", F.min("id").over(same).alias("low"), F.max("id").over(same).alias("high"))
+    shared = shared.where("own is not null or low < high")
+    return shared.groupBy(F.col("id").alias("mark")).agg(F.collect_set("anchor").alias("anchors"))
+
+
 def trim_repeats(docs: DataFrame, window_words: int = 13) -> DataFrame:
     """Take out passages that a document with a smaller ``doc_id`` has too.
 
@@ -140,14 +154,16 @@ def trim_repeats(docs: DataFrame, window_words: int = 13) -> DataFrame:
         raise ValueError(f"window_words must be at least {PERIOD}")
     scratch = Scratch(docs.sparkSession, "repeats")
     none = F.lit((1 << 63) - 1)
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), none).alias("id"), F.xxhash64("text").alias("text_key"), "text")
+    rows = docs.select(
+        F.coalesce(F.col("doc_id").cast("long"), none).alias("id"),
+        F.xxhash64("text").alias("text_key"),
+        "text",
+        F.xxhash64("doc_id", "text").alias("mark"),
+    )
 
-    anchors = rows.select("id", "text").mapInArrow(partial(_anchor_batches, size=window_words - PERIOD + 1), _ANCHORS)
-    same = Window.partitionBy("anchor", "own")
-    shared = anchors.select("anchor", "id", "own", F.min("id").over(same).alias("low"), F.max("id").over(same).alias("high"))
-    marks = shared.where("own is not null or low < high").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
+    marks = shared_anchors(rows.select("mark", "text"), window_words)
     marks_path = scratch.write(marks)
-    touched = scratch.save(rows.join(scratch.read(marks_path, marks), "id").select("id", "text_key", "text", "anchors"))
+    touched = scratch.save(rows.join(scratch.read(marks_path, marks), "mark").select("id", "text_key", "text", "anchors"))
     scratch.remove(marks_path)
 
     windows = touched.mapInArrow(partial(_window_batches, window=window_words), _WINDOWS)

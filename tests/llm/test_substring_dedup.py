@@ -43,3 +43,20 @@ def test_key_is_the_hash_of_the_given_text(make_docs):
 def test_nothing_to_compare(make_docs):
     assert substring_dedup.trim_repeats(make_docs([])).count() == 0
     assert substring_dedup.trim_repeats(make_docs([(1, None), (2, "short")])).count() == 0
+
+
+def test_texts_without_id_get_only_their_own_anchors(make_docs, monkeypatch):
+    texts = [" ".join(f"w{i}-{j}" for j in range(20)) for i in range(30)]
+    docs = make_docs([(i, t) for i, t in enumerate(texts)] + [(None, f"{t} end") for t in texts])
+    sizes, save = [], substring_dedup.Scratch.save
+
+    def saved(self, df):
+        result = save(self, df)
+        if "anchors" in df.columns:
+            sizes.extend(r[0] for r in result.select(F.size("anchors")).collect())
+        return result
+
+    monkeypatch.setattr(substring_dedup.Scratch, "save", saved)
+    found = substring_dedup.trim_repeats(docs).collect()
+    assert len(found) == 30 and {r.text for r in found} == {"end"}
+    assert len(sizes) == 60 and max(sizes) <= 20
