@@ -1,7 +1,8 @@
-"""License notices in documents, found by voting on diagonals."""
+"""License notices in documents, proposed by votes on diagonals and verified word by word."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -14,22 +15,23 @@ from meterwise.llm.text import plain_words, run_hashes, utf8, word_hashes
 
 
 class Template(NamedTuple):
-    """A known text, its label, and whether only all of its words in a row count."""
+    """A known text, its label, whether only all of its words in a row count, and a word that no change may touch."""
 
     label: str
     text: str
     exact: bool = False
+    name: str = ""
 
 
 #: Opening and core sentences of common public licenses, as their texts have them.
 NOTICES = [
-    Template("mit", "Released under the MIT License"),
+    Template("mit", "Released under the MIT License", name="mit"),
     Template(
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction",
     ),
-    Template("apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    Template("apache-2.0", "Licensed under the Apache License, Version 2.0", name="apache"),
     Template(
         "apache-2.0",
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
@@ -45,18 +47,48 @@ NOTICES = [
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation",
     ),
-    Template("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    Template("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", name="mozilla"),
 ]
 
-#: Consecutive words that one vote stands for; a shorter template has one vote.
+#: Consecutive words that one vote stands for, at most.
 GRAM_WORDS = 3
 #: Template runs up to this number, some 100 MB, are sent to every executor; more are joined by shuffling.
 _BROADCAST_RUNS = 2_000_000
-_GRAMS = "doc_id long, text_key long, n_words long, at int, gram long"
+#: Hashes of template runs are marked in a table of so many bits, at least and at most, which tells other runs apart.
+_BITS = 1 << 22, 1 << 27
+_GRAMS = "doc_id long, text_key long, n_words long, near struct<at:array<int>,word:array<long>>, at int, gram long"
 
 
-def _gram_sizes(templates: list[Template]) -> list[int]:
-    return sorted({min(GRAM_WORDS, len(plain_words(t.text.encode()))) for t in templates})
+def _least_equal(length: int, share: float) -> int:
+    return math.ceil(length * share - 1e-9)
+
+
+def _gram_size(template: Template, length: int, share: float) -> int:
+    """A run this long stays whole however the allowed number of changed words is spread."""
+    equal = length if template.exact else _least_equal(length, share)
+    return min(GRAM_WORDS, -(-equal // (length - equal + 1)))
+
+
+def _votes(template: Template, share: float) -> list[tuple[int, int]]:
+    """``(hash, place)`` of the runs that propose a template; short runs only where they hold its name."""
+    words = plain_words(template.text.encode())
+    if not words:
+        return []
+    size, name = _gram_size(template, len(words), share), template.name.encode()
+    grams = enumerate(_grams(words, size))
+    return [(int(g), at) for at, g in grams if size == GRAM_WORDS or template.exact or not name or name in words[at : at + size]]
+
+
+def _marked_bits(grams: list[int]) -> np.ndarray:
+    size = min(_BITS[1], max(_BITS[0], 1 << (64 * len(grams)).bit_length()))
+    marked = np.zeros(size, bool)
+    marked[np.array(grams, np.int64) & (size - 1)] = True
+    return np.packbits(marked, bitorder="little")
+
+
+def _is_marked(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    place = grams & (8 * len(bits) - 1)
+    return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def _grams(words: list[bytes], size: int) -> np.ndarray:
@@ -64,15 +96,16 @@ def _grams(words: list[bytes], size: int) -> np.ndarray:
     return run_hashes(word_hashes(words), size, seed=10 + size)
 
 
-def find_licenses(docs: DataFrame, templates: list[Template], slack: int = 3, share: float = 0.8) -> DataFrame:
+def find_licenses(docs: DataFrame, templates: list[Template], share: float = 0.8) -> DataFrame:
     """Find the templates in every document, word for word or with small changes.
 
-    All runs of three words of a document are joined with those of the templates
-    by hash. A match votes for the diagonal on which document and template line
-    up. Diagonals at most ``slack`` words apart belong to one place, as inserted
-    or missing words move the rest. A place counts if its votes cover ``share`` of
-    the template and it is at most as much longer; an ``exact`` template needs
-    all of its words in a row, on one diagonal.
+    Short runs of words of a document are joined with those of the templates by
+    hash. A match votes for the diagonal on which document and template line up,
+    and any vote proposes a place there. The words around it are then compared
+    with the template in order: the place counts if ``share`` of the template's
+    words are in it, its name among them, and it is at most as much longer. Of
+    places that overlap, the one with most equal words stays. An ``exact``
+    template needs all of its words in a row.
 
     Returns one row per row of ``docs``: ``doc_id``, ``n_words`` and ``places``, an
     array of ``template`` (its index), ``start``, ``end`` (words from 0, end
@@ -80,37 +113,51 @@ def find_licenses(docs: DataFrame, templates: list[Template], slack: int = 3, sh
     have no words and no places. Rows that share id and text get equal results.
 
     Votes are counted per document and diagonal, so a document is the largest
-    group, and documents without any matching run send a single row.
+    group. Of its words, only the hashes of those near a match are sent, and
+    documents without any matching run send a single row.
     """
-    sizes = _gram_sizes(templates)
-    known = [
-        (int(gram), number, at)
-        for number, template in enumerate(templates)
-        for words in [plain_words(template.text.encode())]
-        for at, gram in enumerate(_grams(words, min(GRAM_WORDS, len(words))))
-    ]
-    lengths = [len(plain_words(t.text.encode())) for t in templates]
+    known = [(gram, number, at) for number, template in enumerate(templates) for gram, at in _votes(template, share)]
+    words = [word_hashes(plain_words(t.text.encode())).view(np.int64).tolist() for t in templates]
+    sizes = sorted({_gram_size(t, len(w), share) for t, w in zip(templates, words, strict=True) if w})
+    bits = _marked_bits([gram for gram, _, _ in known])
+    changeable = _marked_bits([gram for gram, number, _ in known if not templates[number].exact])
+    reach = max((int(len(w) / share) + 1 for w, t in zip(words, templates, strict=True) if not t.exact), default=0)
 
     def gram_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "text_key", "n_words", "at", "gram"]
+        names = ["doc_id", "text_key", "n_words", "near", "at", "gram"]
         for whole in batches:
             for part in (whole.slice(i, 512) for i in range(0, whole.num_rows, 512)):
-                texts = [plain_words(t) for t in utf8(part.column(2))]
-                counts = pa.array([len(t) for t in texts], pa.int64())
-                none = len(texts)
-                yield pa.RecordBatch.from_arrays([*part.columns[:2], counts, pa.nulls(none, pa.int32()), pa.nulls(none, pa.int64())], names)
-                for size in sizes:
-                    grams = [_grams(t, size) for t in texts]
-                    rows = pa.array(np.repeat(np.arange(none), [len(g) for g in grams]))
-                    at = pa.array(np.concatenate([np.arange(len(g), dtype=np.int32) for g in grams]))
-                    ids = [c.take(rows) for c in part.columns[:2]]
-                    yield pa.RecordBatch.from_arrays([*ids, pa.nulls(len(rows), pa.int64()), at, pa.array(np.concatenate(grams))], names)
-
-    places_type = "array<struct<template:int,start:int,end:int,share:double>>"
-
-    @F.arrow_udf(places_type)
-    def verified(diagonals: pa.Array) -> pa.Array:
-        return pa.array([_places(d or [], lengths, templates, slack, share) for d in diagonals.to_pylist()], _PLACES)
+                counts, near, rows, places, grams = [], [], [], [], []
+                for row, text in enumerate(utf8(part.column(2))):
+                    hashes = word_hashes(plain_words(text))
+                    close = np.zeros(len(hashes) + 1, np.int64)
+                    for size in sizes:
+                        runs = run_hashes(hashes, size, seed=10 + size)
+                        at = np.flatnonzero(_is_marked(bits, runs))
+                        centres = at[_is_marked(changeable, runs[at])]
+                        np.add.at(close, np.maximum(centres - reach, 0), 1)
+                        np.add.at(close, np.minimum(centres + reach, len(hashes)), -1)
+                        rows.append(np.full(len(at), row))
+                        places.append(at)
+                        grams.append(runs[at])
+                    at = np.flatnonzero(np.cumsum(close[:-1]) > 0) if reach else []
+                    counts.append(len(hashes))
+                    near.append({"at": at, "word": hashes[at].view(np.int64)} if len(at) else None)
+                none = part.num_rows
+                near = pa.array(near, pa.struct([("at", pa.list_(pa.int32())), ("word", pa.list_(pa.int64()))]))
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:2], pa.array(counts, pa.int64()), near, pa.nulls(none, pa.int32()), pa.nulls(none, pa.int64())], names
+                )
+                if rows and (found := pa.array(np.concatenate(rows))):
+                    ids = [c.take(found) for c in part.columns[:2]]
+                    empty = [pa.nulls(len(found), pa.int64()), pa.nulls(len(found), near.type)]
+                    at = pa.array(np.concatenate(places), pa.int32())
+                    yield pa.RecordBatch.from_arrays([*ids, *empty, at, pa.array(np.concatenate(grams))], names)
+
+    @F.arrow_udf("array<struct<template:int,start:int,end:int,share:double>>")
+    def verified(diagonals: pa.Array, near: pa.Array) -> pa.Array:
+        pairs = zip(diagonals, near, strict=True)
+        return pa.array([_places(d.as_py() or [], n.as_py(), words, templates, share) for d, n in pairs], _PLACES)
 
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
     votes = docs.sparkSession.createDataFrame(known, "gram long, template int, template_at int")
@@ -118,41 +165,79 @@ def find_licenses(docs: DataFrame, templates: list[Template], slack: int = 3, sh
     matches = rows.mapInArrow(gram_batches, _GRAMS).join(votes, "gram", "left").where("template is not null or n_words is not null")
     diagonals = matches.groupBy("doc_id", "text_key", "template", (F.col("at") - F.col("template_at")).alias("diagonal")).agg(
         F.countDistinct("template_at").alias("votes"),
-        F.min("template_at").alias("first"),
-        F.max("template_at").alias("last"),
         F.max("n_words").alias("n_words"),
         F.count("n_words").alias("rows"),
+        F.max("near").alias("near"),
     )
     # The row that carries a document's word count has no template and adds a null here, which the list leaves out.
-    found = F.when(F.col("template").isNotNull(), F.struct("template", "diagonal", "votes", "first", "last"))
+    found = F.when(F.col("template").isNotNull(), F.struct("template", "diagonal", "votes"))
     whole = diagonals.groupBy("doc_id", "text_key").agg(
-        F.max("n_words").alias("n_words"), F.max("rows").cast("int").alias("rows"), F.collect_list(found).alias("diagonals")
+        F.max("n_words").alias("n_words"),
+        F.max("rows").cast("int").alias("rows"),
+        F.max("near").alias("near"),
+        F.collect_list(found).alias("diagonals"),
     )
-    judged = whole.select("doc_id", "n_words", verified("diagonals").alias("places"), "rows")
+    judged = whole.select("doc_id", "n_words", verified("diagonals", "near").alias("places"), "rows")
     return judged.withColumn("rows", F.explode(F.array_repeat(F.lit(0), F.col("rows")))).drop("rows")
 
 
 _PLACES = pa.list_(pa.struct([("template", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("share", pa.float64())]))
 
 
-def _places(diagonals: list[dict], lengths: list[int], templates: list[Template], slack: int, share: float) -> list[dict]:
-    """Neighbouring diagonals of a template as places, where enough of it is there."""
-    merged: list[dict] = []
-    for d in sorted(diagonals, key=lambda d: (d["template"], d["diagonal"])):
-        size = min(GRAM_WORDS, lengths[d["template"]])
-        own = d | {"start": d["diagonal"] + d["first"], "end": d["diagonal"] + d["last"] + size}
-        last = merged[-1] if merged else None
-        near = last and last["template"] == d["template"] and d["diagonal"] - last["diagonal"] <= slack
-        if near and not templates[d["template"]].exact:
-            own |= {"start": min(last["start"], own["start"]), "end": max(last["end"], own["end"]), "votes": last["votes"] + own["votes"]}
-            merged.pop()
-        merged.append(own)
+def _most_equal(words: list[int | None], template: list[int]) -> tuple[int, int]:
+    """How many of the template's words stand in ``words`` in order, and how many words it takes to reach that."""
+    masks: dict[int, int] = {}
+    for i, word in enumerate(template):
+        masks[word] = masks.get(word, 0) | 1 << i
+    # Each zero bit stands for one more equal word; a whole row of the comparison is one addition.
+    full = row = (1 << len(template)) - 1
+    best = end = 0
+    for i, word in enumerate(words):
+        if both := row & masks.get(word, 0):
+            row = (row + both | row - both) & full
+            equal = len(template) - row.bit_count()
+            if equal > best:
+                best, end = equal, i + 1
+    return best, end
+
+
+def _best_stretch(words: list[int | None], template: list[int], longest: int) -> tuple[int, int, int]:
+    """Most equal words in any stretch of at most ``longest`` words, and the shortest such stretch's start and end."""
+    equal, end = _most_equal(words, template)
+    start = end - _most_equal(words[:end][::-1], template[::-1])[1]
+    if end - start <= longest:
+        return equal, start, end
+    stretches = ((*_most_equal(words[s : s + longest], template), s) for s in range(len(words)) if words[s] in template)
+    equal, size, start = max(stretches, key=lambda x: (x[0], -x[1], -x[2]))
+    return equal, start, start + size
+
+
+def _places(diagonals: list[dict], near: dict | None, words: list[list[int]], templates: list[Template], share: float) -> list[dict]:
+    """The places of a document that the diagonals propose and its words confirm."""
+    own = dict(zip(near["at"], near["word"], strict=True)) if near else {}
+    names = [int(word_hashes([t.name.encode()]).view(np.int64)[0]) if t.name else None for t in templates] if own else []
     found = []
-    for place in merged:
-        length = lengths[place["template"]]
-        votes = length - min(GRAM_WORDS, length) + 1
-        covered = min(1.0, place["votes"] / votes)
-        wanted = 1.0 if templates[place["template"]].exact else share
-        if covered >= wanted and place["end"] - place["start"] <= length / share:
-            found.append({"template": place["template"], "start": place["start"], "end": place["end"], "share": covered})
-    return sorted(found, key=lambda p: (p["template"], p["start"]))
+    for d in diagonals:
+        number, first = d["template"], d["diagonal"]
+        length = len(words[number])
+        if templates[number].exact:
+            if d["votes"] == length - min(GRAM_WORDS, length) + 1:
+                found.append((number, length, first, first + length))
+            continue
+        longest = int(length / share)
+        low = max(0, first - (longest - length))
+        around = [own.get(i) for i in range(low, first + longest)]
+        equal, start, end = _best_stretch(around, words[number], longest)
+        if equal >= _least_equal(length, share) and (names[number] is None or names[number] in around[start:end]):
+            found.append((number, equal, low + start, low + end))
+    kept: list[tuple[int, int, int, int]] = []
+    last: dict[int, list[tuple[int, int]]] = {}
+    for number, equal, start, end in sorted(set(found), key=lambda p: (p[0], -p[1], p[3] - p[2], p[2])):
+        taken = last.setdefault(number, [])
+        if templates[number].exact or all(end <= s or start >= e for s, e in taken):
+            taken.append((start, end))
+            kept.append((number, equal, start, end))
+    return [
+        {"template": number, "start": start, "end": end, "share": equal / len(words[number])}
+        for number, equal, start, end in sorted(kept, key=lambda p: (p[0], p[2]))
+    ]

@@ -39,5 +39,20 @@ def test_changed_notices_count_and_mere_likeness_does_not(make_docs):
     assert found == {1: ["mit"], 2: [], 3: []}
 
 
+def test_separate_changes_leave_a_notice_found(make_docs):
+    notice = licenses.NOTICES[1].text.split()
+    notice[9], notice[19] = "every", "papers"
+    rows = [
+        (1, "Copyright. " + " ".join(notice) + " End."),
+        (2, "Licensed under the Apache License 2.0"),
+        (3, "It is released under an MIT License. Released under the MIT License"),
+        (4, "Released under the BSD License"),
+        (5, "Licensed under the Mozilla License, Version 2.0"),
+    ]
+    found = {r.doc_id: [(licenses.NOTICES[p.template].label, p.start, p.end) for p in r.places] for r in licenses.find_licenses(make_docs(rows), licenses.NOTICES).collect()}
+    size = len(plain_words(" ".join(notice)))
+    assert found == {1: [("mit", 1, 1 + size)], 2: [("apache-2.0", 0, 7)], 3: [("mit", 2, 7), ("mit", 7, 12)], 4: [], 5: []}
+
+
 def test_no_documents(make_docs):
     assert licenses.find_licenses(make_docs([]), PHRASES).count() == 0
