@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.llm import decontamination, language, licenses, mixing, personal_data, simhash, substring_dedup, token_counting, topk_search, url_filter
+from meterwise.llm import decontamination, language, licenses, mixing, personal_data, simhash, substring_dedup, token_counting, topk_search, url_filter, whitening
 
 #: Blocked top-level domain and section, with the sections of them that stay allowed.
 URL_RULES = [
@@ -149,3 +149,22 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     counts = [counted(kind) for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed("fixed"), 256).alias("base_sha256"), listed("all").alias("spans"))
+
+
+#: Steps in which components of vectors are counted before whitening, and what keeps the counts positive.
+VECTOR_STEP, VECTOR_OFFSET = 1 / 1024, 100_000
+#: Larger counts stand at this limit, which leaves room for the offset in a long.
+_LARGEST_COUNT = 1 << 61
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector on the first eight principal axes of all vectors, scaled to variance one."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+
+    def counted(x: Column) -> Column:
+        steps = F.floor(x.cast("double") / VECTOR_STEP)
+        return F.greatest(F.least(steps, F.lit(_LARGEST_COUNT)), F.lit(-_LARGEST_COUNT)) + VECTOR_OFFSET
+
+    whitened = whitening.whiten(vectors.where(finite).select("vec_id", F.transform("embedding", counted).alias("vector")), components=8)
+    return whitened.withColumn("deviation", F.expr("try_cast(deviation as bigint)"))
