@@ -10,7 +10,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.llm import decontamination, language, licenses, mixing, personal_data, simhash, substring_dedup, token_counting, topk_search, url_filter, whitening
+from meterwise.llm import (
+    alignment,
+    decontamination,
+    language,
+    licenses,
+    mixing,
+    personal_data,
+    simhash,
+    substring_dedup,
+    token_counting,
+    token_files,
+    topk_search,
+    url_filter,
+    whitening,
+)
+from meterwise.session import scratch_dir
 
 #: Blocked top-level domain and section, with the sections of them that stay allowed.
 URL_RULES = [
@@ -130,7 +145,7 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Words and tokens of every document; the vocabulary is read from ``tokenizer_dir`` or TOKENIZER_DIR."""
-    model_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model_file = _tokenizer_file(tokenizer_dir, "piece_bpe_32k.model")
     return token_counting.count_tokens(_table(spark, tables_dir, "documents"), token_counting.ranked_pieces(model_file))
 
 
@@ -168,3 +183,27 @@ def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     whitened = whitening.whiten(vectors.where(finite).select("vec_id", F.transform("embedding", counted).alias("vector")), components=8)
     return whitened.withColumn("deviation", F.expr("try_cast(deviation as bigint)"))
+
+
+def _tokenizer_file(tokenizer_dir: str | None, name: str) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
+#: Stands after each document in token files.
+END_ID = 1
+
+
+def token_index(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents to token files and list from them where each document starts, its length and a checksum."""
+    path = scratch_dir(spark, "token-files")
+    token_files.write_tokens(_table(spark, tables_dir, "documents"), _tokenizer_file(tokenizer_dir, "word_bpe_49k.json"), path, END_ID)
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return token_files.read_tokens(spark, path).select("doc_id", "start", n_tokens, token_files.ids_crc32("ids").alias("ids_crc32"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document, and how common the links are in all of them."""
+    files = [_tokenizer_file(tokenizer_dir, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = alignment.align_tokens(_table(spark, tables_dir, "documents"), *files)
+    return alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))

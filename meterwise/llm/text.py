@@ -7,6 +7,7 @@ Texts arrive from Spark as UTF-8 bytes, so splitting is a table lookup and a
 from __future__ import annotations
 
 import string
+from collections.abc import Callable, Iterable
 from functools import cache
 
 import numpy as np
@@ -51,3 +52,24 @@ def run_hashes(hashes: np.ndarray, size: int, seed: int) -> np.ndarray:
     for i, factor in enumerate(_factors(size, seed)):
         total += hashes[i : i + runs] * factor
     return (total ^ (total >> np.uint64(32))).view(np.int64)
+
+
+class WordResults[W: (str, bytes), R]:
+    """Results for words, each computed once by ``solve`` and kept for later texts.
+
+    Once the kept words have ``most_size`` characters they are dropped, which costs
+    time but changes no result.
+    """
+
+    def __init__(self, solve: Callable[[list[W]], Iterable[R]], most_size: int = 1 << 24):
+        self.solve, self.most_size, self.size = solve, most_size, 0
+        self.known: dict[W, R] = {}
+
+    def of(self, texts: list[list[W]]) -> dict[W, R]:
+        """A table that has at least the words of ``texts``."""
+        if self.size > self.most_size:
+            self.known, self.size = {}, 0
+        new = list({word for words in texts for word in words} - self.known.keys())
+        self.known.update(zip(new, self.solve(new), strict=True))
+        self.size += sum(map(len, new))
+        return self.known
