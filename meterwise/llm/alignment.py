@@ -16,6 +16,8 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,9 @@ from pyspark.sql import functions as F
 from meterwise.llm.text import WordResults
 from meterwise.sources.scratch import Scratch
 
-_WORD_BREAK = re.compile(r"(?<=\S)(?= +[^ ])")
+#: A space that does not stand alone before a word.
+_SPACE_RUN = re.compile(r" (?:\s|\Z)")
+_WORD_BREAK = re.compile(r"(?<=\S) (?= *[^ ])")
 _TEXTS = 512
 #: A pair of ids is one number, the second side's id in these lower bits.
 _ID_BITS = 20
@@ -63,19 +67,21 @@ def linked_pairs(groups_a: np.ndarray, ids_a: np.ndarray, groups_b: np.ndarray,
     return own_a[left], (keys_a[left] & low) << _ID_BITS | (keys_b[right] & low), times_a[left] * times_b[right]
 
 
-class Side:
-    """One tokenizer: the ids of words, and the bytes that each id stands for."""
+def words_behind_spaces(text: str | None) -> list[str]:
+    """Cut ``text`` where both tokenizers start afresh; each part follows a space, which it leaves out."""
+    if not text:
+        return []
+    return _WORD_BREAK.split(text) if text[0].isspace() or _SPACE_RUN.search(text) else text.split(" ")
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], pieces: list[bytes]):
-        self.pieces, self.sizes = pieces, np.array([len(p) for p in pieces])
-        self.words = WordResults(lambda words: (array("i", ids).tobytes() for ids in encode(words)))
 
-    def ids(self, texts: list[list[str]]) -> list[np.ndarray]:
-        known = self.words.of(texts)
-        return [np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for words in texts]
+class Side(NamedTuple):
+    """One tokenizer: finds the ids of words that stand behind a space; each id stands for some bytes."""
 
-    def spelt(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, ids.tolist()))
+    encode: Callable[[list[str]], Iterable[list[int]]]
+    pieces: list[bytes]
+
+    def spelt(self, ids: list[int]) -> bytes:
+        return b"".join([self.pieces[i] for i in ids])
 
 
 def byte_level_side(vocabulary: str) -> Side:
@@ -89,7 +95,11 @@ def byte_level_side(vocabulary: str) -> Side:
     others = [b for b in range(256) if b not in kept]
     byte_of = {chr(b): b for b in kept} | {chr(256 + i): b for i, b in enumerate(others)}
     tokens = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
-    return Side(lambda words: (e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)), [bytes(byte_of[c] for c in t) for t in tokens])
+
+    def encode(words: list[str]) -> Iterable[list[int]]:
+        return (e.ids for e in tokenizer.encode_batch_fast([" " + w for w in words], add_special_tokens=False))
+
+    return Side(encode, [bytes(byte_of[c] for c in t) for t in tokens])
 
 
 def piece_side(model: bytes) -> Side:
@@ -100,54 +110,73 @@ def piece_side(model: bytes) -> Side:
     ids = range(tokenizer.get_piece_size())
     pieces = [tokenizer.id_to_piece(i) for i in ids]
     spelt = [bytes([int(p[3:-1], 16)]) if tokenizer.is_byte(i) else p.replace("▁", " ").encode() for i, p in zip(ids, pieces, strict=True)]
-    return Side(lambda words: tokenizer.encode([w[1:] for w in words], num_threads=1), spelt)
+    return Side(lambda words: tokenizer.encode(words, num_threads=1), spelt)
 
 
 class Aligner:
-    """Aligns the tokens of texts, all those of a batch at once."""
+    """Aligns the tokens of texts, all those of a batch at once.
+
+    Ids of the second side are numbered on after those of the first.
+    """
 
     def __init__(self, a: Side, b: Side):
-        self.a, self.b = a, b
+        self.a, self.b, self.first_b = a, b, len(a.pieces)
+        self.words = WordResults(self._encode)
+        self.sizes = np.array([len(p) for p in a.pieces + b.pieces])
         # Each id as text with what follows it: a comma, or the end of its side of the group.
         self.texts = np.array([f"{i}{end}" for side, last in ((a, "|"), (b, ";")) for i in range(len(side.pieces)) for end in (",", last)], dtype=object)
 
+    def _encode(self, words: list[str]) -> Iterator[bytes]:
+        """All ids of each word, or -1 if a tokenizer does not give it back as it was."""
+        for word, a, b in zip(words, self.a.encode(words), self.b.encode(words), strict=True):
+            same = self.a.spelt(a) == self.b.spelt(b) == b" " + word.encode("utf-8", "replace")
+            yield array("i", [*a, *(self.first_b + i for i in b)] if same else [-1]).tobytes()
+
     def align(self, texts: list[str | None]) -> list[pa.Array]:
         """The columns of the aligned texts from ``n_a`` to ``groups``, then ``pairs`` and ``times``."""
-        words = [_WORD_BREAK.split(" " + t) if t else [] for t in texts]
-        rows = list(zip(self.a.ids(words), self.b.ids(words), strict=True))
-        none = np.empty(0, np.int32)
-        for i, (text, (a, b)) in enumerate(zip(texts, rows, strict=True)):
-            if text and not self.a.spelt(a) == self.b.spelt(b) == b" " + text.encode("utf-8", "replace"):
-                rows[i] = none, none
-        ids_a, ids_b = (np.concatenate([none, *ids]).astype(np.int64) for ids in zip(*rows, strict=True))
-        sizes_a, sizes_b = (np.array([len(i) for i in ids]) for ids in zip(*rows, strict=True))
+        words, count = [words_behind_spaces(t) for t in texts], len(texts)
+        known = self.words.of(words)
+        rows = [np.frombuffer(b"".join(map(known.__getitem__, own)), np.int32) for own in words]
+        rows = [row[:0] if -1 in row else row for row in rows]
+        sizes = np.array([len(row) for row in rows])
+        ids, text_of = np.concatenate(rows).astype(np.int64), np.repeat(np.arange(count), sizes)
+        is_b = ids >= self.first_b
+        a, b = ids[~is_b], ids[is_b]
         # The texts follow each other as one: each ends in a place where tokens of both sides end.
-        groups_a, groups_b = group_ends(np.cumsum(self.a.sizes[ids_a]), np.cumsum(self.b.sizes[ids_b]))
-        text_of = np.zeros(len(np.unique(groups_b)), np.int64)
-        text_of[groups_a] = np.repeat(np.arange(len(texts)), sizes_a)
-        groups, pairs, times = linked_pairs(groups_a, ids_a, groups_b, ids_b)
-        links = np.bincount(text_of[groups], times, len(texts)).astype(np.int64)
-        keys, places = np.unique(text_of[groups] << 2 * _ID_BITS | pairs, return_inverse=True)
-        offsets = pa.array(np.searchsorted(keys >> 2 * _ID_BITS, np.arange(len(texts) + 1)), pa.int32())
+        groups_a, groups_b = group_ends(np.cumsum(self.sizes[a]), np.cumsum(self.sizes[b]))
+        text_of_group = np.zeros(groups_b[-1] + 1 if len(b) else 0, np.int64)
+        text_of_group[groups_a] = text_of[~is_b]
+        groups, pairs, times = linked_pairs(groups_a, a, groups_b, b - self.first_b)
+        links = np.bincount(text_of_group[groups], times, count)
+        keys, places = np.unique(text_of_group[groups] << 2 * _ID_BITS | pairs, return_inverse=True)
+        offsets = pa.array(np.searchsorted(keys >> 2 * _ID_BITS, np.arange(count + 1)), pa.int32())
         lists = [keys & ((1 << 2 * _ID_BITS) - 1), np.bincount(places, times, len(keys)).astype(np.int64)]
-        written = self._written(groups_a, ids_a, groups_b, ids_b)
-        stops = np.cumsum(sizes_a + sizes_b).tolist()
+        written, stops = self._written(groups_a, a, groups_b, b), np.cumsum(sizes).tolist()
+        counts = [np.bincount(owner, minlength=count) for owner in (text_of[~is_b], text_of[is_b], text_of_group)]
         return [
-            *(pa.array(column, pa.int64()) for column in (sizes_a, sizes_b, np.bincount(text_of, minlength=len(texts)), links)),
-            pa.array(["".join(written[start:stop])[:-1] for start, stop in zip([0, *stops], stops, strict=False)], pa.string()),
+            *(pa.array(column.astype(np.int64)) for column in (*counts, links)),
+            pa.array(["".join(written[stop - size : stop])[:-1] for size, stop in zip(sizes.tolist(), stops, strict=True)], pa.string()),
             *(pa.ListArray.from_arrays(offsets, pa.array(values)) for values in lists),
         ]
 
-    def _written(self, groups_a: np.ndarray, ids_a: np.ndarray, groups_b: np.ndarray, ids_b: np.ndarray) -> list[str]:
+    def _written(self, groups_a: np.ndarray, a: np.ndarray, groups_b: np.ndarray, b: np.ndarray) -> list[str]:
         """The ids as text, group by group, each group's A side first."""
-        texts = np.empty(len(ids_a) + len(ids_b), dtype=object)
-        places_a = np.arange(len(ids_a)) + np.searchsorted(groups_b, groups_a)
-        places_b = np.arange(len(ids_b)) + np.searchsorted(groups_a, groups_b, side="right")
-        for places, groups, ids, first in ((places_a, groups_a, ids_a, 0), (places_b, groups_b, ids_b, len(self.a.pieces))):
-            texts[places] = self.texts[2 * (first + ids) + (np.diff(groups, append=-1) != 0)]
+        texts = np.empty(len(a) + len(b), dtype=object)
+        places_a = np.arange(len(a)) + np.searchsorted(groups_b, groups_a)
+        places_b = np.arange(len(b)) + np.searchsorted(groups_a, groups_b, side="right")
+        for places, groups, ids in ((places_a, groups_a, a), (places_b, groups_b, b)):
+            texts[places] = self.texts[2 * ids + (np.diff(groups, append=-1) != 0)]
         return texts.tolist()
 
 
+@lru_cache(maxsize=1)
+def _aligner(vocabulary: str, pieces: bytes) -> Aligner:
+    """Kept by a Python worker for its later tasks, with the words that it knows."""
+    # Spark runs one task for each core already.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Aligner(byte_level_side(vocabulary), piece_side(pieces))
+
+
 def align_tokens(docs: DataFrame, vocabulary_file: str, piece_file: str) -> DataFrame:
     """Align the tokens of every text of ``docs`` under two vocabularies.
 
@@ -164,9 +193,7 @@ def align_tokens(docs: DataFrame, vocabulary_file: str, piece_file: str) -> Data
         vocabulary, pieces = text.read(), model.read()
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark runs one task for each core already.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        aligner = Aligner(byte_level_side(vocabulary), piece_side(pieces))
+        aligner = _aligner(vocabulary, pieces)
         block = TaskContext.get().partitionId() << 32
         for whole in batches:
             for batch in (whole.slice(at, _TEXTS) for at in range(0, whole.num_rows, _TEXTS)):

@@ -61,7 +61,7 @@ class WordResults[W: (str, bytes), R]:
     time but changes no result.
     """
 
-    def __init__(self, solve: Callable[[list[W]], Iterable[R]], most_size: int = 1 << 24):
+    def __init__(self, solve: Callable[[list[W]], Iterable[R]], most_size: int = 1 << 22):
         self.solve, self.most_size, self.size = solve, most_size, 0
         self.known: dict[W, R] = {}
 

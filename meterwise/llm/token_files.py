@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -33,6 +35,22 @@ _ORC_OPTIONS = {
 _TEXTS = 512
 
 
+@lru_cache(maxsize=1)
+def _word_ids(vocabulary: str) -> WordResults[bytes, bytes]:
+    """Words with their ids as bytes, kept by a Python worker for its later tasks."""
+    # Spark runs one task for each core already.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(vocabulary)
+
+    def encode(words: list[bytes]) -> Iterable[bytes]:
+        encoded = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
+        return (array("i", e.ids).tobytes() for e in encoded)
+
+    return WordResults(encode, most_size=1 << 23)
+
+
 def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int, stripe_bytes: int = 64 << 20) -> None:
     """Encode ``docs`` and write them to a new folder ``path``.
 
@@ -48,17 +66,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int, s
     end = end_id.to_bytes(4, "little")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark runs one task for each core already.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(vocabulary)
-
-        def ids_of(words: list[bytes]) -> Iterable[bytes]:
-            encoded = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-            return (b"".join(i.to_bytes(4, "little") for i in e.ids) for e in encoded)
-
-        results, part, total = WordResults(ids_of), TaskContext.get().partitionId(), 0
+        results, part, total = _word_ids(vocabulary), TaskContext.get().partitionId(), 0
         for whole in batches:
             for batch in (whole.slice(at, _TEXTS) for at in range(0, whole.num_rows, _TEXTS)):
                 texts = [spaced_words(t) for t in utf8(batch.column(1))]
