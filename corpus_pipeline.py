@@ -45,11 +45,17 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     groups = simhash.near_duplicates(_keyed(docs), shingle_words=3, max_bits=3)
     groups = groups.groupBy(F.col("doc_id").alias("key"), F.col("component_id").alias("group")).agg(F.count("*").alias("copies"))
     ids = docs.select("doc_id", _row_key(docs).alias("key")).distinct()
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key", "copies")
-    first = ids.join(groups, "key").groupBy("group").agg(F.min(order).alias("first"))
-    first = scratch.save(first.select(F.col("first.key").alias("first_key"), "first.copies"))
-    kept = docs.join(first, _row_key(docs) == first.first_key, "left_semi")
-    return kept if first.where("copies > 1").isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+    members = scratch.save(ids.join(groups, "key"))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
+    first = members.groupBy("group").agg(F.min(order).alias("first"), F.count("*").alias("size")).where("size > 1")
+    # Most documents stay, so the table is joined with the few that go.
+    gone = scratch.save(members.join(first, "group").where("key != first.key").select(F.col("key").alias("other_key")))
+    kept = docs.join(gone, _row_key(docs) == gone.other_key, "left_anti")
+    repeated = members.where("copies > 1").select(F.col("key").alias("other_key")).distinct()
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, _row_key(kept) == repeated.other_key, "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, _row_key(kept) == repeated.other_key, "left_anti").unionByName(once)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
