@@ -99,7 +99,7 @@ def short_stamp(c: str | Column) -> Column:
 
 def normalise_text(c: str | Column) -> Column:
     """Lower-case, trim and collapse runs of blanks to one space."""
-    return F.regexp_replace(F.trim(F.lower(col_(c))), r"\s+", " ")
+    return F.trim(F.regexp_replace(F.lower(col_(c)), r"\s+", " "))
 
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:

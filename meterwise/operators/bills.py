@@ -329,7 +329,8 @@ def post_payments(bill: DataFrame, bill_event: DataFrame) -> tuple[DataFrame, Da
     that combines map-side. It applies when the bill exists and is not
     exactly 'Paid'; otherwise it is rejected as 'unknown_bill' or
     'already_paid'. Every later event of the bill is a 'repeat'. Posting the
-    same feed again changes nothing more.
+    same feed again changes nothing more and gives the same rejects, as the
+    payment that stands on a bill is not rejected.
     """
     ev = distinct_events(bill_event, ["pay"])
     first = ev.groupBy("bill_id").agg(
@@ -340,10 +341,15 @@ def post_payments(bill: DataFrame, bill_event: DataFrame) -> tuple[DataFrame, Da
         F.col("_w.event_at").alias("_paid_on"),
         F.col("_w.payment_method").alias("_method"),
     )
-    status = bill.select("bill_id", F.col("payment_status").alias("_status"))
+    status = bill.select(
+        "bill_id",
+        F.col("payment_status").alias("_status"),
+        F.struct("paid_on", F.col("payment_method").alias("method")).alias("_stands"),
+    )
+    posted = F.col("_stands").eqNullSafe(F.struct(F.col("_paid_on").alias("paid_on"), F.col("_method").alias("method")))
     judged = first.join(status, "bill_id", "left").withColumn(
         "_first_reason",
-        F.when(F.col("_status").isNull(), "unknown_bill").when(F.col("_status") == PAID, "already_paid"),
+        F.when(F.col("_status").isNull(), "unknown_bill").when((F.col("_status") == PAID) & ~posted, "already_paid"),
     )
     applied = judged.where(F.col("_first_reason").isNull()).select("bill_id", "_paid_on", "_method")
     hit = F.col("_paid_on").isNotNull()
@@ -551,21 +557,25 @@ def area_collection_gap(bill: DataFrame, connection: DataFrame, area: DataFrame)
     )
 
 
-def apply_bill_events(bill: DataFrame, bill_event: DataFrame, as_of: dt.date | str) -> tuple[DataFrame, DataFrame]:
+def apply_bill_events(
+    bill: DataFrame, bill_event: DataFrame, as_of: dt.date | str, opening: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Apply payments and desk settings in their order, then the overdue rule; return (ledger, rejected events).
 
     Each event counts once. A payment or 'admin_paid' makes its bill Paid,
     'admin_unpaid' makes it Unpaid. A payment of a bill that is Paid at that
     moment is rejected as 'already_paid', an event without a bill as
     'unknown_bill'. The last event that took effect gives ``paid_on`` and
-    ``payment_method``. Applying the same events again changes nothing.
+    ``payment_method``. Applying the same events again changes nothing; with
+    ``opening``, the ledger before they were first applied, it also gives the same
+    rejects.
     """
     after = F.when(F.col("event_type").isin("pay", "admin_paid"), PAID).when(F.col("event_type") == "admin_unpaid", UNPAID)
     events = distinct_events(bill_event, ["pay", "admin_paid", "admin_unpaid"]).withColumn("_after", after)
     before = F.lag("_after").over(Window.partitionBy("bill_id").orderBy("event_at", "event_id"))
     # The order of events is settled before the ledger joins, so only bills with events are sorted.
     judged = events.withColumn("_before", before).join(
-        bill.select("bill_id", F.col("payment_status").alias("_stored")), "bill_id", "left"
+        (bill if opening is None else opening).select("bill_id", F.col("payment_status").alias("_stored")), "bill_id", "left"
     )
     paid_before = F.coalesce("_before", "_stored") == PAID
     reason = F.when(F.col("_stored").isNull(), "unknown_bill").when((F.col("event_type") == "pay") & paid_before, "already_paid")

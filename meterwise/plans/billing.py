@@ -15,9 +15,10 @@ from meterwise.operators.changes import insert_if_absent
 from meterwise.operators.ranking import row_position
 from meterwise.plans.consumption import CANONICAL_READINGS_SQL
 from meterwise.plans.readings import ACCEPTED_SCHEMA, READING_INTAKE_SQL
+from meterwise.schema import SCHEMAS
 from meterwise.sources.scratch import Scratch
 from meterwise.sources.snapshots import newest, write_snapshot
-from meterwise.sources.tables import Tables
+from meterwise.sources.tables import Tables, load
 
 BILLING_AS_OF = dt.date(2026, 1, 20)
 
@@ -313,33 +314,40 @@ WHERE e.bill_id IS NULL OR b.amount <> e.expected_amount OR b.slab_id <> e.expec
 CLOSE_AS_OF = dt.date(2026, 3, 1)
 
 
-def _closed(t: Tables, billed_as_of, as_of) -> tuple[DataFrame, DataFrame]:
+def _closed(t: Tables, opening: DataFrame, billed_as_of, as_of) -> tuple[DataFrame, DataFrame]:
     """The ledger after new bills, events and the overdue rule, and the rejected events."""
     result = G.billing_run(_accepted(t, billed_as_of), t.service_connection, t.tariff_slab, t.bill, billed_as_of)
+    # Numbering reads the new bills several times; a written table keeps it from judging the readings each time.
+    new = Scratch(t.spark, "month-close").save(result.where("reason is null"))
     # An event may name a bill that does not exist; no new bill may take its id.
     taken = t.bill.select("bill_id").unionByName(t.bill_event.select("bill_id"))
-    ledger = t.bill.unionByName(numbered_bills(result.where("reason is null"), taken))
-    return B.apply_bill_events(ledger, t.bill_event, as_of)
+    return B.apply_bill_events(t.bill.unionByName(numbered_bills(new, taken)), t.bill_event, as_of, opening)
 
 
 def month_close(spark: SparkSession, tables_dir: str, billed_as_of=BILLING_AS_OF, as_of=CLOSE_AS_OF) -> DataFrame:
     """Every consumer's account after the month's new bills, payments, desk settings and the overdue rule."""
     t = Tables(spark, tables_dir)
-    return B.account_statements(t.bill, _closed(t, billed_as_of, as_of)[0])
+    return B.account_statements(t.bill, _closed(t, t.bill, billed_as_of, as_of)[0])
 
 
 def run_month_close(
     spark: SparkSession, tables_dir: str, out_dir: str, billed_as_of=BILLING_AS_OF, as_of=CLOSE_AS_OF, run_id: str | None = None
 ) -> str:
-    """Publish the closed ledger, every consumer's statement and the rejected events together."""
-    t = Tables(spark, tables_dir, out_dir)
-    ledger, rejects = _closed(t, billed_as_of, as_of)
+    """Publish the closed ledger, every consumer's statement and the rejected events together.
+
+    Statements and rejects start from the ledger that the run's first attempt found, so
+    closing the month again publishes the same ones.
+    """
+    t, run_id = Tables(spark, tables_dir, out_dir), run_id or f"close-{as_of}"
+    opening = newest(spark, out_dir, "bill", SCHEMAS["bill"], before_run=run_id)
+    opening = load(spark, tables_dir, "bill") if opening is None else opening
+    ledger, rejects = _closed(t, opening, billed_as_of, as_of)
     ledger = Scratch(spark, "month-close").save(ledger)
     return write_snapshot(
         spark,
-        {"bill": ledger, "account_statement": B.account_statements(t.bill, ledger), "event_rejects": rejects},
+        {"bill": ledger, "account_statement": B.account_statements(opening, ledger), "event_rejects": rejects},
         out_dir,
-        run_id or f"close-{as_of}",
+        run_id,
         protect=(tables_dir,),
     )
 

@@ -80,13 +80,18 @@ def write_snapshot(
     return attempt
 
 
-def latest_commit(spark: SparkSession, out_dir: str, table: str | None = None) -> tuple[str, str] | None:
-    """(run_id, attempt) of the newest commit, optionally one that wrote ``table``."""
+def latest_commit(
+    spark: SparkSession, out_dir: str, table: str | None = None, before_run: str | None = None
+) -> tuple[str, str] | None:
+    """(run_id, attempt) of the newest commit, optionally one that wrote ``table`` or came before any of ``before_run``."""
     path = f"{out_dir.rstrip('/')}/{COMMITS}"
     where = spark._jvm.org.apache.hadoop.fs.Path(path)
     if not where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where):
         return None
     commits = spark.read.schema(COMMIT_SCHEMA).json(path)
+    if before_run is not None:
+        first = commits.where(F.col("run_id") == before_run).agg(F.min("committed_at")).first()[0]
+        commits = commits.where(F.col("committed_at") < first) if first else commits
     if table is not None:
         commits = commits.where(F.array_contains(F.split("tables", ","), table))
     row = commits.orderBy(F.col("committed_at").desc(), F.col("attempt").desc()).limit(1).collect()
@@ -104,7 +109,12 @@ def read_snapshot(spark: SparkSession, out_dir: str, table: str, fmt: str = "par
     return reader.load(table_version_path(out_dir, table, *found))
 
 
-def newest(spark: SparkSession, out_dir: str, table: str, schema: StructType | str) -> DataFrame | None:
-    """The newest committed version of ``table`` with its declared schema, or None if no run has written it."""
-    found = latest_commit(spark, out_dir, table)
+def newest(
+    spark: SparkSession, out_dir: str, table: str, schema: StructType | str, before_run: str | None = None
+) -> DataFrame | None:
+    """The newest committed version of ``table`` with its declared schema, or None if no run has written it.
+
+    With ``before_run``, the version that the run of this id found when it was first made.
+    """
+    found = latest_commit(spark, out_dir, table, before_run)
     return spark.read.schema(schema).parquet(table_version_path(out_dir, table, *found)) if found else None

@@ -2,6 +2,7 @@
 
 from meterwise.operators import bills as B
 from meterwise.plans import billing, bills, consumption, readings
+from meterwise.sources.snapshots import read_snapshot
 from meterwise.sources.tables import Tables
 
 
@@ -59,12 +60,22 @@ def test_feeding_readings_in_pieces_equals_one_run(spark, data_root):
     assert sorted(decided) == sorted((r.reading_id, r.accepted, r.reason, r.units) for r in whole.collect())
 
 
-def test_closing_a_month_twice_changes_nothing(spark, data_root, tmp_path):
+def test_closing_a_month_twice_publishes_the_same(spark, data_root, tmp_path):
     tables, out = f"{data_root}/sf0.001", str(tmp_path)
     states = []
     for _ in range(2):
         billing.run_month_close(spark, tables, out)
-        ledger = Tables(spark, tables, out).bill
-        states.append(sorted((r.bill_id, r.payment_status, str(r.paid_on), str(r.payment_method)) for r in ledger.collect()))
+        states.append([sorted(map(repr, read_snapshot(spark, out, name).collect())) for name in ("bill", "account_statement", "event_rejects")])
     assert states[0] == states[1]
-    assert len({s[0] for s in states[0]}) == len(states[0]) > Tables(spark, tables).bill.count()
+    ids = {r.bill_id for r in read_snapshot(spark, out, "bill").collect()}
+    assert len(ids) == len(states[0][0]) > Tables(spark, tables).bill.count()
+    assert sorted(map(repr, billing.month_close(spark, tables).collect())) == states[0][1]
+
+
+def test_posting_payments_again_gives_the_same_rejects(spark, data_root, tmp_path):
+    tables, out = f"{data_root}/sf0.001", str(tmp_path)
+    rejects = []
+    for _ in range(2):
+        bills.run_payment_posting(spark, tables, out)
+        rejects.append(sorted(map(repr, read_snapshot(spark, out, "payment_rejects").collect())))
+    assert rejects[0] == rejects[1]
