@@ -9,6 +9,8 @@ Sinks and checkpoints go to a fresh folder under ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from meterwise.plans.readings import CONTINUITY_ACCEPT_SQL
 from meterwise.plans.tickets import TICKET_STATUS_REBUILD_SQL
 from meterwise.session import scratch_dir
 from meterwise.sources.tables import Tables, table_path
+from meterwise.streaming import overdue as O
 from meterwise.streaming import streams as S
 
 
@@ -118,3 +121,51 @@ FROM r JOIN service_connection c ON c.connection_id = r.connection_id
 WHERE regexp_full_match(r.billing_month, '[0-9]{4}-(0[1-9]|1[0-2])')
 GROUP BY c.area_id, r.billing_month
 """
+
+
+LEDGER_TIME = dt.datetime(2026, 1, 12)
+OVERDUE_UNTIL = dt.datetime(2026, 3, 1)
+#: How late a bill event may arrive.
+EVENT_DELAY = dt.timedelta(days=2)
+
+
+def stream_overdue(spark: SparkSession, tables_dir: str, start=LEDGER_TIME, until=OVERDUE_UNTIL) -> DataFrame:
+    """Each time that a bill turned overdue as its due date passed unpaid, and when it was settled."""
+    run = scratch_dir(spark, "stream-overdue")
+    # The tables end with their last event; one more tick lets time go on to the end of the span.
+    end = until + EVENT_DELAY - dt.timedelta(milliseconds=1)
+    spark.sql(f"select timestamp_ntz '{end}' as at").write.parquet(f"{run}/ticks")
+    ticks = spark.readStream.schema("at timestamp_ntz").parquet(f"{run}/ticks")
+    bills, events = (S.stream_table(spark, _table_glob(tables_dir, name), name) for name in ("bill", "bill_event"))
+    turned = O.overdue_stream(bills, events, ticks, start, until, f"{EVENT_DELAY.days} days")
+    O.start_overdue(turned, run, f"{run}/checkpoint").awaitTermination()
+    return O.overdue_bills(spark, run)
+
+
+# Every event gives the bill a status; a bill turns overdue at the start, at the midnight
+# after its due date or with an event, whenever it is then unpaid. An overdue bill stays
+# so until it is paid, so of the turns between two payments only the first counts.
+STREAM_OVERDUE_SQL = """
+WITH b AS (SELECT bill_id, payment_status, greatest(CAST(due_date + 1 AS TIMESTAMP), TIMESTAMP '2026-01-12') AS due FROM bill),
+ev AS (
+  SELECT DISTINCT bill_id, event_id, event_at AS at_, event_type <> 'admin_unpaid' AS pays FROM bill_event
+  WHERE event_type IN ('pay', 'admin_paid', 'admin_unpaid') AND event_at >= '2026-01-12' AND event_at < '2026-03-01'
+),
+s AS (
+  SELECT bill_id, at_, event_id, CASE WHEN pays THEN 'Paid' ELSE 'Unpaid' END AS status, due FROM ev JOIN b USING (bill_id)
+  UNION ALL SELECT bill_id, TIMESTAMP '2026-01-12', -1, payment_status, due FROM b
+),
+n AS (
+  SELECT *, lead(at_) OVER w AS next_, count(*) FILTER (status = 'Paid') OVER w AS round_,
+    max(CASE WHEN event_id = -1 AND status = 'Overdue' THEN 1 ELSE 0 END) OVER (PARTITION BY bill_id) AS stored_overdue
+  FROM s WINDOW w AS (PARTITION BY bill_id ORDER BY at_, event_id)
+),
+t AS (
+  SELECT bill_id, round_, min(greatest(at_, due)) AS overdue_at FROM n
+  WHERE status = 'Unpaid' AND greatest(at_, due) < '2026-03-01' AND (next_ IS NULL OR due <= next_)
+    AND NOT (round_ = 0 AND stored_overdue = 1)
+  GROUP BY bill_id, round_
+)
+SELECT t.bill_id, t.overdue_at, min(n.at_) AS settled_at
+FROM t LEFT JOIN n ON n.bill_id = t.bill_id AND n.status = 'Paid' AND n.round_ = t.round_ + 1 GROUP BY t.bill_id, t.overdue_at
+"""
