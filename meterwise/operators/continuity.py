@@ -165,7 +165,7 @@ def future_month(month: Column, last_open_month: str) -> Column:
     return month > F.lit(last_open_month)
 
 
-def _screen(rows: DataFrame, connection: DataFrame, last_open_month: str) -> DataFrame:
+def screen_readings(rows: DataFrame, connection: DataFrame, last_open_month: str) -> DataFrame:
     """Stateless admission reasons, first failing wins."""
     conn = connection.select("connection_id", F.col("status").alias("_status"), F.lit(True).alias("_known"))
     m = F.col("billing_month")
@@ -198,7 +198,7 @@ def reading_admission(
     map-side rather than sorted in one task.
     """
     rows = distinct_readings(meter_reading)
-    screened = _screen(rows, connection, open_month(as_of))
+    screened = screen_readings(rows, connection, open_month(as_of))
     passing = F.col("pre_reason").isNull() & ~is_baseline("billing_month")
     first_ok = (
         screened.where(passing)
@@ -233,7 +233,7 @@ def reading_intake(
     negative, duplicate_month.
     """
     rows = meter_reading.where(~is_baseline("billing_month"))
-    screened = _screen(rows, connection, open_month(as_of))
+    screened = screen_readings(rows, connection, open_month(as_of))
     decided = continuity_fold(screened, check_negative=True, check_duplicate_month=True)
     return decided.select(
         "reading_id",
@@ -252,7 +252,7 @@ def reading_intake(
 
 def admit_new_readings(feed: DataFrame, state: DataFrame, connection: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Judge newly arrived readings by the intake rules, going on from what each connection's accepted ones left."""
-    screened = _screen(feed.where(~is_baseline("billing_month")), connection, open_month(as_of))
+    screened = screen_readings(feed.where(~is_baseline("billing_month")), connection, open_month(as_of))
     return continuity_fold(screened, check_negative=True, check_duplicate_month=True, state=state).withColumn(
         "units", F.when(F.col("accepted"), F.col("current_reading") - F.col("previous_reading")).cast(UNITS)
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterwise.operators import deletion as D
 from meterwise.operators import integrity as I
 from meterwise.plans.directory import STREET_LIGHTING_ACCOUNT
 from meterwise.schema import SCHEMAS
@@ -218,6 +219,53 @@ def run_cascade_delete(spark: SparkSession, tables_dir: str, out_dir: str, run_i
     return write_snapshot(spark, {**new, "cascade_log": log}, out_dir, run_id, protect=(tables_dir,))
 
 
+def deletion_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What deleting each grid, area, consumer, connection, ticket or tariff slab would remove, clear or be refused for."""
+    t = Tables(spark, tables_dir)
+    return D.deletion_impact({name: t[name] for name in D.TABLES})
+
+
+DELETION_IMPACT_SQL = """
+WITH root AS (
+  SELECT 'power_grid' AS table_name, grid_id AS row_id FROM power_grid UNION ALL SELECT 'distribution_area', area_id FROM distribution_area
+  UNION ALL SELECT 'consumer', consumer_id FROM consumer UNION ALL SELECT 'service_connection', connection_id FROM service_connection
+  UNION ALL SELECT 'support_ticket', ticket_id FROM support_ticket UNION ALL SELECT 'tariff_slab', slab_id FROM tariff_slab
+),
+area AS (SELECT 'distribution_area' AS t, area_id AS r, area_id FROM distribution_area
+  UNION ALL SELECT 'power_grid', grid_id, area_id FROM distribution_area),
+conn AS (SELECT 'service_connection' AS t, connection_id AS r, connection_id FROM service_connection
+  UNION ALL SELECT 'consumer', consumer_id, connection_id FROM service_connection
+  UNION ALL SELECT a.t, a.r, c.connection_id FROM area a JOIN service_connection c ON c.area_id = a.area_id),
+ticket AS (SELECT 'support_ticket' AS t, ticket_id AS r, ticket_id FROM support_ticket
+  UNION ALL SELECT 'consumer', consumer_id, ticket_id FROM support_ticket),
+gone AS (
+  SELECT t, r, 1 AS n FROM area WHERE t <> 'distribution_area' UNION ALL SELECT t, r, 1 FROM conn WHERE t <> 'service_connection'
+  UNION ALL SELECT t, r, 1 FROM ticket WHERE t <> 'support_ticket'
+  UNION ALL SELECT a.t, a.r, 1 FROM area a JOIN area_monthly_supply s ON s.area_id = a.area_id
+  UNION ALL SELECT c.t, c.r, 1 FROM conn c JOIN (SELECT DISTINCT reading_id, connection_id FROM meter_reading) m ON m.connection_id = c.connection_id
+  UNION ALL SELECT k.t, k.r, 1 FROM ticket k JOIN ticket_reply p ON p.ticket_id = k.ticket_id
+  UNION ALL SELECT k.t, k.r, 1 FROM ticket k JOIN ticket_status_change p ON p.ticket_id = k.ticket_id
+),
+lost AS (
+  SELECT c.t, c.r, b.bill_id FROM conn c JOIN bill b ON b.connection_id = c.connection_id
+  UNION SELECT 'consumer', consumer_id, bill_id FROM bill
+),
+g AS (SELECT t, r, SUM(n) AS n FROM gone GROUP BY t, r),
+l AS (SELECT t, r, COUNT(*) AS n, SUM(CASE WHEN payment_status <> 'Paid' THEN amount ELSE 0 END) AS owed FROM lost JOIN bill USING (bill_id) GROUP BY t, r)
+SELECT table_name, row_id, table_name = 'tariff_slab' AND row_id IN (SELECT slab_id FROM bill) AS refused,
+  CAST(COALESCE(g.n, 0) AS BIGINT) AS deleted_rows, CAST(COALESCE(l.n, 0) AS BIGINT) AS cleared_bills,
+  CAST(COALESCE(l.owed, 0) AS DECIMAL(18,2)) AS unpaid_amount
+FROM root LEFT JOIN g ON g.t = table_name AND g.r = row_id LEFT JOIN l ON l.t = table_name AND l.r = row_id
+"""
+
+
+def run_row_deletion(spark: SparkSession, tables_dir: str, out_dir: str, chosen: DataFrame, run_id: str = "deletion") -> str:
+    """Delete ``chosen`` rows (``table_name, row_id``) of any tables with what depends on them; publish the tables and the log together."""
+    t = Tables(spark, tables_dir, out_dir)
+    changed, log = D.delete_rows({name: t[name] for name in D.TABLES}, chosen)
+    return write_snapshot(spark, {**changed, "deletion_log": log}, out_dir, run_id, protect=(tables_dir,))
+
+
 def deactivate_connections(
     spark: SparkSession, tables_dir: str, consumer_id: int = STREET_LIGHTING_ACCOUNT
 ) -> DataFrame:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.functions.readings import canonical_readings
 from meterwise.functions.rules import wall_clock_literal
 from meterwise.operators import continuity as K
+from meterwise.operators.uploads import admit_uploads
 from meterwise.plans.consumption import CANONICAL_READINGS_SQL
 from meterwise.sources.snapshots import newest, write_snapshot
 from meterwise.sources.tables import Tables
@@ -221,6 +222,59 @@ FROM walk w JOIN n ON n.connection_id = w.connection_id AND n.k = w.k WHERE n.is
 """
 
 
+REJECTED_UPLOAD_SCHEMA = (
+    "file string, reading_id bigint, connection_id bigint, billing_month string, "
+    "previous_reading decimal(14,3), current_reading decimal(14,3), reason string"
+)
+
+
+def _uploads(t: Tables, is_new: Column) -> DataFrame:
+    """New readings in files as field offices upload them: one for each day and area."""
+    areas = t.service_connection.select("connection_id", "area_id")
+    area = F.coalesce(F.lpad(F.col("area_id").cast("string"), 12, "0"), F.lit("unknown"))
+    file = F.concat_ws("/", F.date_format("captured_at", "yyyy-MM-dd"), area)
+    return t.meter_reading.where(is_new).join(areas, "connection_id", "left").withColumn("file", file).drop("area_id")
+
+
+def bulk_reading_upload(spark: SparkSession, tables_dir: str, as_of=INTAKE_AS_OF, feed_start=FEED_START) -> DataFrame:
+    """Files of readings uploaded since ``feed_start``, each admitted or rejected as a whole."""
+    t = Tables(spark, tables_dir)
+    is_new = F.col("captured_at") >= wall_clock_literal(feed_start)
+    stored = K.reading_intake(t.meter_reading.where(~is_new), t.service_connection, as_of).where("accepted")
+    return admit_uploads(_uploads(t, is_new), K.accepted_state(stored), t.service_connection, as_of)
+
+
+def run_bulk_reading_upload(
+    spark: SparkSession, tables_dir: str, out_dir: str, as_of=INTAKE_AS_OF, run_id: str | None = None
+) -> str:
+    """Admit files with readings that no earlier run has judged; publish all accepted readings and rejected files together.
+
+    A rejected file comes back as a new upload, with new reading ids.
+    """
+    t = Tables(spark, tables_dir, out_dir)
+    accepted = newest(spark, out_dir, "accepted_reading", ACCEPTED_SCHEMA)
+    rejected = newest(spark, out_dir, "rejected_upload", REJECTED_UPLOAD_SCHEMA)
+    if accepted is None or rejected is None:
+        accepted = spark.createDataFrame([], ACCEPTED_SCHEMA)
+        rejected = spark.createDataFrame([], REJECTED_UPLOAD_SCHEMA)
+    known = accepted.select("reading_id").unionByName(rejected.select("reading_id"))
+    feed = _uploads(t, F.lit(True)).join(known, "reading_id", "left_anti")
+    judged = admit_uploads(feed, K.accepted_state(accepted), t.service_connection, as_of)
+    added = judged.where("accepted").join(feed.select("reading_id", "captured_at").distinct(), "reading_id")
+    added = added.withColumn("units", (F.col("current_reading") - F.col("previous_reading")).cast("decimal(14,3)"))
+    return write_snapshot(
+        spark,
+        {
+            "accepted_reading": accepted.unionByName(added.select(*accepted.columns)),
+            "rejected_upload": rejected.unionByName(judged.where("not accepted").drop("accepted")),
+        },
+        out_dir,
+        run_id or f"uploads-{as_of}",
+        partition_by={"accepted_reading": ["billing_month"]},
+        protect=(tables_dir,),
+    )
+
+
 def connection_onboarding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Baseline zero readings for connections that have none."""
     t = Tables(spark, tables_dir)
