@@ -291,6 +291,18 @@ def tariff_revision_impact(
     )
 
 
+def slabs_in_force(slab: DataFrame) -> tuple[DataFrame, Column]:
+    """All slabs of the category that each slab names (``_named, _all``), and those of them in force on ``generated_on``."""
+    category = F.lower("consumer_category").alias("_category")
+    slabs = F.struct("unit_from", "slab_id", "unit_to", "rate_per_unit", "fixed_charge", "effective_from", "effective_to")
+    versions = slab.groupBy(category).agg(F.array_sort(F.collect_list(slabs)).alias("_all"))
+    named = slab.select(F.col("slab_id").alias("_named"), category).join(versions, "_category")
+    on = F.col("generated_on")
+    in_force = F.filter("_all", lambda s: (s.effective_from <= on) & (s.effective_to.isNull() | (on <= s.effective_to)))
+    plain = F.transform(in_force, lambda s: F.struct(s.unit_from, s.slab_id, s.unit_to, s.rate_per_unit, s.fixed_charge))
+    return named, plain.cast(slabs_type())
+
+
 def bill_amount_audit(bill: DataFrame, slab: DataFrame) -> DataFrame:
     """Bills that the stepped tariff in force at their generation would charge otherwise.
 
@@ -299,15 +311,10 @@ def bill_amount_audit(bill: DataFrame, slab: DataFrame) -> DataFrame:
     shuffled. Bills without a known slab, or that reach none, have no expected
     values and are listed too.
     """
-    category = F.lower("consumer_category").alias("_category")
-    slabs = F.struct("unit_from", "slab_id", "unit_to", "rate_per_unit", "fixed_charge", "effective_from", "effective_to")
-    versions = slab.groupBy(category).agg(F.array_sort(F.collect_list(slabs)).alias("_all"))
-    named = slab.select(F.col("slab_id").alias("_named"), category).join(versions, "_category")
-    on = F.col("generated_on")
-    in_force = F.filter("_all", lambda s: (s.effective_from <= on) & (s.effective_to.isNull() | (on <= s.effective_to)))
-    plain = F.transform(in_force, lambda s: F.struct(s.unit_from, s.slab_id, s.unit_to, s.rate_per_unit, s.fixed_charge))
-    charge = telescopic_charge(F.col("units_consumed"), plain.cast(slabs_type()))
-    charged = bill.join(named, F.col("slab_id") == F.col("_named"), "left").withColumn("_f", charge)
+    named, in_force = slabs_in_force(slab)
+    charge = telescopic_charge(F.col("units_consumed"), in_force)
+    # Exploding an array of one computes the charge once, not for each of its later uses.
+    charged = bill.join(named, F.col("slab_id") == F.col("_named"), "left").select("*", F.explode(F.array(charge)).alias("_f"))
     expected = F.round(F.col("_f.charge") + F.col("_f.max_fixed"), 2).cast(MONEY_OUT)
     audited = charged.select(
         "bill_id",
@@ -320,3 +327,49 @@ def bill_amount_audit(bill: DataFrame, slab: DataFrame) -> DataFrame:
     return audited.where(~F.coalesce(same, F.lit(False))).withColumn(
         "difference", (F.col("amount") - F.col("expected_amount")).cast(MONEY_OUT)
     )
+
+
+def invoice_lines(bill: DataFrame, slab: DataFrame) -> DataFrame:
+    """Itemise every bill under the stepped tariff in force when it was generated.
+
+    One 'energy' line for each step that takes units, a 'fixed' line with the largest
+    fixed charge of the steps reached, and an 'adjustment' for what the billed amount
+    differs from these, so lines always add up to it. A bill that reaches no step has
+    only an adjustment. Bills are not shuffled: the steps come as one small array for
+    each category, and each bill's lines are unfolded beside it.
+    """
+    named, in_force = slabs_in_force(slab)
+    step_type = "struct<slab_id:bigint,units:decimal(14,3),rate_per_unit:decimal(10,4),fixed_charge:decimal(12,2)>"
+    start = F.struct(F.col("units_consumed").cast(_REMAIN).alias("left"), F.array().cast(f"array<{step_type}>").alias("steps"))
+
+    def take(acc: Column, s: Column) -> Column:
+        units = F.least(acc["left"], (s["unit_to"] - s["unit_from"]).cast(_REMAIN))
+        step = F.struct(s["slab_id"], units.alias("units"), s["rate_per_unit"], s["fixed_charge"]).cast(step_type)
+        reached = acc["left"] > 0
+        return F.struct(
+            F.when(reached, acc["left"] - units).otherwise(acc["left"]).cast(_REMAIN).alias("left"),
+            F.when(reached, F.concat(acc["steps"], F.array(step))).otherwise(acc["steps"]).alias("steps"),
+        )
+
+    none = F.array().cast(slabs_type())
+    steps = F.aggregate(F.coalesce(in_force, none), start, take)["steps"]
+    rows = bill.join(named, F.col("slab_id") == F.col("_named"), "left")
+    # Exploding an array of one computes the steps once, not for each of their later uses.
+    rows = rows.select("bill_id", F.col("amount").cast(MONEY_OUT).alias("billed"), F.explode(F.array(steps)).alias("steps"))
+
+    line_type = "struct<line:string,slab_id:bigint,units:decimal(14,3),rate_per_unit:decimal(10,4),amount:decimal(18,2)>"
+
+    def line(kind: str, amount: Column, step: Column | None = None) -> Column:
+        values = [F.lit(None) if step is None else step[c] for c in ("slab_id", "units", "rate_per_unit")]
+        return F.struct(F.lit(kind), *values, amount).cast(line_type)
+
+    taken = F.filter("steps", lambda s: s["units"] > 0)
+    energy = F.transform(taken, lambda s: line("energy", F.round(s["units"] * s["rate_per_unit"], 2), s))
+    largest = F.array_max(F.transform("steps", lambda s: s["fixed_charge"]))
+    fixed = F.when(F.size("steps") > 0, F.array(line("fixed", largest))).otherwise(F.array().cast(f"array<{line_type}>"))
+    lines = F.concat(energy, fixed)
+    rows = rows.select("bill_id", "billed", F.explode(F.array(lines)).alias("lines"))
+    rest = F.col("billed") - F.aggregate("lines", F.lit(0).cast(MONEY_OUT), lambda total, x: (total + x["amount"]).cast(MONEY_OUT))
+    whole = F.concat("lines", F.filter(F.array(line("adjustment", rest)), lambda x: x["amount"] != 0))
+    listed = rows.select("bill_id", F.posexplode(whole).alias("at", "item"))
+    return listed.select("bill_id", (F.col("at") + 1).cast("bigint").alias("line_no"), "item.*")

@@ -614,3 +614,33 @@ def account_statements(opening: DataFrame, closing: DataFrame) -> DataFrame:
         total(~is_paid, "closing_due"),
         total(F.col("payment_status") == OVERDUE, "overdue_due"),
     )
+
+
+def account_history(bill: DataFrame) -> DataFrame:
+    """Every consumer's charges and payments in order of time, with the running balance.
+
+    A bill is charged at the start of the day that it was generated, and a Paid bill
+    also gives a payment. One account can hold a tenth of the ledger, so entries are
+    numbered and summed month by month, and each month goes on from the sums of the
+    months before it.
+    """
+    charged = F.col("generated_on").cast("timestamp_ntz")
+    owed = F.col("amount").cast("decimal(18,2)")
+    charge = F.struct(F.lit("charge").alias("entry"), charged.alias("entry_at"), owed.alias("amount"))
+    payment = F.struct(F.lit("payment").alias("entry"), F.coalesce("paid_on", charged).alias("entry_at"), (-owed).cast("decimal(18,2)").alias("amount"))
+    entries = F.when(F.col("payment_status") == PAID, F.array(charge, payment)).otherwise(F.array(charge))
+    rows = bill.where("consumer_id is not null").select("consumer_id", "bill_id", F.inline(entries)).withColumn("month", F.trunc("entry_at", "month"))
+    months = rows.groupBy("consumer_id", "month").agg(F.count("*").alias("entries"), F.sum("amount").alias("total"))
+    earlier = Window.partitionBy("consumer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    opening = months.select("consumer_id", "month", F.sum("entries").over(earlier).alias("entries"), F.sum("total").over(earlier).alias("total"))
+    within = Window.partitionBy("consumer_id", "month").orderBy("entry_at", "entry", "bill_id").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = rows.withColumns({"number": F.count("*").over(within), "sum": F.sum("amount").over(within)}).join(opening, ["consumer_id", "month"])
+    return numbered.select(
+        "consumer_id",
+        (F.col("number") + F.coalesce("entries", F.lit(0))).alias("entry_no"),
+        "bill_id",
+        "entry",
+        "entry_at",
+        "amount",
+        (F.col("sum") + F.coalesce("total", F.lit(0))).cast("decimal(18,2)").alias("balance"),
+    )

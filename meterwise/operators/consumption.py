@@ -407,3 +407,41 @@ def connection_load_audit(connection: DataFrame, meter_reading: DataFrame, last_
     return declared.join(peak, "connection_id", "left").select(
         "connection_id", "declared_kw", "peak_units", "peak_month", ratio.alias("load_ratio"), (ratio > 1).alias("under_declared")
     )
+
+
+#: Units by which a reading may miss the end of the one before, and the share of usual consumption that counts as a drop.
+BREAK_UNITS, DROP_SHARE, USUAL_READINGS = 300, 0.1, 6
+
+
+def tamper_watchlist(connection: DataFrame, meter_reading: DataFrame, last_month: str = "2026-01") -> DataFrame:
+    """Connections whose readings show signs of tampering, with the readings that show each sign.
+
+    The newest entry of a month stands, as corrections replace earlier ones. Signs are
+    a meter running backwards, a reading that does not go on near the end of the one
+    before, and monthly units far below the mean of the six readings before.
+    """
+    rows = meter_reading.where(is_month("billing_month") & (F.col("billing_month") <= last_month))
+    values = F.struct(F.col("previous_reading").alias("start"), F.col("current_reading").alias("stop"))
+    newest = rows.groupBy("connection_id", "billing_month").agg(F.max_by(values, "reading_id").alias("own")).select("connection_id", "billing_month", "own.*")
+    month = F.substring("billing_month", 1, 4).cast("int") * 12 + F.substring("billing_month", 6, 2).cast("int")
+    order = Window.partitionBy("connection_id").orderBy("month")
+    before = order.rowsBetween(-USUAL_READINGS, -1)
+    used = (F.col("stop") - F.col("start")).cast("double") / F.coalesce(F.col("month") - F.lag("month").over(order), F.lit(1))
+    signs = newest.withColumn("month", month).withColumns({"monthly": used, "ended": F.lag("stop").over(order)})
+    usual = F.when(F.count("monthly").over(before) == USUAL_READINGS, F.avg("monthly").over(before))
+    signs = signs.withColumns(
+        {
+            "backward": F.col("stop") < F.col("start"),
+            "broken": F.coalesce(F.abs(F.col("start") - F.col("ended")) > BREAK_UNITS, F.lit(False)),
+            "drop": F.coalesce((F.col("monthly") >= 0) & (F.col("monthly") < usual * DROP_SHARE), F.lit(False)),
+        }
+    )
+    listed = signs.where("backward or broken or drop").groupBy("connection_id").agg(
+        F.count_if("backward").alias("backward"),
+        F.count_if("broken").alias("broken"),
+        F.count_if("drop").alias("drops"),
+        F.max("billing_month").alias("last_month"),
+    )
+    return listed.join(connection.select("connection_id", "area_id"), "connection_id").select(
+        "connection_id", "area_id", "backward", "broken", "drops", "last_month"
+    )

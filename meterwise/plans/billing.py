@@ -372,3 +372,35 @@ SELECT consumer_id,
   CAST(COALESCE(SUM(amount) FILTER (last_ = 'Overdue'), 0) AS DECIMAL(18,2)) AS overdue_due
 FROM f WHERE consumer_id IS NOT NULL GROUP BY consumer_id
 """
+
+
+def invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bill itemised by tariff step, fixed charge and adjustment, adding up to the billed amount."""
+    t = Tables(spark, tables_dir)
+    return G.invoice_lines(t.bill, t.tariff_slab)
+
+
+INVOICE_LINES_SQL = """
+WITH b AS (SELECT bill.*, lower(s.consumer_category) AS category FROM bill LEFT JOIN tariff_slab s ON s.slab_id = bill.slab_id),
+s AS (
+  SELECT b.bill_id, b.units_consumed AS units, s.slab_id, s.unit_from, s.rate_per_unit, s.fixed_charge, s.unit_to - s.unit_from AS width,
+    COALESCE(SUM(s.unit_to - s.unit_from) OVER (PARTITION BY b.bill_id ORDER BY s.unit_from, s.slab_id
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before_
+  FROM b JOIN tariff_slab s ON lower(s.consumer_category) = b.category
+    AND s.effective_from <= b.generated_on AND (s.effective_to IS NULL OR b.generated_on <= s.effective_to)
+),
+reached AS (SELECT *, LEAST(width, units - before_) AS taken FROM s WHERE units > before_),
+l AS (
+  SELECT bill_id, 1 AS kind, unit_from, 'energy' AS line, slab_id, taken AS units, rate_per_unit, ROUND(taken * rate_per_unit, 2) AS amount
+  FROM reached WHERE taken > 0
+  UNION ALL SELECT bill_id, 2, NULL, 'fixed', NULL, NULL, NULL, MAX(fixed_charge) FROM reached GROUP BY bill_id
+),
+a AS (
+  SELECT * FROM l UNION ALL
+  SELECT b.bill_id, 3, NULL, 'adjustment', NULL, NULL, NULL, b.amount - COALESCE(t.total, 0) FROM bill b
+  LEFT JOIN (SELECT bill_id, SUM(amount) AS total FROM l GROUP BY bill_id) t ON t.bill_id = b.bill_id WHERE b.amount <> COALESCE(t.total, 0)
+)
+SELECT bill_id, row_number() OVER (PARTITION BY bill_id ORDER BY kind, unit_from, slab_id) AS line_no, line, slab_id,
+  CAST(units AS DECIMAL(14,3)) AS units, rate_per_unit, CAST(amount AS DECIMAL(18,2)) AS amount
+FROM a
+"""

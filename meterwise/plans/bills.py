@@ -477,3 +477,20 @@ SELECT a.area_id, b.billing_month, COUNT(*) AS bills, CAST(SUM(b.amount) AS DECI
 FROM bill b JOIN service_connection c ON c.connection_id = b.connection_id
 JOIN distribution_area a ON a.area_id = c.area_id GROUP BY 1, 2
 """
+
+
+def account_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every consumer's charges and payments in order of time, with the running balance."""
+    return B.account_history(Tables(spark, tables_dir).bill)
+
+
+ACCOUNT_HISTORY_SQL = """
+WITH e AS (
+  SELECT consumer_id, bill_id, 'charge' AS entry, CAST(generated_on AS TIMESTAMP) AS entry_at, amount FROM bill
+  UNION ALL SELECT consumer_id, bill_id, 'payment', COALESCE(paid_on, CAST(generated_on AS TIMESTAMP)), -amount FROM bill WHERE payment_status = 'Paid'
+)
+SELECT consumer_id, row_number() OVER w AS entry_no, bill_id, entry, entry_at, CAST(amount AS DECIMAL(18,2)) AS amount,
+  CAST(sum(amount) OVER w AS DECIMAL(18,2)) AS balance
+FROM e WHERE consumer_id IS NOT NULL
+WINDOW w AS (PARTITION BY consumer_id ORDER BY entry_at, entry, bill_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

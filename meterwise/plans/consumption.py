@@ -7,11 +7,15 @@ runs them on DuckDB and compares.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterwise.functions.readings import canonical_readings
+from meterwise.functions.rules import wall_clock_literal
 from meterwise.operators import consumption as C
-from meterwise.sources.snapshots import write_snapshot
+from meterwise.operators import restatement as L
+from meterwise.sources.snapshots import newest, write_snapshot
 from meterwise.sources.tables import Tables
 
 # The canonical readings R as a SQL common table expression.
@@ -407,3 +411,82 @@ SELECT c.connection_id, declared_kw, p.units AS peak_units, p.billing_month AS p
   p.units / nullif(declared_kw * 744, 0) AS load_ratio, p.units / nullif(declared_kw * 744, 0) > 1 AS under_declared
 FROM c LEFT JOIN p ON p.connection_id = c.connection_id
 """
+
+
+def tamper_watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connections whose corrected readings show signs of tampering, with the signs counted."""
+    t = Tables(spark, tables_dir)
+    return C.tamper_watchlist(t.service_connection, t.meter_reading)
+
+
+TAMPER_WATCHLIST_SQL = """
+WITH k AS (
+  SELECT *, row_number() OVER (PARTITION BY connection_id, billing_month ORDER BY reading_id DESC) AS n,
+    CAST(left(billing_month, 4) AS INT) * 12 + CAST(right(billing_month, 2) AS INT) AS number
+  FROM meter_reading WHERE regexp_full_match(billing_month, '[0-9]{4}-(0[1-9]|1[0-2])') AND billing_month <= '2026-01'
+),
+m AS (
+  SELECT *, lag(current_reading) OVER w AS ended, CAST(current_reading - previous_reading AS DOUBLE) / COALESCE(number - lag(number) OVER w, 1) AS monthly
+  FROM k WHERE n = 1 WINDOW w AS (PARTITION BY connection_id ORDER BY number)
+),
+u AS (
+  SELECT *, CASE WHEN count(*) OVER six = 6 THEN avg(monthly) OVER six END AS usual
+  FROM m WINDOW six AS (PARTITION BY connection_id ORDER BY number ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING)
+),
+s AS (
+  SELECT *, current_reading < previous_reading AS backward, COALESCE(abs(previous_reading - ended) > 300, false) AS broken,
+    COALESCE(monthly >= 0 AND monthly < usual * 0.1, false) AS dropped FROM u
+)
+SELECT s.connection_id, c.area_id, count(*) FILTER (backward) AS backward, count(*) FILTER (broken) AS broken,
+  count(*) FILTER (dropped) AS drops, max(billing_month) AS last_month
+FROM s JOIN service_connection c ON c.connection_id = s.connection_id WHERE backward OR broken OR dropped GROUP BY ALL
+"""
+
+
+PUBLISHED_AT = dt.datetime(2025, 12, 1)
+PUBLISHED_MONTHS = ("2023-01", "2025-10")
+
+
+def loss_restatement(spark: SparkSession, tables_dir: str, published_at=PUBLISHED_AT) -> DataFrame:
+    """Areas and months whose supply or consumption changed since the figures known at ``published_at``."""
+    t = Tables(spark, tables_dir)
+    known = wall_clock_literal(published_at)
+    return L.loss_restatement(t.distribution_area, t.area_monthly_supply, t.service_connection, t.meter_reading, known, PUBLISHED_MONTHS)
+
+
+LOSS_RESTATEMENT_SQL = """
+WITH v AS (SELECT unnest([TIMESTAMP '2025-12-01', TIMESTAMP '9999-01-01']) AS known),
+r AS (
+  SELECT known, connection_id, billing_month AS month, arg_max(current_reading - previous_reading, reading_id) AS units
+  FROM v JOIN meter_reading ON captured_at < known GROUP BY ALL
+),
+u AS (SELECT known, area_id, month, sum(units) AS consumed FROM r JOIN service_connection USING (connection_id) GROUP BY ALL),
+s AS (
+  SELECT known, area_id, supply_month AS month, arg_max(units_supplied, (recorded_at, supply_id)) AS supplied
+  FROM v JOIN area_monthly_supply ON recorded_at < known GROUP BY ALL
+),
+f AS (
+  SELECT known, area_id, month, supplied, COALESCE(consumed, 0) AS consumed FROM v CROSS JOIN (SELECT DISTINCT area_id FROM distribution_area)
+  CROSS JOIN (SELECT DISTINCT month FROM u UNION SELECT month FROM s) LEFT JOIN s USING (known, area_id, month) LEFT JOIN u USING (known, area_id, month)
+)
+SELECT a.area_id, a.month, CAST(a.supplied AS DECIMAL(18,3)) AS supplied_before, CAST(b.supplied AS DECIMAL(18,3)) AS supplied_after,
+  CAST(a.consumed AS DECIMAL(18,3)) AS consumed_before, CAST(b.consumed AS DECIMAL(18,3)) AS consumed_after,
+  CAST((b.supplied - b.consumed) - (a.supplied - a.consumed) AS DECIMAL(18,3)) AS loss_change
+FROM f a JOIN f b ON b.area_id = a.area_id AND b.month = a.month AND b.known > a.known
+WHERE a.month BETWEEN '2023-01' AND '2025-10' AND (a.supplied IS DISTINCT FROM b.supplied OR a.consumed <> b.consumed)
+"""
+
+
+def run_loss_restatement(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str = "losses") -> str:
+    """Bring the published supply and consumption of each area and month up to date, with a list of what changed.
+
+    The first run publishes all figures; later ones add only the differences that new,
+    corrected and deleted readings make.
+    """
+    t = Tables(spark, tables_dir, out_dir)
+    before = [newest(spark, out_dir, name, schema) for name, schema in (("loss_figure", L.FIGURES_SCHEMA), ("counted_reading", L.COUNTED_SCHEMA))]
+    if any(table is None for table in before):
+        before = [spark.createDataFrame([], schema) for schema in (L.FIGURES_SCHEMA, L.COUNTED_SCHEMA)]
+    figures, counted, changes = L.restate(*before, t.distribution_area, t.area_monthly_supply, t.service_connection, t.meter_reading)
+    frames = {"loss_figure": figures, "counted_reading": counted, "loss_restatement": changes}
+    return write_snapshot(spark, frames, out_dir, run_id, protect=(tables_dir,))

@@ -5,6 +5,10 @@ from meterwise.sources.tables import Tables
 from tests.compare import assert_same, duck
 
 AUDITS = {
+    "account_history": (bills.account_history, bills.ACCOUNT_HISTORY_SQL),
+    "invoice_lines": (billing.invoice_lines, billing.INVOICE_LINES_SQL),
+    "loss_restatement": (consumption.loss_restatement, consumption.LOSS_RESTATEMENT_SQL),
+    "tamper_watchlist": (consumption.tamper_watchlist, consumption.TAMPER_WATCHLIST_SQL),
     "area_collection_gap": (bills.area_collection_gap, bills.AREA_COLLECTION_GAP_SQL),
     "connection_load_audit": (consumption.connection_load_audit, consumption.CONNECTION_LOAD_AUDIT_SQL),
     "bill_amount_audit": (billing.bill_amount_audit, billing.BILL_AMOUNT_AUDIT_SQL),
