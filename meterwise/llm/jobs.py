@@ -35,18 +35,14 @@ URL_RULES = [
     url_filter.Rule("org", "/fr/", True),
 ]
 
-#: The dominant source is held to a tenth of the text; the others share the rest by size.
-SOURCE_WEIGHTS = {"src0": 0.1}
-OTHER_SOURCES = 0.9
-
-
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents repeated or left out until sources have their target shares, in random order."""
-    return mixing.mix_sources(_table(spark, tables_dir, "documents"), SOURCE_WEIGHTS, OTHER_SOURCES)
+    docs = _table(spark, tables_dir, "documents")
+    return mixing.mix_sources(docs, *mixing.damped_weights(docs))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,18 +24,32 @@ def _steps(mean: float) -> list[float]:
     return steps
 
 
-def _draws(mean: float, key: Column) -> Column:
-    """A Poisson number with this mean that depends only on ``key``."""
-    if mean <= 0:
-        return F.lit(0)
-    parts = max(1, math.ceil(mean / _LARGEST_MEAN))
-    steps = F.lit(_steps(mean / parts)).cast("array<double>")
+def _draws(means: list[float], group: Column, key: Column) -> Column:
+    """A Poisson number with the mean of its group that depends only on ``key``."""
+    parts = [math.ceil(mean / _LARGEST_MEAN) for mean in means]
+    steps = [_steps(mean / n) if n else [] for mean, n in zip(means, parts, strict=True)]
+    own_steps = F.array(*(F.lit(s).cast("array<double>") for s in steps))[group]
 
     def inverted(part: Column) -> Column:
         unit = F.shiftrightunsigned(F.xxhash64(key, part), 11) * F.lit(2.0**-53)
-        return F.size(F.filter(steps, lambda p: p <= unit))
+        return F.size(F.filter(own_steps, lambda p: p <= unit))
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(parts)), F.lit(0), lambda total, part: total + inverted(part))
+    own_parts = F.lit(parts).cast("array<int>")[group]
+    drawn = F.aggregate(F.sequence(F.lit(1), own_parts), F.lit(0), lambda total, part: total + inverted(part))
+    return F.when(own_parts == 0, 0).otherwise(drawn)
+
+
+def damped_weights(docs: DataFrame, power: float = 0.5, most_sources: int = 256) -> tuple[dict[str, float], float]:
+    """A target for every source: its number of characters to a power below one, so that large sources shrink.
+
+    Returns the weights of the ``most_sources`` largest sources, which bounds what
+    reaches the driver, and the joint weight of all others and of rows without source.
+    """
+    sizes = docs.groupBy("source").agg(F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("size"))
+    sizes = sizes.select("source", F.pow("size", F.lit(power)).alias("weight"))
+    weights = dict(sizes.where("source is not null").orderBy(F.desc("weight"), "source").limit(most_sources).collect())
+    other = sizes.where(F.col("source").isNull() | ~F.col("source").isin(list(weights))).agg(F.sum("weight")).first()[0]
+    return weights, other or 0.0
 
 
 def mix_sources(
@@ -73,9 +87,7 @@ def mix_sources(
     means = {g: wanted * w / share / sizes[g] if share else 0.0 for g, w in targets.items()}
 
     key = F.xxhash64(F.lit(seed), "doc_id", "text")
-    times = F.lit(0)
-    for g, mean in means.items():
-        times = F.when(group == g, _draws(mean, key)).otherwise(times)
+    times = _draws([means.get(g, 0.0) for g in range(len(names) + 1)], group, key)
     place, copy = unused_name("place", docs), unused_name("copy", docs)
     return (
         docs.withColumn(place, key)

@@ -136,7 +136,7 @@ def fixed_spans(text: str) -> list[Span]:
 
 
 def labelled_examples(contexts: list[str], count: int, seed: int = 0) -> list[tuple[str, list[tuple[int, int, int]]]]:
-    """Texts with made-up personal data written into them, and ``(tag, start, end)`` for each piece.
+    """Texts with made-up personal data written into them, and ``(tag, start, end)`` for each piece, which comes last.
 
     The forms include those that the patterns know and others: addresses that
     spell out their signs, local phone numbers, cards in other groupings. Numbers
@@ -178,7 +178,10 @@ def labelled_examples(contexts: list[str], count: int, seed: int = 0) -> list[tu
         piece = rng.choice(other)() if kind == 0 else makers[kind - 1]()
         before = context[max(0, cut - 30) : cut].rsplit(" ", 1)[0] + rng.choice([" ", " ", "\n", ": ", "("])
         text = before + piece + rng.choice([" ", ". ", ", ", "\n", ")"]) + context[cut : cut + 40]
-        examples.append((text, [(kind, len(before), len(before) + len(piece))] if kind else []))
+        stop = len(before) + len(piece)
+        # The surroundings may hold personal data of their own.
+        own = [(1 + KINDS.index(s.kind), s.start, s.end) for s in fixed_spans(text) if s.end <= len(before) or s.start >= stop]
+        examples.append((text, own + ([(kind, len(before), stop)] if kind else [])))
     return examples
 
 

@@ -85,7 +85,7 @@ def _matrix(table: pa.Table) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
-def top_k(vectors: DataFrame, is_query: Column, k: int = 20, block_rows: int = 16384, block_queries: int = 512) -> DataFrame:
+def top_k(vectors: DataFrame, is_query: Column, k: int = 20, block_rows: int = 16384, block_queries: int = 8192) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query, exactly.
 
     ``vectors`` has ``vec_id`` and ``vector`` (whole numbers). Rows for which
@@ -94,7 +94,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, block_rows: int = 1
     ``vec_id``; fewer than ``k`` rows where there are fewer vectors. A row without
     id, with a null or empty vector or with a null component takes no part, and
     vectors of different lengths are not compared. Rows that share a ``vec_id``
-    are never each other's results.
+    are never each other's results, and of query rows that share one only that with
+    the shortest and then smallest vector asks.
 
     Vectors are dealt to blocks by a hash of their id, queries likewise, and each
     pair of blocks is searched by one task with an index of its own. Only the
@@ -112,7 +113,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, block_rows: int = 1
         return [F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int").alias(own), every]
 
     indexed = rows.select("vec_id", "vector", "length", *dealt("rows_", row_blocks, "queries_", query_blocks))
-    asked = rows.where("asks").select("vec_id", "vector", "length", *dealt("queries_", query_blocks, "rows_", row_blocks))
+    once = rows.where("asks").groupBy("vec_id").agg(F.min(F.struct("length", "vector")).alias("own")).select("vec_id", "own.*")
+    asked = once.select("vec_id", "vector", "length", *dealt("queries_", query_blocks, "rows_", row_blocks))
 
     def search_block(block: pa.Table, queries: pa.Table) -> pa.Table:
         columns: list[list[np.ndarray]] = [[np.empty(0, np.int64)] for _ in range(3)]

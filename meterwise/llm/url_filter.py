@@ -46,12 +46,12 @@ def address_of(host: Column, path: Column, query: Column) -> Column:
     """One spelling for the forms of an address that sites redirect to each other.
 
     Scheme and fragment are gone already; this drops a leading ``www.`` or
-    ``m.``, an ``index`` page, a ``.html`` ending, closing slashes and tracking
+    ``m.`` before a name with a dot, an ``index`` page, a ``.html`` ending, closing slashes and tracking
     parameters. Other parameters stay, as sites name pages by them.
     """
     plain = F.regexp_replace(path, r"(/index)?(\.html?)?/*$", "")
     naming = F.array_join(F.filter(F.split(query, "&"), lambda p: ~p.rlike(_IDLE_PARAMETER)), "&")
-    page = F.concat(F.regexp_replace(host, r"^(www|m)\.", ""), F.when(plain == "", "/").otherwise(plain))
+    page = F.concat(F.regexp_replace(host, r"^(www|m)\.(?=.*\.)", ""), F.when(plain == "", "/").otherwise(plain))
     return F.when(naming == "", page).otherwise(F.concat(page, F.lit("?"), naming))
 
 

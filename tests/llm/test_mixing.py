@@ -23,7 +23,7 @@ def test_sources_reach_their_shares(spark):
 @pytest.mark.parametrize("mean", [0.3, 2.0, 40.0])
 def test_draws_follow_the_poisson_distribution(spark, mean):
     n = 20_000
-    drawn = [r[0] for r in spark.range(n).select(mixing._draws(mean, F.xxhash64("id"))).collect()]
+    drawn = [r[0] for r in spark.range(n).select(mixing._draws([7.0, mean], F.lit(1), F.xxhash64("id"))).collect()]
     assert sum(drawn) / n == pytest.approx(mean, abs=5 * math.sqrt(mean / n))
     spread = sum((d - mean) ** 2 for d in drawn) / n
     assert spread == pytest.approx(mean, rel=0.08)
@@ -42,3 +42,14 @@ def test_odd_tables(spark):
     assert mixing.mix_sources(docs.limit(0), {"a": 1.0}).count() == 0
     with pytest.raises(ValueError):
         mixing.mix_sources(docs, {"a": -1.0})
+
+
+def test_every_source_gets_a_damped_target(spark):
+    sizes = {"a": 9000, "b": 900, "c": 90, None: 10}
+    docs = spark.createDataFrame([(i, "x" * 10, source, 0, "") for source, n in sizes.items() for i in range(n)], SCHEMA)
+    weights, other = mixing.damped_weights(docs, most_sources=2)
+    assert weights == {"a": pytest.approx(300), "b": pytest.approx(math.sqrt(9000))}
+    assert other == pytest.approx(30 + 10)
+    counts = Counter(r.source for r in mixing.mix_sources(docs, *mixing.damped_weights(docs)).collect())
+    assert counts["a"] / counts["b"] == pytest.approx(math.sqrt(10), rel=0.1)
+    assert mixing.damped_weights(docs.limit(0)) == ({}, 0.0)

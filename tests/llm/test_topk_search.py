@@ -29,3 +29,9 @@ def test_results_equal_a_full_comparison(spark, block):
 def test_no_vectors(spark):
     none = spark.createDataFrame([], "vec_id long, vector array<long>")
     assert topk_search.top_k(none, F.col("vec_id") % 5 == 0).count() == 0
+
+
+def test_a_repeated_query_row_asks_once(spark):
+    rows = [(5, [1, 2]), (5, [1, 2]), (6, [3, 1]), (7, [1, 1])]
+    found = topk_search.top_k(spark.createDataFrame(rows, "vec_id long, vector array<long>"), F.col("vec_id") == 5, 2).collect()
+    assert sorted(map(tuple, found)) == [(5, 1, 6, 5), (5, 2, 7, 3)]

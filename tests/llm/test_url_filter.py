@@ -87,3 +87,9 @@ def test_pages_named_in_the_query_are_not_aliases(spark):
         (4, "http://a.example/view", None),
     ]
     assert {i: r.verdict for i, r in judged(spark, rows).items()} == {1: "block", 2: "allow", 3: "block", 4: "allow"}
+
+
+def test_a_short_first_label_is_dropped_only_from_longer_names(spark):
+    hosts = spark.createDataFrame([(h,) for h in ("www.a.example", "m.a.example", "m.example", "www.com")], "host string")
+    found = hosts.select("host", url_filter.address_of(F.col("host"), F.lit("/x"), F.lit("")).alias("address")).collect()
+    assert dict(found) == {"www.a.example": "a.example/x", "m.a.example": "a.example/x", "m.example": "m.example/x", "www.com": "www.com/x"}
