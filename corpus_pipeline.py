@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.llm import decontamination, jobs, language, mixing, personal_data, simhash
+from meterwise.llm import decontamination, language, mixing, personal_data, simhash
 from meterwise.llm.columns import unused_name
 from meterwise.sources.scratch import Scratch
 
@@ -76,7 +76,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mix_to_shares(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents until the sources have their shares, in random order."""
-    return mixing.mix_sources(docs, jobs.SOURCE_WEIGHTS, jobs.OTHER_SOURCES)
+    return mixing.mix_sources(docs, *mixing.damped_weights(docs))
 
 
 STAGES: list[tuple[str, Stage]] = [
