@@ -122,19 +122,38 @@ def new_first_readings(batch: DataFrame, keys_dir: str, batch_id: int) -> DataFr
     first = batch.withColumn("_k", F.row_number().over(w)).where("_k = 1").drop("_k")
     spark = batch.sparkSession
     if batch_id > 0:
-        # Batches run one after another, so every earlier batch has written
-        # its (possibly empty) key folder by now.
-        folders = _folders_of(first)
-        seen = (
-            spark.read.schema(KEY_SCHEMA)
-            .parquet(keys_dir)
-            .where(F.col("month_folder").isin(folders) & (F.col("batch_id") < batch_id))
-            .select("connection_id", "billing_month")
-        )
-        first = first.join(seen, ["connection_id", "billing_month"], "left_anti")
+        seen = recorded_keys(spark, keys_dir, batch_id, F.col("month_folder").isin(_folders_of(first)))
+        first = first.join(seen.select("connection_id", "billing_month"), ["connection_id", "billing_month"], "left_anti")
     return first
 
 
+def recorded_keys(spark: SparkSession, keys_dir: str, batch_id: int, months: Column) -> DataFrame:
+    """Keys of the chosen months from batches before ``batch_id``: the newest summary, and the batches after it."""
+    # Batches run one after another, so every earlier batch has written its (possibly empty) key folder by now.
+    keys = spark.read.schema(KEY_SCHEMA).parquet(keys_dir).where(months & (F.col("batch_id") < batch_id))
+    summed_up = _newest_before(spark, f"{keys_dir}{SUMMARY}", batch_id)
+    if summed_up is None:
+        return keys
+    summary = spark.read.schema(KEY_SCHEMA).parquet(f"{keys_dir}{SUMMARY}").where(months & (F.col("batch_id") == summed_up))
+    return keys.where(F.col("batch_id") > summed_up).unionByName(summary)
+
+
+#: Where the keys of all batches up to one are written together.
+SUMMARY = "-summary"
+
+
+def _newest_before(spark: SparkSession, table_dir: str, batch_id: int) -> int | None:
+    """The newest batch before ``batch_id`` with a folder under ``table_dir``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(table_dir)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return None
+    # A folder without attempt was never completed; Spark marks complete ones.
+    found = files.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{table_dir}/batch_id=*/attempt=*/_SUCCESS")) or []
+    ids = [int(f.getPath().getParent().getParent().getName().partition("=")[2]) for f in found]
+    return max((i for i in ids if i < batch_id), default=None)
+
+
 def record_keys(first: DataFrame, keys_dir: str, batch_id: int, spread: int = 4) -> None:
     """Record the batch's new keys, partitioned by month inside the batch's folder.
 
@@ -182,6 +201,15 @@ def charge_first_readings(first: DataFrame, connection: DataFrame, arrays: DataF
     )
 
 
+def _first_open_month(spark: SparkSession, clock_dir: str, batch_id: int, open_months: int) -> str:
+    """The oldest month that still takes readings, counted back from the newest capture time of earlier batches."""
+    if batch_id == 0:
+        return ""
+    times = spark.read.schema("captured_at timestamp_ntz, batch_id bigint, attempt string").parquet(clock_dir).where(F.col("batch_id") < batch_id)
+    first = F.date_format(F.add_months(F.to_date(F.max("captured_at")), -open_months), "yyyy-MM")
+    return times.agg(first).first()[0] or ""
+
+
 def start_billing(
     readings: DataFrame,
     connection: DataFrame,
@@ -189,22 +217,42 @@ def start_billing(
     out_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
+    open_months: int | None = None,
+    summary_every: int = 50,
 ) -> StreamingQuery:
     """Bill readings as they arrive: once per (connection, month), never twice.
 
     Each micro-batch writes its bills under ``<out>/bills/batch_id=<n>``; the
     keys seen so far live in ``<out>/keys``, partitioned by month.
     Connection and slab tables are static inputs.
+
+    With ``open_months``, a month closes so long after it: its keys leave the state,
+    and readings that still come for it, or whose month is malformed, are written to
+    ``<out>/late`` instead of being billed. Time is the newest capture time of earlier
+    batches, so a batch's own order does not matter. Every ``summary_every`` batches
+    the keys of open months are written together, and older ones are not read again.
     """
     arrays = G.slab_arrays(slab)
 
+    def bill_open_months(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        first_open = _first_open_month(spark, f"{out_dir}/clock", batch_id, open_months)
+        is_open = is_month_or_baseline("billing_month") & (F.col("billing_month") >= first_open)
+        write_batch(batch.where(~is_open), f"{out_dir}/late", batch_id)
+        bill_batch(batch.where(is_open), batch_id)
+        write_batch(batch.agg(F.max("captured_at").alias("captured_at")), f"{out_dir}/clock", batch_id)
+        if batch_id % summary_every == summary_every - 1:
+            keys = recorded_keys(spark, f"{out_dir}/keys", batch_id + 1, F.col("month_folder") >= first_open)
+            keys = keys.select("connection_id", "billing_month", "month_folder").distinct().repartition("month_folder")
+            write_batch(keys, f"{out_dir}/keys{SUMMARY}", batch_id, partition_by=["month_folder"])
+
     def bill_batch(batch: DataFrame, batch_id: int) -> None:
         first = new_first_readings(batch, f"{out_dir}/keys", batch_id).persist()
         write_batch(charge_first_readings(first, connection, arrays), f"{out_dir}/bills", batch_id)
         record_keys(first, f"{out_dir}/keys", batch_id)
         first.unpersist()
 
-    w = readings.writeStream.foreachBatch(bill_batch).option("checkpointLocation", checkpoint_dir)
+    w = readings.writeStream.foreachBatch(bill_open_months if open_months else bill_batch).option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
