@@ -192,6 +192,7 @@ def run_billing(
         run_id or f"billing-{as_of}",
         partition_by={"accepted_reading": ["billing_month"]},
         protect=(tables_dir,),
+        based_on=t.version,
     )
 
 
@@ -235,6 +236,7 @@ def run_reading_correction(spark: SparkSession, tables_dir: str, out_dir: str, a
         out_dir,
         run_id or f"corrections-{as_of}",
         protect=(tables_dir,),
+        based_on=t.version,
     )
 
 
@@ -349,6 +351,7 @@ def run_month_close(
         out_dir,
         run_id,
         protect=(tables_dir,),
+        based_on=t.version,
     )
 
 

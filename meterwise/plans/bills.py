@@ -42,9 +42,10 @@ def run_overdue_sweep(
     spark: SparkSession, tables_dir: str, out_dir: str, as_of=LEDGER_AS_OF, run_id: str | None = None
 ) -> str:
     """Publish the ledger after the overdue rule as a new snapshot."""
-    bill = B.with_overdue(Tables(spark, tables_dir, out_dir).bill, as_of)
+    t = Tables(spark, tables_dir, out_dir)
+    bill = B.with_overdue(t.bill, as_of)
     return write_snapshot(
-        spark, {"bill": bill}, out_dir, run_id or f"overdue-{as_of}", protect=(tables_dir,)
+        spark, {"bill": bill}, out_dir, run_id or f"overdue-{as_of}", protect=(tables_dir,), based_on=t.version
     )
 
 
@@ -265,8 +266,9 @@ FROM bill
 
 def run_due_date_backfill(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str = "due-backfill") -> str:
     """Publish the ledger with recomputed due dates as a new snapshot."""
-    bill = B.due_date_backfill(Tables(spark, tables_dir, out_dir).bill)
-    return write_snapshot(spark, {"bill": bill}, out_dir, run_id, protect=(tables_dir,))
+    t = Tables(spark, tables_dir, out_dir)
+    bill = B.due_date_backfill(t.bill)
+    return write_snapshot(spark, {"bill": bill}, out_dir, run_id, protect=(tables_dir,), based_on=t.version)
 
 
 BULK_PAID_MONTHS = ["2025-10", "2025-11"]
@@ -291,8 +293,9 @@ FROM bill
 
 def run_bulk_mark_paid(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str = "bulk-paid") -> str:
     """Publish the bulk settlement as a new ledger snapshot."""
-    bill = B.bulk_mark_paid(Tables(spark, tables_dir, out_dir).bill, BULK_PAID_MONTHS, BULK_PAID_AT)
-    return write_snapshot(spark, {"bill": bill}, out_dir, run_id, protect=(tables_dir,))
+    t = Tables(spark, tables_dir, out_dir)
+    bill = B.bulk_mark_paid(t.bill, BULK_PAID_MONTHS, BULK_PAID_AT)
+    return write_snapshot(spark, {"bill": bill}, out_dir, run_id, protect=(tables_dir,), based_on=t.version)
 
 
 def payment_posting(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -325,7 +328,7 @@ def run_payment_posting(spark: SparkSession, tables_dir: str, out_dir: str, run_
     t = Tables(spark, tables_dir, out_dir)
     ledger, rejects = B.post_payments(t.bill, t.bill_event)
     return write_snapshot(
-        spark, {"bill": ledger, "payment_rejects": rejects}, out_dir, run_id, protect=(tables_dir,)
+        spark, {"bill": ledger, "payment_rejects": rejects}, out_dir, run_id, protect=(tables_dir,), based_on=t.version
     )
 
 
@@ -362,7 +365,7 @@ def run_admin_status_update(
     t = Tables(spark, tables_dir, out_dir)
     ledger, rejects = B.admin_status_update(t.bill, t.bill_event, as_of)
     return write_snapshot(
-        spark, {"bill": ledger, "status_rejects": rejects}, out_dir, run_id, protect=(tables_dir,)
+        spark, {"bill": ledger, "status_rejects": rejects}, out_dir, run_id, protect=(tables_dir,), based_on=t.version
     )
 
 

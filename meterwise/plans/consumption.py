@@ -313,8 +313,9 @@ def supply_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_supply_upsert(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str = "supply") -> str:
     """Publish the supply table with one row per area and month."""
-    merged = C.latest_supply(Tables(spark, tables_dir, out_dir).area_monthly_supply)
-    return write_snapshot(spark, {"area_monthly_supply": merged}, out_dir, run_id, protect=(tables_dir,))
+    t = Tables(spark, tables_dir, out_dir)
+    merged = C.latest_supply(t.area_monthly_supply)
+    return write_snapshot(spark, {"area_monthly_supply": merged}, out_dir, run_id, protect=(tables_dir,), based_on=t.version)
 
 
 SUPPLY_UPSERT_SQL = """
@@ -489,4 +490,4 @@ def run_loss_restatement(spark: SparkSession, tables_dir: str, out_dir: str, run
         before = [spark.createDataFrame([], schema) for schema in (L.FIGURES_SCHEMA, L.COUNTED_SCHEMA)]
     figures, counted, changes = L.restate(*before, t.distribution_area, t.area_monthly_supply, t.service_connection, t.meter_reading)
     frames = {"loss_figure": figures, "counted_reading": counted, "loss_restatement": changes}
-    return write_snapshot(spark, frames, out_dir, run_id, protect=(tables_dir,))
+    return write_snapshot(spark, frames, out_dir, run_id, protect=(tables_dir,), based_on=t.version)

@@ -215,8 +215,9 @@ SELECT DISTINCT * FROM (
 
 def run_cascade_delete(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str = "cascade") -> str:
     """Publish every affected table and the action log as one commit."""
-    new, log = I.cascade_delete(_all(spark, tables_dir, out_dir), CASCADE_GRIDS, CASCADE_CONSUMERS)
-    return write_snapshot(spark, {**new, "cascade_log": log}, out_dir, run_id, protect=(tables_dir,))
+    t = Tables(spark, tables_dir, out_dir)
+    new, log = I.cascade_delete({name: t[name] for name in SCHEMAS}, CASCADE_GRIDS, CASCADE_CONSUMERS)
+    return write_snapshot(spark, {**new, "cascade_log": log}, out_dir, run_id, protect=(tables_dir,), based_on=t.version)
 
 
 def deletion_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -263,7 +264,7 @@ def run_row_deletion(spark: SparkSession, tables_dir: str, out_dir: str, chosen:
     """Delete ``chosen`` rows (``table_name, row_id``) of any tables with what depends on them; publish the tables and the log together."""
     t = Tables(spark, tables_dir, out_dir)
     changed, log = D.delete_rows({name: t[name] for name in D.TABLES}, chosen)
-    return write_snapshot(spark, {**changed, "deletion_log": log}, out_dir, run_id, protect=(tables_dir,))
+    return write_snapshot(spark, {**changed, "deletion_log": log}, out_dir, run_id, protect=(tables_dir,), based_on=t.version)
 
 
 def deactivate_connections(
@@ -287,9 +288,10 @@ def run_deactivate_connections(
     run_id: str = "deactivate",
 ) -> str:
     """Publish the deactivated connection table as a new snapshot."""
-    conn = Tables(spark, tables_dir, out_dir).service_connection
+    t = Tables(spark, tables_dir, out_dir)
+    conn = t.service_connection
     new = I.deactivate(conn, conn.where(F.col("consumer_id") == consumer_id))
-    return write_snapshot(spark, {"service_connection": new}, out_dir, run_id, protect=(tables_dir,))
+    return write_snapshot(spark, {"service_connection": new}, out_dir, run_id, protect=(tables_dir,), based_on=t.version)
 
 
 def clean_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -339,5 +341,6 @@ SELECT DISTINCT * FROM (
 
 def run_clean_load(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str = "clean-load") -> str:
     """Publish the tables that satisfy every rule, and the rejected rows with the rules they broke."""
-    kept, log = I.clean_load(_all(spark, tables_dir, out_dir))
-    return write_snapshot(spark, {**kept, "load_quarantine": log}, out_dir, run_id, protect=(tables_dir,))
+    t = Tables(spark, tables_dir, out_dir)
+    kept, log = I.clean_load({name: t[name] for name in SCHEMAS})
+    return write_snapshot(spark, {**kept, "load_quarantine": log}, out_dir, run_id, protect=(tables_dir,), based_on=t.version)

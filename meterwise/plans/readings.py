@@ -171,6 +171,7 @@ def run_reading_intake(
         run_id or f"intake-{as_of}",
         partition_by={"accepted_reading": ["billing_month"]},
         protect=(tables_dir,),
+        based_on=t.version,
     )
 
 
@@ -272,6 +273,7 @@ def run_bulk_reading_upload(
         run_id or f"uploads-{as_of}",
         partition_by={"accepted_reading": ["billing_month"]},
         protect=(tables_dir,),
+        based_on=t.version,
     )
 
 
@@ -319,7 +321,7 @@ def run_connection_onboarding(
         wall_clock_literal(captured_at).alias("captured_at"),
     )
     readings = t.meter_reading.unionByName(new_rows)
-    return write_snapshot(spark, {"meter_reading": readings}, out_dir, run_id, protect=(tables_dir,))
+    return write_snapshot(spark, {"meter_reading": readings}, out_dir, run_id, protect=(tables_dir,), based_on=t.version)
 
 
 DELETION_MONTH = "2023-01"
@@ -358,4 +360,5 @@ def run_reading_deletion(
         out_dir,
         run_id or f"delete-{month}",
         protect=(tables_dir,),
+        based_on=t.version,
     )

@@ -93,7 +93,7 @@ def run_ticket_status_rebuild(spark: SparkSession, tables_dir: str, out_dir: str
     t = Tables(spark, tables_dir, out_dir)
     rebuilt = T.ticket_status_rebuild(t.support_ticket, t.ticket_reply, t.ticket_status_change)
     tickets = t.support_ticket.drop("status", "is_satisfied").join(rebuilt, "ticket_id")
-    return write_snapshot(spark, {"support_ticket": tickets}, out_dir, run_id, protect=(tables_dir,))
+    return write_snapshot(spark, {"support_ticket": tickets}, out_dir, run_id, protect=(tables_dir,), based_on=t.version)
 
 
 def run_ticket_intake(
@@ -138,6 +138,7 @@ def run_ticket_intake(
         out_dir,
         run_id,
         protect=(tables_dir,),
+        based_on=t.version,
     )
 
 

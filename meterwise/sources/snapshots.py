@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 COMMITS = "_commits"
+#: For tables that do not build on published ones.
+ANY_COMMIT = ("", "")
 COMMIT_SCHEMA = "run_id string, attempt string, tables string, committed_at string"
 
 
@@ -49,11 +51,15 @@ def write_snapshot(
     formats: dict[str, str] | None = None,
     options: dict[str, dict[str, str]] | None = None,
     protect: tuple[str, ...] = (),
+    based_on: tuple[str, str] | None = ANY_COMMIT,
 ) -> str:
     """Write all ``frames`` as one attempt of ``run_id`` and commit it.
 
     Returns the attempt id. ``protect`` lists input folders that must never
     be written to. Every write goes to a folder that did not exist before.
+    ``based_on`` is the newest commit when the job read its tables (None if there
+    was none). If another job has committed since, this one stops without a commit,
+    as its tables would undo the other's changes.
     """
     for p in protect:
         if _same_or_inside(out_dir, p) or _same_or_inside(p, out_dir):
@@ -72,6 +78,8 @@ def write_snapshot(
         for k, v in options.get(name, {}).items():
             w = w.option(k, v)
         w.format(fmt).save(table_version_path(out_dir, name, run_id, attempt))
+    if based_on != ANY_COMMIT and latest_commit(spark, out_dir) != based_on:
+        raise RuntimeError(f"another job has published to {out_dir} since {run_id} read its tables; run it again")
     commit = spark.createDataFrame(
         [(run_id, attempt, ",".join(sorted(frames)), dt.datetime.now(dt.timezone.utc).isoformat())],
         COMMIT_SCHEMA,

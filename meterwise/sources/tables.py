@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterwise.schema import SCHEMAS
-from meterwise.sources.snapshots import newest
+from meterwise.sources.snapshots import latest_commit, newest
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -41,6 +41,8 @@ class Tables:
         self.spark = spark
         self.tables_dir = tables_dir
         self.published = published
+        #: The newest commit when the tables were opened, for jobs that publish changes to them.
+        self.version = latest_commit(spark, published) if published else None
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:

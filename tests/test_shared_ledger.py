@@ -1,8 +1,10 @@
 """Jobs that publish to one folder keep each other's changes."""
 
+import pytest
+
 from meterwise.operators import bills as B
 from meterwise.plans import billing, bills, consumption, readings
-from meterwise.sources.snapshots import read_snapshot
+from meterwise.sources.snapshots import latest_commit, read_snapshot, write_snapshot
 from meterwise.sources.tables import Tables
 
 
@@ -79,3 +81,15 @@ def test_posting_payments_again_gives_the_same_rejects(spark, data_root, tmp_pat
         bills.run_payment_posting(spark, tables, out)
         rejects.append(sorted(map(repr, read_snapshot(spark, out, "payment_rejects").collect())))
     assert rejects[0] == rejects[1]
+
+
+def test_a_job_stops_if_another_has_published_since_it_read(spark, data_root, tmp_path):
+    tables, out = f"{data_root}/sf0.001", str(tmp_path)
+    t = Tables(spark, tables, out)
+    bills.run_overdue_sweep(spark, tables, out)
+    with pytest.raises(RuntimeError, match="another job has published"):
+        write_snapshot(spark, {"bill": t.bill}, out, "late", based_on=t.version)
+    assert latest_commit(spark, out)[0].startswith("overdue")
+    now = Tables(spark, tables, out)
+    write_snapshot(spark, {"bill": now.bill}, out, "next", based_on=now.version)
+    assert latest_commit(spark, out)[0] == "next"
