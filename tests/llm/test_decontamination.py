@@ -29,11 +29,13 @@ def plainly_found(rows, items, size):
         yield doc_id, len(words), tuple(sorted(hits)), tuple(sorted(found))
 
 
-@pytest.mark.parametrize("block_chars", [50_000_000, 150], ids=["one pass", "several passes"])
-def test_hits_equal_a_search_for_every_window(spark, passages, make_docs, block_chars):
+@pytest.mark.parametrize("bits", [1 << 22, 1 << 15], ids=["few false prefixes", "many false prefixes"])
+def test_hits_equal_a_search_for_every_window(spark, passages, make_docs, monkeypatch, bits):
+    monkeypatch.setattr(decontamination, "_BITS", (bits, bits))
     items = [(n, t) for n, (_, t) in enumerate(passages[:9])] + [(90, "C, i."), (91, "jkl m"), (92, "..."), (93, None), (None, "ab"), (94, "jkl M!")]
+    items += [items[2], (95, items[2][1]), (96, "i jkl m ab c i"), (97, "ab")]
     table = spark.createDataFrame(items, "item_id long, text string")
-    found = decontamination.find_items(make_docs(passages), table, 10, block_chars).collect()
+    found = decontamination.find_items(make_docs(passages), table, 10).collect()
     assert Counter((r.doc_id, r.n_words, tuple(r.hits), tuple(r["items"])) for r in found) == Counter(plainly_found(passages, items, 10))
 
 
