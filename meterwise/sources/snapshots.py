@@ -11,6 +11,10 @@ appear together.
 Running again with the same run id writes a new attempt and a new commit;
 readers then see the new attempt, so a restart after a failure is
 idempotent without removing the earlier files.
+
+Bills and readings are kept in one folder for each month. A run writes only the
+months in which a row differs from the newest version; its commit names the
+folders of all months, those of earlier runs among them.
 """
 
 from __future__ import annotations
@@ -18,14 +22,17 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 COMMITS = "_commits"
 #: For tables that do not build on published ones.
 ANY_COMMIT = ("", "")
-COMMIT_SCHEMA = "run_id string, attempt string, tables string, committed_at string"
+COMMIT_SCHEMA = "run_id string, attempt string, tables string, committed_at string, months map<string,map<string,string>>"
+#: Tables with a folder for each month, and the column that names it. Texts that are no month share one folder.
+MONTHLY = {"bill": "billing_month", "meter_reading": "billing_month"}
+_NO_MONTH = "other"
 
 
 def new_attempt() -> str:
@@ -42,6 +49,39 @@ def table_version_path(out_dir: str, table: str, run_id: str, attempt: str) -> s
     return f"{out_dir.rstrip('/')}/{table}/run_id={run_id}/attempt={attempt}"
 
 
+def _with_month(df: DataFrame, column: str) -> DataFrame:
+    month = F.col(column)
+    return df.withColumn("month", F.when(month.rlike(r"^[0-9]{4}-[0-9]{2}\z"), month).otherwise(_NO_MONTH))
+
+
+def month_digests(df: DataFrame, column: str) -> dict[str, tuple]:
+    """For each month the number of its rows and a sum over their hashes, which any changed row changes."""
+    cells = [F.col(c) for c in sorted(df.columns)]
+    # A hash skips nulls, so it also takes in where they stand.
+    row = F.xxhash64(*cells, *(c.isNull() for c in cells)).cast("decimal(20,0)")
+    months = _with_month(df.withColumn("row_hash", row), column).groupBy("month").agg(F.count("*").alias("rows"), F.sum("row_hash").alias("digest"))
+    return {r.month: (r.rows, r.digest) for r in months.collect()}
+
+
+def _write_months(df: DataFrame, out_dir: str, table: str, path: str) -> dict[str, str]:
+    """Write the months of ``df`` that differ from the newest version; returns the folder of every month, under ``out_dir``."""
+    spark, column = df.sparkSession, MONTHLY[table]
+    before = _newest_commit(spark, out_dir, table)
+    folders = (before.months or {}).get(table, {}) if before else {}
+    new = month_digests(df, column)
+    old = month_digests(spark.read.schema(df.schema).parquet(*_folders(out_dir, table, before)), column) if folders else {}
+    changed = [month for month in new if new[month] != old.get(month)]
+    if changed or not new:
+        rows = _with_month(df, column)
+        # The table's own column lets the filter reach the scan.
+        rows = rows.where(F.col("month" if _NO_MONTH in changed else column).isin(changed))
+        # Rebalancing gives a month few files, and a large month several.
+        rows = rows.hint("rebalance", "month").write.mode("errorifexists")
+        rows.partitionBy("month").parquet(path) if changed else df.limit(0).write.mode("errorifexists").parquet(path)
+    own = path.removeprefix(f"{out_dir.rstrip('/')}/")
+    return {month: f"{own}/month={month}" if month in changed else folders[month] for month in new}
+
+
 def write_snapshot(
     spark: SparkSession,
     frames: dict[str, DataFrame],
@@ -68,7 +108,11 @@ def write_snapshot(
     formats = formats or {}
     options = options or {}
     attempt = new_attempt()
+    months = {}
     for name, df in frames.items():
+        if name in MONTHLY and name not in {*partition_by, *formats, *options}:
+            months[name] = _write_months(df, out_dir, name, table_version_path(out_dir, name, run_id, attempt))
+            continue
         w = df.write.mode("errorifexists")
         if partition_by.get(name):
             w = w.partitionBy(*partition_by[name])
@@ -81,17 +125,21 @@ def write_snapshot(
     if based_on != ANY_COMMIT and latest_commit(spark, out_dir) != based_on:
         raise RuntimeError(f"another job has published to {out_dir} since {run_id} read its tables; run it again")
     commit = spark.createDataFrame(
-        [(run_id, attempt, ",".join(sorted(frames)), dt.datetime.now(dt.timezone.utc).isoformat())],
+        [(run_id, attempt, ",".join(sorted(frames)), dt.datetime.now(dt.timezone.utc).isoformat(), months)],
         COMMIT_SCHEMA,
     )
     commit.coalesce(1).write.mode("append").json(f"{out_dir.rstrip('/')}/{COMMITS}")
     return attempt
 
 
-def latest_commit(
-    spark: SparkSession, out_dir: str, table: str | None = None, before_run: str | None = None
-) -> tuple[str, str] | None:
-    """(run_id, attempt) of the newest commit, optionally one that wrote ``table`` or came before any of ``before_run``."""
+def latest_commit(spark: SparkSession, out_dir: str) -> tuple[str, str] | None:
+    """(run_id, attempt) of the newest commit."""
+    found = _newest_commit(spark, out_dir)
+    return (found.run_id, found.attempt) if found else None
+
+
+def _newest_commit(spark: SparkSession, out_dir: str, table: str | None = None, before_run: str | None = None) -> Row | None:
+    """The newest commit, optionally one that wrote ``table`` or came before any of ``before_run``."""
     path = f"{out_dir.rstrip('/')}/{COMMITS}"
     where = spark._jvm.org.apache.hadoop.fs.Path(path)
     if not where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where):
@@ -102,19 +150,26 @@ def latest_commit(
         commits = commits.where(F.col("committed_at") < first) if first else commits
     if table is not None:
         commits = commits.where(F.array_contains(F.split("tables", ","), table))
-    row = commits.orderBy(F.col("committed_at").desc(), F.col("attempt").desc()).limit(1).collect()
-    return (row[0]["run_id"], row[0]["attempt"]) if row else None
+    return commits.orderBy(F.col("committed_at").desc(), F.col("attempt").desc()).first()
+
+
+def _folders(out_dir: str, table: str, commit: Row) -> list[str]:
+    """Where a commit's version of a table lies."""
+    months = (commit.months or {}).get(table)
+    if months:
+        return [f"{out_dir.rstrip('/')}/{folder}" for folder in months.values()]
+    return [table_version_path(out_dir, table, commit.run_id, commit.attempt)]
 
 
 def read_snapshot(spark: SparkSession, out_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
     """The newest committed version of ``table`` under ``out_dir``."""
-    found = latest_commit(spark, out_dir, table)
+    found = _newest_commit(spark, out_dir, table)
     if found is None:
         raise FileNotFoundError(f"no committed run of {table} under {out_dir}")
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", True)
-    return reader.load(table_version_path(out_dir, table, *found))
+    return reader.load(_folders(out_dir, table, found))
 
 
 def newest(
@@ -124,5 +179,5 @@ def newest(
 
     With ``before_run``, the version that the run of this id found when it was first made.
     """
-    found = latest_commit(spark, out_dir, table, before_run)
-    return spark.read.schema(schema).parquet(table_version_path(out_dir, table, *found)) if found else None
+    found = _newest_commit(spark, out_dir, table, before_run)
+    return spark.read.schema(schema).parquet(*_folders(out_dir, table, found)) if found else None
