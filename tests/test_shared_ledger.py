@@ -59,6 +59,7 @@ def test_feeding_readings_in_pieces_equals_one_run(spark, data_root):
         accepted = accepted.unionByName(piece.where("accepted").select(*accepted.columns))
         decided += [(r.reading_id, r.accepted, r.reason, r.units) for r in piece.collect()]
         low = high
+    spark.catalog.clearCache()
     assert sorted(decided) == sorted((r.reading_id, r.accepted, r.reason, r.units) for r in whole.collect())
 
 
