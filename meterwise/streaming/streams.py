@@ -83,7 +83,8 @@ def read_batches(spark: SparkSession, table_dir: str, schema: str | None = None)
         reader = reader.schema(schema + ", batch_id bigint, attempt string")
     df = reader.parquet(table_dir)
     chosen = df.select("batch_id", "attempt").distinct().groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return df.join(chosen, ["batch_id", "attempt"]).drop("attempt")
+    # One row for each batch. A shuffle would bring all rows of a batch to one task.
+    return df.join(F.broadcast(chosen), ["batch_id", "attempt"]).drop("attempt")
 
 
 def latest_per_key(spark: SparkSession, table_dir: str, keys: list[str], schema: str | None = None) -> DataFrame:

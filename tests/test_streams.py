@@ -33,3 +33,21 @@ def test_stream_payment_rejects_equal_batch(spark, sf_dir):
     got = ST.payment_rejects(spark, run, t.bill_event, t.bill).select("event_id", "reason")
     _, want = B.post_payments(t.bill, t.bill_event)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select("event_id", "reason").collect()))
+
+
+def test_rows_of_one_batch_are_read_by_several_tasks(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from meterwise.streaming import streams as ST
+
+    for _ in range(2):
+        ST.write_batch(spark.range(1000, numPartitions=16), f"{tmp_path}/rows", 0)
+    setting, before = "spark.sql.autoBroadcastJoinThreshold", spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Stands for rows that are too many to send to every task.
+    spark.conf.set(setting, "-1")
+    try:
+        rows = ST.read_batches(spark, f"{tmp_path}/rows").select("id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted(r.id for r in rows) == list(range(1000))
+    assert len({r.task for r in rows}) > 1
