@@ -133,12 +133,11 @@ def stream_overdue(spark: SparkSession, tables_dir: str, start=LEDGER_TIME, unti
     """Each time that a bill turned overdue as its due date passed unpaid, and when it was settled."""
     run = scratch_dir(spark, "stream-overdue")
     # The tables end with their last event; one more tick lets time go on to the end of the span.
-    end = until + EVENT_DELAY - dt.timedelta(milliseconds=1)
-    spark.sql(f"select timestamp_ntz '{end}' as at").write.parquet(f"{run}/ticks")
+    spark.sql(f"select timestamp_ntz '{until + EVENT_DELAY}' as at").write.parquet(f"{run}/ticks")
     ticks = spark.readStream.schema("at timestamp_ntz").parquet(f"{run}/ticks")
     bills, events = (S.stream_table(spark, _table_glob(tables_dir, name), name) for name in ("bill", "bill_event"))
-    turned = O.overdue_stream(bills, events, ticks, start, until, f"{EVENT_DELAY.days} days")
-    O.start_overdue(turned, run, f"{run}/checkpoint").awaitTermination()
+    rows = O.overdue_stream(bills, events, ticks, start, until, f"{EVENT_DELAY.days} days")
+    O.start_overdue(rows, run, f"{run}/checkpoint").awaitTermination()
     return O.overdue_bills(spark, run)
 
 

@@ -1,31 +1,27 @@
 """Bills that turn overdue as time passes, from streams of bills and bill events.
 
-Nothing arrives when a due date passes, so each bill sets a timer for that
-midnight. Rows carry event time: a timer fires once the stream's watermark has
-passed it, by then all earlier events are there, and they are applied in their own
-order however they arrived. State and timers live in the stream's checkpoint.
+Nothing arrives when a due date passes, so the stream keeps a clock: the newest time
+that rows carry, less what they may be late. By then all earlier events are there.
+Each micro-batch keeps its rows beside the results, moves the clock, and works out the
+bills for which something happened or a due date passed since, applying their events
+in the order of their own times however they arrived. No Python runs per bill.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
-from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from meterwise.functions.rules import OVERDUE, PAID, UNPAID
-from meterwise.streaming.streams import batch_writer, read_batches
+from meterwise.streaming.streams import SUMMARY, read_batches, rows_before, write_batch
 
 TURNED_SCHEMA = "bill_id bigint, overdue_us bigint, settled_us bigint"
-_TURNED = Row("bill_id", "overdue_us", "settled_us")
-_STATE = "status string, due_us bigint, overdue_us bigint, events string"
+#: Stored bills have ``due_us``, the midnight that ends their due date; events have none; ticks have only times.
+_SEEN = "bill_id bigint, event_id bigint, status string, due_us bigint, at_us bigint, clock_us bigint"
 _ORIGIN = "timestamp_ntz '1970-01-01 00:00:00'"
-#: Timers need a state store that can list them.
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 
 def _micros(wall_clock: Column) -> Column:
@@ -33,93 +29,92 @@ def _micros(wall_clock: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.expr(_ORIGIN), wall_clock.cast("timestamp_ntz"))
 
 
-def _millis(micros: int) -> int:
-    return -(-micros // 1000)
-
-
-class BillClock(StatefulProcessor):
-    """One bill: its status, the midnight that ends its due date, and events whose time has not come."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.bill = handle.getValueState("bill", _STATE)
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        status, due, overdue, events = self.bill.get() or (None, None, None, "[]")
-        waiting = {e[1]: e for e in json.loads(events)}
-        for row in rows:
-            if row.event_id is None:
-                status, due = row.kind, max(row.due_us, row.at_us)
-            else:
-                waiting[row.event_id] = [row.at_us, row.event_id, row.kind]
-        yield from self._advance(key, status, due, overdue, sorted(waiting.values()), timerValues.getCurrentWatermarkInMs())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        status, due, overdue, events = self.bill.get()
-        yield from self._advance(key, status, due, overdue, json.loads(events), timerValues.getCurrentWatermarkInMs())
-
-    def _advance(self, key, status, due, overdue, events: list, now: int) -> Iterator[Row]:
-        """Apply everything up to ``now`` in order of time, then set a timer for what comes next."""
-        done = 0
-        for at, _, kind in events:
-            if status == UNPAID and due <= at and _millis(due) <= now:
-                status, overdue = OVERDUE, due
-                yield _TURNED(key[0], overdue, None)
-            if _millis(at) > now:
-                break
-            done += 1
-            if status is None:
-                continue
-            if kind in ("pay", "admin_paid"):
-                if overdue is not None:
-                    yield _TURNED(key[0], overdue, at)
-                status, overdue = PAID, None
-            elif kind == "admin_unpaid" and status != OVERDUE:
-                status = UNPAID
-                if due <= at:
-                    status, overdue = OVERDUE, at
-                    yield _TURNED(key[0], overdue, None)
-        if status == UNPAID and _millis(due) <= now:
-            status, overdue = OVERDUE, due
-            yield _TURNED(key[0], overdue, None)
-        events = events[done:]
-        self.bill.update((status, due, overdue, json.dumps(events)))
-        coming = [at for at, _, _ in events[:1]] + ([due] if status == UNPAID else [])
-        if coming:
-            self.handle.registerTimer(_millis(min(coming)))
-
-
 def overdue_stream(bills: DataFrame, events: DataFrame, ticks: DataFrame, start: dt.datetime, until: dt.datetime, delay: str) -> DataFrame:
-    """Each bill that turns overdue between ``start`` and ``until``, and again once it is settled.
+    """What ``start_overdue`` needs to find each bill that turns overdue between ``start`` and ``until``.
 
-    ``bills`` is the ledger as it stood at ``start``; its rows come first or within
-    ``delay`` of the newest event. ``ticks`` has one column ``at``: times that have come,
-    which let time pass while no event arrives. Events later than ``delay`` are lost.
+    ``bills`` is the ledger as it stood at ``start``. ``ticks`` has one column ``at``:
+    times that have come, which let time pass while no event arrives. Events later
+    than ``delay`` are lost.
     """
     first, last = (F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in (start, until))
-    midnight = _micros(F.date_add("due_date", 1))
-    stored = bills.select("bill_id", F.lit(None).cast("bigint").alias("event_id"), F.col("payment_status").alias("kind"), midnight.alias("due_us"), _micros(first).alias("at_us"))
+    midnight = F.date_add("due_date", 1).cast("timestamp_ntz")
+    none = {name: F.lit(None).cast(kind).alias(name) for name, kind in (c.split() for c in _SEEN.split(", "))}
+    # A bill that is due later cannot turn.
+    stored = bills.where(F.col("bill_id").isNotNull() & (midnight < last)).select(
+        "bill_id", none["event_id"], F.col("payment_status").alias("status"), _micros(F.greatest(midnight, first)).alias("due_us"), first.alias("at")
+    )
     applied = events.where((F.col("event_at") >= first) & (F.col("event_at") < last) & F.col("event_type").isin("pay", "admin_paid", "admin_unpaid"))
-    changes = applied.select("bill_id", "event_id", F.col("event_type").alias("kind"), F.lit(None).cast("bigint").alias("due_us"), _micros(F.col("event_at")).alias("at_us"))
-    nothing = [F.lit(None).cast(t).alias(n) for n, t in (("bill_id", "bigint"), ("event_id", "bigint"), ("kind", "string"), ("due_us", "bigint"))]
-    rows = stored.unionByName(changes).unionByName(ticks.select(*nothing, _micros(F.col("at")).alias("at_us")))
-    rows = rows.withColumn("at", F.timestamp_micros("at_us")).withWatermark("at", delay)
-    # Ticks have moved the watermark here. Naming the time keeps Spark from dropping them before that.
-    rows = rows.where("bill_id is not null or at is null")
-    turned = rows.groupBy("bill_id").transformWithState(BillClock(), TURNED_SCHEMA, "append", "eventTime")
-    return turned.where(F.col("overdue_us") < _micros(last))
-
-
-def start_overdue(turned: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Write the bills that turn overdue as their time comes, one folder per micro-batch."""
-    conf, before = turned.sparkSession.conf, turned.sparkSession.conf.get(_PROVIDER, None)
-    conf.set(_PROVIDER, _ROCKSDB)
-    try:
-        w = turned.writeStream.foreachBatch(batch_writer(f"{out_dir}/turned")).option("checkpointLocation", checkpoint_dir)
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-        return w.start()
-    finally:
-        conf.set(_PROVIDER, before) if before else conf.unset(_PROVIDER)
+    status = F.when(F.col("event_type") == "admin_unpaid", UNPAID).otherwise(PAID).alias("status")
+    changes = applied.select("bill_id", "event_id", status, none["due_us"], F.col("event_at").alias("at"))
+    times = ticks.select(none["bill_id"], none["event_id"], none["status"], none["due_us"], "at")
+    rows = stored.unionByName(changes).unionByName(times)
+    clock = _micros(F.col("at") - F.expr(f"interval '{delay}'"))
+    return rows.select("bill_id", "event_id", "status", "due_us", _micros(F.col("at")).alias("at_us"), clock.alias("clock_us"))
+
+
+def _turns(seen: DataFrame, before: int | None, now: int | None, batch_id: int) -> DataFrame:
+    """Bills that turned overdue or were settled after ``before`` and up to ``now``, and those of bills new in the batch."""
+    rows = seen.where(F.col("bill_id").isNotNull() & (F.col("at_us") <= F.lit(now)))
+    is_new = F.col("batch_id") == batch_id
+    if before is not None:
+        moved = rows.where(is_new | (F.col("at_us") > before) | F.col("due_us").between(before + 1, now))
+        rows = rows.join(moved.select("bill_id").distinct(), "bill_id", "left_semi")
+    # The stored bill comes first, then its events. Copies of a row change nothing below.
+    in_order = Window.partitionBy("bill_id").orderBy("at_us", F.col("due_us").asc_nulls_last(), "event_id")
+    is_paid = F.col("status") == PAID
+    steps = rows.select(
+        "bill_id",
+        "at_us",
+        "status",
+        (is_paid & F.col("due_us").isNull()).alias("settles"),
+        F.first("due_us").over(in_order).alias("due"),
+        F.first("status").over(in_order).alias("stored"),
+        F.first(is_new).over(in_order).alias("is_new"),
+        F.count(F.when(is_paid, 1)).over(in_order).alias("payments"),
+        F.lead("at_us").over(in_order).alias("next_us"),
+    )
+    # An unpaid bill turns at once or when its due date passes, if no event comes before that.
+    turn = F.greatest("at_us", "due")
+    stays = F.col("next_us").isNull() | (F.col("due") <= F.col("next_us"))
+    was_overdue = (F.col("payments") == 0) & F.col("stored").eqNullSafe(OVERDUE)
+    turns = F.col("due").isNotNull() & (F.col("status") == UNPAID) & (turn <= F.lit(now)) & stays & ~was_overdue
+    steps = steps.withColumn("turn", F.when(turns, turn)).where("turn is not null or settles")
+    # It stays overdue until it is paid, so only the first turn between two payments counts.
+    between = steps.groupBy("bill_id", "payments").agg(
+        F.min("turn").alias("overdue_us"), F.min(F.when(F.col("settles"), F.col("at_us"))).alias("paid_us"), F.first("is_new").alias("is_new")
+    )
+    settled = F.lead("paid_us").over(Window.partitionBy("bill_id").orderBy("payments"))
+    found = between.withColumn("settled_us", settled).where("overdue_us is not null")
+    if before is not None:
+        found = found.where(F.col("is_new") | (F.coalesce("settled_us", "overdue_us") > before))
+    return found.select("bill_id", "overdue_us", "settled_us")
+
+
+def start_overdue(rows: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True, summary_every: int = 50) -> StreamingQuery:
+    """Write the bills that turn overdue as their time comes, one folder per micro-batch.
+
+    ``rows`` comes from ``overdue_stream``. What has arrived is kept in ``<out>/seen``;
+    every ``summary_every`` batches it is written together, and older folders are not
+    read again.
+    """
+    seen_dir, schema = f"{out_dir}/seen", f"{_SEEN}, batch_id bigint, attempt string"
+
+    def clock(seen: DataFrame) -> int | None:
+        return seen.agg(F.max("clock_us")).first()[0]
+
+    def turn_bills(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = clock(rows_before(spark, seen_dir, schema, batch_id)) if batch_id else None
+        in_time = F.lit(True) if before is None else F.col("due_us").isNotNull() | F.col("bill_id").isNull() | (F.col("at_us") > before)
+        write_batch(batch.where(in_time), seen_dir, batch_id)
+        seen = rows_before(spark, seen_dir, schema, batch_id + 1)
+        write_batch(_turns(seen, before, clock(seen), batch_id), f"{out_dir}/turned", batch_id)
+        if batch_id % summary_every == summary_every - 1:
+            write_batch(seen.drop("batch_id", "attempt").distinct(), f"{seen_dir}{SUMMARY}", batch_id)
+
+    w = rows.writeStream.foreachBatch(turn_bills).option("checkpointLocation", checkpoint_dir)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    return w.start()
 
 
 def overdue_bills(spark: SparkSession, out_dir: str) -> DataFrame:

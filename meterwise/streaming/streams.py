@@ -129,17 +129,22 @@ def new_first_readings(batch: DataFrame, keys_dir: str, batch_id: int) -> DataFr
 
 
 def recorded_keys(spark: SparkSession, keys_dir: str, batch_id: int, months: Column) -> DataFrame:
-    """Keys of the chosen months from batches before ``batch_id``: the newest summary, and the batches after it."""
-    # Batches run one after another, so every earlier batch has written its (possibly empty) key folder by now.
-    keys = spark.read.schema(KEY_SCHEMA).parquet(keys_dir).where(months & (F.col("batch_id") < batch_id))
-    summed_up = _newest_before(spark, f"{keys_dir}{SUMMARY}", batch_id)
+    """Keys of the chosen months from batches before ``batch_id``."""
+    return rows_before(spark, keys_dir, KEY_SCHEMA, batch_id).where(months)
+
+
+def rows_before(spark: SparkSession, table_dir: str, schema: str, batch_id: int) -> DataFrame:
+    """Rows that batches before ``batch_id`` wrote: the newest summary, and the batches after it."""
+    # Batches run one after another, so every earlier batch has written its (possibly empty) folder by now.
+    rows = spark.read.schema(schema).parquet(table_dir).where(F.col("batch_id") < batch_id)
+    summed_up = _newest_before(spark, f"{table_dir}{SUMMARY}", batch_id)
     if summed_up is None:
-        return keys
-    summary = spark.read.schema(KEY_SCHEMA).parquet(f"{keys_dir}{SUMMARY}").where(months & (F.col("batch_id") == summed_up))
-    return keys.where(F.col("batch_id") > summed_up).unionByName(summary)
+        return rows
+    summary = spark.read.schema(schema).parquet(f"{table_dir}{SUMMARY}").where(F.col("batch_id") == summed_up)
+    return rows.where(F.col("batch_id") > summed_up).unionByName(summary)
 
 
-#: Where the keys of all batches up to one are written together.
+#: Where the rows of all batches up to one are written together.
 SUMMARY = "-summary"
 
 
