@@ -69,7 +69,8 @@ class WordResults[W: (str, bytes), R]:
         """A table that has at least the words of ``texts``."""
         if self.size > self.most_size:
             self.known, self.size = {}, 0
-        new = list({word for words in texts for word in words} - self.known.keys())
+        # Given the table itself, this looks up only the words of the texts; subtracting its keys goes through all of them.
+        new = list(set().union(*texts).difference(self.known))
         self.known.update(zip(new, self.solve(new), strict=True))
         self.size += sum(map(len, new))
         return self.known

@@ -8,12 +8,15 @@ the rest. Stripes are read independently of each other.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -35,6 +38,42 @@ _ORC_OPTIONS = {
 _TEXTS = 512
 
 
+#: How vocabularies cut words that keep letters, digits and marks apart.
+_APART = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: Lines of Latin letters, each one character in every normal form that composes, and marks behind them; or any other line.
+_LATIN = re.compile(r"^(?:([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)|.+)$", re.MULTILINE)
+
+
+def _piece_ids(vocabulary: str) -> WordResults[str, bytes] | None:
+    """Ids of lower-case letters or of marks without white space, if the vocabulary encodes them by themselves.
+
+    Such pieces need none of the steps before the merges, which take most of the time, and many fit in one text.
+    """
+    settings = json.loads(vocabulary)
+    steps, cut = settings["normalizer"] or {}, settings["pre_tokenizer"] or {}
+    kinds = [step["type"] for step in steps.get("normalizers", [])]
+    patterns = [step.get("pattern") for step in cut.get("pretokenizers", [])]
+    suffix = settings["model"].get("end_of_word_suffix")
+    if kinds != ["NFC", "Replace", "Lowercase"] or patterns != [{"Regex": _APART}, None] or not suffix:
+        return None
+    from tokenizers import Tokenizer, pre_tokenizers
+
+    settings["normalizer"] = None
+    tokenizer = Tokenizer.from_str(json.dumps(settings))
+    by_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    tokenizer.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), by_bytes])
+    is_last = np.array([tokenizer.id_to_token(i).endswith(suffix) for i in range(tokenizer.get_vocab_size())])
+
+    def encode(pieces: list[str]) -> Iterable[bytes]:
+        texts = [" ".join(pieces[at : at + 64]) for at in range(0, len(pieces), 64)]
+        for encoded in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            ids = np.array(encoded.ids, np.int32)
+            stops, data = (np.flatnonzero(is_last[ids]) * 4 + 4).tolist(), ids.tobytes()
+            yield from (data[a:b] for a, b in zip([0, *stops], stops))
+
+    return WordResults(encode, most_size=1 << 23)
+
+
 @lru_cache(maxsize=1)
 def _word_ids(vocabulary: str) -> WordResults[bytes, bytes]:
     """Words with their ids as bytes, kept by a Python worker for its later tasks."""
@@ -42,11 +81,20 @@ def _word_ids(vocabulary: str) -> WordResults[bytes, bytes]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer, pieces = Tokenizer.from_str(vocabulary), _piece_ids(vocabulary)
+
+    def encode_whole(words: list[str]) -> Iterable[bytes]:
+        return (array("i", e.ids).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False))
 
     def encode(words: list[bytes]) -> Iterable[bytes]:
-        encoded = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-        return (array("i", e.ids).tobytes() for e in encoded)
+        texts = [w.decode("utf-8", "replace") for w in words]
+        if pieces is None:
+            return encode_whole(texts)
+        # One pair for each word: its letters and marks, or nothing.
+        cut = [(letters.lower(), marks) for letters, marks in _LATIN.findall("\n".join(texts))]
+        known = pieces.of([[piece for pair in cut for piece in pair if piece]])
+        others = iter(encode_whole([text for text, (letters, _) in zip(texts, cut, strict=True) if not letters]))
+        return [known[a] + known[b] if b else known[a] if a else next(others) for a, b in cut]
 
     return WordResults(encode, most_size=1 << 23)
 

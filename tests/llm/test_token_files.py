@@ -49,6 +49,24 @@ def test_round_trip(spark, make_docs, texts, vocabulary_file):
         total += len(r.ids)
 
 
+def test_latin_words_skip_the_steps_before_the_merges(vocabulary_file):
+    with open(vocabulary_file, encoding="utf-8") as file:
+        vocabulary = file.read()
+    rng = random.Random(9)
+    # Made-up words of letters in both cases, with accents, digits and all ASCII marks.
+    letters = [*map(chr, range(0xC0, 0x180)), *"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ" * 8]
+    marks = [chr(c) for c in range(0x21, 0x7F) if not chr(c).isalnum()]
+    words = {"".join(rng.choices(letters, k=rng.randint(1, 9)) + rng.choices(marks, k=rng.randint(0, 3))) for _ in range(20000)}
+    words |= {"".join(rng.choices([*letters[-200:], *marks, "7", "\u0301"], k=rng.randint(1, 6))) for _ in range(5000)}
+    words |= {"it's", "'s", "<|endoftext|>", "x<|endoftext|>", "×", "÷a", "ÿ", "ß'"}
+    tokenizer, plain = Tokenizer.from_file(vocabulary_file), sorted(words)
+    known = token_files._word_ids(vocabulary).of([[w.encode() for w in plain]])
+    wanted = tokenizer.encode_batch(plain, add_special_tokens=False)
+    assert [known[w.encode()] for w in plain] == [b"".join(i.to_bytes(4, "little") for i in e.ids) for e in wanted]
+    pieces = token_files._piece_ids(vocabulary)
+    assert {"éa", "!?"} <= pieces.of([["éa", "!?"]]).keys()
+
+
 def test_files_can_be_read_in_parts(spark, make_docs, vocabulary_file):
     path = tempfile.mkdtemp(prefix="tokens-") + "/files"
     docs = [(i, f"word {i} " * 400) for i in range(3000)]
