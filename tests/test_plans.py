@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from meterwise.__main__ import _jobs
 from meterwise.operators.ranking import competition_rank, row_position
+from meterwise.sources.scratch import Scratch
 
 PYTHON_NODES = re.compile(r"ArrowEvalPython|BatchEvalPython|FlatMapGroupsInPandas|MapInPandas|MapInArrow|PythonUDF")
 # Meter continuity is a walk through each connection's readings, in Arrow batches; all else stays in the JVM.
 WALKS = {"continuity_accept", "reading_intake", "new_reading_intake", "billing_run", "month_close"}
+# Uploaded files are judged by the same walk, in tables written on the way.
+WRITTEN_WALKS = {"bulk_reading_upload"}
 BATCH_JOBS = sorted(n for n in _jobs(False) if not n.startswith("stream_"))
 
 
@@ -19,8 +22,18 @@ def plan_of(spark, data_root, name):
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_only_continuity_leaves_the_jvm(spark, data_root, name):
-    assert bool(PYTHON_NODES.search(plan_of(spark, data_root, name))) == (name in WALKS)
+def test_only_continuity_leaves_the_jvm(spark, data_root, name, monkeypatch):
+    plans, write = [], Scratch.write
+
+    def noted(self, df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(self, df)
+
+    # Tables that a job writes on its way are part of its work.
+    monkeypatch.setattr(Scratch, "write", noted)
+    last = plan_of(spark, data_root, name)
+    assert bool(PYTHON_NODES.search("\n".join([*plans, last]))) == (name in WALKS | WRITTEN_WALKS)
+    assert name in WALKS or not PYTHON_NODES.search(last)
 
 
 @pytest.mark.parametrize("name", ["area_usage", "tariff_revision_impact", "bill_reading_mismatch"])
