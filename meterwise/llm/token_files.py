@@ -10,19 +10,19 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import zlib
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterwise.llm.text import WordResults, spaced_words, utf8
+from meterwise.llm.text import WordResults
 
 #: ``part`` numbers the files in document order; ``stop`` counts a file's ids up to and including the row.
 TOKEN_SCHEMA = "doc_id long, part int, stop long, ids array<int>"
@@ -40,8 +40,8 @@ _TEXTS = 512
 
 #: How vocabularies cut words that keep letters, digits and marks apart.
 _APART = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-#: Lines of Latin letters, each one character in every normal form that composes, and marks behind them; or any other line.
-_LATIN = re.compile(r"^(?:([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)|.+)$", re.MULTILINE)
+#: Latin letters, each one character in every normal form that composes, and marks behind them.
+_LATIN = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-/:-@\[-`{-~]*)$"
 
 
 def _piece_ids(vocabulary: str) -> WordResults[str, bytes] | None:
@@ -74,31 +74,66 @@ def _piece_ids(vocabulary: str) -> WordResults[str, bytes] | None:
     return WordResults(encode, most_size=1 << 23)
 
 
-@lru_cache(maxsize=1)
 def _word_ids(vocabulary: str) -> WordResults[bytes, bytes]:
-    """Words with their ids as bytes, kept by a Python worker for its later tasks."""
+    """Ids of any words, as bytes."""
     # Spark runs one task for each core already.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    tokenizer, pieces = Tokenizer.from_str(vocabulary), _piece_ids(vocabulary)
-
-    def encode_whole(words: list[str]) -> Iterable[bytes]:
-        return (array("i", e.ids).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False))
+    tokenizer = Tokenizer.from_str(vocabulary)
 
     def encode(words: list[bytes]) -> Iterable[bytes]:
         texts = [w.decode("utf-8", "replace") for w in words]
-        if pieces is None:
-            return encode_whole(texts)
-        # One pair for each word: its letters and marks, or nothing.
-        cut = [(letters.lower(), marks) for letters, marks in _LATIN.findall("\n".join(texts))]
-        known = pieces.of([[piece for pair in cut for piece in pair if piece]])
-        others = iter(encode_whole([text for text, (letters, _) in zip(texts, cut, strict=True) if not letters]))
-        return [known[a] + known[b] if b else known[a] if a else next(others) for a, b in cut]
+        return (array("i", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
     return WordResults(encode, most_size=1 << 23)
 
 
+def _lists(results: WordResults, words: pa.Array) -> pa.ListArray:
+    """Ids of each of ``words``, none for null; equal words are looked up once."""
+    coded = words.dictionary_encode()
+    plain = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    known = results.of([plain])
+    ids = [known[w] for w in plain]
+    stops = np.cumsum([0, *map(len, ids)]) // 4
+    values = pa.Array.from_buffers(pa.int32(), stops[-1], [None, pa.py_buffer(b"".join(ids))])
+    return pa.ListArray.from_arrays(pa.array(stops, pa.int32()), values).take(coded.indices)
+
+
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: str) -> Callable[[pa.Array], pa.ListArray]:
+    """A function from words to their ids. A Python worker keeps it, with the ids it knows, for its later tasks."""
+    whole, pieces = _word_ids(vocabulary), _piece_ids(vocabulary)
+
+    def encode(words: pa.Array) -> pa.ListArray:
+        if pieces is None:
+            return _lists(whole, words.cast(pa.binary()))
+        cut = pc.extract_regex(words, _LATIN)
+        letters, marks = pc.struct_field(cut, "letters"), pc.struct_field(cut, "marks")
+        others = pc.if_else(cut.is_null(), words, None).cast(pa.binary())
+        marks = pc.if_else(pc.equal(marks, ""), None, marks)
+        parts = [_lists(pieces, pc.utf8_lower(letters)), _lists(pieces, marks), _lists(whole, others)]
+        # The parts of a word lie side by side.
+        places = np.arange(3 * len(words)).reshape(3, -1).ravel(order="F")
+        ids = pa.concat_arrays(parts).take(pa.array(places))
+        return pa.ListArray.from_arrays(pa.array(ids.offsets.to_numpy()[::3]), ids.values)
+
+    return encode
+
+
+def _text_ids(vocabulary: str, texts: pa.Array, end_id: int) -> pa.ListArray:
+    """Ids of each text and ``end_id``.
+
+    Arrow finds the different words and copies their ids to each place, so Python handles each word once.
+    """
+    words = pc.ascii_split_whitespace(texts.fill_null(""))
+    coded = words.flatten().dictionary_encode()
+    ids = _encoder(vocabulary)(coded.dictionary).take(coded.indices)
+    stops = ids.offsets.to_numpy()[words.offsets.to_numpy()]
+    values = np.insert(ids.values.to_numpy(), stops[1:], end_id)
+    return pa.ListArray.from_arrays(pa.array(stops + np.arange(len(stops)), pa.int32()), pa.array(values, pa.int32()))
+
+
 def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int, stripe_bytes: int = 64 << 20) -> None:
     """Encode ``docs`` and write them to a new folder ``path``.
 
@@ -111,27 +146,15 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int, s
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         vocabulary = file.read()
-    end = end_id.to_bytes(4, "little")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results, part, total = _word_ids(vocabulary), TaskContext.get().partitionId(), 0
+        part, total = TaskContext.get().partitionId(), 0
         for whole in batches:
             for batch in (whole.slice(at, _TEXTS) for at in range(0, whole.num_rows, _TEXTS)):
-                texts = [spaced_words(t) for t in utf8(batch.column(1))]
-                known = results.of(texts)
-                rows = [b"".join([*map(known.__getitem__, words), end]) for words in texts]
-                stops, offsets = [], [0]
-                for row in rows:
-                    offsets.append(offsets[-1] + len(row) // 4)
-                    stops.append(total + offsets[-1])
-                total = stops[-1]
-                ids = pa.Array.from_buffers(pa.int32(), offsets[-1], [None, pa.py_buffer(b"".join(rows))])
-                columns = [
-                    batch.column(0),
-                    pa.array([part] * len(rows), pa.int32()),
-                    pa.array(stops, pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids),
-                ]
+                ids = _text_ids(vocabulary, batch.column(1), end_id)
+                stops = ids.offsets.to_numpy()[1:].astype(np.int64) + total
+                total = int(stops[-1])
+                columns = [batch.column(0), pa.array(np.full(len(ids), part, np.int32)), pa.array(stops), ids]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "part", "stop", "ids"])
 
     order = [F.col("doc_id"), F.xxhash64("text")]

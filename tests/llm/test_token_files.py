@@ -3,12 +3,14 @@ import random
 import tempfile
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyarrow import orc
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from meterwise.llm import token_files
+from meterwise.llm.text import WordResults
 
 END_ID = 1
 #: Made-up pieces of text with marks, rare spaces and names of special tokens.
@@ -63,10 +65,36 @@ def test_latin_words_skip_the_steps_before_the_merges(vocabulary_file):
     known = token_files._word_ids(vocabulary).of([[w.encode() for w in plain]])
     wanted = tokenizer.encode_batch(plain, add_special_tokens=False)
     assert [known[w.encode()] for w in plain] == [b"".join(i.to_bytes(4, "little") for i in e.ids) for e in wanted]
+    column = token_files._encoder(vocabulary)(pa.array(plain))
+    assert column.to_pylist() == [e.ids for e in wanted]
     pieces = token_files._piece_ids(vocabulary)
     assert {"éa", "!?"} <= pieces.of([["éa", "!?"]]).keys()
 
 
+def test_each_different_word_is_looked_up_once(vocabulary_file, texts, monkeypatch):
+    with open(vocabulary_file, encoding="utf-8") as file:
+        vocabulary = file.read()
+    looked_up, of = [], WordResults.of
+
+    def counted(self, texts):
+        looked_up.extend(word for words in texts for word in words)
+        return of(self, texts)
+
+    monkeypatch.setattr(WordResults, "of", counted)
+    # Made-up texts: common words in several spellings, other scripts, nothing but blanks, and bytes that are not UTF-8.
+    plain = [t for _, t in texts] * 3 + ["The the THE, " * 500 + "日本 é e\u0301. x2 ÿ!? it's"] * 20 + ["", " \n ", None, "日本"]
+    tokenizer = Tokenizer.from_file(vocabulary_file)
+    wanted = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, END_ID] for t in plain]
+    for kind in (pa.string(), pa.large_string()):
+        looked_up.clear()
+        assert token_files._text_ids(vocabulary, pa.array(plain, kind), END_ID).to_pylist() == wanted
+        assert len(looked_up) == len(set(looked_up))
+    broken = pa.array([b"ab\xff cd", b"\xc3"]).view(pa.string())
+    wanted = [[*tokenizer.encode(t, add_special_tokens=False).ids, END_ID] for t in ("ab\ufffd cd", "\ufffd")]
+    assert token_files._text_ids(vocabulary, broken, END_ID).to_pylist() == wanted
+    assert token_files._text_ids(vocabulary, pa.array(["日本", None]), END_ID).to_pylist()[1] == [END_ID]
+
+
 def test_files_can_be_read_in_parts(spark, make_docs, vocabulary_file):
     path = tempfile.mkdtemp(prefix="tokens-") + "/files"
     docs = [(i, f"word {i} " * 400) for i in range(3000)]
