@@ -77,8 +77,9 @@ def _walk(batches: Iterator[pa.RecordBatch], check_negative: bool, check_duplica
                         last = end
                         months.add(month)
             reasons.append(reason)
-        judged = batch.select(READING_FIELDS).add_column(len(READING_FIELDS), "reason", pa.array(reasons, pa.string()))
-        yield judged.add_column(len(READING_FIELDS) + 1, "_last", pa.array(lasts, pa.int64())).filter(pa.array(keep, pa.bool_()))
+        judged = batch.select([n for n in READING_FIELDS if n in batch.schema.names])
+        judged = judged.append_column("reason", pa.array(reasons, pa.string())).append_column("_last", pa.array(lasts, pa.int64()))
+        yield judged.filter(pa.array(keep, pa.bool_()))
 
 
 def continuity_fold(
@@ -86,7 +87,8 @@ def continuity_fold(
 ) -> DataFrame:
     """Decide every distinct row of ``rows`` in reading_id order.
 
-    ``rows`` carries the reading columns plus ``pre_reason``: a reason found
+    ``rows`` carries the reading columns, of which ``units_consumed`` and
+    ``captured_at`` may be left out, plus ``pre_reason``: a reason found
     before continuity (bad month, unknown connection, ...). Rows with a
     pre_reason are rejected and never become predecessors. Continuity reasons,
     first failing wins: 'gap', 'decrease', then optionally 'negative' and
@@ -97,16 +99,18 @@ def continuity_fold(
     Rows are sorted by connection and id in one shuffle, where copies lie next
     to each other and drop out.
     """
-    fields = [F.col(c) for c in READING_FIELDS]
-    # Values travel as whole thousandths, which compare faster than decimals.
-    whole = [(F.col(c) * 1000).cast("bigint").alias(n) for c, n in (("previous_reading", "_from"), ("current_reading", "_to"))]
-    walked = rows.select(*fields, *whole, F.col("pre_reason").alias("_pre"), F.lit(None).cast("array<string>").alias("_months"))
+    fields = [c for c in READING_FIELDS if c in rows.columns]
+    # Readings have an empty list, not null: Arrow's writer passes over a batch's last null lists again for every row.
+    walked = rows.select(*fields, F.col("pre_reason").alias("_pre"), F.array().cast("array<string>").alias("_months"))
     if state is not None:
-        before = state.select("connection_id", (F.col("last") * 1000).cast("bigint").alias("_to"), F.col("months").alias("_months"))
+        before = state.select("connection_id", F.col("last").alias("current_reading"), F.col("months").alias("_months"))
         walked = walked.unionByName(before, allowMissingColumns=True)
     ordered = walked.repartition("connection_id").sortWithinPartitions("connection_id", F.asc_nulls_first("reading_id"))
+    # Python gets values as whole thousandths, which compare faster than decimals.
+    whole = [(F.col(c) * 1000).cast("bigint").alias(n) for c, n in (("previous_reading", "_from"), ("current_reading", "_to"))]
+    ordered = ordered.select("*", *whole)
     types = dict(walked.dtypes)
-    schema = ", ".join([*(f"{c} {types[c]}" for c in READING_FIELDS), "reason string", "_last bigint"])
+    schema = ", ".join([*(f"{c} {types[c]}" for c in fields), "reason string", "_last bigint"])
     judged = ordered.mapInArrow(
         partial(_walk, check_negative=check_negative, check_duplicate_month=check_duplicate_month), schema
     )

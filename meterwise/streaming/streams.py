@@ -15,30 +15,29 @@ Three patterns cover the streams here:
   in Spark's state store and each micro-batch writes the changed keys to
   ``<out>/batch_id=<n>/attempt=<a>``; the current result is the newest row
   per key (``latest_per_key``).
-* **Per-key Python state** (continuity): the last accepted reading of each
-  connection, via ``applyInPandasWithState``, because each decision depends
-  on the previous one.
+* **A state table inside foreachBatch** (continuity): each decision depends on
+  the connection's last accepted reading. A micro-batch is judged by the batch
+  operator, starting from what earlier batches left of each connection, and
+  records the connections that it changed.
 
-Checkpoints hold source offsets and state, so a restarted query resumes where
-it stopped with its state intact.
+Checkpoints hold source offsets and Spark's own state, and state tables tell which
+batch wrote a row, so a restarted query resumes where it stopped with its state intact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from decimal import Decimal
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from meterwise.functions.readings import with_units
 from meterwise.functions.rules import due_next_15th, is_baseline, is_month, is_month_or_baseline
 from meterwise.operators import billing as G
 from meterwise.operators import tickets as T
-from meterwise.schema import SCHEMAS
+from meterwise.operators.continuity import continuity_fold
+from meterwise.schema import SCHEMAS, UNITS
 from meterwise.sources.snapshots import new_attempt
 
 READING_DDL = (
@@ -274,74 +273,66 @@ LATE = "late"
 CONTINUITY_OUT = "reading_id bigint, connection_id bigint, accepted boolean, reason string, units decimal(14,3)"
 
 
-def _continuity(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    # State: (last accepted current as text, highest reading_id decided).
-    last_text, max_id = state.get if state.exists else (None, -1)
-    last = Decimal(last_text) if last_text is not None else None
-    rows = [p for p in pdfs if len(p)]
-    if not rows:
-        return
-    batch = pd.concat(rows).drop_duplicates("reading_id").sort_values("reading_id")
+#: What the readings decided so far leave of each connection: the last accepted value and the highest id.
+CONTINUITY_STATE = "connection_id bigint, last decimal(14,3), max_id bigint"
+
+
+def continuity_stream(readings: DataFrame, state: DataFrame) -> DataFrame:
+    """Accept/reject each arriving reading against the connection's state.
+
+    ``state`` has one row per connection (see ``CONTINUITY_STATE``). Besides the
+    decision, each row has ``last``, the last accepted value after it.
+    """
+    rows = readings.where(~is_baseline("billing_month")).drop("units_consumed", "captured_at")
     # Readings come in id order. A lower id is a copy or came too late to be judged; see read_continuity.
-    late = batch[batch["reading_id"] <= max_id]
-    out = [(int(r), int(c), False, LATE, None) for r, c in zip(late["reading_id"], late["connection_id"])]
-    batch = batch[batch["reading_id"] > max_id]
-    for rid, conn, prev, cur in zip(
-        batch["reading_id"], batch["connection_id"], batch["previous_reading"], batch["current_reading"]
-    ):
-        if last is not None and prev != last:
-            reason = "gap"
-        elif cur < prev:
-            reason = "decrease"
-        else:
-            reason = None
-            last = cur
-        out.append((int(rid), int(conn), reason is None, reason, cur - prev if reason is None else None))
-        max_id = max(max_id, int(rid))
-    state.update((str(last) if last is not None else None, max_id))
-    yield pd.DataFrame(out, columns=["reading_id", "connection_id", "accepted", "reason", "units"])
-
-
-def continuity_stream(readings: DataFrame) -> DataFrame:
-    """Accept/reject each arriving reading against the connection's state."""
-    rows = readings.where(~is_baseline("billing_month"))
-    return rows.groupBy("connection_id").applyInPandasWithState(
-        _continuity,
-        CONTINUITY_OUT,
-        "last string, max_id bigint",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
+    late = F.col("reading_id") <= F.coalesce("max_id", F.lit(-1))
+    marked = rows.join(state.select("connection_id", "max_id"), "connection_id", "left").withColumn("pre_reason", F.when(late, LATE))
+    touched = state.join(rows.select("connection_id"), "connection_id", "left_semi")
+    decided = continuity_fold(marked, state=touched.withColumn("months", F.array().cast("array<string>")))
+    units = F.when(F.col("accepted"), F.col("current_reading") - F.col("previous_reading")).cast(UNITS)
+    last = F.when(F.col("accepted"), F.col("current_reading")).otherwise(F.col("last_reading"))
+    return decided.select("reading_id", "connection_id", "accepted", "reason", units.alias("units"), last.alias("last"))
+
+
+def _newest_state(rows: DataFrame) -> DataFrame:
+    """Each connection's state after its highest decided id."""
+    return rows.groupBy("connection_id").agg(F.max_by("last", "max_id").alias("last"), F.max("max_id").alias("max_id"))
 
 
 def start_continuity(
-    readings: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True
+    readings: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True, summary_every: int = 50
 ) -> StreamingQuery:
-    """Write accepted and rejected readings to separate tables per micro-batch."""
+    """Write accepted and rejected readings to separate tables per micro-batch.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_batch(batch.where("accepted"), f"{out_dir}/accepted", batch_id)
-        write_batch(batch.where("not accepted"), f"{out_dir}/rejected", batch_id)
-        batch.unpersist()
+    The state of the connections that a batch decides on goes to ``<out>/state``.
+    Every ``summary_every`` batches the state of all connections is written
+    together, and older folders are not read again.
+    """
+    state_dir, schema = f"{out_dir}/state", f"{CONTINUITY_STATE}, batch_id bigint, attempt string"
 
-    w = (
-        continuity_stream(readings)
-        .writeStream.outputMode("append")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint_dir)
-    )
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        # With a limit of 0 the planner knows that there is no state to join.
+        before = rows_before(spark, state_dir, schema, batch_id) if batch_id else spark.createDataFrame([], schema).limit(0)
+        decided = continuity_stream(batch, _newest_state(before)).persist()
+        write_batch(decided.where("accepted").drop("last"), f"{out_dir}/accepted", batch_id)
+        write_batch(decided.where("not accepted").drop("last"), f"{out_dir}/rejected", batch_id)
+        judged = decided.where(~F.col("reason").eqNullSafe(LATE)).withColumnRenamed("reading_id", "max_id")
+        write_batch(_newest_state(judged), state_dir, batch_id)
+        decided.unpersist()
+        if batch_id % summary_every == summary_every - 1:
+            write_batch(_newest_state(rows_before(spark, state_dir, schema, batch_id + 1)), f"{state_dir}{SUMMARY}", batch_id)
+
+    w = readings.writeStream.foreachBatch(judge).option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
 def read_continuity(spark: SparkSession, out_dir: str) -> DataFrame:
     """One decision per reading: rows marked late whose reading was decided before are copies."""
-    parts = [read_batches(spark, f"{out_dir}/{name}", CONTINUITY_OUT).drop("batch_id") for name in ("accepted", "rejected")]
-    rows = parts[0].unionByName(parts[1])
-    is_late = F.coalesce(F.col("reason") == LATE, F.lit(False))
-    decided = rows.where(~is_late)
-    late = rows.where(is_late).distinct().join(decided.select("reading_id"), "reading_id", "left_anti")
+    accepted, rejected = (read_batches(spark, f"{out_dir}/{name}", CONTINUITY_OUT).drop("batch_id") for name in ("accepted", "rejected"))
+    decided = accepted.unionByName(rejected.where(F.col("reason") != LATE))
+    late = rejected.where(F.col("reason") == LATE).distinct().join(decided.select("reading_id"), "reading_id", "left_anti")
     return decided.unionByName(late)
 
 

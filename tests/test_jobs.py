@@ -184,6 +184,38 @@ def test_late_and_repeated_readings_of_a_stream(spark):
     assert _rows(found, "reading_id") == [(5, True, None), (6, False, "late"), (8, True, None)]
 
 
+def test_continuity_state_is_summed_up_over_batches(spark):
+    # Made-up readings of three meters, one file each month; the second meter's first reading runs backwards.
+    at = dt.datetime(2025, 1, 31)
+    months = [
+        [(1, 1, 0, 10), (2, 2, 9, 5), (3, 3, 0, 7)],
+        [(4, 1, 10, 12), (5, 2, 5, 8)],
+        [(6, 1, 10, 15), (7, 2, 8, 9)],
+        [(8, 1, 12, 12), (9, 2, 8, 10), (10, 3, 7, 8)],
+        [(11, 1, 12, 13), (12, 2, 9, 10), (13, 3, 7, 9)],
+    ]
+    base = tempfile.mkdtemp(prefix="summed-")
+    os.makedirs(f"{base}/landing")
+    for i, rows in enumerate(months):
+        readings = [(r, c, f"2025-0{i + 1}", Decimal(a), Decimal(b), Decimal(0), at) for r, c, a, b in rows]
+        _land(spark.createDataFrame(readings, SCHEMAS["meter_reading"]), f"{base}/landing", i)
+        stream = S.stream_table(spark, f"{base}/landing", "meter_reading", max_files_per_trigger=1)
+        S.start_continuity(stream, f"{base}/out", f"{base}/checkpoint", summary_every=2).awaitTermination()
+    assert sorted(os.listdir(f"{base}/out/state-summary")) == ["batch_id=1", "batch_id=3"]
+    got = S.read_continuity(spark, f"{base}/out")
+    want = K.continuity_accept(spark.read.schema(SCHEMAS["meter_reading"]).parquet(f"{base}/landing"))
+    assert _rows(got, "reading_id") == _rows(want.select(*got.columns), "reading_id")
+    assert [r.reading_id for r in got.where("reason is not null").orderBy("reading_id").collect()] == [2, 6, 9, 13]
+
+
+def test_continuity_stream_calls_python_by_batches_of_rows(spark, sf_dir):
+    state = spark.createDataFrame([], S.CONTINUITY_STATE)
+    plan = S.continuity_stream(Tables(spark, sf_dir).meter_reading, state)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "FlatMapGroups" not in plan
+    # Null lists take Arrow's writer time that grows with the square of a batch's rows.
+    assert "_months" in plan and "null AS _months" not in plan
+
+
 def test_payment_ticket_and_usage_streams_restart_with_state(spark, data_root):
     tables = f"{data_root}/sf0.001"
     t = Tables(spark, tables)
