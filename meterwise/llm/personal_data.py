op7_personal_data: decode only windows that can hold personal data

Symptom: op7_personal_data spent nearly all its time in the character model, on plain text too.
Evidence: over 0.51 GB of documents it took 38 s of JVM CPU, 847 s of Python CPU and 2 s of garbage collection a GB. A marked stretch counts only if it has a digit or an at sign; in a sample of 3,000 documents, 2 % of the windows have one.
Fix: The model decodes the windows that have such a character, and then any window that a marked stretch reaches into, so every stretch that can count is still decided by the model as a whole. The spans stay the same.
Effect: at 0.6 GB of input CPU 744 -> 328 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 52 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6012 -> 1936 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 18.11 GB, longest task 134 -> 45 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 392 -> 238 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 28 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -85,6 +85,9 @@ _CREDIBLE: dict[str, Callable[[str], bool]] = {
     "card": lambda t: re.fullmatch(r"[0-9]{4}(?:[ ./-]+[0-9]{3,6}){2,4}", t) is not None and 15 <= len(d := _digits(t)) <= 19 and passes_luhn(d),
 }
 
+#: Every credible stretch has a digit or an at sign, which may be spelled out. One set of first characters makes the search fast.
+_TELLTALE = re.compile(r"[0-9@\[(](?:(?<=[0-9@])|at[\])])")
+
 
 def _phones(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
     """The parts of a stretch that look like one phone number each."""
@@ -226,11 +229,14 @@ class PersonalDataFinder:
     def __init__(self, tagger: SequenceTagger, window: int = 512, margin: int = 32, together: int = 2048):
         self.tagger, self.window, self.margin, self.together = tagger, window, margin, together
 
-    def tags(self, texts: list[str]) -> list[np.ndarray]:
+    def tags(self, texts: list[str], telltale: re.Pattern | None = None) -> list[np.ndarray]:
         """A tag for every character.
 
         Windows overlap by twice the margin. Where two do, each character takes its
         tag from the window in which it is further from the edge.
+
+        With ``telltale``, only stretches with a match of it need their tags; others may
+        have none. A window without a match is decoded only if a stretch reaches into it.
         """
         step = self.window - 2 * self.margin
         windows, owners = [], []
@@ -241,22 +247,32 @@ class PersonalDataFinder:
             for start in range(0, max(1, len(classes) - 2 * self.margin), step):
                 windows.append(classes[start : start + self.window])
                 owners.append((len(result) - 1, start))
-        # Windows of like length are decoded together, so that little padding is needed.
-        order = sorted(range(len(windows)), key=lambda i: len(windows[i]))
-        for at in range(0, len(order), self.together):
-            part = order[at : at + self.together]
-            for i, tags in zip(part, self.tagger.decode([windows[i] for i in part]), strict=True):
-                row, start = owners[i]
-                skipped = self.margin if start else 0
-                last = start + self.window >= len(result[row])
-                end = len(tags) if last else self.window - self.margin
-                result[row][start + skipped : start + end] = tags[skipped:end]
+        chosen = {i for i, (row, start) in enumerate(owners) if not telltale or telltale.search(texts[row], start, start + self.window)}
+        decoded = set()
+        while chosen:
+            reached = set()
+            # Windows of like length are decoded together, so that little padding is needed.
+            order = sorted(chosen, key=lambda i: len(windows[i]))
+            for at in range(0, len(order), self.together):
+                part = order[at : at + self.together]
+                for i, tags in zip(part, self.tagger.decode([windows[i] for i in part]), strict=True):
+                    row, start = owners[i]
+                    skipped = self.margin if start else 0
+                    last = start + self.window >= len(result[row])
+                    own = tags[skipped : len(tags) if last else self.window - self.margin]
+                    result[row][start + skipped : start + skipped + len(own)] = own
+                    if start and own[0]:
+                        reached.add(i - 1)
+                    if not last and own[-1]:
+                        reached.add(i + 1)
+            decoded |= chosen
+            chosen = reached - decoded
         return result
 
     def find(self, texts: list[str | None]) -> list[list[Span]]:
         """All spans of each text: those of the patterns, and what the model adds elsewhere."""
         texts = [t or "" for t in texts]
-        return [self._together(text, tags) for text, tags in zip(texts, self.tags(texts), strict=True)]
+        return [self._together(text, tags) for text, tags in zip(texts, self.tags(texts, _TELLTALE), strict=True)]
 
     def _together(self, text: str, tags: np.ndarray) -> list[Span]:
         spans = fixed_spans(text)

@@ -1,3 +1,4 @@
+import random
 import re
 
 import numpy as np
@@ -125,3 +126,15 @@ def test_phones_directly_before_other_numbers():
     assert marked(f"{number} 10.20.30.40") == [("ip", "10.20.30.40"), ("phone", number)]
     assert marked(f"{number} 10.20.30.40", f"{number} 10.20.30.40") == [("ip", "10.20.30.40"), ("phone", number)]
     assert marked(f"{number} 2024-01-02") == [("phone", number)]
+
+
+def test_windows_that_cannot_matter_are_not_decoded(finder):
+    # Made-up addresses and numbers between plain words; some addresses reach over several windows.
+    rng = random.Random(3)
+    pieces = [t for t, _ in pd.labelled_examples([], 100, seed=5)] + ["a.b-" * n + "x@y.example" for n in (5, 120, 300)]
+    texts = [" ".join(rng.choice([rng.choice(pieces), "plain words " * rng.randint(1, 90)]) for _ in range(8)) for _ in range(60)]
+    texts += ["", "plain words " * 500, "write to some.one [at] host [dot] example"]
+    every = [finder._together(text, tags) for text, tags in zip(texts, finder.tags(texts), strict=True)]
+    assert finder.find(texts) == every and any(not s.fixed for spans in every for s in spans)
+    # There is no model here, so decoding anything would fail.
+    assert pd.PersonalDataFinder(None).find(["plain words " * 500, None, ""]) == [[], [], []]
